@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chalkline.operators.joins import lookup
 from chalkline.operators.ranking import top_per_group
 from chalkline.sources.schemas import ANSWER_COLUMNS, ANSWER_KEY
+from chalkline.sources.scratch import materialized
 
 
 def rejection_reason() -> Column:
@@ -39,6 +40,6 @@ def rows_put(deciding: DataFrame) -> DataFrame:
 
 def apply_changes(answers: DataFrame, changes: DataFrame) -> DataFrame:
     """The answers after the changes. Rows of other pairs stay as they are, repeats included."""
-    deciding = deciding_changes(changes)
+    deciding = materialized(deciding_changes(changes))
     untouched = lookup(answers, deciding.select(*ANSWER_KEY), ANSWER_KEY, "left_anti")
     return untouched.select(*ANSWER_COLUMNS).unionByName(rows_put(deciding))

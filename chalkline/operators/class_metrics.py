@@ -58,13 +58,14 @@ def class_measures(tables: Tables, periods: Periods) -> DataFrame:
 
     Uploads and checks meet ``assignments`` in one join, and all events in one aggregation.
     """
-    answers = stack([_uploads(tables, periods), _checks(tables, periods).where("gradings = 1")])
+    parts = periods.parts()
+    answers = stack([_uploads(tables, parts), _checks(tables, parts).where("gradings = 1")])
     events = [
-        with_platform_id(_created(tables, periods), tables, "left"),
+        with_platform_id(_created(tables, parts), tables, "left"),
         lookup(answers, assignment_owners(tables), "assignment_id"),
     ]
     return (
-        stack(events)
+        periods.from_parts(stack(events))
         .groupBy(*periods.keys, *TEACHER_CLASS)
         .agg(
             *_assignment_counts(),

@@ -1,24 +1,26 @@
-"""Connected components and PageRank as rounds of joins and aggregations."""
+"""Connected components and PageRank as repeated joins and aggregations."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.frames import one_row_each, stack
-from chalkline.operators.joins import lookup
-from chalkline.sources.scratch import materialized
+from chalkline.operators.frames import one_row_each
+from chalkline.operators.joins import HotKeys, lookup
+from chalkline.sources.scratch import checkpointed, materialized
+
+_STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the two columns of ``edges`` link to another.
 
     The component is an id that all its nodes share, not necessarily the lowest. The method is
-    randomised contraction (Bögeholz, Brand and Todor, 2020): each round renames every node to
+    randomised contraction (Bögeholz, Brand and Todor, 2020): each step renames every node to
     whichever of itself and its neighbours hashes lowest. The graph shrinks by a constant factor
-    per round whatever its shape, so long chains take only logarithmically many rounds, and a node
+    per step whatever its shape, so long chains take only logarithmically many steps, and a node
     with very many neighbours is reduced on the map side.
     """
     edges = edges.toDF("a", "b")
@@ -41,14 +43,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = renamings.pop()
     for renaming in reversed(renamings):
         followed = lookup(renaming, components.toDF("component", "final"), "component", "left")
-        components = materialized(
-            followed.select("node", F.coalesce("final", "component").alias("component"))
-        )
-    return components
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+    return materialized(components)
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
@@ -59,33 +59,56 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, rounds: int, damping: float = 0.85) -> DataFrame:
-    """Add to ``nodes``, keyed by ``node``, their weighted PageRank ``score`` after ``rounds``.
+def page_rank(nodes: DataFrame, links: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
+    """Add to ``nodes``, keyed by ``node``, their weighted PageRank ``score`` after ``steps``.
 
     ``links`` has one row per ``source`` and ``target``, with a ``weight``. A node without links
-    passes its score to all nodes evenly. That share is the same for everyone, so it is carried as
-    one number, and a round only touches the links.
+    passes its score to all nodes evenly. So a score is what arrives along links plus a base that
+    is the same for all. The base travels as the null node, which makes a step one join and one
+    aggregation over the links alone.
     """
-    node_count = max(nodes.count(), 1)
-    weights = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = materialized(
-        lookup(links, weights, "source").select(
-            F.col("source").alias("node"), "target", (F.col("weight") / F.col("total")).alias("share")
+    even_share = 1 / max(nodes.count(), 1)
+    flows = materialized(_flows(links, damping, even_share))
+    hot_sources = HotKeys(flows, ["source"])
+    is_base = F.col("source.node").isNull()
+
+    state = flows.where(is_base).select("source", F.lit(even_share).alias("amount")).distinct()
+    for step in range(1, steps + 1):
+        state = (
+            hot_sources.join(flows, state)
+            .groupBy(F.col("target").alias("source"))
+            .agg(F.sum(F.col("amount") * F.col("factor")).alias("amount"))
+            .withColumn("amount", F.col("amount") + F.when(is_base, even_share).otherwise(0))
         )
-    )
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+            state = checkpointed(state)
 
-    common = 1 / node_count
-    received = shares.select("node", F.lit(0.0).alias("received")).limit(0)
-    for _ in range(rounds):
-        passed_on = (F.coalesce("received", F.lit(0.0)) + common) * F.col("share") * damping
-        along_links = Observation()
-        received = materialized(
-            lookup(shares, received, "node", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(passed_on).alias("received"))
-            .observe(along_links, F.sum("received").alias("total"))
-        )
-        common = (1 - (along_links.get["total"] or 0.0)) / node_count
-
-    score = F.coalesce("received", F.lit(0.0)) + common
+    base = F.coalesce(state.where(is_base).agg(F.max("amount")).scalar(), F.lit(even_share))
+    score = base + F.coalesce("amount", F.lit(0.0))
+    received = state.select("source.node", "amount")
     return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
+
+
+def _flows(links: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """The ``factor`` by which the amount at a ``source`` adds to that at a ``target`` in a step.
+
+    A link carries the base of its source as well as what that has received. Scores add up to 1, so
+    whatever links carry is missing from the base. Nodes are structs, so that null joins with null.
+    """
+    weights = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    carried = F.col("weight") / F.col("total") * damping
+    base, source, target = (
+        F.struct(node.alias("node"))
+        for node in (F.lit(None).cast("long"), F.col("source"), F.col("target"))
+    )
+    flows = [
+        {"source": giver, "target": taker, "factor": factor}
+        for giver in (source, base)
+        for taker, factor in ((target, carried), (base, -carried * even_share))
+    ]
+    return (
+        lookup(links, weights, "source")
+        .select(one_row_each(*flows))
+        .groupBy("source", "target")
+        .agg(F.sum("factor").alias("factor"))
+    )

@@ -1,20 +1,28 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-An open drill can own a third of all answers, and an online school a third of all classes. Where
-the right side is small enough for Spark to broadcast, that does no harm and these are plain joins.
-Beyond that size, hot keys are counted first and their rows are dealt out over many tasks.
+An open drill can own a third of all answers, and an online school a third of all classes. Where a
+side is small enough for Spark to broadcast, that does no harm and these are plain joins. Beyond
+that size, the rows of each hot key are dealt out over many tasks, and their partners on the other
+side are repeated for each. The result is always that of the plain join.
 
 A side that is already aggregated to the join key needs none of this.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.sources.scratch import checkpointed
+from chalkline.sources.scratch import materialized
+from chalkline.sources.sizes import fits_broadcast, input_bytes
+
+# Hot keys are spotted in about this much of the input, and in at least this share of it.
+_PROBE_BYTES = 4 * 2**20
+_MIN_PROBE_SHARE = 0.001
 
 
 def lookup(
@@ -27,68 +35,83 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Finding hot keys reads ``rows``
-    a second time; say that they are ``derived`` if that would repeat more than a scan, and they
-    are checkpointed first.
+    ``how`` is ``inner``, ``left``, ``left_semi``, ``left_anti`` or ``right``. Spotting hot keys
+    reads ``rows`` a second time. Say that they are ``derived`` if that would repeat more than a
+    scan, and they are written out first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if (how != "right" and fits_broadcast(table)) or fits_broadcast(rows):
         return rows.join(table, keys, how)
-    rows, table = _spread(checkpointed(rows) if derived else rows, table, keys, "_salt")
-    return rows.join(table.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+    if how == "right":
+        rows = rows.dropna(subset=keys)
+    if derived:
+        rows = materialized(rows)
+    return HotKeys(rows, keys).join(rows, table, how)
 
 
-def fan_out(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An ``inner`` or ``left`` join in which a key may be hot on either side, or on both."""
+def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(left) and fits_broadcast(right):
-        return left.join(right, keys, how)
-    left, right = checkpointed(left), checkpointed(right.dropna(subset=keys))
-    right, left = _spread(right, left, keys, "_right_salt")
-    left = left.withColumnRenamed("_slices", "_right_slices")
-    left, right = _spread(left, right, keys, "_left_salt")
-    joined = left.join(right, [*keys, "_left_salt", "_right_salt"], how)
-    # A key that was split on the right has matches, even if one of its slices came out empty.
-    genuine = F.col("_slices").isNotNull() | (F.col("_right_slices") == 1)
-    return joined.where(genuine).drop("_left_salt", "_right_salt", "_slices", "_right_slices")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, or all files behind them, are within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    query = rows._jdf.queryExecution()
-    inputs = query.analyzed().collectLeaves()
-    input_bytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
-    return input_bytes <= limit or query.optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys (as struct ``_key``) with over half a task's fair share, and the ``_slices`` each needs.
-
-    There are fewer of them than twice the shuffle partitions, whatever the data.
+        return left.join(right, keys)
+    left, right = materialized(left), materialized(right)
+    of_left, of_right = HotKeys(left, keys, "_left_salt"), HotKeys(right, keys, "_right_salt")
+    left, right = of_right.repeat(of_left.deal(left)), of_left.repeat(of_right.deal(right))
+    return left.join(right, [*keys, of_left.salt, of_right.salt]).drop(of_left.salt, of_right.salt)
+
+
+class HotKeys:
+    """The keys of ``rows`` that would overload one task, and how many slices each needs.
+
+    A key is hot if it has more than half a task's fair share, so there are fewer of them than
+    twice the shuffle partitions. They are spotted in a sample, which decides only how rows are
+    spread over tasks; every row is still joined.
     """
-    shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    slices = F.ceil(F.col("_rows") / sizes.agg(F.sum("_rows")).scalar() * shares)
-    return sizes.select(F.struct(*keys).alias("_key"), slices.alias("_slices")).where("_slices > 1")
-
-
-def _spread(
-    split: DataFrame, copied: DataFrame, keys: list[str], salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot keys of ``split`` out over slices, and repeat ``copied`` for each slice."""
-    hot = F.broadcast(checkpointed(hot_keys(split, keys)))
-
-    def with_slices(side: DataFrame) -> DataFrame:
-        marked = side.join(hot, F.struct(*keys) == F.col("_key"), "left")
-        return marked.drop("_key").fillna(1, ["_slices"])
-
-    # The partition id separates identical rows. Unlike a random number or a row counter, it is
-    # the same when a lost task runs again.
-    scatter = F.xxhash64(F.spark_partition_id(), *split.columns)
-    return (
-        with_slices(split).withColumn(salt, F.pmod(scatter, F.col("_slices"))).drop("_slices"),
-        with_slices(copied).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))),
-    )
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], salt: str = "_salt") -> None:
+        self.salt = salt
+        self._types = {key: rows.schema[key].dataType for key in keys}
+        self._by_slices = {} if fits_broadcast(rows) else self._spot(rows)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's slices as ``salt``."""
+        # The partition id separates identical rows. Unlike a random number or a row counter, it
+        # is the same when a lost task runs again.
+        scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        return rows.withColumn(self.salt, F.pmod(scatter, self._slices()).cast("int"))
+
+    def repeat(self, partners: DataFrame) -> DataFrame:
+        """Repeat each row with every one of its key's slices as ``salt``."""
+        return partners.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._slices() - 1)))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        keys = list(self._types)
+        if not self._by_slices:
+            return rows.join(table, keys, how)
+        dealt = self.deal(rows).withColumn("_matched", F.lit(True))
+        joined = dealt.join(self.repeat(table), [*keys, self.salt], how)
+        if how == "right":
+            # A hot key has matches, even if one of its slices came out empty.
+            joined = joined.where(F.col("_matched") | (self._slices() == 1))
+        return joined.drop(self.salt, "_matched")
+
+    def _spot(self, rows: DataFrame) -> dict[int, list[int]]:
+        shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        probed = min(1.0, max(_MIN_PROBE_SHARE, _PROBE_BYTES / max(input_bytes(rows), 1)))
+        sizes = rows.select(self._fingerprint().alias("key")).sample(probed, seed=0).rollup("key")
+        largest = dict(sizes.count().orderBy(F.desc("count")).limit(shares + 1).collect())
+        share = largest.pop(None, 0) / shares
+        by_slices = defaultdict(list)
+        for fingerprint, size in largest.items():
+            if size > share:
+                by_slices[2 ** ceil(log2(size / share))].append(fingerprint)
+        return by_slices
+
+    def _slices(self) -> Column:
+        slices = F.lit(1)
+        for count, fingerprints in self._by_slices.items():
+            slices = F.when(self._fingerprint().isin(fingerprints), count).otherwise(slices)
+        return slices
+
+    def _fingerprint(self) -> Column:
+        return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self._types.items()))

@@ -7,9 +7,9 @@ no period: the platform's figures have always been cut that way, and these stay
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,19 +27,28 @@ from chalkline.functions.dates import (
 from chalkline.operators.joins import lookup
 
 
-class Periods(Protocol):
+class Periods(ABC):
     """Periods named by the columns ``keys``, all within ``lo_ms`` to ``hi_ms`` inclusive."""
 
     keys: tuple[str, ...]
     lo_ms: int
     hi_ms: int
 
+    @abstractmethod
     def tag(self, rows: DataFrame, time: str) -> DataFrame:
         """Each row once for every period that holds its ``time``, with that period's keys."""
 
+    def parts(self) -> Periods:
+        """Periods without overlap that these are made of, for the steps that shuffle the most."""
+        return self
+
+    def from_parts(self, rows: DataFrame) -> DataFrame:
+        """Rows tagged by ``parts``, once for every period that their part belongs to."""
+        return rows
+
 
 @dataclass(frozen=True)
-class TimeRange:
+class TimeRange(Periods):
     """A single period, which needs no key. It is empty if the bounds are reversed."""
 
     lo_ms: int
@@ -76,7 +85,7 @@ def previous_day_window(run_ms: int, tz: str = UTC) -> TimeRange:
     return day_window(day, day, tz)
 
 
-class Calendar:
+class Calendar(Periods):
     """Consecutive periods of ``days`` local days that start from ``first`` to ``last``.
 
     The column ``key`` holds a period's first day. The last period is always whole.
@@ -109,7 +118,7 @@ class Calendar:
         return F.date_sub(day, F.pmod(F.datediff(day, F.lit(self._first)), self._days))
 
 
-class RequestedRanges:
+class RequestedRanges(Periods):
     """The distinct, possibly overlapping ranges of UTC days that a table of search forms asks for.
 
     ``forms`` are the forms with usable dates, each with the keys of its range. Rows find their
@@ -141,16 +150,36 @@ class RequestedRanges:
         hi_ms = (F.col("last_day") + 1) * DAY_MS - SECOND_MS
         buckets = F.explode(F.sequence(self._bucket(lo_ms), self._bucket(hi_ms)))
         ranges = self.forms.select(*self.keys).distinct().withColumn("_bucket", buckets)
-        inside = TimeRange(self.lo_ms, self.hi_ms).tag(rows, time)
+        bucketed = rows.withColumn("_bucket", self._bucket(F.col(time)))
         return (
-            lookup(inside.withColumn("_bucket", self._bucket(F.col(time))), ranges, "_bucket")
+            lookup(bucketed, ranges, "_bucket", derived=True)
             .where(F.col(time).between(lo_ms, hi_ms))
             .drop("_bucket")
         )
 
+    def parts(self) -> Periods:
+        return _DayParts(self.lo_ms, self.hi_ms)
+
+    def from_parts(self, rows: DataFrame) -> DataFrame:
+        return self.tag(rows, "part_ms").drop("part_ms")
+
     def _bucket(self, ms: Column) -> Column:
         return F.floor(ms / self._bucket_ms)
 
     def _day(self, seconds: str) -> Column:
         day = F.floor(F.col(seconds) / (DAY_MS // SECOND_MS))
         return F.greatest(F.least(day, F.lit(self._FURTHEST_DAY)), F.lit(-self._FURTHEST_DAY))
+
+
+class _DayParts(TimeRange):
+    """Each UTC day in two parts: up to 23:59:59.000, and the rest, which only longer ranges hold.
+
+    ``part_ms`` is a time within the part.
+    """
+
+    keys = ("part_ms",)
+
+    def tag(self, rows: DataFrame, time: str) -> DataFrame:
+        of_day = F.pmod(time, DAY_MS)
+        in_part = F.when(of_day > DAY_MS - SECOND_MS, DAY_MS - 1).otherwise(0)
+        return super().tag(rows, time).withColumn("part_ms", F.col(time) - of_day + in_part)

@@ -10,7 +10,7 @@ as ids or as a DataFrame with a ``school_id`` column; an empty set gives no rows
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,24 +34,24 @@ class _Metric(NamedTuple):
 
 def school_assignments(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Teachers who set homework and the seats they assigned; null if no seats were recorded."""
-    return _within(_by_school(tables, periods, _assignments(tables, periods)), schools)
+    return _within(_by_school(tables, periods, _assignments), schools)
 
 
 def school_submissions(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Answers handed in, and the students who handed them in."""
-    return _within(_by_school(tables, periods, _submissions(tables, periods)), schools)
+    return _within(_by_school(tables, periods, _submissions), schools)
 
 
 def school_gradings(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Uploaded answers that were graded, and their students. Check times alone give zeros."""
-    return _within(_by_school(tables, periods, _gradings(tables, periods)), schools)
+    return _within(_by_school(tables, periods, _gradings), schools)
 
 
 def school_parent_activations(
     tables: Tables, periods: Periods, schools: Schools = None
 ) -> DataFrame:
     """Activated parents who registered in the period, under the school of their child."""
-    return _within(_by_school(tables, periods, _parent_activations(tables, periods)), schools)
+    return _within(_by_school(tables, periods, _parent_activations), schools)
 
 
 def school_registrations(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
@@ -63,7 +63,7 @@ def school_registrations(tables: Tables, periods: Periods, schools: Schools = No
 
 def school_role_activations(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Teachers and students with a first use in the period, each once. Other roles give zeros."""
-    return _within(_by_school(tables, periods, _role_activations(tables, periods)), schools)
+    return _within(_by_school(tables, periods, _role_activations), schools)
 
 
 def school_active_teachers(tables: Tables, periods: Periods) -> DataFrame:
@@ -71,7 +71,7 @@ def school_active_teachers(tables: Tables, periods: Periods) -> DataFrame:
 
     Users without a school form a group of their own.
     """
-    return _by_school(tables, periods, _active_teachers(tables, periods))
+    return _by_school(tables, periods, _active_teachers)
 
 
 def populated_schools(tables: Tables) -> DataFrame:
@@ -92,7 +92,7 @@ def school_measures(tables: Tables, periods: Periods) -> DataFrame:
         _gradings,
         _active_teachers,
     )
-    return _by_school(tables, periods, *(metric(tables, periods) for metric in metrics))
+    return _by_school(tables, periods, *metrics)
 
 
 def _assignments(tables: Tables, periods: Periods) -> _Metric:
@@ -172,18 +172,20 @@ def _events(rows: DataFrame, periods: Periods, person: str, **amounts: Column) -
     return rows.select(*periods.keys, F.col(person).alias("user_id"), *named)
 
 
-def _by_school(tables: Tables, periods: Periods, *metrics: _Metric) -> DataFrame:
+def _by_school(
+    tables: Tables, periods: Periods, *definitions: Callable[[Tables, Periods], _Metric]
+) -> DataFrame:
     """Aggregate over people, for whom each amount is the sum of their events or null."""
+    parts = periods.parts()
+    metrics = [define(tables, parts) for define in definitions]
     events = stack(metric.events for metric in metrics)
-    person = [*periods.keys, "user_id"]
-    sums = [F.sum(name).alias(name) for name in events.columns if name not in person]
-    return (
-        events.groupBy(*person)
-        .agg(*sums)
-        .join(tables.users.select("user_id", "school_id", "role"), "user_id")
-        .groupBy(*periods.keys, "school_id")
-        .agg(*(aggregate for metric in metrics for aggregate in metric.aggregates))
-    )
+    sums = [F.sum(name).alias(name) for name in events.drop(*parts.keys, "user_id").columns]
+    accounts = tables.users.select("user_id", "school_id", "role")
+    people = events.groupBy(*parts.keys, "user_id").agg(*sums).join(accounts, "user_id")
+    if parts is not periods:
+        people = periods.from_parts(people).groupBy(*periods.keys, *accounts.columns).agg(*sums)
+    aggregates = [aggregate for metric in metrics for aggregate in metric.aggregates]
+    return people.groupBy(*periods.keys, "school_id").agg(*aggregates)
 
 
 def _within(rows: DataFrame, schools: Schools) -> DataFrame:

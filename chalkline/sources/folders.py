@@ -25,6 +25,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run made."""
+        self._fs.deleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._path, name))
         try:

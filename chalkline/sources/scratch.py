@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,8 +42,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, so that later joins know the real size."""
+    """Like ``checkpointed``, but as Parquet: compact, read by column, and of a known size.
+
+    The files go to a folder of their own, which lasts until the application ends.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
