@@ -23,6 +23,8 @@ from chalkline.sources.sizes import fits_broadcast, input_bytes
 # Hot keys are spotted in about this much of the input, and in at least this share of it.
 _PROBE_BYTES = 4 * 2**20
 _MIN_PROBE_SHARE = 0.001
+# Slices land on tasks by hash, and many small ones even out better than a few large ones.
+_SLICES_PER_SHARE = 4
 
 
 def lookup(
@@ -104,7 +106,7 @@ class HotKeys:
         by_slices = defaultdict(list)
         for fingerprint, size in largest.items():
             if size > share:
-                by_slices[2 ** ceil(log2(size / share))].append(fingerprint)
+                by_slices[_SLICES_PER_SHARE * 2 ** ceil(log2(size / share))].append(fingerprint)
         return by_slices
 
     def _slices(self) -> Column:

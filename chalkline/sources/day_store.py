@@ -5,10 +5,12 @@ Reports select answers by either time, and one folder layout cannot serve both.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import DAY_MS, is_set, local_date
+from chalkline.functions.dates import DAY_MS, is_set, local_date, midnight_ms
 from chalkline.sources.stored import StoredTable
 
 LAYOUTS = {"uploaded_ms": "upload", "checked_ms": "check"}
@@ -30,7 +32,9 @@ class AnswerDayStore:
 
     def read(self, time: str, lo_ms: int, hi_ms: int) -> DataFrame:
         """The answers in the day folders that overlap the bounds."""
-        wanted = F.unix_date("stat_day").between(lo_ms // DAY_MS, hi_ms // DAY_MS)
-        if lo_ms <= 0:
-            wanted |= F.col("stat_day").isNull()
-        return self.tables[time].read().where(wanted).drop("stat_day")
+
+        def overlaps(day: date | None) -> bool:
+            return lo_ms <= 0 if day is None else lo_ms - DAY_MS < midnight_ms(day) <= hi_ms
+
+        table = self.tables[time]
+        return table.read(filter(overlaps, table.partitions())).drop("stat_day")

@@ -10,8 +10,6 @@ from tests.support.messy import messy_tables
 from tests.support.settings import NO_BROADCAST, settings
 from tests.support.tables import write_export
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -24,7 +22,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # A zone far from UTC exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -40,6 +37,13 @@ def no_broadcast(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def many_tasks(spark) -> Iterator[None]:
+    """Keep even a few rows spread over all shuffle partitions, as large data would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -58,3 +62,8 @@ def messy(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "messy", "empty"])
+def any_source(request) -> str:
+    return request.getfixturevalue(request.param)

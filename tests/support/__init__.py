@@ -1 +1,5 @@
 """Test data and comparison helpers."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")
