@@ -25,6 +25,7 @@ from chalkline.plans import (
     networks,
     quality,
     reports,
+    restatements,
     rollups,
     schools,
     students,
@@ -40,7 +41,7 @@ from chalkline.streaming import activations, daily_counts, progress, responses,
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(reports, metrics, summaries, rollups, ingest, database, quality),
+    *(reports, metrics, summaries, rollups, ingest, database, quality, restatements),
     *(timing, schools, students, families, grading, content, networks, estimates),
     *(daily_counts, progress, activations, responses, sessions),
     *(lapse, uptake, forecast, segments, recommendations),

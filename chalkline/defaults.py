@@ -3,11 +3,17 @@
 from datetime import date
 
 TERM_START = date(2023, 12, 18)
+MIDTERM = date(2024, 2, 1)
 TERM_END = date(2024, 3, 17)
 CHANGE_LOG_END = date(2024, 3, 20)
 
 WEEK_START = date(2024, 1, 15)
 WEEK_END = date(2024, 1, 21)
 
+# The models stop learning at these days, which leaves the rest of the term to judge them on.
+THREE_WEEKS_LEFT = date(2024, 2, 26)
+TWO_WEEKS_LEFT = date(2024, 3, 4)
+ONE_WEEK_LEFT = date(2024, 3, 11)
+
 # The hours that students and teachers keep, UTC+8. The sign is inverted in "Etc" zone names.
 SCHOOL_ZONE = "Etc/GMT-8"

@@ -21,6 +21,11 @@ def totals(*columns: str) -> list[Column]:
     return [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns]
 
 
+def greatest_of(*columns: str) -> list[Column]:
+    """The greatest value of each column under its own name, ignoring nulls."""
+    return [F.max(column).alias(column) for column in columns]
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole``; null unless ``whole`` is above 0."""
     return F.when(whole > 0, part / whole)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.defaults import ONE_WEEK_LEFT
 from chalkline.operators.series import daily_school_submissions
 from chalkline.sources.scratch import checkpointed
 from chalkline.sources.tables import Source, load_tables
@@ -18,7 +19,7 @@ _DECAYS = (0.25, 0.5, 0.75, 1.0)
 
 
 def school_submission_forecast(
-    spark: SparkSession, source: Source, cut: date = date(2024, 3, 11)
+    spark: SparkSession, source: Source, cut: date = ONE_WEEK_LEFT
 ) -> DataFrame:
     """Forecast seven UTC days from ``cut`` for every school active in the four weeks before.
 

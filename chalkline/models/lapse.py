@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.defaults import TWO_WEEKS_LEFT
 from chalkline.functions.dates import DAY_MS, midnight_ms
 from chalkline.functions.flags import graded, uploaded
 from chalkline.operators.frames import one_row_each
@@ -20,7 +21,7 @@ HORIZON_DAYS = 14
 
 
 def student_lapse_risk(
-    spark: SparkSession, source: Source, cut: date = date(2024, 3, 4)
+    spark: SparkSession, source: Source, cut: date = TWO_WEEKS_LEFT
 ) -> DataFrame:
     """The ``risk`` that a student active in the 28 days before ``cut`` is silent for the next 14.
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.defaults import THREE_WEEKS_LEFT
 from chalkline.functions.dates import midnight_ms
 from chalkline.operators.activity import catalogue_uses
 from chalkline.operators.joins import lookup
@@ -20,7 +21,7 @@ _EVERYONE = 0
 
 
 def platform_content_recommendations(
-    spark: SparkSession, source: Source, cut: date = date(2024, 2, 26), places: int = 10
+    spark: SparkSession, source: Source, cut: date = THREE_WEEKS_LEFT, places: int = 10
 ) -> DataFrame:
     """Recommend ``places`` new entries to every teacher who used the catalogue before ``cut``.
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.defaults import THREE_WEEKS_LEFT
 from chalkline.functions.dates import DAY_MS, midnight_ms
 from chalkline.functions.flags import uploaded
 from chalkline.operators.activity import TEACHER_CLASS
@@ -24,7 +25,7 @@ _PRIOR_WEIGHT = 3
 
 
 def assignment_uptake_prediction(
-    spark: SparkSession, source: Source, cut: date = date(2024, 2, 26), days: int = 14
+    spark: SparkSession, source: Source, cut: date = THREE_WEEKS_LEFT, days: int = 14
 ) -> DataFrame:
     """Predict the first week's uptake of the assignments set in the ``days`` from ``cut`` on.
 

@@ -33,6 +33,13 @@ def student_schools(tables: Tables) -> DataFrame:
     return placed.select(F.col("user_id").alias("student_id"), "school_id")
 
 
+def class_rosters(tables: Tables) -> DataFrame:
+    """The distinct ``class_id`` and ``student_id`` of the members who are students."""
+    students = tables.users.where(has_role(STUDENT)).select("user_id")
+    members = lookup(tables.class_members, students, "user_id", "left_semi")
+    return members.select("class_id", F.col("user_id").alias("student_id")).distinct()
+
+
 def assignment_owners(tables: Tables) -> DataFrame:
     """The teacher and class of every assignment."""
     return tables.assignments.select("assignment_id", *TEACHER_CLASS)

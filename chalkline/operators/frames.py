@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.functions.numbers import totals
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -23,6 +25,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def side_by_side(frames: Mapping[str, DataFrame], key: str, measures: Sequence[str]) -> DataFrame:
+    """Per ``key`` found in any frame, each frame's totals as ``<name>_<measure>``; 0 if absent."""
+    renamed = stack(
+        rows.select(key, *(F.col(measure).alias(f"{name}_{measure}") for measure in measures))
+        for name, rows in frames.items()
+    )
+    columns = [f"{name}_{measure}" for measure in measures for name in frames]
+    return renamed.groupBy(key).agg(*totals(*columns))
+
+
 def one_row_each(*variants: Mapping[str, Column | int | str]) -> Column:
     """Turn every row into one row per variant, in a single scan. Plain values are literals."""
     structs = [
@@ -40,7 +52,7 @@ def labels(spark: SparkSession, *rows: Mapping[str, int | str]) -> DataFrame:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run one Spark action per item at the same time, so that small ones do not idle the cluster."""
+    """Run one Spark action per item side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]

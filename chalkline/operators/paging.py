@@ -52,6 +52,7 @@ def page_report(
     skipped, last_row = (page - 1) * size, (page - 1 + pages) * size
     if last_row <= TOP_K_ROWS:
         rows = checkpointed(report)
+        # The limit bounds the window, whose one partition is named by the constant total.
         numbered = (
             rows.orderBy(*order)
             .limit(last_row)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,38 +45,41 @@ def rank_by_count(rows: DataFrame, group: Sequence[str], count: str, rank: str)
 
 
 def exact_quantiles(
-    counts: DataFrame, group: str, value: str, quantiles: Mapping[str, Fraction], band_width: int
+    rows: DataFrame, group: str, value: str, quantiles: Mapping[str, Fraction], band_width: int
 ) -> DataFrame:
     """For each non-null group of n values and each quantile q, the value at position ceil(q * n).
 
-    ``counts`` holds each group's different integer values with their ``count``. A histogram over
-    bands of ``band_width`` finds the band that holds each position, and only those bands are
-    sorted. A task's work is thus bounded by the range of the values, not by their number.
+    A histogram over bands of ``band_width`` finds the band that holds each position, and only the
+    different values of those bands are sorted. A task's work is thus bounded by the range of the
+    integer values, not by their number. ``rows`` are read more than once.
     """
-    banded = counts.withColumn("_band", F.floor(F.col(value) / band_width))
-    positions = {
-        name: F.expr(f"(_total * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-        for name, share in quantiles.items()
-    }
+    banded = rows.select(group, value, F.floor(F.col(value) / band_width).alias("_band"))
+
+    def reaches(count: Column, share: Fraction) -> Column:
+        return count * share.denominator >= F.col("_total") * share.numerator
+
     whole_group = Window.partitionBy(group)
-    in_band = [p.between(F.col("_before") + 1, F.col("_through")) for p in positions.values()]
+    before, through = F.col("_before"), F.col("_before") + F.col("count")
+    holds = [reaches(through, share) & ~reaches(before, share) for share in quantiles.values()]
     wanted_bands = (
         banded.groupBy(group, "_band")
-        .agg(F.sum("count").alias("_size"))
-        .withColumn("_through", F.sum("_size").over(whole_group.orderBy("_band")))
-        .withColumn("_total", F.sum("_size").over(whole_group))
-        .withColumn("_before", F.col("_through") - F.col("_size"))
-        .where(F.array_contains(F.array(*in_band), True))
+        .count()
+        .withColumn("_before", F.sum("count").over(whole_group.orderBy("_band")) - F.col("count"))
+        .withColumn("_total", F.sum("count").over(whole_group))
+        .where(reduce(or_, holds))
+        .drop("count")
     )
     within_band = Window.partitionBy(group, "_band").orderBy(value)
     return (
-        banded.join(wanted_bands, [group, "_band"])
-        .withColumn("_reached", F.col("_before") + F.sum("count").over(within_band))
+        lookup(banded, wanted_bands, [group, "_band"])
+        .groupBy(*wanted_bands.columns, value)
+        .count()
+        .withColumn("_reached", before + F.sum("count").over(within_band))
         .groupBy(group)
         .agg(
             *(
-                F.min(F.when(F.col("_reached") >= position, F.col(value))).alias(name)
-                for name, position in positions.items()
+                F.min(F.when(reaches(F.col("_reached"), share), F.col(value))).alias(name)
+                for name, share in quantiles.items()
             )
         )
     )

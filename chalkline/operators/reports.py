@@ -97,11 +97,14 @@ def teacher_class_report(tables: Tables, periods: Periods, teacher: str | None =
     pairs = class_measures(tables, periods).where(
         _any_nonzero(["assignments", "submissions", "gradings"])
     )
-    accounts, how = tables.users, "left"
+    users, how = tables.users, "left"
     if is_filter(teacher):
-        accounts, how = accounts.where(name_matches("full_name", F.lit(teacher), trim=True)), "inner"
-    teachers = accounts.select(
-        F.col("user_id").alias("teacher_id"), "bound_phone", "subject_id", F.lit(True).alias("known")
+        users, how = users.where(name_matches("full_name", F.lit(teacher), trim=True)), "inner"
+    teachers = users.select(
+        F.col("user_id").alias("teacher_id"),
+        "bound_phone",
+        "subject_id",
+        F.lit(True).alias("known"),
     )
     return (
         lookup(located(pairs, tables), teachers, "teacher_id", how, derived=True)

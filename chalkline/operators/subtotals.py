@@ -22,4 +22,5 @@ def at_levels(rows: DataFrame, label: str, levels: Mapping[str, Sequence[str]])
         {label: level, **blank, **{key: F.col(key) for key in kept}}
         for level, kept in levels.items()
     ]
-    return rows.select(one_row_each(*variants), *(name for name in rows.columns if name not in keys))
+    others = [name for name in rows.columns if name not in keys]
+    return rows.select(one_row_each(*variants), *others)

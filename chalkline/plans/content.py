@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.flags import uploaded
 from chalkline.functions.numbers import totals
 from chalkline.operators.activity import TEACHER_CLASS, catalogue_uses, with_platform_id
-from chalkline.operators.cooccurrence import shared_pairs
+from chalkline.operators.cooccurrence import SHORT_LIST, shared_pairs
 from chalkline.operators.frames import labels, stack
 from chalkline.operators.joins import lookup
 from chalkline.operators.subtotals import at_levels
@@ -45,15 +45,18 @@ def platform_content_usage(spark: SparkSession, source: Source) -> DataFrame:
     return set_by.join(handed_in, "platform_id", "left").fillna(0, ["submissions", "students"])
 
 
-def platform_content_pairs(spark: SparkSession, source: Source) -> DataFrame:
+def platform_content_pairs(
+    spark: SparkSession, source: Source, short_list: int = SHORT_LIST
+) -> DataFrame:
     """Catalogue entries that at least two teachers both set, as candidates for bundles.
 
-    ``lift`` is how much more often they go together than they would by chance.
+    ``lift`` is how much more often they go together than they would by chance. ``short_list`` does
+    not affect the result; set it so that only a few accounts use more entries than that.
     """
     tables = load_tables(spark, source)
     uses = materialized(catalogue_uses(tables.assignments, tables))
     popularity = uses.groupBy("platform_id").count()
-    pairs = shared_pairs(uses.toDF("user", "item"))
+    pairs = shared_pairs(uses.toDF("user", "item"), short_list)
     for side in ("first", "second"):
         pairs = lookup(pairs, popularity.toDF(side, f"{side}_teachers"), side, derived=True)
     all_teachers = uses.agg(F.count_distinct("teacher_id")).scalar()

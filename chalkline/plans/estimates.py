@@ -34,7 +34,7 @@ def approx_monthly_active_students(spark: SparkSession, source: Source) -> DataF
     uploads = tables.answers.where(uploaded() & is_set("uploaded_ms")).select(
         "student_id", month_start(local_date("uploaded_ms"))
     )
-    sketches = _student_sketches(uploads, tables, "month_start", city)
+    sketches = _sketches(uploads, tables, "month_start", city)
     return (
         at_levels(sketches, "area_level", _AREA_LEVELS)
         .groupBy("month_start", "area_level", *city)
@@ -43,21 +43,22 @@ def approx_monthly_active_students(spark: SparkSession, source: Source) -> DataF
 
 
 def approx_range_reach(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store a sketch of active students per UTC day and province, then serve the requests from it."""
+    """Store sketches of active students per UTC day and province; serve requests from them."""
     tables = load_tables(spark, source)
     uploads = tables.answers.where(uploaded() & F.col("uploaded_ms").isNotNull()).select(
         "student_id", local_date("uploaded_ms").alias("stat_day")
     )
     sketches = StoredTable(spark, f"{output_folder(spark, target)}/daily_reach")
-    sketches.replace_all(_student_sketches(uploads, tables, "stat_day", ["province_id"]))
+    sketches.replace_all(_sketches(uploads, tables, "stat_day", ["province_id"]))
     return reach_from_sketches(sketches.read(), tables.report_requests)
 
 
 def reach_from_sketches(sketches: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each province's submissions and estimated distinct students over each request's whole days."""
+    """Each province's submissions and estimated distinct students for each request's days."""
     ranges = RequestedRanges(requests)
     days = sketches.withColumn("day_ms", local_midnight_ms(F.col("stat_day")))
-    reach = ranges.tag(days, "day_ms").groupBy(*ranges.keys, "province_id").agg(*_merged_estimates())
+    in_ranges = ranges.tag(days, "day_ms")
+    reach = in_ranges.groupBy(*ranges.keys, "province_id").agg(*_merged_estimates())
     return lookup(ranges.forms, reach, ranges.keys).select(
         "request_id", "province_id", "submissions", "active_students"
     )
@@ -84,7 +85,7 @@ def approx_grading_turnaround(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _student_sketches(uploads: DataFrame, tables: Tables, period: str, area: list[str]) -> DataFrame:
+def _sketches(uploads: DataFrame, tables: Tables, period: str, area: list[str]) -> DataFrame:
     schools = tables.schools.select("school_id", *area)
     students = lookup(student_schools(tables), schools, "school_id").drop("school_id")
     return (

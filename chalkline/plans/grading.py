@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.defaults import TERM_END, TERM_START
+from chalkline.defaults import MIDTERM, TERM_END, TERM_START
 from chalkline.functions.dates import DAY_MS, HOUR_MS, ONE_DAY, local_date, midnight_ms
 from chalkline.functions.flags import (
     TEACHER,
@@ -19,7 +19,7 @@ from chalkline.functions.flags import (
     uploaded,
     wait_ms,
 )
-from chalkline.functions.numbers import one_if, ratio
+from chalkline.functions.numbers import ratio
 from chalkline.operators.activity import (
     TEACHER_CLASS,
     answer_states,
@@ -31,7 +31,7 @@ from chalkline.operators.joins import lookup
 from chalkline.operators.ranking import exact_quantiles, top_per_group
 from chalkline.operators.series import running_levels
 from chalkline.sources.schemas import ANSWER_KEY
-from chalkline.sources.scratch import checkpointed
+from chalkline.sources.scratch import materialized
 from chalkline.sources.tables import Source, load_tables
 
 
@@ -55,7 +55,7 @@ def assignment_completion(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def grading_backlog(
-    spark: SparkSession, source: Source, cut: date = date(2024, 2, 1), overdue_days: int = 7
+    spark: SparkSession, source: Source, cut: date = MIDTERM, overdue_days: int = 7
 ) -> DataFrame:
     """The answers that were waiting to be graded as the UTC day ``cut`` began, and their age.
 
@@ -112,16 +112,13 @@ def grading_turnaround(spark: SparkSession, source: Source) -> DataFrame:
         "assignment_id", wait_ms().alias("wait_ms")
     )
     teachers = tables.assignments.select("assignment_id", "teacher_id").dropna()
-    counts = checkpointed(
-        lookup(waits, teachers, "assignment_id").groupBy("teacher_id", "wait_ms").count()
-    )
-    volumes = counts.groupBy("teacher_id").agg(
-        F.sum("count").alias("gradings"),
-        F.sum(F.col("count") * one_if(F.col("wait_ms") <= DAY_MS)).alias("within_day"),
+    by_teacher = materialized(lookup(waits, teachers, "assignment_id").drop("assignment_id"))
+    volumes = by_teacher.groupBy("teacher_id").agg(
+        F.count("*").alias("gradings"), F.count_if(F.col("wait_ms") <= DAY_MS).alias("within_day")
     )
     quantiles = {"median_ms": Fraction(1, 2), "p90_ms": Fraction(9, 10)}
     return (
-        exact_quantiles(counts, "teacher_id", "wait_ms", quantiles, band_width=HOUR_MS)
+        exact_quantiles(by_teacher, "teacher_id", "wait_ms", quantiles, band_width=HOUR_MS)
         .join(volumes, "teacher_id")
         .select("teacher_id", "gradings", *quantiles, "within_day")
     )
@@ -156,14 +153,14 @@ def lapsed_teachers(
 def grading_audit_sample(
     spark: SparkSession, source: Source, size: int = 20, seed: int = 0
 ) -> DataFrame:
-    """A repeatable random sample of up to ``size`` graded answers from each school, for review.
+    """A repeatable random sample of up to ``size`` graded answers from each school.
 
     Each pair of assignment and student draws its lot from a hash with the ``seed``, so neither
     row order nor repeated rows affect who is drawn.
     """
     tables = load_tables(spark, source)
     pairs = tables.answers.where(graded()).select(*ANSWER_KEY).dropna()
-    population = checkpointed(lookup(pairs, student_schools(tables), "student_id").distinct())
+    population = lookup(pairs, student_schools(tables), "student_id").distinct()
     sizes = population.groupBy("school_id").agg(F.count("*").alias("population"))
     lots = [F.xxhash64(F.lit(seed), *ANSWER_KEY), *map(F.col, ANSWER_KEY)]
     return (

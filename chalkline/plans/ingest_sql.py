@@ -12,12 +12,14 @@ FROM {table}
     for column in schema.names
 )
 
-MERGED_ANSWERS_SQL = """
-WITH deciding AS (
-  SELECT * FROM answer_changes
-  WHERE assignment_id IS NOT NULL AND student_id IS NOT NULL AND change_kind IN ('put', 'delete')
-  QUALIFY row_number() OVER (PARTITION BY assignment_id, student_id ORDER BY change_id DESC) = 1
-)
+DECIDING_CHANGES_SQL = """
+SELECT * FROM answer_changes
+WHERE assignment_id IS NOT NULL AND student_id IS NOT NULL AND change_kind IN ('put', 'delete')
+QUALIFY row_number() OVER (PARTITION BY assignment_id, student_id ORDER BY change_id DESC) = 1
+"""
+
+MERGED_ANSWERS_SQL = f"""
+WITH deciding AS ({DECIDING_CHANGES_SQL})
 SELECT * FROM answers ANTI JOIN deciding USING (assignment_id, student_id)
 UNION ALL
 SELECT assignment_id, student_id, is_uploaded, uploaded_ms, is_checked, checked_ms

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import is_set
+from chalkline.defaults import SCHOOL_ZONE
+from chalkline.functions.dates import is_set, local_date
 from chalkline.functions.flags import graded, uploaded
-from chalkline.functions.numbers import one_if, totals
+from chalkline.functions.numbers import greatest_of, one_if, or_zero, totals
+from chalkline.operators.activity import TEACHER_CLASS, class_rosters
 from chalkline.operators.frames import labels, one_row_each, stack
 from chalkline.operators.joins import lookup
 from chalkline.sources.schemas import ANSWER_COLUMNS, ANSWER_KEY, SCHEMAS
@@ -18,7 +20,7 @@ from chalkline.sources.tables import Source, load_tables
 ACCEPTED, QUARANTINED = 0, 1
 
 # For each table, the columns that refer to another table's key, which is its first column.
-REFERENCES = {
+LINKS = {
     "answers": {"assignment_id": "assignments", "student_id": "users"},
     "assignments": {"teacher_id": "users", "class_id": "classes", "homework_id": "homeworks"},
     "class_members": {"user_id": "users", "class_id": "classes"},
@@ -78,41 +80,51 @@ def source_link_audit(spark: SparkSession, source: Source) -> DataFrame:
     References are counted per value before they meet the keys, so the join has no hot values.
     """
     tables = load_tables(spark, source)
-    links = {
-        table: [
-            {"link_name": f"{table}.{column}", "target": target, "value": F.col(column)}
-            for column, target in columns.items()
+    links = [(table, column) for table, columns in LINKS.items() for column in columns]
+    targets = sorted({target for columns in LINKS.values() for target in columns.values()})
+
+    def links_from(table: str) -> DataFrame:
+        values = [
+            {
+                "link_no": links.index((table, column)),
+                "target_no": targets.index(target),
+                "value": F.col(column),
+            }
+            for column, target in LINKS[table].items()
         ]
-        for table, columns in REFERENCES.items()
-    }
-    targets = sorted({target for columns in REFERENCES.values() for target in columns.values()})
+        return tables[table].select(one_row_each(*values))
+
     keys = stack(
         tables[target].select(
-            F.lit(target).alias("target"),
+            F.lit(number).alias("target_no"),
             F.col(SCHEMAS[target].names[0]).alias("value"),
             F.lit(True).alias("found"),
         )
-        for target in targets
+        for number, target in enumerate(targets)
     )
     dangling = F.col("value").isNotNull() & F.col("found").isNull()
-    values = (
-        stack(tables[table].select(one_row_each(*own)) for table, own in links.items())
-        .groupBy("link_name", "target", "value")
+    findings = (
+        stack(map(links_from, LINKS))
+        .groupBy("link_no", "target_no", "value")
         .agg(F.count("*").alias("row_count"))
-        .join(keys, ["target", "value"], "left")
+        .join(keys, ["target_no", "value"], "left")
         .select(
-            "link_name",
+            "link_no",
             "row_count",
             F.when(F.col("value").isNull(), F.col("row_count")).alias("null_rows"),
             F.when(dangling, F.col("row_count")).alias("dangling_rows"),
             one_if(dangling).alias("dangling_values"),
         )
     )
-    names = [{"link_name": link["link_name"]} for own in links.values() for link in own]
+    legend = [{"link_no": number, "link_name": ".".join(link)} for number, link in enumerate(links)]
     return (
-        stack([values, labels(spark, *names)])
-        .groupBy("link_name")
-        .agg(*totals("row_count", "null_rows", "dangling_rows", "dangling_values"))
+        stack([findings, labels(spark, *legend)])
+        .groupBy("link_no")
+        .agg(
+            *greatest_of("link_name"),
+            *totals("row_count", "null_rows", "dangling_rows", "dangling_values"),
+        )
+        .drop("link_no")
     )
 
 
@@ -135,3 +147,46 @@ def latest_answers(spark: SparkSession, source: Source) -> DataFrame:
         .select("*", "latest.*")
         .select(*ANSWER_COLUMNS, "stored_rows", "distinct_rows")
     )
+
+
+def repeated_assignments(spark: SparkSession, source: Source, tz: str = SCHOOL_ZONE) -> DataFrame:
+    """Homework that a teacher set for the same class more than once in a local day.
+
+    The reports count every copy. ``extra_seats`` is what all but the first add to assigned seats.
+    """
+    setting = [*TEACHER_CLASS, "homework_id"]
+    assignments = load_tables(spark, source).assignments.dropna(subset=setting)
+    earliest = F.struct("created_ms", "assignment_id")
+    seats = F.coalesce("member_total", F.lit(0))
+    return (
+        assignments.where(is_set("created_ms"))
+        .groupBy(*setting, local_date("created_ms", tz).alias("stat_day"))
+        .agg(
+            F.min_by("assignment_id", earliest).alias("first_assignment_id"),
+            F.count("*").alias("copies"),
+            (F.sum(seats) - F.min_by(seats, earliest)).alias("extra_seats"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
+def class_seat_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """How far the seats recorded on each class's assignments are from its roster of students.
+
+    The school report adds up recorded seats, so this shows where that figure can be trusted.
+    """
+    tables = load_tables(spark, source)
+    rosters = class_rosters(tables).groupBy("class_id").agg(F.count("*").alias("students"))
+    assignments = tables.assignments.select("class_id", "member_total").dropna(subset="class_id")
+    surplus = F.col("member_total") - F.col("students")
+    return (
+        lookup(assignments, rosters, "class_id", "left")
+        .withColumn("students", or_zero("students"))
+        .groupBy("class_id", "students")
+        .agg(
+            F.count("*").alias("assignments"),
+            F.count_if(surplus.isNull()).alias("without_seats"),
+            F.count_if(surplus != 0).alias("unlike_roster"),
+            F.coalesce(F.sum(surplus), F.lit(0)).alias("surplus_seats"),
+        )
+    )

@@ -51,3 +51,31 @@ QUALIFY row_number() OVER (
   ORDER BY uploaded_ms DESC NULLS LAST, checked_ms DESC NULLS LAST,
            is_checked DESC NULLS LAST, is_uploaded DESC NULLS LAST) = 1
 """
+
+REPEATED_ASSIGNMENTS_SQL = """
+WITH numbered AS (
+  SELECT *, (epoch_ms(created_ms) + INTERVAL 8 HOUR)::DATE AS stat_day,
+         row_number() OVER (PARTITION BY teacher_id, class_id, homework_id, stat_day
+                            ORDER BY created_ms, assignment_id) AS copy_no
+  FROM assignments
+  WHERE teacher_id IS NOT NULL AND class_id IS NOT NULL AND homework_id IS NOT NULL
+    AND created_ms > 0
+)
+SELECT teacher_id, class_id, homework_id, stat_day,
+       min(assignment_id) FILTER (copy_no = 1) AS first_assignment_id, count(*) AS copies,
+       coalesce(sum(member_total) FILTER (copy_no > 1), 0)::BIGINT AS extra_seats
+FROM numbered GROUP BY ALL HAVING copies > 1
+"""
+
+CLASS_SEAT_AUDIT_SQL = """
+WITH sized AS (
+  SELECT *, (SELECT count(DISTINCT user_id) FROM class_members m JOIN users USING (user_id)
+             WHERE m.class_id = a.class_id AND role = 0) AS students
+  FROM assignments a WHERE class_id IS NOT NULL
+)
+SELECT class_id, students, count(*) AS assignments,
+       count(*) - count(member_total) AS without_seats,
+       count(*) FILTER (member_total <> students) AS unlike_roster,
+       coalesce(sum(member_total - students), 0)::BIGINT AS surplus_seats
+FROM sized GROUP BY ALL
+"""

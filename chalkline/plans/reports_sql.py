@@ -1,7 +1,7 @@
 """DuckDB SQL for the two reports and their searches, pages and stored series."""
 
 # The common table expressions below expect a table "periods" with the columns period, lo and hi.
-_SCHOOL_REPORT = """
+SCHOOL_REPORT_STEPS = """
 activated AS (
   SELECT period, school_id, count(DISTINCT user_id) FILTER (role = 1) AS teachers,
          count(DISTINCT user_id) FILTER (role = 0) AS students
@@ -72,7 +72,7 @@ activated AS (
         + submissions + gradings + active_teachers > 0
 )"""
 
-_TEACHER_REPORT = """
+TEACHER_REPORT_STEPS = """
 created AS (
   SELECT period, teacher_id, class_id, count(*) AS n, count(*) FILTER (platform_id > 0) AS platform
   FROM assignments LEFT JOIN homeworks USING (homework_id)
@@ -149,9 +149,15 @@ FROM (SELECT row_number() OVER (ORDER BY submissions DESC, {ties}) AS row_no,
 WHERE row_no <= 100
 """
 
-SCHOOL_USAGE_REPORT_SQL = f"WITH {_WEEK}, {_SCHOOL_REPORT} SELECT * EXCLUDE (period) FROM report"
+SCHOOL_USAGE_REPORT_SQL = f"""
+WITH {_WEEK}, {SCHOOL_REPORT_STEPS}
+SELECT * EXCLUDE (period) FROM report
+"""
 
-TEACHER_CLASS_REPORT_SQL = f"WITH {_WEEK}, {_TEACHER_REPORT} SELECT * EXCLUDE (period) FROM report"
+TEACHER_CLASS_REPORT_SQL = f"""
+WITH {_WEEK}, {TEACHER_REPORT_STEPS}
+SELECT * EXCLUDE (period) FROM report
+"""
 
 SCHOOL_REPORT_BY_NAMES_SQL = f"""
 SELECT * FROM ({SCHOOL_USAGE_REPORT_SQL})
@@ -172,17 +178,17 @@ TEACHER_REPORT_PAGE_SQL = _FIRST_TWO_PAGES.format(
 )
 
 SCHOOL_USAGE_DAILY_SQL = f"""
-WITH {_TERM.format(days=1)}, {_SCHOOL_REPORT}
+WITH {_TERM.format(days=1)}, {SCHOOL_REPORT_STEPS}
 SELECT period AS stat_day, * EXCLUDE (period) FROM report
 """
 
 TEACHER_CLASS_WEEKLY_SQL = f"""
-WITH {_TERM.format(days=7)}, {_TEACHER_REPORT}
+WITH {_TERM.format(days=7)}, {TEACHER_REPORT_STEPS}
 SELECT period AS week_start, * EXCLUDE (period) FROM report
 """
 
 SCHOOL_REPORT_REQUESTS_SQL = f"""
-WITH {_REQUESTED.format(kind="school")}, {_SCHOOL_REPORT},
+WITH {_REQUESTED.format(kind="school")}, {SCHOOL_REPORT_STEPS},
 found AS MATERIALIZED (
   SELECT row_number() OVER () AS row_id, report.*
   FROM report JOIN report_requests ON request_id = period JOIN schools USING (school_id)
@@ -196,7 +202,7 @@ found AS MATERIALIZED (
 _TRIMMED = "trim(teacher_text, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(0))"
 
 TEACHER_REPORT_REQUESTS_SQL = f"""
-WITH {_REQUESTED.format(kind="teacher")}, {_TEACHER_REPORT},
+WITH {_REQUESTED.format(kind="teacher")}, {TEACHER_REPORT_STEPS},
 found AS MATERIALIZED (
   SELECT row_number() OVER () AS row_id, report.*
   FROM report JOIN report_requests ON request_id = period LEFT JOIN users ON user_id = teacher_id

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.defaults import TERM_END, TERM_START, WEEK_START
@@ -125,16 +125,14 @@ def school_activity_anomalies(
     """
     earliest = first - timedelta(days=baseline_days)
     daily = daily_school_submissions(load_tables(spark, source), earliest, last)
-    baseline = Window.partitionBy("school_id").orderBy("stat_day").rowsBetween(-baseline_days, -1)
     count = F.col("submissions").cast("decimal(18, 0)")
     total = F.col("total")
     # The distance from the mean and the variance, scaled by baseline_days and by its square.
     distance = count * baseline_days - total
     variance = F.col("squares") * baseline_days - total * total
     return (
-        daily.withColumns(
-            {"total": F.sum(count).over(baseline), "squares": F.sum(count * count).over(baseline)}
-        )
+        daily.withColumn("total", _sum_of_days_before(count, baseline_days))
+        .withColumn("squares", _sum_of_days_before(count * count, baseline_days))
         .where(F.col("stat_day") >= first)
         .where((variance > 0) & (distance * distance > variance * deviations**2))
         .select(
@@ -146,3 +144,13 @@ def school_activity_anomalies(
             (distance / F.sqrt(variance)).alias("z_score"),
         )
     )
+
+
+def _sum_of_days_before(value: Column, days: int) -> Column:
+    """The difference of two running sums, which Spark need not add up again for every row."""
+    in_order = Window.partitionBy("school_id").orderBy("stat_day")
+    recent, older = (
+        F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -back))
+        for back in (1, days + 1)
+    )
+    return recent - F.coalesce(older, F.lit(0))

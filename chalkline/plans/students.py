@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from chalkline.defaults import SCHOOL_ZONE, TERM_START, WEEK_END, WEEK_START
 from chalkline.functions.dates import UTC, is_set, local_date, midnight_ms, week_of
 from chalkline.functions.flags import STUDENT, graded, has_role, uploaded
-from chalkline.operators.activity import TEACHER_CLASS, answer_states, first_activations
+from chalkline.operators.activity import (
+    TEACHER_CLASS,
+    answer_states,
+    class_rosters,
+    first_activations,
+)
 from chalkline.operators.joins import fan_out, lookup
 from chalkline.operators.periods import day_window
 from chalkline.sources.schemas import ANSWER_KEY
@@ -109,16 +114,10 @@ def missing_submissions(
     """
     tables = load_tables(spark, source)
     assigned = day_window(start, end, tz).tag(tables.assignments, "created_ms")
-    students = tables.users.where(has_role(STUDENT)).select("user_id")
-    rosters = (
-        lookup(tables.class_members, students, "user_id", "left_semi")
-        .select("class_id", F.col("user_id").alias("student_id"))
-        .distinct()
-    )
     answers = tables.answers.select(*ANSWER_KEY, "is_uploaded", "is_checked")
     answered = lookup(answers, assigned.select("assignment_id"), "assignment_id", "left_semi")
     return (
-        fan_out(assigned.select("assignment_id", *TEACHER_CLASS), rosters, "class_id")
+        fan_out(assigned.select("assignment_id", *TEACHER_CLASS), class_rosters(tables), "class_id")
         .join(answer_states(answered), ANSWER_KEY, "left")
         .fillna(False, ["uploaded", "graded"])
         .where(~F.col("uploaded"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chalkline.defaults import WEEK_END, WEEK_START
 from chalkline.functions.dates import UTC
 from chalkline.functions.numbers import totals
-from chalkline.operators.frames import labels, stack
+from chalkline.operators.frames import labels, side_by_side, stack
 from chalkline.operators.periods import day_window
 from chalkline.operators.ranking import top_per_group
 from chalkline.operators.reports import school_usage_report, teacher_class_report
@@ -110,24 +110,12 @@ def school_report_reconciliation(
         "school": school_usage_report(tables, window),
         "class": teacher_class_report(tables, window),
     }
-    figures = stack(
-        report.select(
-            "school_id",
-            F.col("submissions").alias(f"{side}_submissions"),
-            F.col("gradings").alias(f"{side}_gradings"),
-        )
-        for side, report in reports.items()
-    )
-    return (
-        figures.groupBy("school_id")
-        .agg(*totals(*figures.columns[1:]))
-        .select(
-            "school_id",
-            "school_submissions",
-            "class_submissions",
-            (F.col("school_submissions") - F.col("class_submissions")).alias("submission_gap"),
-            "school_gradings",
-            "class_gradings",
-            (F.col("school_gradings") - F.col("class_gradings")).alias("grading_gap"),
-        )
+    return side_by_side(reports, "school_id", ["submissions", "gradings"]).select(
+        "school_id",
+        "school_submissions",
+        "class_submissions",
+        (F.col("school_submissions") - F.col("class_submissions")).alias("submission_gap"),
+        "school_gradings",
+        "class_gradings",
+        (F.col("school_gradings") - F.col("class_gradings")).alias("grading_gap"),
     )

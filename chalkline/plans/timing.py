@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.defaults import SCHOOL_ZONE
@@ -17,10 +17,11 @@ from chalkline.functions.dates import (
     wall_clock_ms,
 )
 from chalkline.functions.flags import graded, uploaded
-from chalkline.functions.numbers import totals
+from chalkline.functions.numbers import one_if, totals
 from chalkline.operators.frames import one_row_each, stack
 from chalkline.sources.tables import Source, Tables, load_tables
 
+_MINUTE_MS = 60 * SECOND_MS
 _HOURS_PER_WEEK = 7 * 24
 # 1970-01-01 was a Thursday, three days into its week.
 _EPOCH_HOUR_OF_WEEK = 3 * 24
@@ -33,42 +34,37 @@ def local_day_activity(
 ) -> DataFrame:
     """Daily submissions and gradings under the reports' day bounds in each zone.
 
-    A report's day ends at 23:59:59.000; the ``lost`` columns count the events after that.
+    A report's day ends at 23:59:59.000; the ``lost`` columns count the events after that. Zones
+    differ by whole minutes, so events are first counted per minute and only those are converted.
     """
-    ms = F.col("ms")
-    in_zones = [
-        {
-            "zone_no": number,
-            "stat_day": local_date(ms, zone),
-            "day_999_ms_later": local_date(ms + (SECOND_MS - 1), zone),
-        }
-        for number, zone in enumerate(zones)
-    ]
-    kept = F.col("stat_day") == F.col("day_999_ms_later")
-    counts = {
-        f"{prefix}{kind}": F.count_if(side & (F.col(kind) == 1))
-        for prefix, side in (("", kept), ("lost_", ~kept))
-        for kind in ("submissions", "gradings")
-    }
-    bounds = [
-        F.struct(
-            F.lit(zone).alias("zone_name"),
-            "stat_day",
-            local_midnight_ms(F.col("stat_day"), zone).alias("lo_ms"),
-            (local_midnight_ms(F.date_add("stat_day", 1), zone) - SECOND_MS).alias("hi_ms"),
-        )
-        for zone in zones
-    ]
+    of_minute = F.col("ms") % _MINUTE_MS
+    in_last_999_ms = of_minute > _MINUTE_MS - SECOND_MS
+    stand_in = F.col("ms") - of_minute + F.when(in_last_999_ms, _MINUTE_MS - 1).otherwise(0)
+    kinds = ["submissions", "gradings"]
+    kept = F.col("ms") <= F.col("hi_ms")
     return (
         _answer_events(load_tables(spark, source))
-        .select("submissions", "gradings", one_row_each(*in_zones))
-        .groupBy("zone_no", "stat_day")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .withColumn("day", F.get(F.array(*bounds), F.col("zone_no")))
-        .select("day.*", *counts)
+        .groupBy(stand_in.alias("ms"))
+        .agg(*totals(*kinds))
+        .select("*", one_row_each(*map(_day_in_zone, dict.fromkeys(zones))))
+        .groupBy("zone_name", "stat_day", "lo_ms", "hi_ms")
+        .agg(
+            *(F.sum(F.col(kind) * one_if(kept)).alias(kind) for kind in kinds),
+            *(F.sum(F.col(kind) * one_if(~kept)).alias(f"lost_{kind}") for kind in kinds),
+        )
     )
 
 
+def _day_in_zone(zone: str) -> dict[str, Column | str]:
+    day = local_date("ms", zone)
+    return {
+        "zone_name": zone,
+        "stat_day": day,
+        "lo_ms": local_midnight_ms(day, zone),
+        "hi_ms": local_midnight_ms(F.date_add(day, 1), zone) - SECOND_MS,
+    }
+
+
 def activity_by_hour(spark: SparkSession, source: Source, tz: str = SCHOOL_ZONE) -> DataFrame:
     """Assignments, submissions and gradings in each of the week's 168 hours, for capacity planning.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chalkline.sources.scratch import checkpointed
+
 
 @dataclass(frozen=True)
 class Database:
@@ -24,8 +27,11 @@ class Database:
     relations: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def embedded(cls) -> Database:
+    def embedded(cls, spark: SparkSession) -> Database:
         """An empty in-memory database for trial runs. Only a single-process session can use it."""
+        # Derby would otherwise leave a log file in the working directory.
+        no_log = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        spark._jvm.java.lang.System.setProperty(*no_log)
         return cls(
             f"jdbc:derby:memory:trial{uuid4().hex};create=true",
             {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
@@ -53,14 +59,42 @@ class Database:
         )
         return rows.select(*(F.col(each.name).cast(each.dataType) for each in schema))
 
-    def append(self, rows: DataFrame, table: str, batch_size: int, connections: int) -> None:
+    def insert(self, rows: DataFrame, table: str, batch_size: int, connections: int) -> None:
         """Insert rows from the executors, creating the table if need be.
 
-        Each task inserts in one transaction, so a task that dies midway leaves no rows behind.
+        If an executor is lost just after it commits, its rows are inserted a second time.
         """
         options = {"batchsize": str(batch_size), "numPartitions": str(connections), **self.options}
         rows.write.jdbc(self.url, self.relations.get(table, table), "append", options)
 
+    def append_once(self, rows: DataFrame, table: str, batch_size: int, connections: int) -> None:
+        """Append all of the rows exactly once, or none of them.
+
+        Executors insert numbered rows into a staging table of this run's own. One statement then
+        moves them over, without the copies that a repeated task has left.
+        """
+        staging = f"staging_{uuid4().hex[:16]}"
+        columns = ", ".join(map(self._quoted, rows.columns))
+        numbered = checkpointed(rows.withColumn("row_no", F.monotonically_increasing_id()))
+        self.insert(rows.limit(0), table, batch_size, connections=1)
+        self.insert(numbered.limit(0), staging, batch_size, connections=1)
+        try:
+            self.insert(numbered, staging, batch_size, connections)
+            self._execute(
+                rows.sparkSession,
+                f"INSERT INTO {self.relations.get(table, table)} ({columns})"
+                f" SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged",
+            )
+        finally:
+            self._execute(rows.sparkSession, f"DROP TABLE {staging}")
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        with closing(connection):
+            connection.createStatement().executeUpdate(statement)
+
     def _quoted(self, column: str) -> str:
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return f"{mark}{column}{mark}"

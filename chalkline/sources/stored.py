@@ -91,10 +91,10 @@ class StoredTable:
         return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, leaving all stored rows as they are."""
-        added = self._write(rows)
-        grown = {name: self._writes.get(name, []) + writes for name, writes in added.items()}
-        self._publish({**self._writes, **grown}, batch_id)
+        """Add rows, leaving all stored rows as they are. No rows make no new version."""
+        if added := self._write(rows):
+            grown = {name: self._writes.get(name, []) + writes for name, writes in added.items()}
+            self._publish({**self._writes, **grown}, batch_id)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[Partition], batch_id: int | None = None
@@ -115,6 +115,16 @@ class StoredTable:
         """
         self._publish(self._write(rows, shuffle), batch_id)
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
+        scattered = [
+            partition
+            for partition in self.partitions()
+            if len(self._writes[self._folder_name(partition)]) > max_folders
+        ]
+        if scattered:
+            self.replace(self.read(scattered), scattered)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to act on."""
         writes = [name for name in Folder(self.spark, self.path).names() if _WRITE_ID in name]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import local_date, within_day_bounds
 from chalkline.functions.flags import graded, uploaded
-from chalkline.functions.numbers import one_if, totals
+from chalkline.functions.numbers import greatest_of, one_if, totals
 from chalkline.operators.activity import student_schools
 from chalkline.operators.joins import lookup
 from chalkline.sources.scratch import output_folder
@@ -41,7 +41,7 @@ def stream_student_gradings(
             table.read(days)
             .unionByName(gradings)
             .groupBy("stat_day", "student_id")
-            .agg(*totals("graded_count"), F.max("checked_ms").alias("checked_ms"))
+            .agg(*totals("graded_count"), *greatest_of("checked_ms"))
         )
         table.replace(counts, days, batch_id)
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from chalkline.functions.dates import week_of
 from chalkline.functions.flags import graded, not_graded, uploaded
 from chalkline.functions.numbers import one_if, totals
-from chalkline.operators.activity import TEACHER_CLASS
+from chalkline.operators.activity import TEACHER_CLASS, assignment_owners
 from chalkline.operators.changes import deciding_changes
-from chalkline.operators.frames import concurrently
 from chalkline.operators.joins import lookup
 from chalkline.operators.ranking import top_per_group
 from chalkline.sources.schemas import ANSWER_KEY
@@ -46,7 +45,7 @@ def stream_class_progress(
     path = f"{output_folder(spark, target)}/live_class_progress"
     progress = StoredTable(spark, path, schema=_PROGRESS)
     versions = StoredTable(spark, f"{path}_versions", "set_week", _VERSIONS)
-    _start_from_answers(spark, load_tables(spark, source), progress, versions)
+    _start_from_answers(load_tables(spark, source), progress, versions)
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         if versions.has_batch(batch_id):
@@ -64,22 +63,22 @@ def stream_class_progress(
             )
             progress.replace_all(_added_up(progress.read().unionByName(differences)), batch_id)
         versions.append(newer.select(*versions.schema.names), batch_id)
+        versions.compact()
 
     run_batches(stream_table(spark, source, "answer_changes", files_per_batch), apply, path, every)
     return progress.read().drop("answers")
 
 
-def _start_from_answers(
-    spark: SparkSession, tables: Tables, progress: StoredTable, versions: StoredTable
-) -> None:
-    if progress.exists() and versions.exists():
-        return
-    before_any_change = F.lit(None).cast("long").alias("change_id")
-    at_rest = tables.answers.select(*ANSWER_KEY, before_any_change, *_contribution(F.lit(True)))
-    owned = _with_owner(at_rest, tables)
-    openings = {progress: _added_up(owned), versions: owned.select(*versions.schema.names)}
-    missing = [table for table in openings if not table.exists()]
-    concurrently(spark, lambda table: table.replace_all(openings[table]), missing)
+def _start_from_answers(tables: Tables, progress: StoredTable, versions: StoredTable) -> None:
+    """Open both tables. The counts come from the versions, so the two agree even after a stop."""
+    if not versions.exists():
+        unchanged = F.lit(None).cast("long").alias("change_id")
+        at_rest = tables.answers.select(*ANSWER_KEY, unchanged, *_contribution(F.lit(True)))
+        versions.replace_all(_with_owner(at_rest, tables).select(*versions.schema.names))
+    if not progress.exists():
+        per_assignment = versions.read().groupBy("assignment_id").agg(*totals(*_COUNTS))
+        owned = per_assignment.join(assignment_owners(tables), "assignment_id")
+        progress.replace_all(_added_up(owned))
 
 
 def _contribution(present: Column) -> list[Column]:

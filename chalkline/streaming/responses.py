@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import DAY_MS, is_set, week_of
 from chalkline.functions.flags import uploaded
-from chalkline.functions.numbers import totals
+from chalkline.functions.numbers import greatest_of, totals
 from chalkline.operators.activity import TEACHER_CLASS
 from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
-from chalkline.sources.scratch import output_folder
+from chalkline.sources.scratch import checkpointed, output_folder
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import stream_table
 from chalkline.streaming.runner import dates_in, run_batches
@@ -44,16 +44,23 @@ def stream_first_day_response(
             return
         ms = F.coalesce("created_ms", "uploaded_ms")
         weeks = dates_in(events, F.explode(F.array(week_of(ms - DAY_MS), week_of(ms + DAY_MS))))
-        uploads = stack([unmatched.read(weeks), events.dropna(subset="uploaded_ms")]).select(
-            "assignment_id", "uploaded_ms"
+        known = checkpointed(stack([responses.read(weeks), events.dropna(subset="created_ms")]))
+        uploads = stack([unmatched.read(weeks), events.dropna(subset="uploaded_ms")])
+        dated = checkpointed(
+            lookup(
+                uploads.select("assignment_id", "uploaded_ms"),
+                known.select("assignment_id", "created_ms"),
+                "assignment_id",
+                "left",
+            )
         )
         # Responses go first: until the second write, a replay still finds the waiting uploads.
         if not responses.has_batch(batch_id):
-            known = stack([responses.read(weeks), events.dropna(subset="created_ms")])
-            responses.replace(_with_uploads(known, uploads), weeks, batch_id)
-        known_ids = responses.read(weeks).select("assignment_id")
-        waiting = lookup(uploads, known_ids, "assignment_id", "left_anti")
-        unmatched.replace(waiting.withColumn("upload_week", week_of("uploaded_ms")), weeks, batch_id)
+            responses.replace(_with_uploads(known, dated), weeks, batch_id)
+        waiting = dated.where(F.col("created_ms").isNull()).select(
+            "assignment_id", "uploaded_ms", week_of("uploaded_ms").alias("upload_week")
+        )
+        unmatched.replace(waiting, weeks, batch_id)
 
     assignments = stream_table(spark, source, "assignments", files_per_batch)
     answers = stream_table(spark, source, "answers", files_per_batch)
@@ -71,20 +78,16 @@ def stream_first_day_response(
 
 def _with_uploads(responses: DataFrame, uploads: DataFrame) -> DataFrame:
     """The responses with the early ones among ``uploads`` added."""
-    early = (
-        lookup(uploads, responses.select("assignment_id", "created_ms"), "assignment_id")
-        .where((F.col("uploaded_ms") - F.col("created_ms")).between(0, DAY_MS))
-        .select(
-            "assignment_id",
-            F.lit(1).alias("early_submissions"),
-            F.col("uploaded_ms").alias("first_upload_ms"),
-        )
+    early = uploads.where((F.col("uploaded_ms") - F.col("created_ms")).between(0, DAY_MS)).select(
+        "assignment_id",
+        F.lit(1).alias("early_submissions"),
+        F.col("uploaded_ms").alias("first_upload_ms"),
     )
     return (
         stack([responses, early])
         .groupBy("assignment_id")
         .agg(
-            *(F.max(name).alias(name) for name in [*TEACHER_CLASS, "created_ms"]),
+            *greatest_of(*TEACHER_CLASS, "created_ms"),
             *totals("early_submissions"),
             F.min("first_upload_ms").alias("first_upload_ms"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import is_set, week_of
 from chalkline.functions.flags import graded
-from chalkline.functions.numbers import one_if, totals
+from chalkline.functions.numbers import greatest_of, one_if, totals
 from chalkline.operators.joins import lookup
 from chalkline.sources.scratch import checkpointed, output_folder
 from chalkline.sources.stored import StoredTable
@@ -72,13 +72,13 @@ def _bursts(gradings: DataFrame) -> DataFrame:
 
 
 def unite_sessions(stretches: DataFrame) -> DataFrame:
-    """Merge each teacher's stretches of grading that overlap or lie within the gap of each other."""
+    """Merge each teacher's stretches of grading that overlap or have only a short pause between."""
     in_order = Window.partitionBy("teacher_id").orderBy("start_ms")
     busy_until = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         stretches.withColumn("opens", one_if(F.col("start_ms") - busy_until > SESSION_GAP_MS))
         .withColumn("session", F.sum("opens").over(in_order))
         .groupBy("teacher_id", "session")
-        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), *totals("gradings"))
+        .agg(F.min("start_ms").alias("start_ms"), *greatest_of("end_ms"), *totals("gradings"))
         .drop("session")
     )

@@ -72,7 +72,8 @@ class _Draw(Random):
 
     def phone(self) -> str | None:
         number = f"000-{self.randrange(900)}"
-        return self.choices([number, f"{number} ", "000-placeholder", "", None], [55, 3, 20, 2, 20])[0]
+        variants = [number, f"{number} ", "000-placeholder", "", None]
+        return self.choices(variants, [55, 3, 20, 2, 20])[0]
 
     def repeats(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + self.choices(rows, k=len(rows) // 10)
@@ -107,4 +108,5 @@ class _Draw(Random):
         name = self.choice(TEACHER_REPORT_COLUMNS if kind == "teacher" else SCHOOL_REPORT_COLUMNS)
         odd_sort = self.of(None, "", "-", f"--{name}", name.upper(), "phone", "-phone")
         sort_by, page = self.of(name, f"-{name}", odd_sort), self.of(None, -1, 1, 1, 2, 2**31 - 1)
-        return (request_id, kind, *self.choices(dates, [16, 1, 1, 1, 1])[0], *searches, sort_by, page)
+        start, end = self.choices(dates, [16, 1, 1, 1, 1])[0]
+        return (request_id, kind, start, end, *searches, sort_by, page)

@@ -42,7 +42,7 @@ def test_list_options_are_parsed_and_rows_are_shown(spark, edge, capsys):
 
 def test_database_settings_come_from_a_file(spark, edge, tmp_path):
     settings, output = tmp_path / "database.json", tmp_path / "rows"
-    settings.write_text(json.dumps(asdict(Database.embedded())))
+    settings.write_text(json.dumps(asdict(Database.embedded(spark))))
 
     main(
         f"nightly_rollup_to_database --source {edge} --database {settings} --run-ms {NEXT}"

@@ -11,14 +11,14 @@ from chalkline.plans.ingest_sql import CONTROL_TOTALS_SQL
 from chalkline.plans.rollups import STATS_TABLE
 from chalkline.sources.database import Database
 from chalkline.sources.schemas import SOURCE_SCHEMAS
-from tests.support.compare import assert_matches_sql, bag
+from tests.support.compare import assert_matches_sql, bag, column
 from tests.support.edge import NEXT
 
 
 def test_an_extract_holds_exactly_the_rows_of_the_database(spark, messy, tmp_path):
-    tables, database = load_tables(spark, messy), Database.embedded()
+    tables, database = load_tables(spark, messy), Database.embedded(spark)
     for name in SOURCE_SCHEMAS:
-        database.append(tables[name], name, batch_size=1000, connections=1)
+        database.insert(tables[name], name, batch_size=1000, connections=1)
 
     totals = database_extract(spark, database, str(tmp_path), connections=3)
 
@@ -30,9 +30,9 @@ def test_an_extract_holds_exactly_the_rows_of_the_database(spark, messy, tmp_pat
 
 
 def test_other_names_and_narrower_types_are_mapped(spark, edge):
-    classes, database = load_tables(spark, edge).classes, Database.embedded()
+    classes, database = load_tables(spark, edge).classes, Database.embedded(spark)
     narrow = classes.select(*(F.col(name).cast("int") for name in classes.columns))
-    database.append(narrow.toDF("ID", "SCHOOL", "GRADE"), "forms", batch_size=10, connections=1)
+    database.insert(narrow.toDF("ID", "SCHOOL", "GRADE"), "forms", batch_size=10, connections=1)
     view = '(SELECT ID AS "class_id", SCHOOL AS "school_id", GRADE AS "grade_id" FROM forms) f'
 
     mapped = replace(database, relations={"classes": view})
@@ -43,7 +43,7 @@ def test_other_names_and_narrower_types_are_mapped(spark, edge):
 
 
 def test_nightly_rows_are_appended_to_earlier_ones(spark, edge):
-    database = Database.embedded()
+    database = Database.embedded(spark)
     first = nightly_rollup_to_database(spark, edge, database, NEXT)
     second = nightly_rollup_to_database(spark, edge, database, NEXT + 86_400_000)
 
@@ -53,12 +53,31 @@ def test_nightly_rows_are_appended_to_earlier_ones(spark, edge):
     assert bag(stored) == bag(first) + bag(second)
 
 
-def test_rows_inserted_twice_do_not_go_unnoticed(spark, edge):
-    database = Database.embedded()
-    nightly_rollup_to_database(spark, edge, database, NEXT)
+def test_tasks_that_run_twice_add_no_rows_but_real_repeats_stay(spark, monkeypatch):
+    rows, database = spark.range(4).selectExpr("id % 2 AS n"), Database.embedded(spark)
+    insert = Database.insert
 
-    with pytest.raises(RuntimeError, match="sent 6 rows .* the database has 12"):
-        nightly_rollup_to_database(spark, edge, database, NEXT)
+    def insert_twice(*arguments, **options):
+        for _ in range(2):
+            insert(*arguments, **options)
+
+    monkeypatch.setattr(Database, "insert", insert_twice)
+    database.append_once(rows, "numbers", batch_size=100, connections=2)
+
+    assert bag(database.read(spark, "numbers", rows.schema, "n", connections=1)) == bag(rows)
+
+
+def test_a_failed_append_leaves_no_rows_and_no_staging_table(spark):
+    rows, database = spark.range(4).selectExpr("id * 20000 AS n"), Database.embedded(spark)
+    too_narrow = rows.limit(0).selectExpr("smallint(n) AS n")
+    database.insert(too_narrow, "numbers", batch_size=1, connections=1)
+
+    with pytest.raises(Exception, match="outside the range"):
+        database.append_once(rows, "numbers", batch_size=1, connections=2)
+
+    assert database.read(spark, "numbers", rows.schema, "n", connections=1).count() == 0
+    catalog = spark.read.jdbc(database.url, "SYS.SYSTABLES", properties=dict(database.options))
+    assert column(catalog.where("TABLETYPE = 'T'"), "TABLENAME") == ["NUMBERS"]
 
 
 def test_connection_settings_stay_out_of_logs():

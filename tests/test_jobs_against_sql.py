@@ -20,6 +20,8 @@ from chalkline.plans import (
     quality_sql,
     reports,
     reports_sql,
+    restatements,
+    restatements_sql,
     rollups,
     rollups_sql,
     schools,
@@ -74,6 +76,10 @@ SQL_OF_JOB = {
     quality.answer_validation: quality_sql.QUARANTINED_ANSWERS_SQL,
     quality.source_link_audit: quality_sql.SOURCE_LINK_AUDIT_SQL,
     quality.latest_answers: quality_sql.LATEST_ANSWERS_SQL,
+    quality.repeated_assignments: quality_sql.REPEATED_ASSIGNMENTS_SQL,
+    quality.class_seat_audit: quality_sql.CLASS_SEAT_AUDIT_SQL,
+    restatements.school_report_restatement: restatements_sql.SCHOOL_REPORT_RESTATEMENT_SQL,
+    restatements.grading_lateness: restatements_sql.GRADING_LATENESS_SQL,
     timing.local_day_activity: timing_sql.LOCAL_DAY_ACTIVITY_SQL,
     timing.activity_by_hour: timing_sql.ACTIVITY_BY_HOUR_SQL,
     schools.school_week_comparison: schools_sql.SCHOOL_WEEK_COMPARISON_SQL,

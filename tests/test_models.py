@@ -54,7 +54,8 @@ def test_uploads_and_gradings_from_the_cut_on_have_no_influence(spark, sample, m
     past = tables.answers
     for flag, time in (("is_uploaded", "uploaded_ms"), ("is_checked", "checked_ms")):
         later = F.col(time) >= ms(cut)
-        past = past.withColumns({name: F.when(later, 0).otherwise(past[name]) for name in (flag, time)})
+        unset = {name: F.when(later, 0).otherwise(F.col(name)) for name in (flag, time)}
+        past = past.withColumns(unset)
 
     def learned(source):
         return {row[:-1]: row[-1] for row in model(spark, source).select(columns).collect()}

@@ -50,10 +50,12 @@ def test_yesterday_is_the_whole_local_day_before_the_run(run_ms, zone):
 @pytest.mark.parametrize("days", [1, 7])
 def test_a_calendar_agrees_with_its_single_windows(spark, first, zone, days):
     calendar = Calendar(first, first + timedelta(days=13), zone, days)
-    quarter_hours = spark.range(midnight_ms(first) - 24 * HOUR_MS, calendar.hi_ms + HOUR_MS, 900_000)
+    day_before = midnight_ms(first) - 24 * HOUR_MS
+    quarter_hours = spark.range(day_before, calendar.hi_ms + HOUR_MS, HOUR_MS // 4)
     events = quarter_hours.selectExpr("explode(array(id - 1000, id - 999, id - 1, id)) AS ms")
     windows = {
-        start: day_window(start, start + timedelta(days=days - 1), zone) for start in calendar.starts
+        start: day_window(start, start + timedelta(days=days - 1), zone)
+        for start in calendar.starts
     }
 
     tagged = calendar.tag(events, "ms")
@@ -75,11 +77,12 @@ def test_weeks_start_on_the_monday_before():
 
 def test_only_the_last_day_of_a_requested_range_loses_its_last_999_ms(spark):
     monday, tuesday = ms("2024-01-15") // 1000, ms("2024-01-16") // 1000
-    forms = [(monday, monday), (monday + 5, tuesday), (tuesday, monday), (0, tuesday), (1, 2**63 - 1)]
+    longer = [(1, 2**63 - 1), (monday + 5, tuesday)]
+    forms = [*longer, (monday, monday), (tuesday, monday), (0, tuesday)]
     ranges = RequestedRanges(spark.createDataFrame(forms, "start_s long, end_s long"))
     late_on_monday = spark.range(1).selectExpr(f"{ms('2024-01-15T23:59:59.001')} AS ms")
 
     tagged = ranges.from_parts(ranges.parts().tag(late_on_monday, "ms"))
 
     matched = tagged.join(ranges.forms, list(ranges.keys)).select("start_s", "end_s")
-    assert sorted(matched.collect()) == [forms[4], forms[1]]
+    assert sorted(matched.collect()) == longer

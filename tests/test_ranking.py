@@ -50,9 +50,8 @@ def test_ties_share_a_rank(values):
 @pytest.mark.parametrize("band_width", [1, 100, 10**6])
 def test_quantiles_are_exact_whatever_the_band_width(values, band_width):
     shares = {"low": Fraction(1, 100), "median": Fraction(1, 2), "p90": Fraction(9, 10)}
-    counts = values.groupBy("group", "value").count()
 
-    found = exact_quantiles(counts, "group", "value", shares, band_width)
+    found = exact_quantiles(values, "group", "value", shares, band_width)
 
     assert sorted(found.collect()) == [
         (group, *(sorted(members)[ceil(share * len(members)) - 1] for share in shares.values()))

@@ -50,7 +50,8 @@ def test_a_double_run_is_undone_by_replacing_its_day(spark, source, target):
 
     assert nightly_rollup(spark, source, target, ms("2024-01-16")).count() == 1 + 2 * 4
     for _ in range(2):
-        assert bag(nightly_rollup(spark, source, target, ms("2024-01-16"), mode="replace_day")) == once
+        replaced = nightly_rollup(spark, source, target, ms("2024-01-16"), mode="replace_day")
+        assert bag(replaced) == once
     assert files_of(spark, target, DAYS[1]) == other_day
 
 
@@ -62,6 +63,7 @@ def test_an_empty_rerun_clears_its_day(spark, source, empty, target):
 def test_a_day_without_gradings_writes_no_rows(spark, source, target, tmp_path):
     assert nightly_rollup(spark, source, target, ms("2024-01-18")).count() == 0
     assert list((tmp_path / "warehouse").rglob("*.parquet")) == []
+    assert not stats_table(spark, target).exists()
 
 
 def test_the_run_time_defaults_to_now(spark, tmp_path, target):

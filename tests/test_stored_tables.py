@@ -58,6 +58,17 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(table, reopen):
     assert column(before, "value") == [1, 2, 3]
 
 
+def test_compacting_rewrites_only_scattered_partitions(table, rows):
+    table.append(rows((MONDAY, 4)))
+    untouched = table.read([TUESDAY]).inputFiles()
+
+    table.compact(max_folders=1)
+
+    assert column(table.read(), "value") == [1, 2, 3, 4]
+    assert len(table.read([MONDAY]).inputFiles()) == 1
+    assert table.read([TUESDAY]).inputFiles() == untouched
+
+
 def test_a_stopped_write_is_invisible_and_listed_for_retention(table, reopen, rows):
     with stopped_after(0):
         table.replace_all(rows((MONDAY, 10)))
@@ -92,8 +103,8 @@ def test_rows_that_do_not_fit_are_refused(table, rows):
 
 def test_the_batch_id_outlasts_writes_without_one(table, reopen, rows):
     assert not table.has_batch(0)
-    table.append(rows(), batch_id=4)
-    table.append(rows())
+    table.append(rows((MONDAY, 4)), batch_id=4)
+    table.append(rows((MONDAY, 5)))
 
     assert [reopen().has_batch(batch_id) for batch_id in (3, 4, 5)] == [True, True, False]
 
