@@ -25,10 +25,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def remove_at_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for one that this run made."""
-        self._fs.deleteOnExit(self._path)
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._path, name))
         try:
@@ -47,3 +43,20 @@ class Folder:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(final.toString())
+
+
+class ScratchFolder(Folder):
+    """A folder with a new, random name inside ``parent``: the only kind that is ever removed.
+
+    It goes when the application ends, if not before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/step-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

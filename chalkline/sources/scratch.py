@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.sources.folders import Folder
+from chalkline.sources.folders import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a single-machine session may leave it unset."""
@@ -25,14 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """Where a job keeps its tables: ``target``, or a new folder for a trial run without one."""
-    return target.rstrip("/") if target else new_folder(spark, "output")
+    return target.rstrip("/") if target else f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -44,10 +44,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def materialized(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: compact, read by column, and of a known size.
 
-    The files go to a folder of their own, which lasts until the application ends.
+    The files last until the application ends, or the ``scratch_scope`` that they are made in.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove on leaving what was ``materialized`` inside, so that a stream piles up nothing."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from chalkline.sources.folders import Folder
+from chalkline.sources.sizes import fits_broadcast
 
 Partition = date | int | None
 
@@ -162,11 +163,17 @@ class StoredTable:
             raise ValueError(f"{self.path} holds {expected}, not {dict(rows.dtypes)}")
         write = f"{_WRITE_ID}={uuid4().hex}"
         if self.partition_by and shuffle:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = self._gathered(rows)
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
         return {name: [write] for name in self._names_in(write)}
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and split a large one over many tasks."""
+        if fits_broadcast(rows):
+            # Rebalancing would leave so few rows to one task, which opens file after file.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+        return rows.hint("rebalance", self.partition_by)
+
     def _publish(self, writes: dict[str, list[str]], batch_id: int | None) -> None:
         version = self.version + 1
         batch_id = self._batch_id if batch_id is None else batch_id

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import is_set, week_of
 from chalkline.operators.activity import first_activations
-from chalkline.sources.scratch import checkpointed, output_folder
+from chalkline.sources.scratch import materialized, output_folder
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import load_tables, stream_table
 from chalkline.streaming.runner import dates_in, run_batches
@@ -34,7 +34,7 @@ def stream_first_activations(
 
     def upsert(activations: DataFrame, batch_id: int) -> None:
         stored = table.read().select("user_id", F.col("first_ms").alias("stored_ms"))
-        earlier = checkpointed(
+        earlier = materialized(
             first_activations(activations)
             .join(stored, "user_id", "left")
             .where(F.col("stored_ms").isNull() | (F.col("first_ms") < F.col("stored_ms")))

@@ -13,7 +13,7 @@ from chalkline.operators.changes import deciding_changes
 from chalkline.operators.joins import lookup
 from chalkline.operators.ranking import top_per_group
 from chalkline.sources.schemas import ANSWER_KEY
-from chalkline.sources.scratch import checkpointed, output_folder
+from chalkline.sources.scratch import materialized, output_folder
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import Tables, load_tables, stream_table
 from chalkline.streaming.runner import dates_in, run_batches
@@ -53,7 +53,7 @@ def stream_class_progress(
         incoming = deciding_changes(changes).select(
             *ANSWER_KEY, "change_id", *_contribution(F.col("change_kind") == "put")
         )
-        incoming = checkpointed(_with_owner(incoming, load_tables(spark, source)))
+        incoming = materialized(_with_owner(incoming, load_tables(spark, source)))
         newer = _newer_versions(incoming, versions.read(dates_in(incoming, "set_week")))
         # The counts go first: until the second write, a replay still finds the old versions.
         if not progress.has_batch(batch_id):
@@ -101,7 +101,7 @@ def _newer_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(f"old_{name}") for name in _COUNTS))
     )
     current = top_per_group(history, ANSWER_KEY, [F.desc_nulls_last("old_change_id")], 1)
-    return checkpointed(
+    return materialized(
         incoming.join(current, ANSWER_KEY, "left")
         .where(F.col("old_change_id").isNull() | (F.col("change_id") > F.col("old_change_id")))
         .fillna(0, [f"old_{name}" for name in _COUNTS])

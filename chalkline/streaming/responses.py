@@ -11,7 +11,7 @@ from chalkline.functions.numbers import greatest_of, totals
 from chalkline.operators.activity import TEACHER_CLASS
 from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
-from chalkline.sources.scratch import checkpointed, output_folder
+from chalkline.sources.scratch import materialized, output_folder
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import stream_table
 from chalkline.streaming.runner import dates_in, run_batches
@@ -44,9 +44,9 @@ def stream_first_day_response(
             return
         ms = F.coalesce("created_ms", "uploaded_ms")
         weeks = dates_in(events, F.explode(F.array(week_of(ms - DAY_MS), week_of(ms + DAY_MS))))
-        known = checkpointed(stack([responses.read(weeks), events.dropna(subset="created_ms")]))
+        known = materialized(stack([responses.read(weeks), events.dropna(subset="created_ms")]))
         uploads = stack([unmatched.read(weeks), events.dropna(subset="uploaded_ms")])
-        dated = checkpointed(
+        dated = materialized(
             lookup(
                 uploads.select("assignment_id", "uploaded_ms"),
                 known.select("assignment_id", "created_ms"),

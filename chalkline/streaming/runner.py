@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
+from chalkline.sources.scratch import scratch_scope
+
 
 def run_batches(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], path: str, every: str | None
@@ -15,8 +17,13 @@ def run_batches(
 
     Progress is kept inside the table at ``path``, so that it always matches the table's batch ids.
     """
+
+    def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_and_tidy_up).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{path}/_progress").start()
     try:
         query.awaitTermination()

@@ -11,7 +11,7 @@ from chalkline.functions.dates import is_set, week_of
 from chalkline.functions.flags import graded
 from chalkline.functions.numbers import greatest_of, one_if, totals
 from chalkline.operators.joins import lookup
-from chalkline.sources.scratch import checkpointed, output_folder
+from chalkline.sources.scratch import materialized, output_folder
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import load_tables, stream_table
 from chalkline.streaming.runner import dates_in, run_batches
@@ -41,7 +41,7 @@ def stream_grading_sessions(
             return
         assignments = load_tables(spark, source).assignments
         teachers = assignments.select("assignment_id", "teacher_id").dropna()
-        bursts = checkpointed(_bursts(lookup(gradings, teachers, "assignment_id")))
+        bursts = materialized(_bursts(lookup(gradings, teachers, "assignment_id")))
         if new_weeks := dates_in(bursts, week_of("end_ms")):
             since = new_weeks[0] - timedelta(weeks=1)
             weeks = {*new_weeks, *(week for week in table.partitions() if week >= since)}

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from chalkline import StoredTable
-from chalkline.sources.scratch import checkpointed, materialized, shared_folder
+from chalkline.sources.scratch import checkpointed, materialized, scratch_scope, shared_folder
 from tests.support.compare import column
 from tests.support.stops import stopped_after
 
@@ -122,6 +122,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialized(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+
+    with scratch_scope():
+        assert materialized(outside).count() == 3
+
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
