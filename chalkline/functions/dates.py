@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 UTC = "UTC"
 SECOND_MS = 1_000
+MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 ONE_DAY = timedelta(days=1)
 
+# The first instants of the years 1600 and 9999.
+_CALENDAR_MS = (-11_676_096_000_000, 253_370_764_800_000)
+
 
 def now_ms() -> int:
     """The current time in epoch milliseconds, cut to a whole second."""
@@ -44,12 +48,40 @@ def is_set(column: str) -> Column:
     return F.col(column) > 0
 
 
+def on_days(column: str, first: date, last: date) -> Column:
+    """Whether a time falls on the whole UTC days from ``first`` to ``last``, as a raw range."""
+    return F.col(column).between(midnight_ms(first), midnight_ms(last + ONE_DAY) - 1)
+
+
+def within_day_bounds(column: str) -> Column:
+    """Whether a time is set and no later than 23:59:59.000 UTC, where the reports end a day."""
+    return is_set(column) & (F.col(column) % DAY_MS <= DAY_MS - SECOND_MS)
+
+
+def coarsened(column: str, unit_ms: int) -> Column:
+    """One time for all of a day or other unit, and another for its last 999 ms.
+
+    A range of whole units, cut as the reports cut it, holds the result exactly if it holds the
+    original. Rows can therefore be added up by it before they are matched with such ranges.
+    """
+    within = F.pmod(column, unit_ms)
+    return F.col(column) - within + F.when(within > unit_ms - SECOND_MS, unit_ms - 1).otherwise(0)
+
+
+def on_calendar(ms: Column | str) -> Column:
+    """Move a wild time, such as one in microseconds, to the nearest that has a usable date.
+
+    Its row then stands out in the year 9999 instead of failing the job.
+    """
+    ms, (first, last) = F.col(ms) if isinstance(ms, str) else ms, _CALENDAR_MS
+    return F.when(ms > last, last).when(ms < first, first).otherwise(ms)
+
+
 def wall_clock_ms(ms: Column | str, tz: str = UTC) -> Column:
     """Shift instants so that plain division gives local days and hours."""
-    ms = F.col(ms) if isinstance(ms, str) else ms
     if tz == UTC:
-        return ms
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), tz))
+        return on_calendar(ms)
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(on_calendar(ms)), tz))
 
 
 def local_date(ms: Column | str, tz: str = UTC) -> Column:
@@ -65,20 +97,11 @@ def local_midnight_ms(day: Column, tz: str = UTC) -> Column:
     return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_clock), tz))
 
 
-def on_days(column: str, first: date, last: date) -> Column:
-    """Whether a time falls on the whole UTC days from ``first`` to ``last``, as a raw range."""
-    return F.col(column).between(midnight_ms(first), midnight_ms(last + ONE_DAY) - 1)
-
-
-def month_start(day: Column | str) -> Column:
-    return F.trunc(day, "month").alias("month_start")
-
-
 def week_of(ms: Column | str) -> Column:
     """The Monday of the UTC week that holds each instant."""
     return F.trunc(local_date(ms), "week")
 
 
-def within_day_bounds(column: str) -> Column:
-    """Whether a time is set and no later than 23:59:59.000 UTC, where the reports end a day."""
-    return is_set(column) & (F.col(column) % DAY_MS <= DAY_MS - SECOND_MS)
+def month_start(day: Column | str) -> Column:
+    """The first day of each day's month, as ``month_start``."""
+    return F.trunc(day, "month").alias("month_start")

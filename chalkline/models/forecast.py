@@ -15,7 +15,7 @@ from chalkline.sources.tables import Source, load_tables
 HISTORY_WEEKS = 4
 
 # Candidates for how much a week counts, relative to the week after it.
-_DECAYS = (0.25, 0.5, 0.75, 1.0)
+_DECAYS = (0.1, 0.25, 0.5, 0.75, 1.0)
 
 
 def school_submission_forecast(

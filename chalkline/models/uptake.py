@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,25 +30,27 @@ def assignment_uptake_prediction(
 ) -> DataFrame:
     """Predict the first week's uptake of the assignments set in the ``days`` from ``cut`` on.
 
-    The model is a chain of shrunken means: the overall mean is refined by past assignments with
+    The model is a chain of shrunken means: the overall median is refined by past assignments with
     the same seats, then by the teacher's, then by the class's. A level without history leaves the
-    estimate as it is. It learns only from assignments whose week was over before the cut.
+    estimate as it is, and an open drill counts no more than a large class. The model learns only
+    from assignments whose week was over before the cut.
     ``uptake`` is what really happened, for judging the model.
     """
     cut_ms = midnight_ms(cut)
     assignments = materialized(_uptakes(load_tables(spark, source), cut_ms + days * DAY_MS))
     training = assignments.where(F.col("created_ms") < cut_ms - UPTAKE_MS)
 
-    overall_mean = training.agg(F.avg("uptake")).first()[0] or 0.0
+    typical, ceiling = training.agg(F.percentile("uptake", [0.5, 0.999])).first()[0] or (0.0, 0.0)
     predicted = assignments.where(F.col("created_ms") >= cut_ms).withColumn(
-        "predicted_uptake", F.lit(overall_mean)
+        "predicted_uptake", F.lit(typical)
     )
     refined = (F.col("total") + _PRIOR_WEIGHT * F.col("predicted_uptake")) / (
         F.col("seen") + _PRIOR_WEIGHT
     )
     for level in _LEVELS:
         history = training.groupBy(level).agg(
-            F.sum("uptake").alias("total"), F.count("*").alias("seen")
+            F.sum(F.least("uptake", F.lit(ceil(ceiling)))).alias("total"),
+            F.count("*").alias("seen"),
         )
         predicted = (
             lookup(predicted, history, level, "left", derived=True)

@@ -19,6 +19,7 @@ from chalkline.functions.dates import (
     ONE_DAY,
     SECOND_MS,
     UTC,
+    coarsened,
     date_at,
     days_between,
     local_date,
@@ -180,6 +181,4 @@ class _DayParts(TimeRange):
     keys = ("part_ms",)
 
     def tag(self, rows: DataFrame, time: str) -> DataFrame:
-        of_day = F.pmod(time, DAY_MS)
-        in_part = F.when(of_day > DAY_MS - SECOND_MS, DAY_MS - 1).otherwise(0)
-        return super().tag(rows, time).withColumn("part_ms", F.col(time) - of_day + in_part)
+        return super().tag(rows, time).withColumn("part_ms", coarsened(time, DAY_MS))

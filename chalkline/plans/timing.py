@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from chalkline.defaults import SCHOOL_ZONE
 from chalkline.functions.dates import (
     HOUR_MS,
+    MINUTE_MS,
     SECOND_MS,
+    coarsened,
     is_set,
     local_date,
     local_midnight_ms,
+    on_calendar,
     wall_clock_ms,
 )
 from chalkline.functions.flags import graded, uploaded
@@ -21,7 +24,6 @@ from chalkline.functions.numbers import one_if, totals
 from chalkline.operators.frames import one_row_each, stack
 from chalkline.sources.tables import Source, Tables, load_tables
 
-_MINUTE_MS = 60 * SECOND_MS
 _HOURS_PER_WEEK = 7 * 24
 # 1970-01-01 was a Thursday, three days into its week.
 _EPOCH_HOUR_OF_WEEK = 3 * 24
@@ -37,14 +39,12 @@ def local_day_activity(
     A report's day ends at 23:59:59.000; the ``lost`` columns count the events after that. Zones
     differ by whole minutes, so events are first counted per minute and only those are converted.
     """
-    of_minute = F.col("ms") % _MINUTE_MS
-    in_last_999_ms = of_minute > _MINUTE_MS - SECOND_MS
-    stand_in = F.col("ms") - of_minute + F.when(in_last_999_ms, _MINUTE_MS - 1).otherwise(0)
     kinds = ["submissions", "gradings"]
     kept = F.col("ms") <= F.col("hi_ms")
     return (
         _answer_events(load_tables(spark, source))
-        .groupBy(stand_in.alias("ms"))
+        .withColumn("ms", on_calendar("ms"))
+        .groupBy(coarsened("ms", MINUTE_MS).alias("ms"))
         .agg(*totals(*kinds))
         .select("*", one_row_each(*map(_day_in_zone, dict.fromkeys(zones))))
         .groupBy("zone_name", "stat_day", "lo_ms", "hi_ms")

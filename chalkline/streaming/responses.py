@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import DAY_MS, is_set, week_of
+from chalkline.functions.dates import DAY_MS, is_set, on_calendar, week_of
 from chalkline.functions.flags import uploaded
 from chalkline.functions.numbers import greatest_of, totals
 from chalkline.operators.activity import TEACHER_CLASS
@@ -42,7 +42,7 @@ def stream_first_day_response(
     def upsert(events: DataFrame, batch_id: int) -> None:
         if unmatched.has_batch(batch_id):
             return
-        ms = F.coalesce("created_ms", "uploaded_ms")
+        ms = on_calendar(F.coalesce("created_ms", "uploaded_ms"))
         weeks = dates_in(events, F.explode(F.array(week_of(ms - DAY_MS), week_of(ms + DAY_MS))))
         known = materialized(stack([responses.read(weeks), events.dropna(subset="created_ms")]))
         uploads = stack([unmatched.read(weeks), events.dropna(subset="uploaded_ms")])

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import is_set, week_of
+from chalkline.functions.dates import MINUTE_MS, is_set, week_of
 from chalkline.functions.flags import graded
 from chalkline.functions.numbers import greatest_of, one_if, totals
 from chalkline.operators.joins import lookup
@@ -16,7 +16,7 @@ from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import load_tables, stream_table
 from chalkline.streaming.runner import dates_in, run_batches
 
-SESSION_GAP_MS = 30 * 60 * 1000
+SESSION_GAP_MS = 30 * MINUTE_MS
 
 _SESSIONS = "teacher_id bigint, start_ms bigint, end_ms bigint, gradings bigint, end_week date"
 

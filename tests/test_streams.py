@@ -68,6 +68,20 @@ def test_shuffled_batches_stops_and_restarts_do_not_matter(
     assert_matches_sql(stream(spark, source, target), source, SQL_OF_STREAM[stream])
 
 
+@every_stream
+def test_a_wild_time_does_not_block_the_stream(spark, tmp_path, stream):
+    in_microseconds, highest = ms("2024-01-15") * 1000, 2**63 - 1
+    source = write_export(
+        tmp_path,
+        users=[(7, 1)],
+        activations=[(7, highest)],
+        assignments=[(1, 5, 6, None, None, highest)],
+        answers=[(1, 7, 1, wild, 1, wild) for wild in (in_microseconds, highest, -highest)],
+        answer_changes=[(1, "put", 1, 1, 8, 1, highest, 1, highest)],
+    )
+    assert stream(spark, source).collect()
+
+
 def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
     source = write_export(tmp_path / "feed", answers=[(1, 7, 1, 1, 1, ms("2024-01-15T10:00"))])
 
