@@ -18,6 +18,9 @@ from chalkline.sources.tables import Source, load_tables
 
 # Circles are named after catalogue entries, whose ids are above 0.
 _EVERYONE = 0
+# An entry that a greater share of the teachers use would pull all circles into one, so it has no
+# vote. It can still be recommended.
+_TELLING_SHARE = 0.1
 
 
 def platform_content_recommendations(
@@ -32,8 +35,9 @@ def platform_content_recommendations(
     tables = load_tables(spark, source)
     past = tables.assignments.where(F.col("created_ms").between(1, midnight_ms(cut) - 1))
     uses = materialized(catalogue_uses(past, tables))
-    with_circle = materialized(lookup(uses, _teacher_circles(uses), "teacher_id"))
-    memberships = with_circle.withColumn("circle", F.explode(F.array("circle", F.lit(_EVERYONE))))
+    with_circle = materialized(lookup(uses, _teacher_circles(uses), "teacher_id", "left"))
+    circles = F.array_compact(F.array("circle", F.lit(_EVERYONE)))
+    memberships = with_circle.withColumn("circle", F.explode(circles))
 
     votes = memberships.groupBy("circle", "platform_id").count()
     order = [F.desc("count"), F.asc("platform_id")]
@@ -65,11 +69,14 @@ def platform_content_recommendations(
 
 def _teacher_circles(uses: DataFrame) -> DataFrame:
     """Start each teacher at their most popular entry, then let entries and teachers vote once."""
+    teachers = uses.select("teacher_id").distinct().count()
     popularity = uses.groupBy("platform_id").count()
-    seeds = lookup(uses, popularity, "platform_id").withColumnRenamed("platform_id", "circle")
-    circles = _leading_circle(seeds, "teacher_id")
+    telling = materialized(
+        lookup(uses, popularity.where(F.col("count") <= teachers * _TELLING_SHARE), "platform_id")
+    )
+    circles = _leading_circle(telling.withColumnRenamed("platform_id", "circle"), "teacher_id")
     for voter, subject in (("teacher_id", "platform_id"), ("platform_id", "teacher_id")):
-        votes = lookup(uses, circles, voter).groupBy(subject, "circle").count()
+        votes = lookup(telling, circles, voter).groupBy(subject, "circle").count()
         circles = _leading_circle(votes, subject)
     return circles
 

@@ -152,3 +152,22 @@ def test_recommendations_beat_the_most_popular_entries_without_seeing_later_uses
     assert hits(lists) >= 1.5 * hits(baseline)
     blind = Tables.from_frames({"assignments": earlier, "homeworks": tables.homeworks})
     assert recommendation_lists(spark, blind) == lists
+
+
+def test_an_entry_that_everyone_sets_does_not_blur_the_circles(spark, tmp_path):
+    def own_entries(teacher: int) -> set[int]:
+        return {10 * (teacher // 4 + 1) + place for place in range(4)}
+
+    def lacking(teacher: int) -> int:
+        return sorted(own_entries(teacher))[teacher % 4]
+
+    uses = [(t, entry) for t in range(80) for entry in own_entries(t) - {lacking(t)} | {1}]
+    source = write_export(
+        tmp_path,
+        homeworks=[(entry, entry) for entry in range(1, 300)],
+        assignments=[(i, teacher, 1, entry, 1, 1) for i, (teacher, entry) in enumerate(uses)],
+    )
+
+    lists = recommendation_lists(spark, source)
+
+    assert [lists[teacher][0] for teacher in range(80)] == list(map(lacking, range(80)))
