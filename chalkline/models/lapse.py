@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from operator import mul
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -85,8 +86,7 @@ def _learned_risk(training: DataFrame) -> Column:
         F.col("lapsed").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
-    log_odds = sum(
-        (feature * float(weight) for feature, weight in zip(features, model.coefficients)),
-        F.lit(model.intercept),
-    )
+    # The last digits depend on the order in which tasks finish; dropping them makes reruns agree.
+    intercept, *weights = (round(float(w), 6) for w in [model.intercept, *model.coefficients])
+    log_odds = sum(map(mul, features, weights), F.lit(intercept))
     return 1 / (1 + F.exp(-log_odds))

@@ -45,8 +45,9 @@ def _usage_shares(tables: Tables) -> DataFrame:
     )
     assignments = tables.assignments.select("assignment_id", "class_id", "homework_id")
     schools = tables.classes.select("class_id", "school_id").dropna()
+    with_content = with_platform_id(assignments, tables, "left")
     return (
-        lookup(with_platform_id(assignments, tables, "left"), schools, "class_id", derived=True)
+        lookup(with_content, schools, "class_id", spot_in=assignments)
         .join(per_assignment, "assignment_id", "left")
         .groupBy("school_id")
         .agg(

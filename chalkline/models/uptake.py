@@ -41,9 +41,8 @@ def assignment_uptake_prediction(
     training = assignments.where(F.col("created_ms") < cut_ms - UPTAKE_MS)
 
     typical, ceiling = training.agg(F.percentile("uptake", [0.5, 0.999])).first()[0] or (0.0, 0.0)
-    predicted = assignments.where(F.col("created_ms") >= cut_ms).withColumn(
-        "predicted_uptake", F.lit(typical)
-    )
+    new = assignments.where(F.col("created_ms") >= cut_ms)
+    predicted = new.withColumn("predicted_uptake", F.lit(typical))
     refined = (F.col("total") + _PRIOR_WEIGHT * F.col("predicted_uptake")) / (
         F.col("seen") + _PRIOR_WEIGHT
     )
@@ -53,7 +52,7 @@ def assignment_uptake_prediction(
             F.count("*").alias("seen"),
         )
         predicted = (
-            lookup(predicted, history, level, "left", derived=True)
+            lookup(predicted, history, level, "left", spot_in=new)
             .withColumn("predicted_uptake", F.coalesce(refined, "predicted_uptake"))
             .drop("total", "seen")
         )

@@ -11,17 +11,18 @@ from chalkline.operators.frames import one_row_each
 from chalkline.operators.joins import HotKeys, lookup
 from chalkline.sources.scratch import checkpointed, materialized
 
+_HOPS = 3
 _STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the two columns of ``edges`` link to another.
 
-    The component is an id that all its nodes share, not necessarily the lowest. The method is
-    randomised contraction (Bögeholz, Brand and Todor, 2020): each step renames every node to
-    whichever of itself and its neighbours hashes lowest. The graph shrinks by a constant factor
-    per step whatever its shape, so long chains take only logarithmically many steps, and a node
-    with very many neighbours is reduced on the map side.
+    The component is the id of one of its nodes, not necessarily the lowest. The method is
+    randomised contraction (Bögeholz, Brand and Todor, 2020): each step renames every node to a
+    nearby one with a low hash. The graph shrinks by a constant factor per step whatever its shape,
+    so long chains take only logarithmically many steps, and a node with very many neighbours is
+    reduced on the map side.
     """
     edges = edges.toDF("a", "b")
     renamings = []
@@ -33,11 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if renamings and edges.isEmpty():
             break
-        renaming = materialized(_lowest_neighbours(edges, step))
-        renamings.append(renaming)
-        for end in ("a", "b"):
-            renamed = lookup(edges, renaming.toDF(end, "component"), end)
-            edges = renamed.drop(end).withColumnRenamed("component", end)
+        renamings.append(materialized(_lowest_nearby(edges, seed=step)))
+        edges = _renamed(edges, renamings[-1])
 
     # Follow the renamings backwards, from the smallest graph to the original one.
     components = renamings.pop()
@@ -47,16 +45,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialized(components)
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the lowest-hashing one met in a few hops, each to the lowest neighbour."""
+
     def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    lower = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.select(one_row_each({"node": F.col("a")}, {"node": F.col("b")}), lower.alias("lower"))
+    a, b = F.col("a"), F.col("b")
+    hops = materialized(
+        edges.select(one_row_each({"node": a, "next": b}, {"node": b, "next": a}))
         .groupBy("node")
-        .agg(F.min_by("lower", draw("lower")).alias("component"))
+        .agg(F.min_by("next", draw("next")).alias("next"))
     )
+    lower = F.when(draw("node") < draw("met"), F.col("node")).otherwise(F.col("met"))
+    walks = hops.withColumn("met", F.col("next"))
+    for _ in range(_HOPS - 1):
+        walks = lookup(hops, walks.select("node", lower).toDF("next", "met"), "next")
+    return walks.select("node", lower.alias("component"))
+
+
+def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    renamed = edges
+    for end in ("a", "b"):
+        renamed = lookup(renamed, renaming.toDF(end, f"new_{end}"), end, spot_in=edges)
+    return renamed.select("new_a", "new_b").toDF("a", "b")
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:

@@ -33,22 +33,24 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
+    spot_in: DataFrame | None = None,
     derived: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi``, ``left_anti`` or ``right``. Spotting hot keys
-    reads ``rows`` a second time. Say that they are ``derived`` if that would repeat more than a
-    scan, and they are written out first.
+    reads ``rows`` a second time. Where that would repeat more than a scan, either name the table
+    that their keys come from as ``spot_in``, or mark them ``derived`` to have them written out.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if (how != "right" and fits_broadcast(table)) or fits_broadcast(rows):
         return rows.join(table, keys, how)
     if how == "right":
-        rows = rows.dropna(subset=keys)
+        # Telling unmatched keys from empty slices relies on every hot key having a match.
+        rows, spot_in = rows.dropna(subset=keys), None
     if derived:
         rows = materialized(rows)
-    return HotKeys(rows, keys).join(rows, table, how)
+    return HotKeys(rows if spot_in is None else spot_in, keys).join(rows, table, how)
 
 
 def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

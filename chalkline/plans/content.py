@@ -81,8 +81,9 @@ def subject_grade_usage(spark: SparkSession, source: Source) -> DataFrame:
     subjects = tables.users.select(F.col("user_id").alias("teacher_id"), "subject_id").dropna()
     grades = tables.classes.select("class_id", "grade_id")
     assigned = with_platform_id(_assignment_links(tables), tables, "left")
-    assigned = lookup(assigned, subjects, "teacher_id", "left", derived=True)
-    assigned = materialized(lookup(assigned, grades, "class_id", "left", derived=True))
+    for table, key in ((subjects, "teacher_id"), (grades, "class_id")):
+        assigned = lookup(assigned, table, key, "left", spot_in=tables.assignments)
+    assigned = materialized(assigned)
 
     per_teacher = assigned.groupBy(*cell, "teacher_id").agg(
         F.count("*").alias("assignments"), F.count("platform_id").alias("platform_assignments")

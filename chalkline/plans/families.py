@@ -73,9 +73,10 @@ def household_accounts(spark: SparkSession, source: Source, max_holders: int = 1
         .where(F.size("holders").between(2, max_holders))
         .select(F.array_min("holders"), F.explode("holders"))
     )
+    components = connected_components(links).toDF("user_id", "component")
     members = (
         users.select("user_id", "role")
-        .join(connected_components(links).toDF("user_id", "component"), "user_id", "left")
+        .join(components, "user_id", "left")
         .withColumn("component", F.coalesce("component", "user_id"))
     )
     households = members.groupBy("component").agg(
@@ -84,4 +85,4 @@ def household_accounts(spark: SparkSession, source: Source, max_holders: int = 1
         F.count_if(has_role(STUDENT)).alias("students"),
         F.count_if(has_role(PARENT)).alias("parents"),
     )
-    return lookup(members.drop("role"), households, "component", derived=True).drop("component")
+    return lookup(members, households, "component", spot_in=components).drop("component", "role")

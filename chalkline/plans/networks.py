@@ -24,13 +24,14 @@ def class_groups(spark: SparkSession, source: Source) -> DataFrame:
     # Tying each of a user's classes to one of them connects them all, without pairing them up.
     # It also gives every user exactly one class to be counted in.
     homes = materialized(memberships.groupBy("user_id").agg(F.min("class_id").alias("home")))
-    links = lookup(memberships, homes, "user_id", derived=True).select("class_id", "home")
+    tied = lookup(memberships, homes, "user_id", spot_in=tables.class_members)
+    components = connected_components(tied.select("class_id", "home")).toDF("class_id", "component")
     at_home = homes.groupBy(F.col("home").alias("class_id")).agg(
         F.count("*").alias("group_members")
     )
-    grouped = classes.join(
-        connected_components(links).toDF("class_id", "component"), "class_id", "left"
-    ).withColumn("component", F.coalesce("component", "class_id"))
+    grouped = classes.join(components, "class_id", "left").withColumn(
+        "component", F.coalesce("component", "class_id")
+    )
     groups = (
         grouped.join(at_home, "class_id", "left")
         .groupBy("component")
@@ -41,7 +42,7 @@ def class_groups(spark: SparkSession, source: Source) -> DataFrame:
             *totals("group_members"),
         )
     )
-    return lookup(grouped.drop("school_id"), groups, "component", derived=True).drop("component")
+    return lookup(grouped, groups, "component", spot_in=components).drop("component", "school_id")
 
 
 def homework_sharing_rank(spark: SparkSession, source: Source, iterations: int = 20) -> DataFrame:

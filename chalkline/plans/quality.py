@@ -46,7 +46,7 @@ def answer_validation(spark: SparkSession, source: Source, target: str | None =
     )
     with_assignment = lookup(tables.answers, assignments, "assignment_id", "left")
     judged = (
-        lookup(with_assignment, students, "student_id", "left", derived=True)
+        lookup(with_assignment, students, "student_id", "left", spot_in=tables.answers)
         .select(*ANSWER_COLUMNS, _first_broken_rule().alias("reason"))
         .withColumn("quarantined", one_if(F.col("reason").isNotNull()))
     )
