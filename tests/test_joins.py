@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.operators.joins import fan_out, lookup
+from chalkline.operators.joins import HotKeys, fan_out, lookup
 from tests.support.compare import bag
 
 
@@ -49,6 +49,14 @@ def test_identical_rows_are_spread_too(spark, table, no_broadcast, many_tasks):
     assert largest_task_share(lookup(copies, table, "key")) < 1 / 3
 
 
+def test_a_repeated_task_deals_its_rows_the_same_way_in_any_order(skewed, no_broadcast):
+    hot = HotKeys(skewed, ["key"])
+    dealt = bag(hot.deal(skewed))
+
+    assert bag(hot.deal(skewed.sortWithinPartitions(F.desc("payload")))) == dealt
+    assert len({salt for key, _, salt in dealt if key == 1}) > 8
+
+
 def test_a_small_table_is_joined_without_running_anything(spark, skewed, table):
     tracker = spark.sparkContext.statusTracker()
     before = set(tracker.getJobIdsForGroup())
