@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.sources.database import Database
 from chalkline.sources.day_store import AnswerDayStore
 from chalkline.sources.schemas import SCHEMAS, SourceError, schema_problems
 from chalkline.sources.stored import StoredTable
@@ -48,6 +49,17 @@ class Tables:
         """Tables registered under ``namespace`` in the session's catalog."""
         return cls(lambda name: conformed(name, spark.table(f"{namespace}.{name}")))
 
+    @classmethod
+    def from_database(cls, spark: SparkSession, database: Database, connections: int = 8) -> Tables:
+        """Tables read live, each in ranges of an id over up to ``connections`` connections."""
+
+        def open_table(name: str) -> DataFrame:
+            # One assignment can dominate the answers, so those are split by student.
+            split_by = "student_id" if name == "answers" else SCHEMAS[name].names[0]
+            return database.read(spark, name, SCHEMAS[name], split_by, connections)
+
+        return cls(open_table)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 

@@ -5,9 +5,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline import load_tables
+from chalkline import Tables, load_tables
 from chalkline.plans.database import database_extract, nightly_rollup_to_database
 from chalkline.plans.ingest_sql import CONTROL_TOTALS_SQL
+from chalkline.plans.metrics import school_submissions
+from chalkline.plans.metrics_sql import SCHOOL_SUBMISSIONS_SQL
 from chalkline.plans.rollups import STATS_TABLE
 from chalkline.sources.database import Database
 from chalkline.sources.schemas import SOURCE_SCHEMAS
@@ -27,6 +29,8 @@ def test_an_extract_holds_exactly_the_rows_of_the_database(spark, messy, tmp_pat
     for name in SOURCE_SCHEMAS:
         assert bag(copy[name]) == bag(tables[name])
     assert len(copy.answers.inputFiles()) == 3
+    live = Tables.from_database(spark, database, connections=2)
+    assert_matches_sql(school_submissions(spark, live), messy, SCHOOL_SUBMISSIONS_SQL)
 
 
 def test_other_names_and_narrower_types_are_mapped(spark, edge):
