@@ -48,14 +48,15 @@ def is_set(column: str) -> Column:
     return F.col(column) > 0
 
 
-def on_days(column: str, first: date, last: date) -> Column:
-    """Whether a time falls on the whole UTC days from ``first`` to ``last``, as a raw range."""
-    return F.col(column).between(midnight_ms(first), midnight_ms(last + ONE_DAY) - 1)
+def on_days(column: str, first: date, last: date, tz: str = UTC) -> Column:
+    """Whether a time falls on the whole local days from ``first`` to ``last``, as a raw range."""
+    return F.col(column).between(midnight_ms(first, tz), midnight_ms(last + ONE_DAY, tz) - 1)
 
 
-def within_day_bounds(column: str) -> Column:
-    """Whether a time is set and no later than 23:59:59.000 UTC, where the reports end a day."""
-    return is_set(column) & (F.col(column) % DAY_MS <= DAY_MS - SECOND_MS)
+def within_day_bounds(column: str, tz: str = UTC) -> Column:
+    """Whether a time is set and no later than 23:59:59.000, where the reports end a local day."""
+    a_moment_later = on_calendar(column) + (SECOND_MS - 1)
+    return is_set(column) & (local_date(column, tz) == local_date(a_moment_later, tz))
 
 
 def coarsened(column: str, unit_ms: int) -> Column:
@@ -97,9 +98,9 @@ def local_midnight_ms(day: Column, tz: str = UTC) -> Column:
     return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_clock), tz))
 
 
-def week_of(ms: Column | str) -> Column:
-    """The Monday of the UTC week that holds each instant."""
-    return F.trunc(local_date(ms), "week")
+def week_of(ms: Column | str, tz: str = UTC) -> Column:
+    """The Monday of the local week that holds each instant."""
+    return F.trunc(local_date(ms, tz), "week")
 
 
 def month_start(day: Column | str) -> Column:

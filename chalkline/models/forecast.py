@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.defaults import ONE_WEEK_LEFT
+from chalkline.functions.dates import UTC
 from chalkline.operators.series import daily_school_submissions
 from chalkline.sources.scratch import checkpointed
 from chalkline.sources.tables import Source, load_tables
@@ -19,9 +20,9 @@ _DECAYS = (0.1, 0.25, 0.5, 0.75, 1.0)
 
 
 def school_submission_forecast(
-    spark: SparkSession, source: Source, cut: date = ONE_WEEK_LEFT
+    spark: SparkSession, source: Source, cut: date = ONE_WEEK_LEFT, tz: str = UTC
 ) -> DataFrame:
-    """Forecast seven UTC days from ``cut`` for every school active in the four weeks before.
+    """Forecast seven days from ``cut`` for every school active in the four weeks before.
 
     A forecast is the school's smoothed weekly volume times the weekday's share of a week. The
     shares are learned from all schools together, since a single school's days are mostly noise.
@@ -29,7 +30,7 @@ def school_submission_forecast(
     ``submissions`` and ``week_before`` are there for judging the model.
     """
     first, last = cut - timedelta(weeks=HISTORY_WEEKS), cut + timedelta(days=6)
-    daily = daily_school_submissions(load_tables(spark, source), first, last)
+    daily = daily_school_submissions(load_tables(spark, source), first, last, tz)
     in_order = F.sort_array(F.collect_list(F.struct("stat_day", "submissions")))
     schools = checkpointed(
         daily.groupBy("school_id")

@@ -59,10 +59,11 @@ def class_measures(tables: Tables, periods: Periods) -> DataFrame:
     Uploads and checks meet ``assignments`` in one join, and all events in one aggregation.
     """
     parts = periods.parts()
-    answers = stack([_uploads(tables, parts), _checks(tables, parts).where("gradings = 1")])
+    gradings = _checks(tables, parts).where("gradings = 1")
+    answers = stack([_uploads(tables, parts), gradings])
     events = [
         with_platform_id(_created(tables, parts), tables, "left"),
-        lookup(answers, assignment_owners(tables), "assignment_id"),
+        lookup(answers, assignment_owners(tables), "assignment_id", spot_in=gradings),
     ]
     return (
         periods.from_parts(stack(events))

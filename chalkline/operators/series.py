@@ -16,10 +16,10 @@ from chalkline.operators.joins import lookup
 from chalkline.sources.tables import Tables
 
 
-def daily_school_submissions(tables: Tables, first: date, last: date) -> DataFrame:
-    """``submissions`` on every whole UTC day, 0 included, for each school that has any."""
-    uploads = tables.answers.where(uploaded() & on_days("uploaded_ms", first, last)).select(
-        "student_id", local_date("uploaded_ms").alias("stat_day")
+def daily_school_submissions(tables: Tables, first: date, last: date, tz: str) -> DataFrame:
+    """``submissions`` on every whole local day, 0 included, for each school that has any."""
+    uploads = tables.answers.where(uploaded() & on_days("uploaded_ms", first, last, tz)).select(
+        "student_id", local_date("uploaded_ms", tz).alias("stat_day")
     )
     by_day = F.map_from_entries(F.collect_list(F.struct("stat_day", "count")))
     submissions = F.coalesce(F.try_element_at("by_day", "stat_day"), F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import is_set, local_date, local_midnight_ms, month_start
+from chalkline.functions.dates import UTC, is_set, local_date, local_midnight_ms, month_start
 from chalkline.functions.flags import graded_after_upload, uploaded, wait_ms
 from chalkline.functions.numbers import totals
 from chalkline.operators.activity import student_schools
@@ -24,15 +24,15 @@ _QUANTILE_ACCURACY = 1_000
 _AREA_LEVELS = {"city": ["province_id", "city_id"], "province": ["province_id"], "all": []}
 
 
-def approx_monthly_active_students(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated active students per UTC month for every city, province and the whole platform.
+def approx_monthly_active_students(spark: SparkSession, source: Source, tz: str = UTC) -> DataFrame:
+    """Estimated active students per month for every city, province and the whole platform.
 
     Only the cities' sketches are built from answers; the wider areas merge them.
     """
     tables = load_tables(spark, source)
     city = _AREA_LEVELS["city"]
     uploads = tables.answers.where(uploaded() & is_set("uploaded_ms")).select(
-        "student_id", month_start(local_date("uploaded_ms"))
+        "student_id", month_start(local_date("uploaded_ms", tz))
     )
     sketches = _sketches(uploads, tables, "month_start", city)
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.defaults import MIDTERM, TERM_END, TERM_START
-from chalkline.functions.dates import DAY_MS, HOUR_MS, ONE_DAY, local_date, midnight_ms
+from chalkline.functions.dates import DAY_MS, HOUR_MS, ONE_DAY, UTC, local_date, midnight_ms
 from chalkline.functions.flags import (
     TEACHER,
     graded,
@@ -55,13 +55,13 @@ def assignment_completion(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def grading_backlog(
-    spark: SparkSession, source: Source, cut: date = MIDTERM, overdue_days: int = 7
+    spark: SparkSession, source: Source, cut: date = MIDTERM, tz: str = UTC, overdue_days: int = 7
 ) -> DataFrame:
-    """The answers that were waiting to be graded as the UTC day ``cut`` began, and their age.
+    """The answers that were waiting to be graded as the day ``cut`` began, and their age.
 
     An answer graded later was still waiting; one graded at an unknown time was not.
     """
-    tables, cut_ms = load_tables(spark, source), midnight_ms(cut)
+    tables, cut_ms = load_tables(spark, source), midnight_ms(cut, tz)
     waiting = tables.answers.where(
         uploaded()
         & F.col("uploaded_ms").between(1, cut_ms - 1)
@@ -80,18 +80,22 @@ def grading_backlog(
 
 
 def school_backlog_daily(
-    spark: SparkSession, source: Source, first: date = TERM_START, last: date = TERM_END
+    spark: SparkSession,
+    source: Source,
+    first: date = TERM_START,
+    last: date = TERM_END,
+    tz: str = UTC,
 ) -> DataFrame:
-    """Each school's pile of ungraded answers at the end of every UTC day that has one."""
-    tables, end_ms = load_tables(spark, source), midnight_ms(last + ONE_DAY)
-    # Clamping keeps wild check times within the calendar; an unknown one becomes the upload time.
-    cleared_ms = F.least(F.greatest("checked_ms", "uploaded_ms"), F.lit(end_ms))
+    """Each school's pile of ungraded answers at the end of every day that has one."""
+    tables, end_ms = load_tables(spark, source), midnight_ms(last + ONE_DAY, tz)
+    # A check time that is unknown, or lies before the upload, clears the answer at once.
+    cleared_ms = F.greatest("checked_ms", "uploaded_ms")
     overnight = (
         tables.answers.where(uploaded() & F.col("uploaded_ms").between(1, end_ms - 1))
         .select(
             "student_id",
-            local_date("uploaded_ms").alias("arrived"),
-            F.when(graded(), local_date(cleared_ms)).alias("cleared"),
+            local_date("uploaded_ms", tz).alias("arrived"),
+            F.when(graded(), local_date(cleared_ms, tz)).alias("cleared"),
         )
         .where(~F.col("cleared").eqNullSafe(F.col("arrived")))
     )
@@ -125,10 +129,14 @@ def grading_turnaround(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lapsed_teachers(
-    spark: SparkSession, source: Source, cut: date = TERM_END + ONE_DAY, idle_days: int = 14
+    spark: SparkSession,
+    source: Source,
+    cut: date = TERM_END + ONE_DAY,
+    tz: str = UTC,
+    idle_days: int = 14,
 ) -> DataFrame:
     """Teachers who once set or graded homework, but not in the ``idle_days`` before ``cut``."""
-    tables, cut_ms = load_tables(spark, source), midnight_ms(cut)
+    tables, cut_ms = load_tables(spark, source), midnight_ms(cut, tz)
     last_checks = (
         tables.answers.where(graded() & F.col("checked_ms").between(1, cut_ms - 1))
         .groupBy("assignment_id")
@@ -145,7 +153,7 @@ def lapsed_teachers(
             F.max(F.greatest(created_ms, "checked_ms")).alias("last_active_ms"),
             F.count(created_ms).alias("assignments"),
         )
-        .where(F.col("last_active_ms") < midnight_ms(cut - timedelta(days=idle_days)))
+        .where(F.col("last_active_ms") < midnight_ms(cut - timedelta(days=idle_days), tz))
     )
     return contacts.join(idle, "teacher_id")
 

@@ -1,6 +1,6 @@
 """How each school's use of the platform develops over time.
 
-Students count under the school of their account. Days are whole UTC days unless stated otherwise.
+Students count under the school of their account. Days are whole unless stated otherwise.
 """
 
 from __future__ import annotations
@@ -54,7 +54,11 @@ def school_week_comparison(
 
 
 def school_active_students_rolling(
-    spark: SparkSession, source: Source, first: date = TERM_START, last: date = TERM_END
+    spark: SparkSession,
+    source: Source,
+    first: date = TERM_START,
+    last: date = TERM_END,
+    tz: str = UTC,
 ) -> DataFrame:
     """Exact daily, 7-day and 28-day active students of each school, for every day.
 
@@ -67,9 +71,9 @@ def school_active_students_rolling(
     next_day = F.lead("day").over(Window.partitionBy("student_id").orderBy("day"))
     active_days = (
         tables.answers.where(
-            uploaded() & is_set("uploaded_ms") & on_days("uploaded_ms", earliest, last)
+            uploaded() & is_set("uploaded_ms") & on_days("uploaded_ms", earliest, last, tz)
         )
-        .select("student_id", local_date("uploaded_ms").alias("day"))
+        .select("student_id", local_date("uploaded_ms", tz).alias("day"))
         .distinct()
         .withColumn("next_day", next_day)
         .join(student_schools(tables), "student_id")
@@ -87,7 +91,7 @@ def school_active_students_rolling(
     return running_levels(changes, "school_id", list(_ACTIVE_SPANS), first, last)
 
 
-def school_adoption_curve(spark: SparkSession, source: Source) -> DataFrame:
+def school_adoption_curve(spark: SparkSession, source: Source, tz: str = UTC) -> DataFrame:
     """Daily and cumulative registrations and first activations of each school."""
     tables = load_tables(spark, source)
     events = one_row_each(
@@ -100,7 +104,7 @@ def school_adoption_curve(spark: SparkSession, source: Source) -> DataFrame:
         .join(first_activations(tables.activations), "user_id", "left")
         .select("school_id", events)
         .where(is_set("ms"))
-        .groupBy("school_id", local_date("ms").alias("stat_day"))
+        .groupBy("school_id", local_date("ms", tz).alias("stat_day"))
         .agg(*totals("registrations", "activations"))
         .select(
             "*",
@@ -115,6 +119,7 @@ def school_activity_anomalies(
     source: Source,
     first: date = TERM_START + timedelta(days=28),
     last: date = TERM_END,
+    tz: str = UTC,
     baseline_days: int = 28,
     deviations: int = 3,
 ) -> DataFrame:
@@ -124,7 +129,7 @@ def school_activity_anomalies(
     ``baseline_days`` before it. The test is made in whole numbers, so rounding never decides it.
     """
     earliest = first - timedelta(days=baseline_days)
-    daily = daily_school_submissions(load_tables(spark, source), earliest, last)
+    daily = daily_school_submissions(load_tables(spark, source), earliest, last, tz)
     count = F.col("submissions").cast("decimal(18, 0)")
     total = F.col("total")
     # The distance from the mean and the variance, scaled by baseline_days and by its square.

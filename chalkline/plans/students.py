@@ -51,14 +51,14 @@ def student_activation_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def student_retention_cohorts(
-    spark: SparkSession, source: Source, since: date = TERM_START
+    spark: SparkSession, source: Source, since: date = TERM_START, tz: str = UTC
 ) -> DataFrame:
-    """Weekly retention of students, by the UTC week of their first submission ``since`` a day."""
+    """Weekly retention of students, by the week of their first submission ``since`` a day."""
     answers = load_tables(spark, source).answers.dropna(subset="student_id")
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (
-        answers.where(uploaded() & (F.col("uploaded_ms") >= midnight_ms(since)))
-        .select("student_id", week_of("uploaded_ms").alias("week"))
+        answers.where(uploaded() & (F.col("uploaded_ms") >= midnight_ms(since, tz)))
+        .select("student_id", week_of("uploaded_ms", tz).alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("student_id")))
         .groupBy("cohort_week", weeks_since.alias("weeks_since"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import local_date, within_day_bounds
+from chalkline.functions.dates import UTC, local_date, within_day_bounds
 from chalkline.functions.flags import graded, uploaded
 from chalkline.functions.numbers import greatest_of, one_if, totals
 from chalkline.operators.activity import student_schools
@@ -28,8 +28,9 @@ def stream_student_gradings(
     target: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    tz: str = UTC,
 ) -> DataFrame:
-    """Keep each student's graded count per UTC day current, by the nightly job's rules."""
+    """Keep each student's graded count per day current, by the nightly job's rules."""
     path = f"{output_folder(spark, target)}/live_student_gradings"
     table = StoredTable(spark, path, "stat_day", _STUDENT_GRADINGS)
 
@@ -46,8 +47,8 @@ def stream_student_gradings(
         table.replace(counts, days, batch_id)
 
     answers = stream_table(spark, source, "answers", files_per_batch)
-    stream = answers.where(graded() & within_day_bounds("checked_ms")).select(
-        local_date("checked_ms").alias("stat_day"),
+    stream = answers.where(graded() & within_day_bounds("checked_ms", tz)).select(
+        local_date("checked_ms", tz).alias("stat_day"),
         "student_id",
         one_if(F.col("student_id").isNotNull()).alias("graded_count"),
         "checked_ms",
@@ -62,8 +63,9 @@ def stream_school_submissions(
     target: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    tz: str = UTC,
 ) -> DataFrame:
-    """Keep each school's submissions and exact distinct students per UTC day current.
+    """Keep each school's submissions and exact distinct students per day current.
 
     A second table remembers who has submitted on each day. The school counts are recomputed from
     it, which is safe to repeat if a stop falls between the two writes.
@@ -91,8 +93,8 @@ def stream_school_submissions(
         schools.replace(per_school, days, batch_id)
 
     answers = stream_table(spark, source, "answers", files_per_batch)
-    stream = answers.where(uploaded() & within_day_bounds("uploaded_ms")).select(
-        local_date("uploaded_ms").alias("stat_day"), "student_id"
+    stream = answers.where(uploaded() & within_day_bounds("uploaded_ms", tz)).select(
+        local_date("uploaded_ms", tz).alias("stat_day"), "student_id"
     )
     run_batches(stream, upsert, path, every)
     return schools.read()
