@@ -10,7 +10,7 @@ CHANGE_LOG_END = date(2024, 3, 20)
 WEEK_START = date(2024, 1, 15)
 WEEK_END = date(2024, 1, 21)
 
-# The models stop learning at these days, which leaves the rest of the term to judge them on.
+# The models stop learning at these days, which leaves the rest of the term to test them on.
 THREE_WEEKS_LEFT = date(2024, 2, 26)
 TWO_WEEKS_LEFT = date(2024, 3, 4)
 ONE_WEEK_LEFT = date(2024, 3, 11)

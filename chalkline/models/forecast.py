@@ -27,7 +27,7 @@ def school_submission_forecast(
     A forecast is the school's smoothed weekly volume times the weekday's share of a week. The
     shares are learned from all schools together, since a single school's days are mostly noise.
     The smoothing is the candidate that would have predicted the last known week best.
-    ``submissions`` and ``week_before`` are there for judging the model.
+    ``submissions`` and ``week_before`` are there for scoring the model.
     """
     first, last = cut - timedelta(weeks=HISTORY_WEEKS), cut + timedelta(days=6)
     daily = daily_school_submissions(load_tables(spark, source), first, last, tz)

@@ -27,7 +27,7 @@ def student_lapse_risk(
     """The ``risk`` that a student active in the 28 days before ``cut`` is silent for the next 14.
 
     A logistic regression learns from how students stood 14 days earlier, whose outcomes are all
-    known by the cut. ``lapsed`` is what really happened, for judging the model; it is no input.
+    known by the cut. ``lapsed`` is what really happened, for scoring the model; it is no input.
     """
     snapshots = checkpointed(_snapshots(load_tables(spark, source).answers, midnight_ms(cut)))
     risk = _learned_risk(snapshots.where("training"))

@@ -34,7 +34,7 @@ def assignment_uptake_prediction(
     the same seats, then by the teacher's, then by the class's. A level without history leaves the
     estimate as it is, and an open drill counts no more than a large class. The model learns only
     from assignments whose week was over before the cut.
-    ``uptake`` is what really happened, for judging the model.
+    ``uptake`` is what really happened, for scoring the model.
     """
     cut_ms = midnight_ms(cut)
     assignments = materialized(_uptakes(load_tables(spark, source), cut_ms + days * DAY_MS))

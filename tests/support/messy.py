@@ -51,7 +51,7 @@ class _Draw(Random):
         return self.choice(values)
 
     def id(self, count: int) -> int | None:
-        """A reference of which a third go to id 1; a few are null or dangle."""
+        """An id from another table: 1 in a third of the cases, and now and then null or unknown."""
         return self.choices([1, None, count + 7, self.randint(1, count)], [33, 4, 3, 60])[0]
 
     def flag(self) -> int | None:
