@@ -55,18 +55,7 @@ def on_days(column: str, first: date, last: date, tz: str = UTC) -> Column:
 
 def within_day_bounds(column: str, tz: str = UTC) -> Column:
     """Whether a time is set and no later than 23:59:59.000, where the reports end a local day."""
-    a_moment_later = on_calendar(column) + (SECOND_MS - 1)
-    return is_set(column) & (local_date(column, tz) == local_date(a_moment_later, tz))
-
-
-def coarsened(column: str, unit_ms: int) -> Column:
-    """One time for all of a day or other unit, and another for its last 999 ms.
-
-    A range of whole units, cut as the reports cut it, holds the result exactly if it holds the
-    original. Rows can therefore be added up by it before they are matched with such ranges.
-    """
-    within = F.pmod(column, unit_ms)
-    return F.col(column) - within + F.when(within > unit_ms - SECOND_MS, unit_ms - 1).otherwise(0)
+    return is_set(column) & (on_calendar(column) <= local_day_end_ms(local_date(column, tz), tz))
 
 
 def on_calendar(ms: Column | str) -> Column:
@@ -98,6 +87,11 @@ def local_midnight_ms(day: Column, tz: str = UTC) -> Column:
     return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_clock), tz))
 
 
+def local_day_end_ms(day: Column, tz: str = UTC) -> Column:
+    """23:59:59.000 on each local day, the last instant of it that the reports count."""
+    return local_midnight_ms(F.date_add(day, 1), tz) - SECOND_MS
+
+
 def week_of(ms: Column | str, tz: str = UTC) -> Column:
     """The Monday of the local week that holds each instant."""
     return F.trunc(local_date(ms, tz), "week")

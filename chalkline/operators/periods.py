@@ -19,12 +19,15 @@ from chalkline.functions.dates import (
     ONE_DAY,
     SECOND_MS,
     UTC,
-    coarsened,
     date_at,
     days_between,
     local_date,
+    local_day_end_ms,
+    local_midnight_ms,
     midnight_ms,
+    on_calendar,
 )
+from chalkline.functions.numbers import one_if
 from chalkline.operators.joins import lookup
 
 
@@ -120,65 +123,64 @@ class Calendar(Periods):
 
 
 class RequestedRanges(Periods):
-    """The distinct, possibly overlapping ranges of UTC days that a table of search forms asks for.
+    """The distinct, possibly overlapping date ranges that a table of search forms asks for.
 
     ``forms`` are the forms with usable dates, each with the keys of its range. Rows find their
     ranges through an equi-join on coarse time buckets, wide enough that no range spans more than
     ``MAX_BUCKETS`` of them, however far apart its dates lie.
     """
 
-    keys = ("first_day", "last_day")
+    keys = ("from_ms", "to_ms")
     MAX_BUCKETS = 64
-    # Days further than this from 1970 are cut back, so that their bounds fit a bigint.
-    _FURTHEST_DAY = 10**10
 
-    def __init__(self, requests: DataFrame) -> None:
+    def __init__(self, requests: DataFrame, tz: str = UTC) -> None:
+        first, last = (
+            local_date(on_calendar(F.col(seconds) * float(SECOND_MS)).cast("long"), tz)
+            for seconds in ("start_s", "end_s")
+        )
+        self.tz = tz
         self.forms = (
-            requests.where((F.col("start_s") != 0) & (F.col("end_s") != 0))
-            .withColumns({"first_day": self._day("start_s"), "last_day": self._day("end_s")})
-            .where(F.col("first_day") <= F.col("last_day"))
+            requests.where((F.col("start_s") != 0) & (F.col("end_s") != 0) & (first <= last))
+            .withColumn("from_ms", local_midnight_ms(first, tz))
+            .withColumn("to_ms", local_day_end_ms(last, tz))
         )
-        first, last, longest = self.forms.agg(
-            F.coalesce(F.min("first_day"), F.lit(1)),
-            F.coalesce(F.max("last_day"), F.lit(0)),
-            F.coalesce(F.max(F.col("last_day") - F.col("first_day")), F.lit(0)),
+        self.lo_ms, self.hi_ms, longest = self.forms.agg(
+            F.coalesce(F.min("from_ms"), F.lit(1)),
+            F.coalesce(F.max("to_ms"), F.lit(0)),
+            F.coalesce(F.max(F.col("to_ms") - F.col("from_ms")), F.lit(0)),
         ).first()
-        self.lo_ms, self.hi_ms = first * DAY_MS, (last + 1) * DAY_MS - SECOND_MS
-        self._bucket_ms = (longest // (self.MAX_BUCKETS - 1) + 1) * DAY_MS
+        self._bucket_ms = max(DAY_MS, longest // (self.MAX_BUCKETS - 1) + 1)
 
     def tag(self, rows: DataFrame, time: str) -> DataFrame:
-        lo_ms = F.col("first_day") * DAY_MS
-        hi_ms = (F.col("last_day") + 1) * DAY_MS - SECOND_MS
-        buckets = F.explode(F.sequence(self._bucket(lo_ms), self._bucket(hi_ms)))
+        buckets = F.explode(F.sequence(*map(self._bucket, self.keys)))
         ranges = self.forms.select(*self.keys).distinct().withColumn("_bucket", buckets)
-        bucketed = rows.withColumn("_bucket", self._bucket(F.col(time)))
         return (
-            lookup(bucketed, ranges, "_bucket", derived=True)
-            .where(F.col(time).between(lo_ms, hi_ms))
+            lookup(rows.withColumn("_bucket", self._bucket(time)), ranges, "_bucket", derived=True)
+            .where(F.col(time).between(*map(F.col, self.keys)))
             .drop("_bucket")
         )
 
     def parts(self) -> Periods:
-        return _DayParts(self.lo_ms, self.hi_ms)
+        return _DayParts(self.lo_ms, self.hi_ms, self.tz)
 
     def from_parts(self, rows: DataFrame) -> DataFrame:
         return self.tag(rows, "part_ms").drop("part_ms")
 
-    def _bucket(self, ms: Column) -> Column:
-        return F.floor(ms / self._bucket_ms)
-
-    def _day(self, seconds: str) -> Column:
-        day = F.floor(F.col(seconds) / (DAY_MS // SECOND_MS))
-        return F.greatest(F.least(day, F.lit(self._FURTHEST_DAY)), F.lit(-self._FURTHEST_DAY))
+    def _bucket(self, ms: str) -> Column:
+        return F.floor(F.col(ms) / self._bucket_ms)
 
 
+@dataclass(frozen=True)
 class _DayParts(TimeRange):
-    """Each UTC day in two parts: up to 23:59:59.000, and the rest, which only longer ranges hold.
+    """Each day in two parts: up to 23:59:59.000, and the rest, which only longer ranges hold.
 
     ``part_ms`` is a time within the part.
     """
 
+    tz: str
     keys = ("part_ms",)
 
     def tag(self, rows: DataFrame, time: str) -> DataFrame:
-        return super().tag(rows, time).withColumn("part_ms", coarsened(time, DAY_MS))
+        day_end = local_day_end_ms(local_date(time, self.tz), self.tz)
+        part_ms = day_end + one_if(F.col(time) > day_end)
+        return super().tag(rows, time).withColumn("part_ms", part_ms)

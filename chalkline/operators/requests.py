@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.functions.dates import UTC
 from chalkline.functions.search import name_matches
 from chalkline.operators.activity import TEACHER_CLASS
 from chalkline.operators.joins import lookup
@@ -29,9 +30,9 @@ from chalkline.sources.tables import Tables
 _COLUMNS = {"school": SCHOOL_REPORT_COLUMNS, "teacher": TEACHER_REPORT_COLUMNS}
 
 
-def serve_school_requests(tables: Tables, requests: DataFrame) -> DataFrame:
+def serve_school_requests(tables: Tables, requests: DataFrame, tz: str = UTC) -> DataFrame:
     """The requested page of the school report for every search of kind ``school``."""
-    ranges = RequestedRanges(requests.where(_of_kind("school") & _has_known_sort("school")))
+    ranges = RequestedRanges(requests.where(_of_kind("school") & _has_known_sort("school")), tz)
     names = tables.schools.select("school_id", "school_name", "province_id", "city_id")
     for level in ("province", "city"):
         areas = tables.areas.toDF(f"{level}_id", f"{level}_name")
@@ -45,9 +46,9 @@ def serve_school_requests(tables: Tables, requests: DataFrame) -> DataFrame:
     return _requested_pages(found, SCHOOL_REPORT_COLUMNS, ["school_id"])
 
 
-def serve_teacher_requests(tables: Tables, requests: DataFrame) -> DataFrame:
+def serve_teacher_requests(tables: Tables, requests: DataFrame, tz: str = UTC) -> DataFrame:
     """The requested page of the teacher report for every search of kind ``teacher``."""
-    ranges = RequestedRanges(requests.where(_of_kind("teacher") & _has_known_sort("teacher")))
+    ranges = RequestedRanges(requests.where(_of_kind("teacher") & _has_known_sort("teacher")), tz)
     names = tables.users.select(F.col("user_id").alias("teacher_id"), "full_name")
     named = lookup(teacher_class_report(tables, ranges), names, "teacher_id", "left", derived=True)
     found = lookup(named, ranges.forms, ranges.keys, derived=True).where(

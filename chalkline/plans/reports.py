@@ -110,7 +110,7 @@ def teacher_report_page(
 
 
 def school_report_requests(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, tz: str = UTC
 ) -> DataFrame:
     """Serve all submitted school report searches in one pass.
 
@@ -118,11 +118,11 @@ def school_report_requests(
     """
     tables = load_tables(spark, source)
     _list_rejected(spark, tables, "school", target)
-    return serve_school_requests(tables, tables.report_requests)
+    return serve_school_requests(tables, tables.report_requests, tz)
 
 
 def teacher_report_requests(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, tz: str = UTC
 ) -> DataFrame:
     """Serve all submitted teacher report searches in one pass.
 
@@ -130,7 +130,7 @@ def teacher_report_requests(
     """
     tables = load_tables(spark, source)
     _list_rejected(spark, tables, "teacher", target)
-    return serve_teacher_requests(tables, tables.report_requests)
+    return serve_teacher_requests(tables, tables.report_requests, tz)
 
 
 def rejected_report_requests(spark: SparkSession, source: Source) -> DataFrame:

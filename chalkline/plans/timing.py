@@ -12,9 +12,9 @@ from chalkline.functions.dates import (
     HOUR_MS,
     MINUTE_MS,
     SECOND_MS,
-    coarsened,
     is_set,
     local_date,
+    local_day_end_ms,
     local_midnight_ms,
     on_calendar,
     wall_clock_ms,
@@ -37,14 +37,16 @@ def local_day_activity(
     """Daily submissions and gradings under the reports' day bounds in each zone.
 
     A report's day ends at 23:59:59.000; the ``lost`` columns count the events after that. Zones
-    differ by whole minutes, so events are first counted per minute and only those are converted.
+    differ by whole minutes, so events are first counted per minute, with its last 999 ms apart,
+    and only those counts are converted.
     """
+    last_second = (F.floor(F.col("ms") / MINUTE_MS) + 1) * MINUTE_MS - SECOND_MS
     kinds = ["submissions", "gradings"]
     kept = F.col("ms") <= F.col("hi_ms")
     return (
         _answer_events(load_tables(spark, source))
         .withColumn("ms", on_calendar("ms"))
-        .groupBy(coarsened("ms", MINUTE_MS).alias("ms"))
+        .groupBy((last_second + one_if(F.col("ms") > last_second)).alias("ms"))
         .agg(*totals(*kinds))
         .select("*", one_row_each(*map(_day_in_zone, dict.fromkeys(zones))))
         .groupBy("zone_name", "stat_day", "lo_ms", "hi_ms")
@@ -61,7 +63,7 @@ def _day_in_zone(zone: str) -> dict[str, Column | str]:
         "zone_name": zone,
         "stat_day": day,
         "lo_ms": local_midnight_ms(day, zone),
-        "hi_ms": local_midnight_ms(F.date_add(day, 1), zone) - SECOND_MS,
+        "hi_ms": local_day_end_ms(day, zone),
     }
 
 

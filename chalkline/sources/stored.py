@@ -127,7 +127,10 @@ class StoredTable:
             self.replace(self.read(scattered), scattered)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention policy to act on."""
+        """Folders that the current version does not use, for a retention policy to act on.
+
+        Ask between jobs: the folders of a write that is still running are among them.
+        """
         writes = [name for name in Folder(self.spark, self.path).names() if _WRITE_ID in name]
         found = {
             f"{self.path}/{write}/{name}" for write in writes for name in self._names_in(write)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from chalkline import Tables, load_tables
 from chalkline.defaults import SCHOOL_ZONE
 from chalkline.functions.dates import HOUR_MS
+from chalkline.operators.requests import serve_teacher_requests
 from chalkline.plans import estimates, grading, reports, reports_sql, schools, students
 from chalkline.sources.schemas import SCHEMAS
 from chalkline.streaming import daily_counts
@@ -84,6 +85,17 @@ def test_a_stored_day_equals_the_report_for_that_day(spark, messy):
         assert bag(stored.where(stored.stat_day == day).drop("stat_day")) == bag(single)
 
 
+def test_a_served_search_equals_the_single_report_across_a_clock_change(spark, messy):
+    start, end, zone = ms("2024-01-15T03:00") // 1000, ms("2024-03-11") // 1000, "America/New_York"
+    form = (1, "teacher", start, end, None, None, None, "vel", "-gradings", 1)
+    requests = spark.createDataFrame([form], SCHEMAS["report_requests"])
+
+    served = serve_teacher_requests(load_tables(spark, messy), requests, zone)
+
+    page = reports.teacher_report_page(spark, messy, start, end, zone, "vel", "-gradings", pages=1)
+    assert bag(served.drop("request_id")) == bag(page.drop("page_no")) != {}
+
+
 @pytest.fixture(scope="module")
 def eight_hours_earlier(tmp_path_factory) -> str:
     """The dirty rows, with every time moved so that UTC+8 shows the clock that UTC showed."""
