@@ -29,8 +29,9 @@ def school_usage_segments(
     if schools.isEmpty():
         return schools.withColumn("segment", F.lit(0))
     points = schools.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # The block solver fails where there are fewer different points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, solver="row", predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def _usage_shares(tables: Tables) -> DataFrame:

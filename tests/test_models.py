@@ -81,6 +81,15 @@ def test_lapse_risk_without_anything_to_learn_from_is_even(spark, tmp_path):
     assert student_lapse_risk(spark, source).collect() == [(7, 1, True, 0.5)]
 
 
+def test_lapse_risk_of_students_who_all_look_alike_is_their_lapse_rate(spark, tmp_path):
+    earlier = [(1, student, 1, ms("2024-02-18")) for student in range(4)]
+    source = write_export(tmp_path, answers=[*earlier, (1, 0, 1, ms("2024-03-03"))])
+
+    risks = [row.risk for row in student_lapse_risk(spark, source).collect()]
+
+    assert risks == pytest.approx([0.75] * 4, abs=1e-3)
+
+
 def test_uptake_prediction_beats_the_mean(spark, sample):
     known = f"SELECT avg(uptake) FROM ({outcomes_sql.UPTAKES_SQL}) WHERE created < '2024-02-19'"
     [(mean,)] = sql_rows(sample, known)
@@ -109,6 +118,21 @@ def test_segments_are_compact(spark, sample):
     assert within <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("graded", [[1], [1, 1, 1, 1, 1], [1, 0, 1]])
+def test_fewer_different_schools_than_segments(spark, tmp_path, graded):
+    source = write_export(
+        tmp_path,
+        classes=[(school, school) for school in range(len(graded))],
+        assignments=[(school, None, school) for school in range(len(graded))],
+        answers=[(school, None, 1, 1, flag, 2) for school, flag in enumerate(graded)],
+    )
+
+    rows = school_usage_segments(spark, source).collect()
+
+    assert len(rows) == len(graded)
+    assert len({row.segment for row in rows}) == len({row[1:] for row in rows}) == len(set(graded))
+
+
 def past_and_later_uses(source):
     uses = {True: defaultdict(set), False: defaultdict(set)}
     for teacher, entry, is_past in sql_rows(source, outcomes_sql.PAST_AND_LATER_USES_SQL):
