@@ -50,7 +50,7 @@ WITH gradings AS (
   FROM answers JOIN assignments USING (assignment_id)
   WHERE is_checked = 1 AND checked_ms > 0 AND teacher_id IS NOT NULL
 ), numbered AS (
-  SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY teacher_id ORDER BY checked_ms)
+  SELECT *, sum(if(pause > 1800000, 1, 0)) OVER (PARTITION BY teacher_id ORDER BY checked_ms)
               AS sitting
   FROM gradings
 )
