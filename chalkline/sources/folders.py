@@ -19,6 +19,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri(self) -> str:
+        """The folder's full address, with its scheme."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
         if not self.exists():

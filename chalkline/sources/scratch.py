@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -41,17 +41,38 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, **options: str) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: compact, read by column, and of a known size.
 
     The files last until the application ends, or the ``scratch_scope`` that they are made in.
+    ``options`` go to the Parquet writer.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_folder(rows.sparkSession), **options)
+
+
+def distilled(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``steps`` returns, and remove what it materialized on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _written(steps(), folder)
+
+
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new folder inside the shared one, which lasts as long as ``materialized`` files do."""
     folder = ScratchFolder(spark, shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.remove)
-    rows.write.parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, not at its next periodic clean-up."""
+    spark._jvm.System.gc()
+
+
+def _written(rows: DataFrame, folder: ScratchFolder, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder.path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
