@@ -67,6 +67,8 @@ def scratch_folder(spark: SparkSession) -> ScratchFolder:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished steps now, not at its next periodic clean-up."""
+    # Spark's listeners hold on to the latest query, and so to its shuffles, until another has run.
+    spark.range(0).collect()
     spark._jvm.System.gc()
 
 
