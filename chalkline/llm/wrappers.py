@@ -14,7 +14,8 @@ from itertools import groupby
 from chalkline.llm.dom import TEXT, Node
 
 # Labels of running text. Among varying text they belong to the article even when they repeat.
-_PROSE = frozenset((TEXT, *"blockquote dl h1 h2 h3 h4 h5 h6 ol p pre table ul".split()))
+_PARAGRAPHS = frozenset((TEXT, *"blockquote h1 h2 h3 h4 h5 h6 p pre".split()))
+_PROSE = _PARAGRAPHS | {"dl", "ol", "table", "ul"}
 # A template surrounds its content, so only this many runs at either end of an element are aligned.
 # Those in between have no slot, and count as varying.
 _ALIGNED_RUNS = 24
@@ -123,7 +124,7 @@ class _ContentReader:
         return self._varying[run]
 
     def _has_prose(self, run: Run) -> bool:
-        return any(child.tag in _PROSE and self._varying[child] for child in run.children)
+        return any(child.tag in _PARAGRAPHS and self._varying[child] for child in run.children)
 
     def _main_region(self, run: Run) -> Run:
         """Go down to the article, or for as long as one container holds most of what varies."""
@@ -141,6 +142,6 @@ class _ContentReader:
         has_prose = run.tag == "article" or self._has_prose(run)
         for child in run.children:
             is_prose = in_prose or (has_prose and child.label in _PROSE)
-            is_menu = child.tag not in _PROSE - {"ul", "ol"} and 2 * child.linked > child.size
+            is_menu = child.tag not in _PARAGRAPHS and 2 * child.linked > child.size
             if not child.is_furniture and (is_prose or not (is_menu or self._is_constant(child))):
                 yield from self._texts(child, is_prose)
