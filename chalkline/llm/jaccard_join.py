@@ -1,7 +1,7 @@
 """The exact Jaccard self-join of documents on their word shingles.
 
-1. Shingles are ordered by the rarity of their words. Two similar sets must then share a token
-   within their short prefixes, and boilerplate stays out of those.
+1. Shingles are ordered by the rarity of their words. Two similar sets must then share several
+   tokens within their short prefixes, and boilerplate stays out of those.
 2. Each set takes as its anchor the prefix token that most sets share, so near copies gather under
    a few anchors. A set is sent to its own anchor, and to each other one that may hold a partner.
 3. Each pair of anchors is cut into tiles of bounded size, which ``set_relations`` joins.
@@ -37,6 +37,9 @@ from chalkline.sources.scratch import distilled, materialized, release_shuffles
 _TILE_SHINGLES = 2**19
 _SET_OVERHEAD = 1024
 _RARITY_BITS = 8
+# Prefixes are longer than they must be by one part in this many. Similar sets share as many more
+# tokens within them, which a quoted passage alone cannot supply.
+_EXTENSION = 4
 _ANCHORS = ("low_anchor", "high_anchor")
 
 
@@ -117,7 +120,7 @@ def _words(texts: list[bytes]) -> Words:
 def _shingle_sets(
     texts: list[bytes], width: int, commonness: np.ndarray | None = None
 ) -> Iterator[np.ndarray]:
-    """Each text's sorted shingle hashes. With ``commonness`` by word cell, the rarest come first."""
+    """Each text's sorted shingle hashes. With the words' ``commonness``, the rarest are first."""
     words = _words(texts)
     counts = np.diff(words.bounds)
     # Blanks follow each text, so that a short one makes a shingle of its own.
@@ -150,7 +153,8 @@ def _prefixed_sets(rows: DataFrame, width: int, percent: int) -> DataFrame:
 
     def prefixes(texts: list[bytes]) -> Iterator[tuple]:
         for tokens in _shingle_sets(texts, width, commonness.value):
-            yield len(tokens), tokens[: len(tokens) * (100 - percent) // 100 + 1].view(np.int64)
+            spare = len(tokens) * (100 - percent) // 100
+            yield len(tokens), tokens[: spare + 1 + spare // _EXTENSION].view(np.int64)
 
     prefixed = with_computed(rows, "size long, prefix array<long>", prefixes, F.col("text"))
     return copy_classes(prefixed, "size", "prefix").where(F.col("size") > 0)
@@ -162,23 +166,30 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     A token's holders anchor on it or on a more common token. That leaves few anchors per token,
     so sets are joined to anchors here, never to each other.
     """
+
+    def extension(size: str) -> str:
+        return f"({size}) * {100 - percent} div 100 div {_EXTENSION}"
+
+    least_partner = f"(size * {percent} + 99) div 100"
+    needed = F.expr(f"least({extension(least_partner)} + 1, {least_partner})")
+    # The largest set that can be similar enough if this token is among the needed ones.
+    remaining = f"size - greatest(position - {extension('size')}, 0)"
+    reach = F.expr(f"({remaining}) * {100 + percent} div {percent} - size").alias("reach")
+
     entries = sets.select("node", "size", F.posexplode("prefix").alias("position", "token"))
     holders = entries.groupBy("token").count().where(F.col("count") > 1)
-    # The largest set that can be similar enough if this is the first token in common.
-    reach = F.expr(f"(size - position) * {100 + percent} div {percent} - size")
-    shared = materialized(
-        lookup(entries, holders, "token").select("node", "size", "token", "count", reach.alias("reach"))
-    )
-    release_shuffles(sets.sparkSession)
-
     anchored = materialized(
-        shared.repartition("node")
+        lookup(entries, holders, "token")
+        .repartition("node")
         .groupBy("node", "size")
-        .agg(F.collect_list(F.struct("count", "token", "reach")).alias("entries"))
+        .agg(F.collect_list(F.struct("count", "token", reach)).alias("entries"))
+        .where(F.size("entries") >= needed)
         .select("node", "size", F.array_max("entries")["token"].alias("anchor"), "entries")
         .select("node", "size", "anchor", F.inline("entries"))
         .drop("count")
     )
+    release_shuffles(sets.sparkSession)
+
     offers = anchored.groupBy("token", F.col("anchor").alias("other")).agg(
         F.count("*").alias("members"),
         F.min("size").alias("least_size"),
@@ -189,6 +200,9 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
         lookup(anchored, offers, "token")
         .where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach")))
         .where((anchor != other) | (F.col("members") > 1))
+        .groupBy("node", "size", "anchor", "other")
+        .count()
+        .where(F.col("count") >= needed)
         .select(
             F.least(anchor, other).alias("low_anchor"),
             F.greatest(anchor, other).alias("high_anchor"),
@@ -197,7 +211,6 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
             (anchor <= other).alias("is_probe"),
             (anchor >= other).alias("is_target"),
         )
-        .distinct()
     )
 
 
@@ -209,7 +222,9 @@ def _tile_links(
         for name in ("node", *_ANCHORS, "is_probe", "is_target")
     )
     sets = (
-        tokens for _, texts in chunks(batch["text"]) for tokens in _shingle_sets(texts, shingle_words)
+        tokens
+        for _, texts in chunks(batch["text"])
+        for tokens in _shingle_sets(texts, shingle_words)
     )
     for first, last in pairwise(bounds):
         tile = slice(first, last)
