@@ -25,6 +25,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns but those that hold a map, which Spark refuses to hash."""
+    return [F.col(f"`{name}`") for name, kind in rows.dtypes if "map<" not in kind]
+
+
 def side_by_side(frames: Mapping[str, DataFrame], key: str, measures: Sequence[str]) -> DataFrame:
     """Per ``key`` found in any frame, each frame's totals as ``<name>_<measure>``; 0 if absent."""
     renamed = stack(

@@ -17,6 +17,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.operators.frames import hashable_columns
 from chalkline.sources.scratch import materialized
 from chalkline.sources.sizes import fits_broadcast, input_bytes
 
@@ -81,7 +82,7 @@ class HotKeys:
         """Give each row one of its key's slices as ``salt``."""
         # The partition id separates identical rows. Unlike a random number or a row counter, it
         # is the same when a lost task runs again.
-        scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        scatter = F.xxhash64(F.spark_partition_id(), *hashable_columns(rows))
         return rows.withColumn(self.salt, F.pmod(scatter, self._slices()).cast("int"))
 
     def repeat(self, partners: DataFrame) -> DataFrame:
