@@ -67,8 +67,9 @@ def sorted_suffixes(
         np.add.at(occurrences, before[goes_on], 1)
         step = _BackwardStep(before[goes_on], len(lengths), occurrences)
 
+        old_blocks = read(column - 1) if column else []
         with files.open_output_stream(f"{stem}-{column}") as target:
-            for block, is_new in _merged(read(column - 1) if column else [], rows, inserted, *fixes):
+            for block, is_new in _merged(old_blocks, rows, inserted, *fixes):
                 target.write(block)
                 step.scan(block, is_new)
         if not goes_on.any():

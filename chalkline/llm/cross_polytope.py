@@ -22,7 +22,7 @@ _CHUNK_VALUES = 2**17
 
 
 class HashFamily(NamedTuple):
-    """``tables`` hash tables of about ``2 ** bits`` buckets, of which a vector visits ``probes``."""
+    """Hash ``tables`` of about ``2 ** bits`` buckets, of which a vector visits ``probes``."""
 
     bits: int
     probes: int
@@ -57,7 +57,8 @@ class HashFamily(NamedTuple):
             codes = (codes[:, :, None] + corners[:, None]).reshape(count, -1)
             costs = (costs[:, :, None] + gaps[:, None]).reshape(count, -1)
             best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
-            codes, costs = mixed(np.take_along_axis(codes, best, 1)), np.take_along_axis(costs, best, 1)
+            codes = mixed(np.take_along_axis(codes, best, 1))
+            costs = np.take_along_axis(costs, best, 1)
         return codes.view(np.int64)
 
 

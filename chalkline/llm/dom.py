@@ -52,7 +52,7 @@ _STATE_WORDS = frozenset(("has", "no", "with", "without"))
 
 
 class Node:
-    """An element, or with the tag ``TEXT`` a block of text of which ``linked`` letters are links."""
+    """An element, or with the tag ``TEXT`` a block of text, ``linked`` letters of it in links."""
 
     __slots__ = ("tag", "label", "is_furniture", "children", "text", "linked")
 

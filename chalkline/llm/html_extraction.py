@@ -61,7 +61,8 @@ def extract_main_text(
 
     def extracted(batches: Batches) -> Batches:
         for cohort in _cohorts(batches, 4 * cohort_pages):
-            trees = [parse_html(html.decode(errors="replace")) for html in byte_strings(cohort["html"])]
+            sources = byte_strings(cohort["html"])
+            trees = [parse_html(html.decode(errors="replace")) for html in sources]
             texts = pa.array(main_texts(trees, least_pages), cohort["html"].type)
             yield cohort.select(["id", "url"]).append_column("text", texts)
 

@@ -117,7 +117,8 @@ def _predictions(texts: list[bytes], filters: LanguageFilters) -> list[tuple[str
     for grams, owners in _grams(texts):
         first, second = _cells(grams)
         for tally, plane in zip(masks, filters.planes):
-            tally += np.bincount(owners * 256 + (plane[first] & plane[second]), minlength=len(tally))
+            containing = plane[first] & plane[second]
+            tally += np.bincount(owners * 256 + containing, minlength=len(tally))
     masks = masks.reshape(len(masks), len(texts), 256)
     totals = masks[0].sum(1, keepdims=True)
     hits = np.hstack(masks @ _MASK_BITS)[:, : len(filters.languages)]

@@ -29,7 +29,7 @@ _SCHEMA = """
 
 
 class Notice(NamedTuple):
-    """A ``phrase`` that points to the license ``label``, and the character ``edits`` it may bear."""
+    """A ``phrase`` that points to the license ``label``, within ``edits`` of characters."""
 
     label: str
     phrase: str
@@ -127,7 +127,7 @@ class Scanner:
         return spaced.count(" ") - 1, reported
 
     def _matches(self, spaced: str) -> Iterator[tuple[int, int, int, int]]:
-        """Verified spans. An inexact one gives way to a better one of its notice that it overlaps."""
+        """Verified spans. An inexact one gives way to a better, overlapping one of its notice."""
         verified = set()
         for number, start, end in set(self._candidates(spaced)):
             for edits, verifier in enumerate(self._verifiers[number]):

@@ -166,7 +166,7 @@ def class_outcomes(classes: DataFrame, links: DataFrame, *carried: str) -> DataF
 
 
 def row_outcomes(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Give rows with an ``id`` and a ``digest`` their class's outcome; without one they are alone."""
+    """Give rows with an ``id`` and a ``digest`` their class's outcome; others stand alone."""
     is_first = F.col("leads") & F.col("id").eqNullSafe(F.col("component_id"))
     return lookup(rows, outcomes, "digest", "left").withColumns(
         {

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkline.operators.frames import hashable_columns
 from chalkline.sources.scratch import materialized
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "each")
@@ -40,12 +41,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     fits nowhere, and gets nulls.
     """
     spark = pieces.sparkSession
-    hashable = [F.col(f"`{name}`") for name, kind in pieces.dtypes if "map<" not in kind]
     length = F.col("length").cast("long")
     rows = materialized(
         pieces.select(
             F.when(length.between(1, capacity), length).otherwise(0).alias("length"),
-            F.xxhash64(*hashable).alias("draw"),
+            F.xxhash64(*hashable_columns(pieces)).alias("draw"),
             F.struct("*").alias("row"),
         )
     )
@@ -70,7 +70,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed pieces: all its ``ids``, and the pieces' ``lengths``."""
+    """One row per ``sequence_id``, with all its ``ids`` and the ``lengths`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

@@ -39,7 +39,8 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
-    pieces = token_pieces(read_table(spark, source, "documents"), SEQUENCE_TOKENS, tokenizer=tokenizer)
+    docs = read_table(spark, source, "documents")
+    pieces = token_pieces(docs, SEQUENCE_TOKENS, tokenizer=tokenizer)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -102,5 +102,5 @@ def similar_sets(
         yield leader, near[within(percent, leader, near, overlap)]
         for follower in near[within(close, leader, near, overlap) & pending[near]]:
             pending[follower] = False
-            derived = overlap + (index.gains(follower, leader) - index.gains(leader, follower))[near]
-            yield follower, near[within(percent, follower, near, derived)]
+            change = index.gains(follower, leader) - index.gains(leader, follower)
+            yield follower, near[within(percent, follower, near, overlap + change[near])]

@@ -149,10 +149,11 @@ def _thinned(crowded: DataFrame, length: int, band: int, most: int) -> tuple[Dat
     of one offset the key is the window itself, and nothing stays crowded after its copies merge.
     """
     crowded = crowded.withColumn("variant", fingerprint(F.col("bytes")))
+    earliest = F.min(F.struct("node", "start", "lead", "bytes"))
     variants = materialized(
         crowded.groupBy("variant")
-        .agg(F.count("*").alias("count"), F.min(F.struct("node", "start", "lead", "bytes")).alias("f"))
-        .select("variant", "count", "f.*")
+        .agg(F.count("*").alias("count"), earliest.alias("earliest"))
+        .select("variant", "count", "earliest.*")
     )
     copies = lookup(crowded, variants.where(F.col("count") > 1).select("variant"), "variant")
 
@@ -304,6 +305,6 @@ def _cut(texts: list[bytes], all_starts: pa.Array, all_ends: pa.Array) -> Iterat
             continue
         starts, ends = starts.values.to_numpy(), np.maximum.accumulate(ends.values.to_numpy())
         gaps = np.flatnonzero(starts[1:] > ends[:-1])
-        starts, ends = [int(starts[0]), *starts[gaps + 1].tolist()], [*ends[gaps].tolist(), int(ends[-1])]
+        starts, ends = starts[np.append(0, gaps + 1)].tolist(), ends[np.append(gaps, -1)].tolist()
         kept = b"".join(text[end:start] for end, start in zip([0, *ends], [*starts, len(text)]))
         yield len(text), list(zip(starts, ends)), kept

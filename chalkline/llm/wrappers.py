@@ -1,8 +1,8 @@
 """Wrapper induction: what the pages of a site have in common, and where they differ.
 
 Trees are aligned by Yang's simple tree matching (1991), and the wrapper grows page by page as in
-the partial tree alignment of Zhai and Liu (2005). Neighbouring siblings with the same label, such as
-the paragraphs of an article, are one run and fill one slot.
+the partial tree alignment of Zhai and Liu (2005). Neighbouring siblings with the same label, such
+as the paragraphs of an article, are one run and fill one slot.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ class Run:
     """Neighbouring nodes of one page with the same label, and the runs of their children."""
 
     def __init__(self, nodes: list[Node]) -> None:
-        self.label, self.tag, self.is_furniture = nodes[0].label, nodes[0].tag, nodes[0].is_furniture
+        first = nodes[0]
+        self.label, self.tag, self.is_furniture = first.label, first.tag, first.is_furniture
         self.texts = [node.text for node in nodes if node.text]
         children = (child for node in nodes for child in node.children)
         alike = groupby(children, lambda child: (child.label, child.is_furniture))
@@ -129,7 +130,8 @@ class _ContentReader:
     def _main_region(self, run: Run) -> Run:
         """Go down to the article, or for as long as one container holds most of what varies."""
         while run.tag != "article" and run.children:
-            declared = [c for c in run.children if c.tag in ("main", "article") and not c.is_furniture]
+            content = (child for child in run.children if not child.is_furniture)
+            declared = [child for child in content if child.tag in ("main", "article")]
             largest = max(declared or run.children, key=self._varying.get)
             stands_out = self._varying[largest] > _MAIN_SHARE * self._varying[run]
             if len(declared) != 1 and (self._has_prose(run) or not stands_out):

@@ -18,7 +18,7 @@ def components(ids, links):
             merged = groups[one] | groups[other]
             for at in merged:
                 groups[at] = merged
-    lowest = [min((ids[at] for at in group if ids[at] is not None), default=None) for group in groups]
+    lowest = [min({ids[at] for at in group} - {None}, default=None) for group in groups]
     return lowest, [degrees[at] for at in range(len(ids))]
 
 

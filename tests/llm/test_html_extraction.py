@@ -13,6 +13,7 @@ from chalkline.llm.queries import page_texts, read_table
 from chalkline.llm.wrappers import Run, Slot, main_texts, matching_size
 from tests.llm.corpora import Prose, same_rows
 
+SCRAPS = "<p> </p> <div> </div> <li> <a> <article> <h1> x < <a=' &".split()
 TEMPLATES = {
     "semantic.test": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article>
         <header><h1>{title}</h1></header>{body}<div class="ad">{noise}</div><footer>{noise}</footer>
@@ -49,7 +50,8 @@ def extracted(spark, rows, **options):
 
 def test_articles_come_back_from_four_sites_one_of_them_large(spark, no_broadcast):
     prose = Prose(1)
-    pages = [page for host, n in zip(TEMPLATES, [5, 300, 5, 5]) for page in site_pages(host, n, prose)]
+    sites = zip(TEMPLATES, [5, 300, 5, 5])
+    pages = [page for host, count in sites for page in site_pages(host, count, prose)]
 
     found = extracted(spark, [(at, url, html) for at, (url, html, _) in enumerate(pages)])
 
@@ -89,14 +91,15 @@ def test_a_page_alone(html, text):
     assert main_texts([parse_html(html)], 3) == [text]
 
 
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> <article> <h1> x < <a=' &".split()))))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS))))
 def test_any_markup_gives_trimmed_blocks(pages):
     for text in main_texts([parse_html(" ".join(page)) for page in pages], 2):
         assert not text or all(block and block == block.strip() for block in text.split("\n"))
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = [(1, None, None), (2, "", ""), (None, "x", "<p>a"), *[(3, "http://a.test", "<p>b")] * 300]
+    rows = [(1, None, None), (2, "", ""), (None, "x", "<p>a")]
+    rows += [(3, "http://a.test", "<p>b")] * 300
 
     found = extracted(spark, rows)
 
