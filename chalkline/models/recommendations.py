@@ -18,9 +18,8 @@ from chalkline.sources.tables import Source, load_tables
 
 # Circles are named after catalogue entries, whose ids are above 0.
 _EVERYONE = 0
-# An entry that a greater share of the teachers use would pull all circles into one, so it has no
-# vote. It can still be recommended.
-_TELLING_SHARE = 0.1
+# Uses times this power of rarity is greatest for an entry that one teacher in twenty sets.
+_RARITY_POWER = 3
 
 
 def platform_content_recommendations(
@@ -68,19 +67,26 @@ def platform_content_recommendations(
 
 
 def _teacher_circles(uses: DataFrame) -> DataFrame:
-    """Start each teacher at their most popular entry, then let entries and teachers vote once."""
+    """Start each teacher at their most telling entry, then let entries and teachers vote once.
+
+    Every use votes, with the rarity of its entry as its weight. An entry that nearly all teachers
+    set thus says little, and cannot pull all circles into one.
+    """
     teachers = uses.select("teacher_id").distinct().count()
-    popularity = uses.groupBy("platform_id").count()
-    telling = materialized(
-        lookup(uses, popularity.where(F.col("count") <= teachers * _TELLING_SHARE), "platform_id")
-    )
-    circles = _leading_circle(telling.withColumnRenamed("platform_id", "circle"), "teacher_id")
+    rarity = F.log((teachers + 1) / F.col("count"))
+    popularity = uses.groupBy("platform_id").count().withColumn("rarity", rarity)
+    weighed = materialized(lookup(uses, popularity, "platform_id"))
+    telling = F.col("count") * F.col("rarity") ** _RARITY_POWER
+    starts = weighed.withColumns({"circle": F.col("platform_id"), "votes": telling})
+    circles = _leading_circle(starts, "teacher_id")
+    # As decimals, votes add up alike in any order, so that ties stay ties.
+    total = F.sum(F.col("rarity").cast("decimal(18, 12)")).alias("votes")
     for voter, subject in (("teacher_id", "platform_id"), ("platform_id", "teacher_id")):
-        votes = lookup(telling, circles, voter).groupBy(subject, "circle").count()
+        votes = lookup(weighed, circles, voter).groupBy(subject, "circle").agg(total)
         circles = _leading_circle(votes, subject)
     return circles
 
 
 def _leading_circle(votes: DataFrame, key: str) -> DataFrame:
-    order = [F.desc("count"), F.asc("circle")]
+    order = [F.desc("votes"), F.asc("circle")]
     return top_per_group(votes, [key], order, 1).select(key, "circle")

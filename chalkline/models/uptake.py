@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,33 +29,34 @@ def assignment_uptake_prediction(
 ) -> DataFrame:
     """Predict the first week's uptake of the assignments set in the ``days`` from ``cut`` on.
 
-    The model is a chain of shrunken means: the overall median is refined by past assignments with
+    The model is a chain of shrunken medians: the overall one is refined by past assignments with
     the same seats, then by the teacher's, then by the class's. A level without history leaves the
-    estimate as it is, and an open drill counts no more than a large class. The model learns only
-    from assignments whose week was over before the cut.
+    estimate as it is. Medians are blended on a log scale, so an open drill cannot carry an estimate
+    far. The model learns only from assignments whose week was over before the cut.
     ``uptake`` is what really happened, for scoring the model.
     """
     cut_ms = midnight_ms(cut)
     assignments = materialized(_uptakes(load_tables(spark, source), cut_ms + days * DAY_MS))
     training = assignments.where(F.col("created_ms") < cut_ms - UPTAKE_MS)
 
-    typical, ceiling = training.agg(F.percentile("uptake", [0.5, 0.999])).first()[0] or (0.0, 0.0)
+    log_median = F.log1p(F.median("uptake"))
+    (overall,) = training.agg(log_median).first()
     new = assignments.where(F.col("created_ms") >= cut_ms)
-    predicted = new.withColumn("predicted_uptake", F.lit(typical))
-    refined = (F.col("total") + _PRIOR_WEIGHT * F.col("predicted_uptake")) / (
-        F.col("seen") + _PRIOR_WEIGHT
-    )
+    predicted = new.withColumn("estimate", F.lit(overall or 0.0))
+    trust = F.col("seen") / (F.col("seen") + _PRIOR_WEIGHT)
+    refined = trust * F.col("typical") + (1 - trust) * F.col("estimate")
     for level in _LEVELS:
         history = training.groupBy(level).agg(
-            F.sum(F.least("uptake", F.lit(ceil(ceiling)))).alias("total"),
-            F.count("*").alias("seen"),
+            log_median.alias("typical"), F.count("*").alias("seen")
         )
         predicted = (
             lookup(predicted, history, level, "left", spot_in=new)
-            .withColumn("predicted_uptake", F.coalesce(refined, "predicted_uptake"))
-            .drop("total", "seen")
+            .withColumn("estimate", F.coalesce(refined, "estimate"))
+            .drop("typical", "seen")
         )
-    return predicted.select("assignment_id", "uptake", "predicted_uptake")
+    return predicted.select(
+        "assignment_id", "uptake", F.expm1("estimate").alias("predicted_uptake")
+    )
 
 
 def _uptakes(tables: Tables, until_ms: int) -> DataFrame:
