@@ -2,68 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.frames import stack
+from chalkline.functions.numbers import one_if
 from chalkline.operators.joins import fan_out, lookup
 from chalkline.sources.scratch import materialized
 
-SHORT_LIST = 256
-
 
-def shared_pairs(uses: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
+def shared_pairs(uses: DataFrame) -> DataFrame:
     """Pairs ``first`` < ``second`` of items and the ``users`` who have both, if two or more do.
 
-    ``uses`` holds distinct rows of ``user`` and ``item``. Items with a single user are set aside
-    first. Only lists of up to ``short_list`` remaining items propose their pairs, which bounds
-    the rows per use. A longer list is never paired with itself: it is probed for the pairs that
-    short lists propose, and for those within the overlap of two long lists, all of which are in
-    the result. Every shared pair is found one way or the other.
+    ``uses`` holds distinct rows of ``user`` and ``item``. An item's keeper is its user with the
+    longest list. Users propose pairs only among the items that they do not keep, so a list that is
+    longer than all it overlaps proposes nothing, however long it is. Of the users who have a pair,
+    only the one with the longest list can fail to propose it, and one probe finds that out.
     """
-    shared_items = uses.groupBy("item").count().where("count > 1").select("item")
-    uses = lookup(uses, shared_items, "item", "left_semi")
     lengths = uses.groupBy("user").agg(F.count("*").alias("length")).where("length > 1")
     uses = materialized(lookup(uses, lengths, "user"))
-    is_short = F.col("length") <= short_list
-
-    counts = _short_list_pairs(uses.where(is_short))
-    long_lists = uses.where(~is_short).select("user", "item")
-    if not long_lists.isEmpty():
-        counts = _add_long_lists(materialized(counts), long_lists)
-    return counts.where("users > 1")
-
-
-def _short_list_pairs(uses: DataFrame) -> DataFrame:
-    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    return (
-        uses.groupBy("user")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("position", "first"))
-        .select("first", F.explode(later_items).alias("second"))
-        .groupBy("first", "second")
-        .agg(F.count("*").alias("users"))
+    keepers = uses.groupBy("item").agg(F.max(F.struct("length", "user")).alias("keeper"))
+    proposing = (
+        lookup(uses, keepers, "item")
+        .where(F.col("user") != F.col("keeper.user"))
+        .select("user", "item", "keeper.*")
     )
-
-
-def _add_long_lists(counts: DataFrame, long_lists: DataFrame) -> DataFrame:
-    overlaps = _ordered_matches(long_lists, ["item"], "user").toDF("item", "one", "other")
-    within_overlaps = _ordered_matches(overlaps, ["one", "other"], "item")
-    candidates = stack([counts, within_overlaps]).select("first", "second").distinct()
-    has_first = fan_out(candidates, long_lists.toDF("user", "first"), "first")
-    has_both = lookup(
-        has_first, long_lists.toDF("user", "second"), ["user", "second"], derived=True
+    firsts, seconds = (
+        proposing.toDF("user", side, f"{side}_length", f"{side}_keeper")
+        for side in ("first", "second")
     )
-    return (
-        stack([counts, has_both.withColumn("users", F.lit(1))])
-        .groupBy("first", "second")
-        .agg(F.sum("users").alias("users"))
+    proposed = fan_out(firsts, seconds, "user").where("first < second").drop("user")
+
+    # Only the lesser of the two keepers can have both items; the greater would keep them both.
+    probe = F.least(
+        *(
+            F.struct(
+                F.col(f"{own}_length").alias("length"),
+                F.col(f"{own}_keeper").alias("user"),
+                F.col(other).alias("item"),
+            )
+            for own, other in (("first", "second"), ("second", "first"))
+        )
     )
-
-
-def _ordered_matches(rows: DataFrame, on: Sequence[str], member: str) -> DataFrame:
-    """Members ``first`` < ``second`` that agree on the columns ``on``."""
-    firsts, seconds = (rows.select(*on, F.col(member).alias(side)) for side in ("first", "second"))
-    return fan_out(firsts, seconds, on).where("first < second").select(*on, "first", "second")
+    counts = (
+        proposed.groupBy(*proposed.columns)
+        .count()
+        .withColumns({"user": probe["user"], "item": probe["item"]})
+        .select("first", "second", "count", "user", "item")
+    )
+    users = F.col("count") + one_if(F.col("length").isNotNull())
+    probed = lookup(counts, uses, ["user", "item"], "left", derived=True)
+    return probed.select("first", "second", users.alias("users")).where("users > 1")

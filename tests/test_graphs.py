@@ -54,13 +54,23 @@ def test_page_rank_follows_its_definition(spark, steps):
     assert dict(ranked.collect()) == pytest.approx(scores, rel=1e-12)
 
 
-@pytest.mark.parametrize("short_list", [1, 5, 100])
-def test_shared_pairs_are_the_same_wherever_long_lists_begin(spark, short_list):
+@pytest.mark.parametrize("lengths", [[35, 30, 12, 6, 5, 4, 4, 3, 2, 1], [9] * 30, [40] * 3])
+def test_shared_pairs_are_those_of_listing_every_pair(spark, no_broadcast, lengths):
     random = Random(3)
-    lists = [random.sample(range(40), length) for length in [35, 30, 12, 6, 5, 4, 4, 3, 2, 1]]
+    lists = [random.sample(range(40), length) for length in lengths]
     uses = [(user, item) for user, items in enumerate(lists) for item in items]
     together = Counter(pair for items in lists for pair in combinations(sorted(items), 2))
 
-    found = shared_pairs(spark.createDataFrame(uses, "user long, item long"), short_list)
+    found = shared_pairs(spark.createDataFrame(uses, "user long, item long"))
 
     assert sorted(found.collect()) == sorted((*pair, n) for pair, n in together.items() if n > 1)
+
+
+def test_one_huge_list_is_never_paired_with_itself(spark):
+    items = spark.range(200_000)
+    everything = items.selectExpr("-1L AS user", "id AS item")
+    two_each = items.selectExpr("id DIV 2 AS user", "id AS item")
+
+    found = shared_pairs(everything.union(two_each))
+
+    assert found.groupBy("users").count().collect() == [(2, 100_000)]
