@@ -6,6 +6,7 @@ conversion names its zone; none depends on the zone of the session or the machin
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
@@ -19,8 +20,10 @@ HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 ONE_DAY = timedelta(days=1)
 
-# The first instants of the years 1600 and 9999.
-_CALENDAR_MS = (-11_676_096_000_000, 253_370_764_800_000)
+# The calendar repeats every 400 years, weekdays included, and with it every zone's standing rules.
+_CYCLE_MS = 146_097 * DAY_MS
+# Spark's dates are 32-bit day numbers; this leaves room for the week and month around one.
+_LAST_DATE = 2**31 - 64
 
 
 def now_ms() -> int:
@@ -55,41 +58,46 @@ def on_days(column: str, first: date, last: date, tz: str = UTC) -> Column:
 
 def within_day_bounds(column: str, tz: str = UTC) -> Column:
     """Whether a time is set and no later than 23:59:59.000, where the reports end a local day."""
-    return is_set(column) & (on_calendar(column) <= local_day_end_ms(local_date(column, tz), tz))
+    day_end = day_end_ms(day_number(column, tz), tz)
+    return is_set(column) & F.coalesce(F.col(column) <= day_end, F.lit(True))
 
 
-def on_calendar(ms: Column | str) -> Column:
-    """Move a wild time, such as one in microseconds, to the nearest that has a usable date.
+def local_units(ms: Column | str, unit_ms: int, tz: str = UTC) -> Column:
+    """The whole units on the local clock from 1970 to each instant, however far off that is."""
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    rest = (ms % unit_ms).cast("long") + _zone_shift(ms, tz, F.from_utc_timestamp)
+    return F.call_function("div", ms, F.lit(unit_ms)) + F.floor(rest / unit_ms)
 
-    Its row then stands out in the year 9999 instead of failing the job.
-    """
-    ms, (first, last) = F.col(ms) if isinstance(ms, str) else ms, _CALENDAR_MS
-    return F.when(ms > last, last).when(ms < first, first).otherwise(ms)
 
+def day_number(ms: Column | str, tz: str = UTC) -> Column:
+    """The local day that holds each instant, counted from 1970-01-01."""
+    return local_units(ms, DAY_MS, tz)
 
-def wall_clock_ms(ms: Column | str, tz: str = UTC) -> Column:
-    """Shift instants so that plain division gives local days and hours."""
-    if tz == UTC:
-        return on_calendar(ms)
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(on_calendar(ms)), tz))
+
+def date_of(day: Column) -> Column:
+    """The date with this day number; null beyond the five million years that dates can hold."""
+    return F.date_from_unix_date(F.when(F.abs(day) <= _LAST_DATE, day).cast("int"))
 
 
 def local_date(ms: Column | str, tz: str = UTC) -> Column:
-    """The whole local day that holds each instant."""
-    return F.date_from_unix_date(F.floor(wall_clock_ms(ms, tz) / DAY_MS))
+    """The whole local day that holds each instant, also past the year 9999."""
+    return date_of(day_number(ms, tz))
 
 
-def local_midnight_ms(day: Column, tz: str = UTC) -> Column:
-    """The first instant of each local day."""
-    wall_clock = F.unix_date(day).cast("long") * DAY_MS
-    if tz == UTC:
-        return wall_clock
-    return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_clock), tz))
+def day_start_ms(day: Column, tz: str = UTC) -> Column:
+    """The first instant of the local day with this number; null if no stored time is that far."""
+    wall_clock = F.try_multiply(day.cast("long"), F.lit(DAY_MS))
+    return F.try_add(wall_clock, _zone_shift(wall_clock, tz, F.to_utc_timestamp))
+
 
+def day_end_ms(day: Column, tz: str = UTC) -> Column:
+    """23:59:59.000 on the local day with this number, its last instant that the reports count."""
+    return day_start_ms(day + 1, tz) - SECOND_MS
 
-def local_day_end_ms(day: Column, tz: str = UTC) -> Column:
-    """23:59:59.000 on each local day, the last instant of it that the reports count."""
-    return local_midnight_ms(F.date_add(day, 1), tz) - SECOND_MS
+
+def local_midnight_ms(day: Column, tz: str = UTC) -> Column:
+    """The first instant of each local date."""
+    return day_start_ms(F.unix_date(day), tz)
 
 
 def week_of(ms: Column | str, tz: str = UTC) -> Column:
@@ -100,3 +108,12 @@ def week_of(ms: Column | str, tz: str = UTC) -> Column:
 def month_start(day: Column | str) -> Column:
     """The first day of each day's month, as ``month_start``."""
     return F.trunc(day, "month").alias("month_start")
+
+
+def _zone_shift(ms: Column, tz: str, convert: Callable[[Column, str], Column]) -> Column:
+    """What ``convert`` adds to a time. A far one is looked up whole calendar cycles nearer."""
+    if tz == UTC:
+        return F.lit(0)
+    near = F.least(F.greatest(ms, F.lit(-_CYCLE_MS)), F.pmod(ms, F.lit(_CYCLE_MS)) + _CYCLE_MS)
+    near = near.cast("long")
+    return F.unix_millis(convert(F.timestamp_millis(near), tz)) - near

@@ -20,12 +20,12 @@ from chalkline.functions.dates import (
     SECOND_MS,
     UTC,
     date_at,
+    day_end_ms,
+    day_number,
+    day_start_ms,
     days_between,
     local_date,
-    local_day_end_ms,
-    local_midnight_ms,
     midnight_ms,
-    on_calendar,
 )
 from chalkline.functions.numbers import one_if
 from chalkline.operators.joins import lookup
@@ -135,21 +135,21 @@ class RequestedRanges(Periods):
 
     def __init__(self, requests: DataFrame, tz: str = UTC) -> None:
         first, last = (
-            local_date(on_calendar(F.col(seconds) * float(SECOND_MS)).cast("long"), tz)
+            day_number(F.col(seconds).cast("decimal(19)") * SECOND_MS, tz)
             for seconds in ("start_s", "end_s")
         )
         self.tz = tz
         self.forms = (
             requests.where((F.col("start_s") != 0) & (F.col("end_s") != 0) & (first <= last))
-            .withColumn("from_ms", local_midnight_ms(first, tz))
-            .withColumn("to_ms", local_day_end_ms(last, tz))
+            .withColumn("from_ms", F.coalesce(day_start_ms(first, tz), _end_of_time(first)))
+            .withColumn("to_ms", F.coalesce(day_end_ms(last, tz), _end_of_time(last)))
         )
         self.lo_ms, self.hi_ms, longest = self.forms.agg(
             F.coalesce(F.min("from_ms"), F.lit(1)),
             F.coalesce(F.max("to_ms"), F.lit(0)),
-            F.coalesce(F.max(F.col("to_ms") - F.col("from_ms")), F.lit(0)),
+            F.coalesce(F.max(F.col("to_ms").cast("decimal(19)") - F.col("from_ms")), F.lit(0)),
         ).first()
-        self._bucket_ms = max(DAY_MS, longest // (self.MAX_BUCKETS - 1) + 1)
+        self._bucket_ms = max(DAY_MS, int(longest) // (self.MAX_BUCKETS - 1) + 1)
 
     def tag(self, rows: DataFrame, time: str) -> DataFrame:
         buckets = F.explode(F.sequence(*map(self._bucket, self.keys)))
@@ -170,6 +170,11 @@ class RequestedRanges(Periods):
         return F.floor(F.col(ms) / self._bucket_ms)
 
 
+def _end_of_time(day: Column) -> Column:
+    """The bound that stands for a day before or after every time that can be stored."""
+    return F.when(day < 0, -(2**63)).otherwise(2**63 - 1)
+
+
 @dataclass(frozen=True)
 class _DayParts(TimeRange):
     """Each day in two parts: up to 23:59:59.000, and the rest, which only longer ranges hold.
@@ -181,6 +186,6 @@ class _DayParts(TimeRange):
     keys = ("part_ms",)
 
     def tag(self, rows: DataFrame, time: str) -> DataFrame:
-        day_end = local_day_end_ms(local_date(time, self.tz), self.tz)
-        part_ms = day_end + one_if(F.col(time) > day_end)
+        day_end = day_end_ms(day_number(time, self.tz), self.tz)
+        part_ms = F.coalesce(day_end + one_if(F.col(time) > day_end), F.col(time))
         return super().tag(rows, time).withColumn("part_ms", part_ms)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.defaults import SCHOOL_ZONE, TERM_START, WEEK_END, WEEK_START
-from chalkline.functions.dates import UTC, is_set, local_date, midnight_ms, week_of
+from chalkline.functions.dates import UTC, date_of, day_number, is_set, midnight_ms, week_of
 from chalkline.functions.flags import STUDENT, graded, has_role, uploaded
 from chalkline.operators.activity import (
     TEACHER_CLASS,
@@ -85,9 +85,9 @@ def student_submission_streaks(
     longest_then_earliest = F.struct(-F.col("days"), "start")
     return (
         answers.where(uploaded() & is_set("uploaded_ms"))
-        .select("student_id", local_date("uploaded_ms", tz).alias("day"))
+        .select("student_id", day_number("uploaded_ms", tz).alias("day"))
         .distinct()
-        .withColumn("run", F.date_sub("day", position))
+        .withColumn("run", F.col("day") - position)
         .groupBy("student_id", "run")
         .agg(F.count("*").alias("days"), F.min("day").alias("start"), F.max("day").alias("end"))
         .groupBy("student_id")
@@ -95,8 +95,8 @@ def student_submission_streaks(
             F.sum("days").alias("active_days"),
             F.count("*").alias("streaks"),
             F.max("days").alias("longest_streak"),
-            F.min_by("start", longest_then_earliest).alias("longest_start"),
-            F.max("end").alias("last_day"),
+            date_of(F.min_by("start", longest_then_earliest)).alias("longest_start"),
+            date_of(F.max("end")).alias("last_day"),
         )
     )
 

@@ -12,12 +12,12 @@ from chalkline.functions.dates import (
     HOUR_MS,
     MINUTE_MS,
     SECOND_MS,
+    date_of,
+    day_end_ms,
+    day_number,
+    day_start_ms,
     is_set,
-    local_date,
-    local_day_end_ms,
-    local_midnight_ms,
-    on_calendar,
-    wall_clock_ms,
+    local_units,
 )
 from chalkline.functions.flags import graded, uploaded
 from chalkline.functions.numbers import one_if, totals
@@ -40,13 +40,13 @@ def local_day_activity(
     differ by whole minutes, so events are first counted per minute, with its last 999 ms apart,
     and only those counts are converted.
     """
-    last_second = (F.floor(F.col("ms") / MINUTE_MS) + 1) * MINUTE_MS - SECOND_MS
+    in_minute, last_second = F.col("ms") % MINUTE_MS, MINUTE_MS - SECOND_MS
+    part_start = F.col("ms") - in_minute + (last_second + 1) * one_if(in_minute > last_second)
     kinds = ["submissions", "gradings"]
-    kept = F.col("ms") <= F.col("hi_ms")
+    kept = F.coalesce(F.col("ms") <= F.col("hi_ms"), F.lit(True))
     return (
         _answer_events(load_tables(spark, source))
-        .withColumn("ms", on_calendar("ms"))
-        .groupBy((last_second + one_if(F.col("ms") > last_second)).alias("ms"))
+        .groupBy(part_start.alias("ms"))
         .agg(*totals(*kinds))
         .select("*", one_row_each(*map(_day_in_zone, dict.fromkeys(zones))))
         .groupBy("zone_name", "stat_day", "lo_ms", "hi_ms")
@@ -58,12 +58,12 @@ def local_day_activity(
 
 
 def _day_in_zone(zone: str) -> dict[str, Column | str]:
-    day = local_date("ms", zone)
+    day = day_number("ms", zone)
     return {
         "zone_name": zone,
-        "stat_day": day,
-        "lo_ms": local_midnight_ms(day, zone),
-        "hi_ms": local_day_end_ms(day, zone),
+        "stat_day": date_of(day),
+        "lo_ms": day_start_ms(day, zone),
+        "hi_ms": day_end_ms(day, zone),
     }
 
 
@@ -78,7 +78,7 @@ def activity_by_hour(spark: SparkSession, source: Source, tz: str = SCHOOL_ZONE)
         F.col("created_ms").alias("ms"), F.lit(1).alias("assignments")
     )
     events = stack([created, _answer_events(tables)]).withColumn(
-        "hour", F.floor(wall_clock_ms("ms", tz) / HOUR_MS)
+        "hour", local_units("ms", HOUR_MS, tz)
     )
     every_slot = spark.range(_HOURS_PER_WEEK, numPartitions=1).toDF("hour")
     slot = F.pmod(F.col("hour") + _EPOCH_HOUR_OF_WEEK, _HOURS_PER_WEEK)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import DAY_MS, is_set, local_date, midnight_ms
-from chalkline.sources.stored import StoredTable
+from chalkline.sources.stored import Partition, StoredTable
 
 LAYOUTS = {"uploaded_ms": "upload", "checked_ms": "check"}
 
@@ -33,8 +33,10 @@ class AnswerDayStore:
     def read(self, time: str, lo_ms: int, hi_ms: int) -> DataFrame:
         """The answers in the day folders that overlap the bounds."""
 
-        def overlaps(day: date | None) -> bool:
-            return lo_ms <= 0 if day is None else lo_ms - DAY_MS < midnight_ms(day) <= hi_ms
+        def overlaps(day: Partition) -> bool:
+            if isinstance(day, date):
+                return lo_ms - DAY_MS < midnight_ms(day) <= hi_ms
+            return hi_ms > midnight_ms(date.max) or (day is None and lo_ms <= 0)
 
         table = self.tables[time]
         return table.read(filter(overlaps, table.partitions())).drop("stat_day")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -36,21 +37,34 @@ class Folder:
         finally:
             stream.close()
 
+    def leave_note(self, name: str, text: str) -> None:
+        """Create a file for people to read, unless it is there."""
+        if not self._fs.exists(note := self._hadoop_path(self._path, name)):
+            self._create(note, text)
+
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the caller has itself made, under a random name."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. Never replaces an existing one."""
+        """Create a file that readers see whole or not at all, unless it is found to exist."""
         draft = self._hadoop_path(self._path, f"_draft-{uuid4().hex}")
         final = self._hadoop_path(self._path, name)
-        stream = self._fs.create(draft, False)
+        self._create(draft, text)
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(final.toString())
+
+    def _create(self, path: JavaObject, text: str) -> None:
+        stream = self._fs.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(final.toString())
 
 
 class ScratchFolder(Folder):
-    """A folder with a new, random name inside ``parent``: the only kind that is ever removed.
+    """A folder with a new, random name inside ``parent``.
 
     It goes when the application ends, if not before.
     """
@@ -60,7 +74,3 @@ class ScratchFolder(Folder):
         super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)

@@ -4,11 +4,14 @@ Spark writes each run's rows to a new folder. The run then publishes a small ver
 says which folders make up the table::
 
     student_daily_stats/
-        write_id=3f2a.../stat_day=2024-01-15/part-00000.parquet
+        _data/write_id=3f2a.../stat_day=2024-01-15/part-00000.parquet
         _versions/0000000001.json
 
 A job that stops before that leaves the previous version in force. Nothing is overwritten, so a
 job may read the rows it is replacing, and a lost task can always read its input again.
+
+Replaced rows would double the figures of anyone who read the folder as plain Parquet. So the data
+lies where such a reader does not look, and a notice in plain sight makes the attempt fail.
 """
 
 from __future__ import annotations
@@ -18,27 +21,33 @@ from collections.abc import Iterable
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from chalkline.sources.folders import Folder
 from chalkline.sources.sizes import fits_broadcast
 
-Partition = date | int | None
+# A date past the year 9999, which Python cannot hold, stays the text that Spark writes for it.
+Partition = date | int | str | None
 
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNDIVIDED = ""
+_NOTICE = "read-this-table-with-chalkline.StoredTable"
 
 
 class StoredTable:
     """A table at ``path``, optionally divided by one date or integer column.
 
-    The object sees the version that was current when it was made, and its own writes. If another
-    writer publishes in between, its next write fails with ``FileExistsError`` and changes nothing.
+    The object sees the version that was current when it was made, and its own writes. Run one
+    writer at a time. Where a rename never replaces a file, as on HDFS, the later of two fails with
+    ``FileExistsError`` and changes nothing; elsewhere two that publish at the same moment may not.
     ``partition_by`` and ``schema`` matter only until the first write, which records them.
     A stream passes its ``batch_id`` to a write, which publishes it together with the rows.
+
+    With ``keep_versions``, folders that this very object wrote are removed once they have been out
+    of use for that many further versions. Nothing else is ever removed.
     """
 
     def __init__(
@@ -47,12 +56,17 @@ class StoredTable:
         path: str,
         partition_by: str | None = None,
         schema: StructType | str | None = None,
+        keep_versions: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.version = 0
+        self.properties: dict[str, int] = {}
+        self._data = f"{self.path}/_data"
+        self._keep_versions = keep_versions
+        self._own_last_used: dict[str, int] = {}
         self._batch_id: int | None = None
         self._writes: dict[str, list[str]] = {}
         self._versions = Folder(spark, f"{self.path}/_versions")
@@ -63,6 +77,7 @@ class StoredTable:
             self.partition_by = current["partition_by"]
             self.schema = StructType.fromJson(current["schema"])
             self.version = current["version"]
+            self.properties = current["properties"]
             self._batch_id = current["batch_id"]
             self._writes = current["writes"]
 
@@ -74,6 +89,12 @@ class StoredTable:
         values = [name.partition("=")[2] for name in self._writes if name != _UNDIVIDED]
         return [self._parsed(value) for value in values]
 
+    def partitions_of(self, rows: DataFrame, value: Column | None = None) -> list[Partition]:
+        """The partitions that rows belong in, by their partition column or by ``value``."""
+        value = F.col(self.partition_by) if value is None else value
+        values = rows.select(value.alias("value")).distinct().select(F.col("value").cast("string"))
+        return [self._parsed(row.value or _NULL_PARTITION) for row in values.collect()]
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream has already published this batch, and must not apply it again."""
         return self._batch_id is not None and batch_id <= self._batch_id
@@ -88,7 +109,7 @@ class StoredTable:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*columns).limit(0)
         on_disk = StructType([*self.schema, StructField(_WRITE_ID, StringType())])
-        rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*folders)
+        rows = self.spark.read.schema(on_disk).option("basePath", self._data).parquet(*folders)
         return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -116,6 +137,11 @@ class StoredTable:
         """
         self._publish(self._write(rows, shuffle), batch_id)
 
+    def rebuild(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Like ``replace_all``, but with the columns of ``rows`` and a new division."""
+        self.schema, self.partition_by = None, partition_by
+        self.replace_all(rows)
+
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite the partitions that appends have spread over more than ``max_folders``."""
         scattered = [
@@ -131,9 +157,9 @@ class StoredTable:
 
         Ask between jobs: the folders of a write that is still running are among them.
         """
-        writes = [name for name in Folder(self.spark, self.path).names() if _WRITE_ID in name]
+        writes = [name for name in Folder(self.spark, self._data).names() if _WRITE_ID in name]
         found = {
-            f"{self.path}/{write}/{name}" for write in writes for name in self._names_in(write)
+            f"{self._data}/{write}/{name}" for write in writes for name in self._names_in(write)
         }
         return sorted(found - set(self._folders(self._writes)))
 
@@ -143,12 +169,13 @@ class StoredTable:
     def _parsed(self, value: str) -> Partition:
         if value == _NULL_PARTITION:
             return None
-        is_date = isinstance(self.schema[self.partition_by].dataType, DateType)
-        return date.fromisoformat(value) if is_date else int(value)
+        if not isinstance(self.schema[self.partition_by].dataType, DateType):
+            return int(value)
+        return date.fromisoformat(value) if value[0].isdigit() else value
 
     def _folders(self, names: Iterable[str]) -> list[str]:
         return [
-            f"{self.path}/{write}/{name}"
+            f"{self._data}/{write}/{name}"
             for name in sorted(names)
             for write in self._writes.get(name, [])
         ]
@@ -156,7 +183,7 @@ class StoredTable:
     def _names_in(self, write: str) -> list[str]:
         if self.partition_by is None:
             return [_UNDIVIDED]
-        names = Folder(self.spark, f"{self.path}/{write}").names()
+        names = Folder(self.spark, f"{self._data}/{write}").names()
         return [name for name in names if name.startswith(f"{self.partition_by}=")]
 
     def _write(self, rows: DataFrame, shuffle: bool = True) -> dict[str, list[str]]:
@@ -167,8 +194,11 @@ class StoredTable:
         write = f"{_WRITE_ID}={uuid4().hex}"
         if self.partition_by and shuffle:
             rows = self._gathered(rows)
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
-        return {name: [write] for name in self._names_in(write)}
+        rows.write.parquet(f"{self._data}/{write}", partitionBy=self.partition_by)
+        names = self._names_in(write)
+        if self._keep_versions is not None:
+            self._own_last_used |= {f"{self._data}/{write}/{name}": self.version for name in names}
+        return {name: [write] for name in names}
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Give a small partition one file, and split a large one over many tasks."""
@@ -185,7 +215,20 @@ class StoredTable:
             "batch_id": batch_id,
             "partition_by": self.partition_by,
             "schema": self.schema.jsonValue(),
+            "properties": self.properties,
             "writes": writes,
         }
+        if not self.exists():
+            Folder(self.spark, self.path).leave_note(_NOTICE, "_data also holds replaced rows.\n")
         self._versions.publish_text(f"{version:010d}.json", json.dumps(content))
         self.version, self._batch_id, self._writes = version, batch_id, writes
+        self._expire_own_folders()
+
+    def _expire_own_folders(self) -> None:
+        in_use = set(self._folders(self._writes))
+        for folder, last_used in list(self._own_last_used.items()):
+            if folder in in_use:
+                self._own_last_used[folder] = self.version
+            elif self.version - last_used > self._keep_versions:
+                Folder(self.spark, folder).remove()
+                del self._own_last_used[folder]

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import is_set, week_of
+from chalkline.functions.dates import is_set
 from chalkline.operators.activity import first_activations
+from chalkline.sources.ranged import RangedTable
 from chalkline.sources.scratch import materialized, output_folder
-from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import load_tables, stream_table
-from chalkline.streaming.runner import dates_in, run_batches
+from chalkline.streaming.runner import run_batches
 
-_FIRST_USES = (
-    "user_id bigint, first_ms bigint, school_id bigint, role int, delay_ms bigint, first_week date"
-)
+_FIRST_USES = "user_id bigint, first_ms bigint, school_id bigint, role int, delay_ms bigint"
 
 
 def stream_first_activations(
@@ -23,30 +21,31 @@ def stream_first_activations(
     target: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep one first-use time per user, with school, role and the delay since registration.
 
-    The table is divided by the week of first use. A row that brings no earlier time changes
-    nothing; one that does moves its user from the old week to the new in a single write.
+    The table is divided by ranges of users. A batch reads only the ranges of its own users, and
+    rewrites only those for which it brings an earlier time.
     """
     path = f"{output_folder(spark, target)}/live_first_activations"
-    table = StoredTable(spark, path, "first_week", _FIRST_USES)
+    table = RangedTable(spark, path, "user_id", _FIRST_USES, keep_versions)
+    table.size_ranges(load_tables(spark, source).users)
 
     def upsert(activations: DataFrame, batch_id: int) -> None:
-        stored = table.read().select("user_id", F.col("first_ms").alias("stored_ms"))
+        stored = table.read(table.ranges_of(activations))
         earlier = materialized(
             first_activations(activations)
-            .join(stored, "user_id", "left")
+            .join(stored.select("user_id", F.col("first_ms").alias("stored_ms")), "user_id", "left")
             .where(F.col("stored_ms").isNull() | (F.col("first_ms") < F.col("stored_ms")))
         )
-        both_weeks = F.array_compact(F.array(week_of("first_ms"), week_of("stored_ms")))
-        if weeks := dates_in(earlier, F.explode(both_weeks)):
-            kept = table.read(weeks).join(earlier, "user_id", "left_anti")
+        if ranges := table.ranges_of(earlier):
+            kept = table.read(ranges).join(earlier, "user_id", "left_anti")
             described = _described(earlier, load_tables(spark, source).users)
-            table.replace(kept.unionByName(described), weeks, batch_id)
+            table.replace(kept.unionByName(described), ranges, batch_id)
 
     run_batches(stream_table(spark, source, "activations", files_per_batch), upsert, path, every)
-    return table.read().drop("first_week")
+    return table.read()
 
 
 def _described(first_uses: DataFrame, users: DataFrame) -> DataFrame:
@@ -56,5 +55,4 @@ def _described(first_uses: DataFrame, users: DataFrame) -> DataFrame:
         "school_id",
         "role",
         F.when(is_set("created_ms"), F.col("first_ms") - F.col("created_ms")).alias("delay_ms"),
-        week_of("first_ms").alias("first_week"),
     )

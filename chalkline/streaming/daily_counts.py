@@ -13,7 +13,7 @@ from chalkline.operators.joins import lookup
 from chalkline.sources.scratch import output_folder
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import load_tables, stream_table
-from chalkline.streaming.runner import dates_in, run_batches
+from chalkline.streaming.runner import run_batches
 
 _STUDENT_GRADINGS = "stat_day date, student_id bigint, graded_count bigint, checked_ms bigint"
 _STUDENT_SUBMISSIONS = "stat_day date, school_id bigint, student_id bigint, submissions bigint"
@@ -29,15 +29,16 @@ def stream_student_gradings(
     files_per_batch: int | None = None,
     every: str | None = None,
     tz: str = UTC,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep each student's graded count per day current, by the nightly job's rules."""
     path = f"{output_folder(spark, target)}/live_student_gradings"
-    table = StoredTable(spark, path, "stat_day", _STUDENT_GRADINGS)
+    table = StoredTable(spark, path, "stat_day", _STUDENT_GRADINGS, keep_versions)
 
     def upsert(gradings: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        days = dates_in(gradings, "stat_day")
+        days = table.partitions_of(gradings)
         counts = (
             table.read(days)
             .unionByName(gradings)
@@ -64,6 +65,7 @@ def stream_school_submissions(
     files_per_batch: int | None = None,
     every: str | None = None,
     tz: str = UTC,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep each school's submissions and exact distinct students per day current.
 
@@ -71,11 +73,13 @@ def stream_school_submissions(
     it, which is safe to repeat if a stop falls between the two writes.
     """
     path = f"{output_folder(spark, target)}/live_school_submissions"
-    schools = StoredTable(spark, path, "stat_day", _SCHOOL_SUBMISSIONS)
-    students = StoredTable(spark, f"{path}_students", "stat_day", _STUDENT_SUBMISSIONS)
+    schools = StoredTable(spark, path, "stat_day", _SCHOOL_SUBMISSIONS, keep_versions)
+    students = StoredTable(
+        spark, f"{path}_students", "stat_day", _STUDENT_SUBMISSIONS, keep_versions
+    )
 
     def upsert(uploads: DataFrame, batch_id: int) -> None:
-        days = dates_in(uploads, "stat_day")
+        days = schools.partitions_of(uploads)
         if not students.has_batch(batch_id):
             placed = lookup(uploads, student_schools(load_tables(spark, source)), "student_id")
             per_student = (

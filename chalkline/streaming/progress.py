@@ -5,27 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import week_of
 from chalkline.functions.flags import graded, not_graded, uploaded
 from chalkline.functions.numbers import one_if, totals
 from chalkline.operators.activity import TEACHER_CLASS, assignment_owners
 from chalkline.operators.changes import deciding_changes
+from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
 from chalkline.operators.ranking import top_per_group
+from chalkline.sources.ranged import RangedTable
 from chalkline.sources.schemas import ANSWER_KEY
 from chalkline.sources.scratch import materialized, output_folder
-from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import Tables, load_tables, stream_table
-from chalkline.streaming.runner import dates_in, run_batches
+from chalkline.streaming.runner import run_batches
 
 _COUNTS = ["answers", "uploaded", "graded", "waiting"]
+_VERSION_COLUMNS = [*ANSWER_KEY, "change_id", *_COUNTS]
 _PROGRESS = (
     "teacher_id bigint, class_id bigint, answers bigint, uploaded bigint, graded bigint,"
     " waiting bigint"
 )
 _VERSIONS = (
     "assignment_id bigint, student_id bigint, change_id bigint, answers int, uploaded int,"
-    " graded int, waiting int, set_week date"
+    " graded int, waiting int"
 )
 
 
@@ -35,16 +36,18 @@ def stream_class_progress(
     target: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Keep each teacher's and class's counts current, also when answers are withdrawn.
 
     The first run starts from the answers at rest. A second table records what each answer adds to
     the counts and as of which change, so a newer change can take that back and an older one is
-    ignored. It is only appended to, and divided by the week in which the homework was set.
+    ignored. It is only appended to, and divided by ranges of assignments. The counts are divided by
+    ranges of classes, of which a batch rewrites those that it changes.
     """
     path = f"{output_folder(spark, target)}/live_class_progress"
-    progress = StoredTable(spark, path, schema=_PROGRESS)
-    versions = StoredTable(spark, f"{path}_versions", "set_week", _VERSIONS)
+    progress = RangedTable(spark, path, "class_id", _PROGRESS, keep_versions)
+    versions = RangedTable(spark, f"{path}_versions", "assignment_id", _VERSIONS, keep_versions)
     _start_from_answers(load_tables(spark, source), progress, versions)
 
     def apply(changes: DataFrame, batch_id: int) -> None:
@@ -54,28 +57,32 @@ def stream_class_progress(
             *ANSWER_KEY, "change_id", *_contribution(F.col("change_kind") == "put")
         )
         incoming = materialized(_with_owner(incoming, load_tables(spark, source)))
-        newer = _newer_versions(incoming, versions.read(dates_in(incoming, "set_week")))
+        newer = _newer_versions(incoming, versions.read(versions.ranges_of(incoming)))
         # The counts go first: until the second write, a replay still finds the old versions.
         if not progress.has_batch(batch_id):
             differences = newer.select(
                 *TEACHER_CLASS,
                 *((F.col(name) - F.col(f"old_{name}")).alias(name) for name in _COUNTS),
             )
-            progress.replace_all(_added_up(progress.read().unionByName(differences)), batch_id)
-        versions.append(newer.select(*versions.schema.names), batch_id)
+            ranges = progress.ranges_of(differences)
+            counts = _added_up(progress.read(ranges).unionByName(differences))
+            progress.replace(counts, ranges, batch_id)
+        versions.append(newer.select(*_VERSION_COLUMNS), batch_id)
         versions.compact()
 
     run_batches(stream_table(spark, source, "answer_changes", files_per_batch), apply, path, every)
     return progress.read().drop("answers")
 
 
-def _start_from_answers(tables: Tables, progress: StoredTable, versions: StoredTable) -> None:
+def _start_from_answers(tables: Tables, progress: RangedTable, versions: RangedTable) -> None:
     """Open both tables. The counts come from the versions, so the two agree even after a stop."""
     if not versions.exists():
+        versions.size_ranges(stack([tables.assignments, tables.answers]))
         unchanged = F.lit(None).cast("long").alias("change_id")
         at_rest = tables.answers.select(*ANSWER_KEY, unchanged, *_contribution(F.lit(True)))
-        versions.replace_all(_with_owner(at_rest, tables).select(*versions.schema.names))
+        versions.replace_all(_with_owner(at_rest, tables).select(*_VERSION_COLUMNS))
     if not progress.exists():
+        progress.size_ranges(tables.assignments)
         per_assignment = versions.read().groupBy("assignment_id").agg(*totals(*_COUNTS))
         owned = per_assignment.join(assignment_owners(tables), "assignment_id")
         progress.replace_all(_added_up(owned))
@@ -88,9 +95,7 @@ def _contribution(present: Column) -> list[Column]:
 
 
 def _with_owner(rows: DataFrame, tables: Tables) -> DataFrame:
-    set_week = week_of(F.greatest("created_ms", F.lit(0))).alias("set_week")
-    owners = tables.assignments.select("assignment_id", *TEACHER_CLASS, set_week)
-    return lookup(rows, owners, "assignment_id")
+    return lookup(rows, assignment_owners(tables), "assignment_id")
 
 
 def _newer_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import DAY_MS, is_set, on_calendar, week_of
+from chalkline.functions.dates import DAY_MS, is_set
 from chalkline.functions.flags import uploaded
 from chalkline.functions.numbers import greatest_of, totals
 from chalkline.operators.activity import TEACHER_CLASS
 from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
+from chalkline.sources.ranged import RangedTable
 from chalkline.sources.scratch import materialized, output_folder
-from chalkline.sources.stored import StoredTable
-from chalkline.sources.tables import stream_table
-from chalkline.streaming.runner import dates_in, run_batches
+from chalkline.sources.tables import load_tables, stream_table
+from chalkline.streaming.runner import run_batches
 
 _RESPONSES = (
     "assignment_id bigint, teacher_id bigint, class_id bigint, early_submissions bigint,"
-    " first_upload_ms bigint, unanswered boolean, created_ms bigint, created_week date"
+    " first_upload_ms bigint, unanswered boolean, created_ms bigint"
 )
-_UNMATCHED = "assignment_id bigint, uploaded_ms bigint, upload_week date"
+_UNMATCHED = "assignment_id bigint, uploaded_ms bigint"
 
 
 def stream_first_day_response(
@@ -29,23 +29,29 @@ def stream_first_day_response(
     target: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Count each assignment's submissions in its first 24 hours, and flag those without any.
 
     An answer can arrive before its assignment, so uploads that find none wait in a second table.
-    The two only matter to each other within a day, so a batch looks no further than that.
+    They leave it when the assignment arrives, early or not. Both tables are divided by ranges of
+    assignments, and a late upload to a known assignment rewrites nothing.
     """
     path = f"{output_folder(spark, target)}/live_first_day_response"
-    responses = StoredTable(spark, path, "created_week", _RESPONSES)
-    unmatched = StoredTable(spark, f"{path}_unmatched", "upload_week", _UNMATCHED)
+    responses = RangedTable(spark, path, "assignment_id", _RESPONSES, keep_versions)
+    unmatched = RangedTable(spark, f"{path}_unmatched", "assignment_id", _UNMATCHED, keep_versions)
+    at_start = load_tables(spark, source)
+    for table in (responses, unmatched):
+        table.size_ranges(at_start.assignments)
 
     def upsert(events: DataFrame, batch_id: int) -> None:
         if unmatched.has_batch(batch_id):
             return
-        ms = on_calendar(F.coalesce("created_ms", "uploaded_ms"))
-        weeks = dates_in(events, F.explode(F.array(week_of(ms - DAY_MS), week_of(ms + DAY_MS))))
-        known = materialized(stack([responses.read(weeks), events.dropna(subset="created_ms")]))
-        uploads = stack([unmatched.read(weeks), events.dropna(subset="uploaded_ms")])
+        is_upload = F.col("uploaded_ms").isNotNull()
+        created = events.where(~is_upload).drop("uploaded_ms")
+        awaited = unmatched.ranges_of(created)
+        uploads = stack([unmatched.read(awaited), events.where(is_upload)])
+        known = stack([responses.read(responses.ranges_of(events)), created])
         dated = materialized(
             lookup(
                 uploads.select("assignment_id", "uploaded_ms"),
@@ -56,42 +62,44 @@ def stream_first_day_response(
         )
         # Responses go first: until the second write, a replay still finds the waiting uploads.
         if not responses.has_batch(batch_id):
-            responses.replace(_with_uploads(known, dated), weeks, batch_id)
-        waiting = dated.where(F.col("created_ms").isNull()).select(
-            "assignment_id", "uploaded_ms", week_of("uploaded_ms").alias("upload_week")
-        )
-        unmatched.replace(waiting, weeks, batch_id)
+            delay = F.col("uploaded_ms") - F.col("created_ms")
+            early = dated.where(is_set("created_ms") & delay.between(0, DAY_MS))
+            ranges = responses.ranges_of(stack([created, early]))
+            counted = _with_uploads(stack([responses.read(ranges), created]), early)
+            responses.replace(counted, ranges, batch_id)
+        waiting = dated.where(F.col("created_ms").isNull()).drop("created_ms")
+        grown = set(unmatched.ranges_of(waiting)) - set(awaited)
+        unmatched.replace(waiting.unionByName(unmatched.read(grown)), [*awaited, *grown], batch_id)
 
     assignments = stream_table(spark, source, "assignments", files_per_batch)
     answers = stream_table(spark, source, "answers", files_per_batch)
-    created = assignments.where(is_set("created_ms"))
+    # An assignment without a time is stored too, with 0, so that its uploads do not wait for it.
+    created_ms = F.greatest("created_ms", F.lit(0)).alias("created_ms")
     handed_in = answers.where(uploaded() & is_set("uploaded_ms")).dropna(subset="assignment_id")
     stream = stack(
         [
-            created.select("assignment_id", *TEACHER_CLASS, "created_ms"),
+            assignments.select("assignment_id", *TEACHER_CLASS, created_ms),
             handed_in.select("assignment_id", "uploaded_ms"),
         ]
     )
     run_batches(stream, upsert, path, every)
-    return responses.read().drop("created_ms", "created_week")
+    return responses.read().where(is_set("created_ms")).drop("created_ms")
 
 
-def _with_uploads(responses: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The responses with the early ones among ``uploads`` added."""
-    early = uploads.where((F.col("uploaded_ms") - F.col("created_ms")).between(0, DAY_MS)).select(
+def _with_uploads(responses: DataFrame, early: DataFrame) -> DataFrame:
+    """The responses with these early uploads added."""
+    counted = early.select(
         "assignment_id",
         F.lit(1).alias("early_submissions"),
         F.col("uploaded_ms").alias("first_upload_ms"),
     )
     return (
-        stack([responses, early])
+        stack([responses, counted])
         .groupBy("assignment_id")
         .agg(
             *greatest_of(*TEACHER_CLASS, "created_ms"),
             *totals("early_submissions"),
             F.min("first_upload_ms").alias("first_upload_ms"),
         )
-        .withColumns(
-            {"unanswered": F.col("early_submissions") == 0, "created_week": week_of("created_ms")}
-        )
+        .withColumn("unanswered", F.col("early_submissions") == 0)
     )

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import MINUTE_MS, is_set, week_of
+from chalkline.functions.dates import DAY_MS, MINUTE_MS, is_set, local_units
 from chalkline.functions.flags import graded
 from chalkline.functions.numbers import greatest_of, one_if, totals
 from chalkline.operators.joins import lookup
 from chalkline.sources.scratch import materialized, output_folder
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import load_tables, stream_table
-from chalkline.streaming.runner import dates_in, run_batches
+from chalkline.streaming.runner import run_batches
 
 SESSION_GAP_MS = 30 * MINUTE_MS
 
-_SESSIONS = "teacher_id bigint, start_ms bigint, end_ms bigint, gradings bigint, end_week date"
+_SESSIONS = "teacher_id bigint, start_ms bigint, end_ms bigint, gradings bigint, end_week bigint"
 
 
 def stream_grading_sessions(
@@ -27,6 +25,7 @@ def stream_grading_sessions(
     target: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Group each teacher's gradings into sittings, split by pauses of more than 30 minutes.
 
@@ -34,7 +33,7 @@ def stream_grading_sessions(
     which a session ends, so sessions that ended well before a batch are neither read nor written.
     """
     path = f"{output_folder(spark, target)}/live_grading_sessions"
-    table = StoredTable(spark, path, "end_week", _SESSIONS)
+    table = StoredTable(spark, path, "end_week", _SESSIONS, keep_versions)
 
     def upsert(gradings: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -42,11 +41,12 @@ def stream_grading_sessions(
         assignments = load_tables(spark, source).assignments
         teachers = assignments.select("assignment_id", "teacher_id").dropna()
         bursts = materialized(_bursts(lookup(gradings, teachers, "assignment_id")))
-        if new_weeks := dates_in(bursts, week_of("end_ms")):
-            since = new_weeks[0] - timedelta(weeks=1)
+        end_week = local_units("end_ms", 7 * DAY_MS)
+        if new_weeks := table.partitions_of(bursts, end_week):
+            since = min(new_weeks) - 1
             weeks = {*new_weeks, *(week for week in table.partitions() if week >= since)}
             sessions = unite_sessions(table.read(weeks).drop("end_week").unionByName(bursts))
-            table.replace(sessions.withColumn("end_week", week_of("end_ms")), weeks, batch_id)
+            table.replace(sessions.withColumn("end_week", end_week), weeks, batch_id)
 
     answers = stream_table(spark, source, "answers", files_per_batch)
     stream = answers.where(graded() & is_set("checked_ms")).select("assignment_id", "checked_ms")

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -85,6 +86,31 @@ def test_files_that_others_put_in_the_folder_survive(table, rows, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("schema", [None, "value long"])
+def test_reading_the_folder_as_plain_parquet_fails(spark, table, rows, tmp_path, schema):
+    table.replace_all(rows((MONDAY, 1)))
+
+    with pytest.raises(Exception, match="read-this-table-with-chalkline"):
+        spark.read.load(str(tmp_path), "parquet", schema).collect()
+
+
+def test_expiry_removes_only_what_the_same_writer_has_replaced(spark, table, rows, tmp_path):
+    with stopped_after(0):
+        table.append(rows((MONDAY, 4)))
+    (tmp_path / "_data" / "notes.txt").write_text("keep me")
+    of_others = {path for path in tmp_path.rglob("*") if path.is_file()}
+    expiring = StoredTable(spark, str(tmp_path), keep_versions=1)
+
+    written = []
+    for value in range(4):
+        expiring.replace(rows((MONDAY, value)), [MONDAY])
+        written += [Path(urlparse(file).path) for file in expiring.read([MONDAY]).inputFiles()]
+
+    assert [path.exists() for path in written] == [False, False, True, True]
+    assert all(path.exists() for path in of_others)
+    assert column(expiring.read(), "value") == [2, 3, 3]
+
+
 def test_the_later_of_two_writers_fails_instead_of_undoing_the_other(table, reopen, rows):
     reopen().append(rows((MONDAY, 4)))
 

@@ -9,7 +9,7 @@ from chalkline.streaming.daily_counts import stream_school_submissions, stream_s
 from chalkline.streaming.progress import stream_class_progress
 from chalkline.streaming.responses import stream_first_day_response
 from chalkline.streaming.sessions import stream_grading_sessions
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, column
 from tests.support.edge import DAY
 from tests.support.messy import messy_tables
 from tests.support.stops import stopped_after
@@ -79,7 +79,7 @@ def test_a_wild_time_does_not_block_the_stream(spark, tmp_path, stream):
         answers=[(1, 7, 1, wild, 1, wild) for wild in (in_microseconds, highest, -highest)],
         answer_changes=[(1, "put", 1, 1, 8, 1, highest, 1, highest)],
     )
-    assert stream(spark, source).collect()
+    assert stream(spark, source).toArrow().num_rows > 0
 
 
 def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
@@ -123,3 +123,56 @@ def test_an_older_change_never_undoes_a_newer_one(spark, tmp_path):
     assert after(20, "delete", 1, 1, 7, None, None, None, None) == []
     assert after(10, "put", 1, 1, 7, 1, 1, 1, 1) == []
     assert after(30, "put", 1, 1, 7, 1, 1, None, None) == [(5, 6, 1, 0, 1)]
+
+
+def files_of(spark, path):
+    return set(StoredTable(spark, path).read().inputFiles())
+
+
+def test_no_upload_waits_for_an_assignment_that_is_known(spark, tmp_path):
+    start, weeks_later = ms("2024-01-15"), ms("2024-03-01")
+    source = write_export(
+        tmp_path / "feed",
+        assignments=[(1, 5, 6, None, None, start), (2, 5, 6, None, None, None)],
+        answers=[(900, 7, 1, start + 1), (900, 7, 1, weeks_later), (5000, 7, 1, start)],
+    )
+
+    def waiting():
+        stream_first_day_response(spark, source, str(tmp_path))
+        table = StoredTable(spark, f"{tmp_path}/live_first_day_response_unmatched")
+        return column(table.read(), "assignment_id")
+
+    assert waiting() == [900, 900, 5000]
+    responses = files_of(spark, f"{tmp_path}/live_first_day_response")
+    add_file(source, "answers", [(known, 7, 1, weeks_later) for known in (1, 2)] * 50)
+    assert waiting() == [900, 900, 5000]
+    assert files_of(spark, f"{tmp_path}/live_first_day_response") == responses
+    add_file(source, "assignments", [(900, 5, 6, None, None, start)])
+    assert waiting() == [5000]
+
+
+@pytest.mark.parametrize(
+    ("stream", "table", "feed", "row"),
+    [
+        (stream_first_activations, "live_first_activations", "activations", (300, 1)),
+        (stream_class_progress, "live_class_progress", "answer_changes", (1, "put", 1, 300, 8)),
+        (stream_first_day_response, "live_first_day_response", "answers", (300, 8, 1, 10)),
+    ],
+)
+def test_a_batch_of_one_row_rewrites_one_range(spark, tmp_path, stream, table, feed, row):
+    ids = range(0, 1000, 100)
+    source = write_export(
+        tmp_path / "feed",
+        users=[(key,) for key in ids],
+        activations=[(key, 9) for key in ids],
+        assignments=[(key, 5, key, None, None, 9) for key in ids],
+        answers=[(key, 7, 1, 9) for key in ids],
+    )
+    stream(spark, source, str(tmp_path))
+    before = files_of(spark, f"{tmp_path}/{table}")
+
+    add_file(source, feed, [row])
+    assert_matches_sql(stream(spark, source, str(tmp_path)), source, SQL_OF_STREAM[stream])
+
+    assert len(before) == len(ids)
+    assert len(before - files_of(spark, f"{tmp_path}/{table}")) == 1
