@@ -77,6 +77,8 @@ SCHEMAS = {
 
 ANSWER_COLUMNS = list(_ANSWER_COLUMNS)
 ANSWER_KEY = ["assignment_id", "student_id"]
+# In a merged copy, this flag marks the rows that only remember a delete.
+DELETED = "deleted"
 
 
 class SourceError(ValueError):

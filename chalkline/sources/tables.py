@@ -7,10 +7,11 @@ from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkline.sources.database import Database
 from chalkline.sources.day_store import AnswerDayStore
-from chalkline.sources.schemas import SCHEMAS, SourceError, schema_problems
+from chalkline.sources.schemas import DELETED, SCHEMAS, SourceError, schema_problems
 from chalkline.sources.stored import StoredTable
 
 
@@ -67,6 +68,10 @@ class Tables:
         """The same tables with other answers, such as merged or validated ones."""
         return Tables(lambda name: answers if name == "answers" else self[name])
 
+    def with_changes(self, changes: DataFrame) -> Tables:
+        """The same tables with another change log, such as a part of this one."""
+        return Tables(lambda name: changes if name == "answer_changes" else self[name])
+
     def with_day_store(self, day_store: AnswerDayStore) -> Tables:
         """The same tables, with date ranges of answers read from their day folders."""
         return Tables(self._open, day_store)
@@ -85,16 +90,17 @@ def load_tables(spark: SparkSession, source: Source) -> Tables:
     """Open a folder of tables with their declared schemas. ``Tables`` pass through unchanged.
 
     Each table is either a copy that a job has stored under ``<name>``, or else an exported file
-    or folder ``<name>.parquet``.
+    or folder ``<name>.parquet``. A missing table or column is a ``SourceError`` that names it.
     """
     if isinstance(source, Tables):
         return source
 
     def open_table(name: str) -> DataFrame:
         stored = StoredTable(spark, f"{source}/{name}")
-        if stored.exists():
-            return conformed(name, stored.read())
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+        if not stored.exists():
+            return checked_export(spark, source, name)
+        rows = stored.read()
+        return conformed(name, rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows)
 
     return Tables(open_table)
 
@@ -103,6 +109,8 @@ def stream_table(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the export ``<name>.parquet`` as a stream of the files that arrive in it."""
+    if not spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet").isEmpty():
+        checked_export(spark, source, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

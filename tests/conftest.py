@@ -45,6 +45,8 @@ def many_tasks(spark) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from math import sqrt
-from statistics import fmean
 
 import pytest
 
@@ -90,7 +89,8 @@ def test_the_audit_favours_neither_low_nor_high_ids(spark, sample):
             for members in pairs_by_school(sample).values()
             for number, pair in enumerate(sorted(members, key=lambda pair: pair[::direction]))
         }
-        assert abs(fmean(positions[row[1:3]] for row in drawn) - 0.5) <= 1.5 / sqrt(len(drawn))
+        mean_position = sum(positions[row[1:3]] for row in drawn) / len(drawn)
+        assert abs(mean_position - 0.5) <= 1.5 / sqrt(len(drawn))
 
 
 def test_the_audit_depends_on_the_seed_and_not_on_order_or_repeats(spark, messy):
