@@ -9,6 +9,8 @@ CHANGE_LOG_END = date(2024, 3, 20)
 
 WEEK_START = date(2024, 1, 15)
 WEEK_END = date(2024, 1, 21)
+# The same week as a search form sends it: epoch seconds within its first and last local day.
+WEEK_START_S, WEEK_END_S = 1_705_257_000, 1_705_770_000
 
 # The models stop learning at these days, which leaves the rest of the term to test them on.
 THREE_WEEKS_LEFT = date(2024, 2, 26)
@@ -17,3 +19,5 @@ ONE_WEEK_LEFT = date(2024, 3, 11)
 
 # The hours that students and teachers keep, UTC+8. The sign is inverted in "Etc" zone names.
 SCHOOL_ZONE = "Etc/GMT-8"
+# The zone in which the platform cuts its days.
+PLATFORM_ZONE = "Asia/Shanghai"

@@ -29,7 +29,7 @@ def class_assignments(tables: Tables, periods: Periods) -> DataFrame:
     pair = [*periods.keys, *TEACHER_CLASS]
     created = with_platform_id(_created(tables, periods), tables, "left")
     counts = created.groupBy(*pair).agg(*_assignment_counts())
-    with_grade = lookup(counts, tables.classes, "class_id", "left", derived=True)
+    with_grade = lookup(counts, tables.classes, "class_id", "left", spot_in=tables.assignments)
     return with_grade.select(*pair, "grade_id", "assignments", "platform_assignments")
 
 
@@ -81,9 +81,9 @@ def class_measures(tables: Tables, periods: Periods) -> DataFrame:
 
 def located(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the class's grade, school, province and city. Unknown classes and schools drop out."""
-    in_classes = lookup(rows, tables.classes, "class_id", derived=True)
     places = tables.schools.select("school_id", "province_id", "city_id")
-    return lookup(in_classes, places, "school_id", derived=True)
+    placed_classes = lookup(tables.classes, places, "school_id")
+    return lookup(rows, placed_classes, "class_id", spot_in=tables.assignments)
 
 
 def _created(tables: Tables, periods: Periods) -> DataFrame:

@@ -6,6 +6,7 @@ go by the report's key, so pages never overlap.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,17 +40,18 @@ def page_report(
     sort_by: str | None,
     key: Sequence[str],
     page: int = 1,
-    pages: int = 1,
+    pages: int | None = 1,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
     """``pages`` pages from ``page`` on, led by ``page_no``, ``row_no`` and ``total_rows``.
 
-    Pages count from 1. A page past the end has no rows.
+    Pages count from 1, and ``None`` asks for all that follow. A page past the end has no rows.
     """
-    if min(page, pages, size) < 1:
+    if min(page, 1 if pages is None else pages, size) < 1:
         raise ValueError("page, pages and size must be at least 1")
     order = sort_order(report.columns, sort_by, key)
-    skipped, last_row = (page - 1) * size, (page - 1 + pages) * size
+    skipped = (page - 1) * size
+    last_row = 2**63 - 1 if pages is None else skipped + pages * size
     if last_row <= TOP_K_ROWS:
         rows = checkpointed(report)
         # The limit bounds the window, whose one partition is named by the constant total.
@@ -66,18 +68,17 @@ def page_report(
     return numbered.select(page_no, "row_no", "total_rows", *report.columns).orderBy("row_no")
 
 
-def order_named_by(sort_by: str, rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """An order that follows the column ``sort_by``, for groups that each bring their own sort."""
-    of_type: dict[str, list[str]] = {}
-    for name, kind in rows.select(*columns).dtypes:
-        of_type.setdefault(kind, []).append(name)
+def sort_values(sort_by: str, rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Values to sort by, for groups that each name their own sort in the column ``sort_by``.
 
-    def chosen(names: list[str], prefix: str) -> Column:
-        return F.coalesce(*(F.when(F.col(sort_by) == prefix + name, F.col(name)) for name in names))
-
-    ascending = [chosen(names, "").asc_nulls_first() for names in of_type.values()]
-    descending = [chosen(names, "-").desc_nulls_last() for names in of_type.values()]
-    return [*ascending, *descending]
+    There is one per direction and type of column, named ``asc_<type>`` or ``desc_<type>``. All but
+    the one that a group asks for are null.
+    """
+    choices = defaultdict(list)
+    for direction, prefix in (("asc", ""), ("desc", "-")):
+        for name, kind in rows.select(*columns).dtypes:
+            choices[f"{direction}_{kind}"].append(f"WHEN '{prefix}{name}' THEN {name}")
+    return {name: F.expr(f"CASE {sort_by} {' '.join(when)} END") for name, when in choices.items()}
 
 
 def rows_at(

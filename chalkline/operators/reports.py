@@ -66,10 +66,13 @@ def school_usage_report(
     whose check time lies in the period; for any other it is 0. Every measure counts accounts of
     the school, so a school without accounts never appears.
     """
-    schools = filter_by_name(tables.schools, "province_id", tables.areas, province)
-    schools = filter_by_name(schools, "city_id", tables.areas, city)
+    schools = tables.schools
+    for key, text in (("province_id", province), ("city_id", city)):
+        if is_filter(text):
+            schools = filter_by_name(schools, key, tables.areas, text)
     if is_filter(school):
         schools = schools.where(name_matches("school_name", F.lit(school)))
+    chosen = schools if any(map(is_filter, (province, city, school))) else None
 
     seats, gradings = F.col("assigned_seats"), F.col("gradings")
     derived = {
@@ -80,7 +83,7 @@ def school_usage_report(
         "teacher_actions": F.coalesce(F.coalesce(seats, F.lit(0.0)) + gradings, F.lit(0.0)),
     }
     return (
-        school_measures(tables, periods)
+        school_measures(tables, periods, chosen)
         .withColumns(derived)
         .where(_any_nonzero(SCHOOL_MEASURES))
         .join(schools.select("school_id", "province_id", "city_id"), "school_id")
@@ -94,6 +97,11 @@ def teacher_class_report(tables: Tables, periods: Periods, teacher: str | None =
     The school is the class's, not the teacher's. A null or unknown teacher keeps the row, with an
     empty ``phone``. ``teacher`` keeps those whose name contains the trimmed text.
     """
+    return named_teacher_report(tables, periods, teacher).drop("full_name")
+
+
+def named_teacher_report(tables: Tables, periods: Periods, teacher: str | None = None) -> DataFrame:
+    """The teacher report with each teacher's ``full_name``, for searching it afterwards."""
     pairs = class_measures(tables, periods).where(
         _any_nonzero(["assignments", "submissions", "gradings"])
     )
@@ -104,12 +112,13 @@ def teacher_class_report(tables: Tables, periods: Periods, teacher: str | None =
         F.col("user_id").alias("teacher_id"),
         "bound_phone",
         "subject_id",
+        "full_name",
         F.lit(True).alias("known"),
     )
     return (
-        lookup(located(pairs, tables), teachers, "teacher_id", how, derived=True)
+        lookup(located(pairs, tables), teachers, "teacher_id", how, spot_in=tables.assignments)
         .withColumn("phone", F.when(F.col("known"), F.col("bound_phone")).otherwise(""))
-        .select(*periods.keys, *TEACHER_REPORT_COLUMNS)
+        .select(*periods.keys, *TEACHER_REPORT_COLUMNS, "full_name")
     )
 
 

@@ -16,15 +16,15 @@ from chalkline.functions.dates import UTC
 from chalkline.functions.search import name_matches
 from chalkline.operators.activity import TEACHER_CLASS
 from chalkline.operators.joins import lookup
-from chalkline.operators.paging import PAGE_SIZE, order_named_by, rows_at
+from chalkline.operators.paging import PAGE_SIZE, rows_at, sort_values
 from chalkline.operators.periods import RequestedRanges
 from chalkline.operators.reports import (
     SCHOOL_REPORT_COLUMNS,
     TEACHER_REPORT_COLUMNS,
+    named_teacher_report,
     school_usage_report,
-    teacher_class_report,
 )
-from chalkline.sources.scratch import checkpointed
+from chalkline.sources.scratch import materialized
 from chalkline.sources.tables import Tables
 
 _COLUMNS = {"school": SCHOOL_REPORT_COLUMNS, "teacher": TEACHER_REPORT_COLUMNS}
@@ -38,23 +38,20 @@ def serve_school_requests(tables: Tables, requests: DataFrame, tz: str = UTC) ->
         areas = tables.areas.toDF(f"{level}_id", f"{level}_name")
         names = lookup(names, areas, f"{level}_id", "left").drop(f"{level}_id")
     named = school_usage_report(tables, ranges).join(names, "school_id")
-    found = lookup(named, ranges.forms, ranges.keys, derived=True).where(
+    is_found = (
         name_matches("province_name", F.col("province_text"))
         & name_matches("city_name", F.col("city_text"))
         & name_matches("school_name", F.col("school_text"))
     )
-    return _requested_pages(found, SCHOOL_REPORT_COLUMNS, ["school_id"])
+    return _requested_pages(named, ranges, is_found, SCHOOL_REPORT_COLUMNS, ["school_id"])
 
 
 def serve_teacher_requests(tables: Tables, requests: DataFrame, tz: str = UTC) -> DataFrame:
     """The requested page of the teacher report for every search of kind ``teacher``."""
     ranges = RequestedRanges(requests.where(_of_kind("teacher") & _has_known_sort("teacher")), tz)
-    names = tables.users.select(F.col("user_id").alias("teacher_id"), "full_name")
-    named = lookup(teacher_class_report(tables, ranges), names, "teacher_id", "left", derived=True)
-    found = lookup(named, ranges.forms, ranges.keys, derived=True).where(
-        name_matches("full_name", F.col("teacher_text"), trim=True)
-    )
-    return _requested_pages(found, TEACHER_REPORT_COLUMNS, TEACHER_CLASS)
+    named = named_teacher_report(tables, ranges)
+    is_found = name_matches("full_name", F.col("teacher_text"), trim=True)
+    return _requested_pages(named, ranges, is_found, TEACHER_REPORT_COLUMNS, TEACHER_CLASS)
 
 
 def rejected_requests(requests: DataFrame, kinds: Sequence[str] = tuple(_COLUMNS)) -> DataFrame:
@@ -74,12 +71,26 @@ def _has_known_sort(kind: str) -> Column:
     return F.col("sort_by").isNull() | F.col("sort_by").isin(sorts)
 
 
-def _requested_pages(found: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+def _requested_pages(
+    reports: DataFrame,
+    ranges: RequestedRanges,
+    is_found: Column,
+    columns: Sequence[str],
+    key: Sequence[str],
+) -> DataFrame:
+    """Store the reports once, rank only sort values and keys, and fetch the winners' measures."""
+    # As a struct, the key also matches where the teacher is null.
+    reports = materialized(reports).withColumn("row_key", F.struct(*key, *ranges.keys))
+    values = sort_values("sort_by", reports, columns)
     page = F.greatest(F.col("page_no").cast("long"), F.lit(1))
-    rows = checkpointed(
-        found.select("request_id", (page * PAGE_SIZE).alias("last_row"), "sort_by", *columns)
+    found = (
+        lookup(reports, ranges.forms, ranges.keys)
+        .where(is_found)
+        .withColumns({"last_row": page * PAGE_SIZE, **values})
+        .select("request_id", "last_row", "row_key", *values)
     )
-    order = [*order_named_by("sort_by", rows, columns), *map(F.asc_nulls_first, key)]
+    order = [F.desc(name) if name.startswith("desc") else F.asc(name) for name in values]
+    order.append(F.asc("row_key"))
     last_row = F.col("last_row")
-    pages = rows_at(rows, ["request_id", "last_row"], order, last_row - (PAGE_SIZE - 1), last_row)
-    return pages.select("request_id", "row_no", "total_rows", *columns)
+    pages = rows_at(found, ["request_id", "last_row"], order, last_row - (PAGE_SIZE - 1), last_row)
+    return pages.join(reports, "row_key").select("request_id", "row_no", "total_rows", *columns)

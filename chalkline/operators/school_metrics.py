@@ -21,6 +21,7 @@ from chalkline.functions.flags import STUDENT, TEACHER, activated_parent, graded
 from chalkline.functions.numbers import one_if, totals
 from chalkline.operators.activity import checks_in, children_by_phone, uploads_in
 from chalkline.operators.frames import stack
+from chalkline.operators.joins import lookup
 from chalkline.operators.periods import Periods
 from chalkline.sources.tables import Tables
 
@@ -34,36 +35,35 @@ class _Metric(NamedTuple):
 
 def school_assignments(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Teachers who set homework and the seats they assigned; null if no seats were recorded."""
-    return _within(_by_school(tables, periods, _assignments), schools)
+    return _by_school(tables, periods, _accounts(tables, schools), _assignments)
 
 
 def school_submissions(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Answers handed in, and the students who handed them in."""
-    return _within(_by_school(tables, periods, _submissions), schools)
+    return _by_school(tables, periods, _accounts(tables, schools), _submissions)
 
 
 def school_gradings(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Uploaded answers that were graded, and their students. Check times alone give zeros."""
-    return _within(_by_school(tables, periods, _gradings), schools)
+    return _by_school(tables, periods, _accounts(tables, schools), _gradings)
 
 
 def school_parent_activations(
     tables: Tables, periods: Periods, schools: Schools = None
 ) -> DataFrame:
     """Activated parents who registered in the period, under the school of their child."""
-    return _within(_by_school(tables, periods, _parent_activations), schools)
+    return _by_school(tables, periods, _accounts(tables, schools), _parent_activations)
 
 
 def school_registrations(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """New accounts of any role and status."""
-    new = periods.tag(tables.users.select("school_id", "created_ms"), "created_ms")
-    counts = new.groupBy(*periods.keys, "school_id").agg(F.count("*").alias("registrations"))
-    return _within(counts, schools)
+    new = periods.tag(_accounts(tables, schools).select("school_id", "created_ms"), "created_ms")
+    return new.groupBy(*periods.keys, "school_id").agg(F.count("*").alias("registrations"))
 
 
 def school_role_activations(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Teachers and students with a first use in the period, each once. Other roles give zeros."""
-    return _within(_by_school(tables, periods, _role_activations), schools)
+    return _by_school(tables, periods, _accounts(tables, schools), _role_activations)
 
 
 def school_active_teachers(tables: Tables, periods: Periods) -> DataFrame:
@@ -71,7 +71,7 @@ def school_active_teachers(tables: Tables, periods: Periods) -> DataFrame:
 
     Users without a school form a group of their own.
     """
-    return _by_school(tables, periods, _active_teachers)
+    return _by_school(tables, periods, tables.users, _active_teachers)
 
 
 def populated_schools(tables: Tables) -> DataFrame:
@@ -81,7 +81,7 @@ def populated_schools(tables: Tables) -> DataFrame:
     return populated.select("province_id", "city_id", "school_id")
 
 
-def school_measures(tables: Tables, periods: Periods) -> DataFrame:
+def school_measures(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """All seven metrics side by side. ``gradings`` is null for a school without check times."""
     metrics = (
         _role_activations,
@@ -92,7 +92,7 @@ def school_measures(tables: Tables, periods: Periods) -> DataFrame:
         _gradings,
         _active_teachers,
     )
-    return _by_school(tables, periods, *metrics)
+    return _by_school(tables, periods, _accounts(tables, schools), *metrics)
 
 
 def _assignments(tables: Tables, periods: Periods) -> _Metric:
@@ -173,14 +173,17 @@ def _events(rows: DataFrame, periods: Periods, person: str, **amounts: Column) -
 
 
 def _by_school(
-    tables: Tables, periods: Periods, *definitions: Callable[[Tables, Periods], _Metric]
+    tables: Tables,
+    periods: Periods,
+    users: DataFrame,
+    *definitions: Callable[[Tables, Periods], _Metric],
 ) -> DataFrame:
-    """Aggregate over people, for whom each amount is the sum of their events or null."""
+    """Aggregate over ``users``, for whom each amount is the sum of their events or null."""
     parts = periods.parts()
     metrics = [define(tables, parts) for define in definitions]
     events = stack(metric.events for metric in metrics)
     sums = [F.sum(name).alias(name) for name in events.drop(*parts.keys, "user_id").columns]
-    accounts = tables.users.select("user_id", "school_id", "role")
+    accounts = users.select("user_id", "school_id", "role")
     people = events.groupBy(*parts.keys, "user_id").agg(*sums).join(accounts, "user_id")
     if parts is not periods:
         people = periods.from_parts(people).groupBy(*periods.keys, *accounts.columns).agg(*sums)
@@ -188,9 +191,11 @@ def _by_school(
     return people.groupBy(*periods.keys, "school_id").agg(*aggregates)
 
 
-def _within(rows: DataFrame, schools: Schools) -> DataFrame:
+def _accounts(tables: Tables, schools: Schools) -> DataFrame:
+    """The users of the chosen schools, so that no other school is ever added up."""
+    users = tables.users.select("user_id", "school_id", "role", "created_ms")
     if schools is None:
-        return rows.where(F.col("school_id").isNotNull())
+        return users.where(F.col("school_id").isNotNull())
     if isinstance(schools, DataFrame):
-        return rows.join(schools.select("school_id"), "school_id", "left_semi").select(rows.columns)
-    return rows.where(F.col("school_id").isin(list(schools)))
+        return lookup(users, schools.select("school_id"), "school_id", "left_semi")
+    return users.where(F.col("school_id").isin(list(schools)))

@@ -6,7 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.defaults import TERM_END, TERM_START, WEEK_END, WEEK_START
+from chalkline.defaults import (
+    PLATFORM_ZONE,
+    TERM_END,
+    TERM_START,
+    WEEK_END,
+    WEEK_END_S,
+    WEEK_START,
+    WEEK_START_S,
+)
 from chalkline.functions.dates import UTC
 from chalkline.operators import reports
 from chalkline.operators.activity import TEACHER_CLASS
@@ -57,6 +65,20 @@ def teacher_class_report(
     return reports.teacher_class_report(load_tables(spark, source), window, teacher)
 
 
+def school_report_local_time(
+    spark: SparkSession,
+    source: Source,
+    start_s: int | None = WEEK_START_S,
+    end_s: int | None = WEEK_END_S,
+    tz: str = PLATFORM_ZONE,
+) -> DataFrame:
+    """The school report for the local days that hold two instants, as the search form sends them.
+
+    Both are epoch seconds. If either is missing or 0, the report is empty.
+    """
+    return reports.school_usage_report(load_tables(spark, source), day_window(start_s, end_s, tz))
+
+
 def school_report_by_names(
     spark: SparkSession,
     source: Source,
@@ -93,6 +115,25 @@ def school_report_page(
     return page_report(report, sort_by, ["school_id"], page, pages)
 
 
+def school_report_deep_page(
+    spark: SparkSession,
+    source: Source,
+    start: date | None = WEEK_START,
+    end: date | None = WEEK_END,
+    tz: str = UTC,
+    sort_by: str | None = "-assigned_seats",
+    page: int | None = None,
+) -> DataFrame:
+    """Every page of the sorted school report, or the one ``page`` at any depth.
+
+    A leading ``-`` in ``sort_by`` sorts descending. Null is lower than any number and stays null.
+    """
+    report = school_usage_report(spark, source, start, end, tz)
+    if page is None:
+        return page_report(report, sort_by, ["school_id"], pages=None)
+    return page_report(report, sort_by, ["school_id"], page)
+
+
 def teacher_report_page(
     spark: SparkSession,
     source: Source,

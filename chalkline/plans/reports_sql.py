@@ -154,6 +154,18 @@ WITH {_WEEK}, {SCHOOL_REPORT_STEPS}
 SELECT * EXCLUDE (period) FROM report
 """
 
+SCHOOL_REPORT_LOCAL_TIME_SQL = f"""
+WITH periods AS (SELECT 0 AS period, 1705248000000 AS lo, 1705852799000 AS hi),
+{SCHOOL_REPORT_STEPS}
+SELECT * EXCLUDE (period) FROM report
+"""
+
+SCHOOL_REPORT_ALL_PAGES_SQL = f"""
+SELECT ((row_no + 49) // 50)::INTEGER AS page_no, *
+FROM (SELECT row_number() OVER (ORDER BY assigned_seats DESC NULLS LAST, school_id) AS row_no,
+             count(*) OVER () AS total_rows, * FROM ({SCHOOL_USAGE_REPORT_SQL}))
+"""
+
 TEACHER_CLASS_REPORT_SQL = f"""
 WITH {_WEEK}, {TEACHER_REPORT_STEPS}
 SELECT * EXCLUDE (period) FROM report

@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide how the reports behave on large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from chalkline.plans import grading, metrics, reports, schools, students, summaries
+from chalkline.sources.scratch import shared_folder
 from tests.support.tables import ms
 
 
@@ -56,3 +58,19 @@ def test_nothing_is_broadcast_by_force_or_sent_through_one_task(
 @pytest.mark.parametrize("job", [summaries.top_schools_by_province, grading.grading_audit_sample])
 def test_top_rows_are_cut_before_the_shuffle(spark, messy, plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, messy)))
+
+
+def test_a_search_narrows_the_accounts_before_they_are_added_up(spark, messy):
+    report = reports.school_usage_report(spark, messy, school="school")
+
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+
+    assert re.search(r"Aggregate \[school_id#.*Join LeftSemi, \(school_id#", plan, flags=re.DOTALL)
+
+
+def test_the_teacher_report_stores_nothing_on_the_way(spark, messy, no_broadcast):
+    before = set(Path(shared_folder(spark)).glob("step-*"))
+
+    reports.teacher_class_report(spark, messy).collect()
+
+    assert set(Path(shared_folder(spark)).glob("step-*")) == before

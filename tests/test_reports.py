@@ -6,9 +6,14 @@ from chalkline import day_window, load_tables
 from chalkline.operators import class_metrics, school_metrics
 from chalkline.operators.reports import SCHOOL_REPORT_COLUMNS, TEACHER_REPORT_COLUMNS
 from chalkline.operators.student_metrics import student_daily_rollup
-from chalkline.plans.reports import school_usage_report, teacher_class_report
+from chalkline.plans.reports import (
+    school_report_deep_page,
+    school_report_local_time,
+    school_usage_report,
+    teacher_class_report,
+)
 from tests.support.compare import bag, column
-from tests.support.edge import DAY, END, NEXT, NOON
+from tests.support.edge import BEFORE, DAY, END, NEXT, NOON
 
 WINDOW = day_window(DAY, DAY)
 
@@ -94,6 +99,36 @@ def test_the_zone_decides_which_events_a_day_holds(spark, edge):
     assert registrations == {1: 1, 2: 4, 3: 1, 4: 1, 6: 1}
 
 
+def test_the_school_report_in_local_time(spark, edge):
+    # The local day runs from 16:00 on the day before to 15:59:59, UTC.
+    report = school_report_local_time(spark, edge, BEFORE // 1000, NOON // 1000)
+
+    assert sorted(map(tuple, report.collect()), key=lambda row: row[2]) == [
+        (1, 11, 1, 1, 1, 1, 1, 1, 31, 3, 1, 2, 1, 1, 3, 1, 33.0),
+        (2, 21, 2, 0, 0, 4, 0, 2, 50, 2, 2, 0, 0, 2, 2, 2, 50.0),
+        (1, 11, 3, 0, 0, 1, 0, 1, 48, 0, 0, 0, 0, 0, 0, 1, 0.0),
+        (2, 21, 4, 0, 0, 1, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0.0),
+        (2, 21, 6, 0, 0, 1, 0, 1, None, 0, 0, 0, 0, 0, 0, 1, 0.0),
+    ]
+    assert school_report_local_time(spark, edge, 0, NOON // 1000).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("sort_by", "order"),
+    [
+        ("-assigned_seats", [(1, 51), (3, 40), (2, 15), (6, None)]),
+        ("assigned_seats", [(6, None), (2, 15), (3, 40), (1, 51)]),
+    ],
+)
+def test_pages_sorted_by_a_column_with_nulls(spark, edge, sort_by, order):
+    def pages(page):
+        rows = school_report_deep_page(spark, edge, DAY, DAY, sort_by=sort_by, page=page)
+        return [(*row[:3], row.school_id, row.assigned_seats) for row in rows.collect()]
+
+    assert pages(None) == pages(1) == [(1, at, 4, *row) for at, row in enumerate(order, 1)]
+    assert pages(900) == []
+
+
 def test_student_rollup(spark, edge):
     rows = student_daily_rollup(load_tables(spark, edge), WINDOW, run_ms=NEXT)
 
