@@ -23,6 +23,7 @@ from chalkline.plans import (
     ingest,
     metrics,
     networks,
+    nights,
     quality,
     reports,
     restatements,
@@ -41,7 +42,7 @@ from chalkline.streaming import activations, daily_counts, progress, responses,
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(reports, metrics, summaries, rollups, ingest, database, quality, restatements),
+    *(reports, metrics, summaries, rollups, nights, ingest, database, quality, restatements),
     *(timing, schools, students, families, grading, content, networks, estimates),
     *(daily_counts, progress, activations, responses, sessions),
     *(lapse, uptake, forecast, segments, recommendations),

@@ -6,14 +6,18 @@ A change names a pair of assignment and student. The highest ``change_id`` of a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
 from chalkline.operators.ranking import top_per_group
-from chalkline.sources.schemas import ANSWER_COLUMNS, ANSWER_KEY
+from chalkline.sources.schemas import ANSWER_COLUMNS, ANSWER_KEY, DELETED
 from chalkline.sources.scratch import materialized
 
+VERSIONED_COLUMNS = [*ANSWER_COLUMNS, "change_id", DELETED]
+_BLOCK_BITS = 20
+
 
 def rejection_reason() -> Column:
     """Why a change cannot be applied; null if it can."""
@@ -27,19 +31,67 @@ def rejected_changes(changes: DataFrame) -> DataFrame:
     return changes.withColumn("reason", rejection_reason()).dropna(subset="reason").distinct()
 
 
+def accepted_changes(changes: DataFrame) -> DataFrame:
+    """The changes that can be applied, redeliveries included."""
+    return changes.where(rejection_reason().isNull())
+
+
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """The one change that decides each pair."""
-    usable = changes.where(rejection_reason().isNull())
-    return top_per_group(usable, ANSWER_KEY, [F.desc("change_id")], 1).drop("place")
+    newest_first = [F.desc("change_id")]
+    return top_per_group(accepted_changes(changes), ANSWER_KEY, newest_first, 1).drop("place")
+
+
+def unversioned(answers: DataFrame) -> DataFrame:
+    """Answers that no change has touched, with the ``VERSIONED_COLUMNS``."""
+    return answers.withColumns({"change_id": F.lit(None).cast("long"), DELETED: F.lit(False)})
+
 
+def newer_changes(deciding: DataFrame, versioned: DataFrame) -> DataFrame:
+    """The deciding changes that are newer than the one, if any, that their pair last had."""
+    applied = versioned.dropna(subset="change_id")
+    applied = applied.select(*ANSWER_KEY, F.col("change_id").alias("applied_id"))
+    is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
+    return deciding.join(applied, ANSWER_KEY, "left").where(is_newer).drop("applied_id")
 
-def rows_put(deciding: DataFrame) -> DataFrame:
-    """The answers that deciding changes leave behind."""
-    return deciding.where(F.col("change_kind") == "put").select(*ANSWER_COLUMNS)
+
+def with_changes(versioned: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Replace each changed pair by one row with its ``change_id``, marked if it is deleted."""
+    untouched = lookup(versioned, deciding.select(*ANSWER_KEY), ANSWER_KEY, "left_anti")
+    changed = deciding.withColumn(DELETED, F.col("change_kind") == "delete")
+    return untouched.select(*VERSIONED_COLUMNS).union(changed.select(*VERSIONED_COLUMNS))
 
 
 def apply_changes(answers: DataFrame, changes: DataFrame) -> DataFrame:
     """The answers after the changes. Rows of other pairs stay as they are, repeats included."""
-    deciding = materialized(deciding_changes(changes))
-    untouched = lookup(answers, deciding.select(*ANSWER_KEY), ANSWER_KEY, "left_anti")
-    return untouched.select(*ANSWER_COLUMNS).unionByName(rows_put(deciding))
+    changed = with_changes(unversioned(answers), materialized(deciding_changes(changes)))
+    return changed.where(~F.col(DELETED)).select(*ANSWER_COLUMNS)
+
+
+def with_closing_changes(originals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Original answers and distinct changes, each with ``valid_to_ms`` and ``closed_by``.
+
+    These are the time and kind of the pair's next change. Changes are put in order within blocks of
+    ids, and the blocks by their first change, so no task sorts all of a busy pair.
+    """
+    changes = changes.withColumns(
+        {
+            "block": F.shiftright("change_id", _BLOCK_BITS),
+            "step": F.struct("change_id", "changed_ms", "change_kind"),
+        }
+    )
+    block = [*ANSWER_KEY, "block"]
+    of_pair = Window.partitionBy(*ANSWER_KEY).orderBy("block")
+    openings = changes.groupBy(*block).agg(F.min("step").alias("step"))
+    after_block = openings.select(*block, F.lead("step").over(of_pair).alias("after_block"))
+    in_block = F.lead("step").over(Window.partitionBy(*block).orderBy("change_id"))
+    following = F.coalesce(in_block, "after_block")
+    closed = changes.join(after_block, block).withColumn("next", following)
+
+    firsts = openings.groupBy(*ANSWER_KEY).agg(F.min("step").alias("next"))
+    return (
+        stack([lookup(originals, firsts, ANSWER_KEY, "left"), closed])
+        .withColumn("valid_to_ms", F.col("next.changed_ms"))
+        .withColumn("closed_by", F.col("next.change_kind"))
+        .drop("block", "step", "after_block", "next")
+    )

@@ -12,7 +12,7 @@ GROUP BY ALL
 """
 _TERM_COUNTS = _DAILY_COUNTS.format(answers="answers", last="2024-03-17")
 
-_PER_MEMBERSHIP = """
+PER_MEMBERSHIP_SQL = """
 SELECT stat_day, student_id, s.school_id, grade_id, c.class_id, graded_count, province_id, city_id,
        county_id, checked_ms, created_ms
 FROM counts LEFT JOIN class_members m ON m.user_id = student_id
@@ -22,7 +22,7 @@ LEFT JOIN schools s ON s.school_id = c.school_id
 
 TERM_ROLLUP_SQL = f"""
 WITH counts AS (SELECT *, epoch_ms(stat_day + 1) AS created_ms FROM ({_TERM_COUNTS}))
-{_PER_MEMBERSHIP}
+{PER_MEMBERSHIP_SQL}
 """
 
 DAY_ROLLUP_SQL = f"""
@@ -39,7 +39,7 @@ counts AS (
     ON stored.stat_day = fresh.stat_day AND stored.student_id IS NOT DISTINCT FROM fresh.student_id
    AND stored.graded_count = fresh.graded_count AND stored.checked_ms = fresh.checked_ms
 )
-{_PER_MEMBERSHIP}
+{PER_MEMBERSHIP_SQL}
 """
 
 SCHOOL_MONTHLY_GRADINGS_SQL = f"""

@@ -5,17 +5,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkline import StoredTable, Tables, day_window, load_tables
+from chalkline.operators import changes
 from chalkline.operators.activity import uploads_in
-from chalkline.plans.ingest import answer_changes_merge, answers_by_day_store, source_tables_load
-from chalkline.plans.ingest_sql import MERGED_ANSWERS_SQL
+from chalkline.plans.ingest import (
+    answer_changes_merge,
+    answer_history,
+    answers_by_day_store,
+    school_report_from_day_store,
+    source_tables_load,
+)
+from chalkline.plans.ingest_sql import ANSWER_HISTORY_SQL, MERGED_ANSWERS_SQL
 from chalkline.plans.metrics import school_registrations
 from chalkline.plans.quality import ACCEPTED, answer_validation
+from chalkline.plans.reports import school_usage_report
 from chalkline.sources.day_store import AnswerDayStore
 from chalkline.sources.schemas import ANSWER_COLUMNS, SOURCE_SCHEMAS, SourceError
+from chalkline.streaming.daily_counts import stream_school_submissions
 from tests.support.compare import assert_matches_sql, bag, sql_rows
 from tests.support.edge import DAY, TABLES
 from tests.support.stops import stopped_after
-from tests.support.tables import add_file
+from tests.support.tables import add_file, write_export
 
 
 @pytest.fixture
@@ -111,3 +120,73 @@ def test_a_report_opens_only_the_day_folders_it_needs(spark, edge, tmp_path):
     (file,) = uploads_in(tables, day_window(DAY, DAY), "student_id").inputFiles()
 
     assert "answers_by_upload_day" in file and "stat_day=2024-01-15" in file
+
+
+def test_a_second_report_from_the_day_store_writes_nothing(spark, edge, tmp_path):
+    first = bag(school_report_from_day_store(spark, edge, str(tmp_path)))
+    files = set(tmp_path.rglob("*"))
+
+    assert bag(school_report_from_day_store(spark, edge, str(tmp_path))) == first
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("job", [school_usage_report, stream_school_submissions])
+def test_a_missing_column_fails_a_job_by_name(spark, tmp_path, job):
+    source = write_export(tmp_path, TABLES)
+    (file,) = (tmp_path / "answers.parquet").iterdir()
+    pq.write_table(pq.read_table(file).drop_columns("is_uploaded"), file)
+
+    with pytest.raises(SourceError, match="answers.is_uploaded is missing"):
+        job(spark, source)
+
+
+def test_an_old_put_in_a_later_log_cannot_revive_a_deleted_answer(spark, tmp_path):
+    answers = [(assignment, 7, 1, 1, 0, 0) for assignment in range(0, 1000, 100)]
+    put, delete = (10, "put", 1, 300, 7, 1, 1, 1, 1), (20, "delete", 2, 300, 7)
+
+    def merged(name, *log):
+        source = write_export(tmp_path / name, answers=answers, answer_changes=log)
+        return answer_changes_merge(spark, source, str(tmp_path))
+
+    first = merged("first", put, delete)
+    second = merged("second", put, (15, "put", 3, 900, 7, 1, 1, 1, 5))
+
+    assert sorted(second.collect()) == [*answers[:3], *answers[4:9], (900, 7, 1, 1, 1, 5)]
+    assert len(set(first.inputFiles()) & set(second.inputFiles())) == len(answers) - 1
+
+
+def test_a_reload_starts_the_merged_copy_afresh(spark, messy, edge, tmp_path):
+    answer_changes_merge(spark, messy, str(tmp_path))
+    source_tables_load(spark, edge, str(tmp_path))
+
+    merged = answer_changes_merge(spark, edge, str(tmp_path))
+
+    assert bag(merged) == bag(load_tables(spark, edge).answers)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(answer_changes_merge, MERGED_ANSWERS_SQL), (answer_history, ANSWER_HISTORY_SQL)],
+    ids=["merge", "history"],
+)
+def test_overlapping_logs_in_any_order_equal_one_log(spark, messy, tmp_path, monkeypatch, job, sql):
+    monkeypatch.setattr(changes, "_BLOCK_BITS", 4)
+    tables = load_tables(spark, messy)
+
+    for part in ("change_id % 3 = 1", "change_id % 2 = 0", "change_id % 3 != 1"):
+        result = job(spark, tables.with_changes(tables.answer_changes.where(part)), str(tmp_path))
+
+    assert_matches_sql(result, messy, sql)
+
+
+def test_a_late_put_is_fitted_between_the_versions_of_an_answer(spark, tmp_path):
+    def history(name, *log):
+        source = write_export(tmp_path / name, answers=[(1, 7, 0, 0, 0, 0)], answer_changes=log)
+        return {row[6:] for row in answer_history(spark, source, str(tmp_path)).collect()}
+
+    assert history("first", (20, "delete", 2000, 1, 7)) == {(None, None, 2000, "delete")}
+    assert history("second", (10, "put", 1000, 1, 7), (30, "put", 900, 1, 7)) == {
+        (None, None, 1000, "put"),
+        (10, 1000, 2000, "delete"),
+        (30, 900, None, None),
+    }

@@ -16,6 +16,8 @@ from chalkline.plans import (
     metrics_sql,
     networks,
     networks_sql,
+    nights,
+    nights_sql,
     quality,
     quality_sql,
     reports,
@@ -33,7 +35,28 @@ from chalkline.plans import (
     timing,
     timing_sql,
 )
+from chalkline.sources.database import Database
+from chalkline.sources.scratch import output_folder
 from tests.support.compare import assert_matches_sql
+from tests.support.tables import ms
+
+
+def backfill_in_two_runs(spark, source):
+    target = output_folder(spark, None)
+    rollups.backfill_rollup(spark, source, target, max_steps=1)
+    return rollups.backfill_rollup(spark, source, target)
+
+
+def backfill_and_repair(spark, source):
+    target = output_folder(spark, None)
+    rollups.backfill_rollup(spark, source, target, days_per_step=91)
+    return rollups.repair_from_changes(spark, source, target, run_ms=ms("2024-03-21"))
+
+
+def append_to_a_new_database(spark, source):
+    embedded = Database.embedded(spark)
+    return database.nightly_rollup_to_database(spark, source, embedded, ms("2024-01-16"))
+
 
 SQL_OF_JOB = {
     reports.school_usage_report: reports_sql.SCHOOL_USAGE_REPORT_SQL,
@@ -41,6 +64,9 @@ SQL_OF_JOB = {
     reports.school_report_by_names: reports_sql.SCHOOL_REPORT_BY_NAMES_SQL,
     reports.teacher_report_by_name: reports_sql.TEACHER_REPORT_BY_NAME_SQL,
     reports.school_report_page: reports_sql.SCHOOL_REPORT_PAGE_SQL,
+    reports.school_report_local_time: reports_sql.SCHOOL_REPORT_LOCAL_TIME_SQL,
+    reports.school_report_deep_page: reports_sql.SCHOOL_REPORT_ALL_PAGES_SQL,
+    nights.nightly_reports_run: nights_sql.NIGHTLY_REPORTS_SQL,
     reports.teacher_report_page: reports_sql.TEACHER_REPORT_PAGE_SQL,
     reports.school_report_requests: reports_sql.SCHOOL_REPORT_REQUESTS_SQL,
     reports.teacher_report_requests: reports_sql.TEACHER_REPORT_REQUESTS_SQL,
@@ -64,13 +90,14 @@ SQL_OF_JOB = {
     metrics.active_teacher_classes: metrics_sql.ACTIVE_TEACHER_CLASSES_SQL,
     metrics.student_gradings: metrics_sql.STUDENT_GRADINGS_SQL,
     rollups.rollup_of_day: rollups_sql.DAY_ROLLUP_SQL,
-    rollups.backfill_in_two_runs: rollups_sql.TERM_ROLLUP_SQL,
-    rollups.backfill_and_repair: rollups_sql.REPAIRED_ROLLUP_SQL,
-    database.database_append_trial: rollups_sql.DAY_ROLLUP_SQL,
+    backfill_in_two_runs: rollups_sql.TERM_ROLLUP_SQL,
+    backfill_and_repair: rollups_sql.REPAIRED_ROLLUP_SQL,
+    append_to_a_new_database: rollups_sql.DAY_ROLLUP_SQL,
     rollups.school_monthly_gradings: rollups_sql.SCHOOL_MONTHLY_GRADINGS_SQL,
     rollups.class_student_ranking: rollups_sql.CLASS_STUDENT_RANKING_SQL,
     ingest.source_tables_load: ingest_sql.CONTROL_TOTALS_SQL,
     ingest.answer_changes_merge: ingest_sql.MERGED_ANSWERS_SQL,
+    ingest.answer_history: ingest_sql.ANSWER_HISTORY_SQL,
     ingest.answers_by_day_store: ingest_sql.ANSWERS_BY_DAY_SQL,
     ingest.school_report_from_day_store: reports_sql.SCHOOL_USAGE_REPORT_SQL,
     quality.answer_validation: quality_sql.QUARANTINED_ANSWERS_SQL,
