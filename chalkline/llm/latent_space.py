@@ -38,6 +38,11 @@ class Passages(NamedTuple):
     first_words: np.ndarray
     norms: np.ndarray
 
+    def terms(self, rows: np.ndarray | slice) -> np.ndarray:
+        """The term at each word of the given passages."""
+        firsts = self.first_blocks[rows]
+        return np.hstack([self.blocks[firsts], self.blocks[firsts + 1]])
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a matrix whose row for each term is already weighted by its IDF."""
         sums = matrix.take(self.blocks[:, 0], 0)
@@ -90,8 +95,15 @@ class Vocabulary(NamedTuple):
         return Passages(blocks, firsts, texts, BLOCK_WORDS * ranges(0, counts), norms)
 
 
-def latent_basis(texts: DataFrame, vocabulary: Vocabulary, rank: int, seed: int) -> np.ndarray:
-    """The leading right singular vectors of the passages of ``text``, each times its ``weight``."""
+class LatentSpace(NamedTuple):
+    """The leading right singular vectors as columns of ``basis``, and their singular ``values``."""
+
+    basis: np.ndarray
+    values: np.ndarray
+
+
+def latent_space(texts: DataFrame, vocabulary: Vocabulary, rank: int, seed: int) -> LatentSpace:
+    """The truncated SVD of the passages of ``text``, each times its ``weight``."""
     shared_vocabulary = Shared(texts.sparkSession, vocabulary)
 
     def gram_times(matrix: np.ndarray) -> np.ndarray:
@@ -111,6 +123,6 @@ def latent_basis(texts: DataFrame, vocabulary: Vocabulary, rank: int, seed: int)
     basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(_POWER_STEPS):
         basis = np.linalg.qr(gram_times(basis))[0]
-    directions = np.linalg.eigh(basis.T @ gram_times(basis))[1]
+    squares, directions = np.linalg.eigh(basis.T @ gram_times(basis))
     shared_vocabulary.release()
-    return basis @ directions[:, ::-1][:, :rank]
+    return LatentSpace(basis @ directions[:, ::-1][:, :rank], np.abs(squares[::-1][:rank]) ** 0.5)
