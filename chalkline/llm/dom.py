@@ -16,6 +16,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read very long numbers; eight digits already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[a-z]+")
 
 # Kinds of HTML elements, after the HTML standard.
@@ -48,7 +50,9 @@ _FURNITURE_WORDS = frozenset(
     consent contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter
     notice popup promo related share sidebar social sponsor sponsored subscribe""".split()
 )
-_STATE_WORDS = frozenset(("has", "no", "with", "without"))
+# Names with these words, such as has-sidebar or tag-social, describe the content instead.
+_DESCRIBING_WORDS = frozenset(("category", "has", "no", "tag", "with", "without"))
+_ARTICLE_HEADS = [[word, "header"] for word in ("article", "entry", "post", "story")]
 
 
 class Node:
@@ -104,7 +108,7 @@ class _TreeBuilder:
 
     def add_text(self, raw: str) -> None:
         if not self._skipping:
-            self._pieces.append(text := unescape(raw))
+            self._pieces.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", raw)))
             self._linked += len(text) * self._in_link
 
     def end_block(self) -> None:
@@ -167,6 +171,6 @@ def _described(attributes: str) -> tuple[str, bool]:
     names = [words for token in tokens if (words := _NAME_WORD.findall(token))]
     is_furniture = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     for words in names:
-        if _STATE_WORDS.isdisjoint(words):
+        if _DESCRIBING_WORDS.isdisjoint(words) and words not in _ARTICLE_HEADS:
             is_furniture |= words[0] in _FURNITURE_WORDS or words[-1] in _FURNITURE_WORDS
     return "-".join(names[0]) if names else "", is_furniture

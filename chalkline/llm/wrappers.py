@@ -15,7 +15,7 @@ from chalkline.llm.dom import TEXT, Node
 
 # Labels of running text. Among varying text they belong to the article even when they repeat.
 _PARAGRAPHS = frozenset((TEXT, *"blockquote h1 h2 h3 h4 h5 h6 p pre".split()))
-_PROSE = _PARAGRAPHS | {"dl", "ol", "table", "ul"}
+_PROSE = _PARAGRAPHS | {"dl", "figure", "ol", "table", "ul"}
 # A template surrounds its content, so only this many runs at either end of an element are aligned.
 # Those in between have no slot, and count as varying.
 _ALIGNED_RUNS = 24
@@ -35,6 +35,9 @@ class Run:
         self.size = sum(map(len, self.texts)) + sum(child.size for child in self.children)
         self.linked = sum(part.linked for part in (*nodes, *self.children))
         self.content = hash((*self.texts, *(child.content for child in self.children)))
+        self.declares_article = not self.is_furniture and (
+            self.tag in ("main", "article") or any(run.declares_article for run in self.children)
+        )
         self.slot: Slot | None = None
 
 
@@ -127,14 +130,25 @@ class _ContentReader:
     def _has_prose(self, run: Run) -> bool:
         return any(child.tag in _PARAGRAPHS and self._varying[child] for child in run.children)
 
+    def _has_title(self, run: Run) -> bool:
+        return bool(self._varying[run]) and (
+            run.tag == "h1" or any(map(self._has_title, run.children))
+        )
+
     def _main_region(self, run: Run) -> Run:
-        """Go down to the article, or for as long as one container holds most of what varies."""
+        """Go down to the article, or for as long as one container holds most of what varies.
+
+        The way ends early where it would leave behind a title, or running text beside a container.
+        """
         while run.tag != "article" and run.children:
-            content = (child for child in run.children if not child.is_furniture)
-            declared = [child for child in content if child.tag in ("main", "article")]
+            declared = [child for child in run.children if child.declares_article]
             largest = max(declared or run.children, key=self._varying.get)
+            others = [child for child in run.children if child is not largest]
+            is_beside_prose = any(self._varying[other] for other in others if other.tag in _PROSE)
             stands_out = self._varying[largest] > _MAIN_SHARE * self._varying[run]
-            if len(declared) != 1 and (self._has_prose(run) or not stands_out):
+            if len(declared) != 1 and (is_beside_prose or self._has_prose(run) or not stands_out):
+                break
+            if not self._has_title(largest) and any(map(self._has_title, others)):
                 break
             run = largest
         return run

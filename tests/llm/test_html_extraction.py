@@ -82,10 +82,13 @@ def test_tree_matching_keeps_order_and_parents():
         ("<P title='>'>a\n <b>b</i>c&nbsp;&#233;<br>d<p>e", "a bc é\nd\ne"),
         ("<script>'</p><p>x'</script><style>p{}</style><!-- <p>y -->z<!-- open", "z"),
         ("<p>a <button>Buy</button>b<span hidden>c</span></p><form>d</form>", "a b"),
+        ("<main><div class=entry-header><h1>a</h1></div><div>bbbbb</div></main>", "a\nbbbbb"),
+        ("<div><article class='tag-ads'>a</article></div><section><p>bbbbb</section>", "a"),
+        (f"&#{'0' * 5000}65; &#{'1' * 5000};", "A \ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article>" + "<h2>a</h2><p>b</p>" * 5000, "\n".join("ab" * 5000)),
     ],
-    ids=["bare", "unclosed", "raw", "controls", "deep", "long"],
+    ids=["bare", "unclosed", "raw", "controls", "title", "nested", "numbers", "deep", "long"],
 )
 def test_a_page_alone(html, text):
     assert main_texts([parse_html(html)], 3) == [text]
