@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
-import codecs
 import json
 import os
-import re
 import struct
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from chalkline.llm.arrays import bounds_of
 from chalkline.llm.batches import Batches, chunks, text_of
 
 ID_BYTES = 4
-_CHUNK_BYTES = 2**21
-_REMEMBERED_WORDS = 500_000
+_CHUNK_BYTES = 2**23
 
 # A byte-level vocabulary writes these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
-_BYTE_CHARACTERS = "".join(
-    chr(byte if byte in _PRINTABLE else 256 + _UNPRINTABLE.index(byte)) for byte in range(256)
-)
+_BYTE_OF = {
+    **{chr(byte): byte for byte in _PRINTABLE},
+    **{chr(code): byte for code, byte in enumerate(_UNPRINTABLE, 0x100)},
+}
 # Latin-1 letters in UTF-8, after one space at most. The pre-tokenizer never splits these.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
-_CUT = re.compile(rb" [A-Za-z\xc3-\xdf]|[A-Za-z][.,]")
+_PLAIN_WORD = r"\A ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+\z"
 
 
 def default_tokenizer() -> str:
@@ -62,7 +61,7 @@ def token_pieces(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, _splits_by_word(definition)))
+    shared = docs.sparkSession.sparkContext.broadcast((definition, _word_ranks(definition)))
     rows = docs.select(F.col(id_column), text_of(text_column)).toDF("id", "text")
     end = struct.pack("<I", end_id)
 
@@ -88,68 +87,95 @@ def token_pieces(
     return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
-def _splits_by_word(definition: str) -> bool:
-    """Whether no token can reach across the places at which ``_Encoder`` cuts a text."""
+def _word_ranks(definition: str) -> dict[bytes, int] | None:
+    """The ids by bytes, if the tokenizer is a byte-level BPE that ``_Encoder`` may run by word.
+
+    For that, ids must follow the order of the merges, and no token may reach across a cut.
+    """
     parts = json.loads(definition)
-    splitter = parts.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
+    splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    is_plain = (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not parts.get("normalizer")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            _CUT.search(f" {token['content']}.".encode())
-            or " " in token["content"]
+            set(token["content"]) & set(" .,\n")
             or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in parts.get("added_tokens", [])
         )
     )
+    if not is_plain or not (ids := model["vocab"]).keys() >= _BYTE_OF.keys():
+        return None
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+        return None
+    return {bytes(map(_BYTE_OF.get, token)): ids[token] for token in [*_BYTE_OF, *merged]}
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, but where possible works out each distinct word only once."""
+    """Gives the tokenizer's own ids, but where possible works out each distinct word only once.
 
-    def __init__(self, definition: str, by_word: bool) -> None:
+    Words of plain letters are merged in bulk by ``tiktoken``, from the same vocabulary.
+    """
+
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
+        self._by_word = ranks is not None
+        if self._by_word:
+            self._lines = Encoding("lines", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+            self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self._by_word:
             return [self._whole(text) for text in texts]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = bounds_of([len(text) for text in texts])
-        is_letter = (data | 0x20) - ord("a") < 26
-        opens_word = is_letter | (data - 0xC3 <= 0xDF - 0xC3)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
-        is_cut[:-2] |= (data[:-1] == ord(" ")) & opens_word[1:]
-        is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
-        cuts = np.flatnonzero(is_cut)
-
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._known.get(word) or self._learn(word) for word in vocabulary]
-        _, offsets, ids = pa.array(encoded, pa.large_binary()).take(words.indices).buffers()
+        cuts = _word_cuts(data, text_bounds)
+        words = _slices(data, cuts).dictionary_encode()
+
+        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD)
+        others = map(self._whole, words.dictionary.filter(pc.invert(is_plain)).to_pylist())
+        encoded = pa.concat_arrays(
+            [pa.array(others, pa.large_binary()), self._plain(words.dictionary.filter(is_plain))]
+        )
+        encoded = encoded.take(pc.sort_indices(pc.sort_indices(is_plain)))
+        _, offsets, ids = encoded.take(words.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[cuts.searchsorted(text_bounds)]
         return [ids[start:stop].to_pybytes() for start, stop in pairwise(bounds.tolist())]
 
-    def _learn(self, word: bytes) -> bytes:
-        if _PLAIN_WORD.fullmatch(word):
-            tokens = self._merge(codecs.charmap_decode(word, "strict", _BYTE_CHARACTERS)[0])
-            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        else:
-            ids = self._whole(word)
-        if len(word) <= 64:
-            self._known[word] = ids
-        return ids
+    def _plain(self, words: pa.Array) -> pa.Array:
+        lines = b"\n".join(words.to_numpy(zero_copy_only=False)).decode()
+        ids = self._lines.encode_to_numpy(lines, disallowed_special=()).astype("<u4")
+        word_bounds = bounds_of(pc.binary_length(words).to_numpy())
+        return _slices(ids, ID_BYTES * bounds_of(self._token_bytes[ids]).searchsorted(word_bounds))
 
     def _whole(self, text: bytes) -> bytes:
         ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
+
+
+def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places at which the byte-level pre-tokenizer is sure to cut, whatever stands further off.
+
+    These are before the space that opens a word, before a full stop or comma that ends one, and
+    before a word that follows a single line feed.
+    """
+    is_letter = (data | 0x20) - ord("a") < 26
+    opens_word = is_letter | (data - 0xC3 <= 0xDF - 0xC3)
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_bounds] = True
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & opens_word[1:]
+    is_cut[1:-1] |= is_letter[:-1] & is_stop[1:]
+    is_cut[2:-1] |= (is_letter | is_stop)[:-2] & (data[1:-1] == ord("\n")) & opens_word[2:]
+    return np.flatnonzero(is_cut)
+
+
+def _slices(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
