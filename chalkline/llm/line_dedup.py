@@ -4,17 +4,19 @@ The filters are those of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for
 Detection" (2008), with the bitmap filter of Sandes, Teodoro and Melo (2020). Everything is a
 built-in Spark expression.
 
-1. Lines with the same set of words are joined as one.
-2. Each set's words are ordered by rarity, and its prefix is indexed.
-3. A semi-join keeps the sets for which any other passes the filters. Most have none.
-4. Those are verified against the first holder of each prefix token, which settles large groups of
-   near copies in linear time. Only the rest are verified against all earlier holders.
+1. Each line's words are ordered by rarity. Equal lines are joined as one.
+2. A semi-join of the prefixes keeps the lines for which any other passes the filters. Most have
+   none, and only the rest have their words fetched.
+3. Those are verified against the first holder of each prefix token, which settles large groups of
+   near copies in linear time. Only what remains is verified against all earlier holders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import ceil, log2
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,16 @@ from chalkline.operators.joins import fan_out, lookup
 from chalkline.sources.scratch import distilled, materialized, release_shuffles
 from chalkline.sources.sizes import input_bytes
 
+# The filters see a word as a short hash, its token. Words that share a token still count apart, so
+# that can only let more pairs through. A token's rank has its level of commonness above that.
+_TOKEN_BITS = 25
+_LEVELS, _LEVELS_PER_DOUBLING = 64, 2
 # Tokens are counted in a table of at most 2 ** 22 cells, which every task reads.
 _CELL_BITS = range(8, 23)
 _BYTES_PER_CELL = 512
 _PAGE_BITS = 12
-# A token's rank holds its level of commonness above its hash. Two levels are a doubling.
-_TOKEN_BITS = 56
-_LEVELS_PER_DOUBLING = 2
-_TOKEN_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_FILTERED = ("size", "position", "low_bitmap", "high_bitmap")
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
 def dedup_lines(
@@ -38,7 +42,7 @@ def dedup_lines(
     """Remove each line whose words have a Jaccard similarity of ``percent`` with an earlier line.
 
     Lines end at ``\\n``. Their words are lower-cased, separated by ASCII white space and compared
-    by 56-bit hashes. A line is earlier if its document has a lower id, or if it stands higher in
+    by 64-bit hashes. A line is earlier if its document has a lower id, or if it stands higher in
     the same document. An earlier line counts even if it is removed itself.
 
     Returns every row with all its columns and the remaining text. ``n_lines`` and
@@ -54,15 +58,13 @@ def dedup_lines(
     doc = F.struct(name.isNull().alias("unnamed"), name.alias("id"), F.xxhash64(text).alias("hash"))
     keyed = docs.select(doc, text, F.struct("*")).toDF("doc", "text", "row")
 
-    removals = distilled(docs.sparkSession, lambda: _removals(keyed, percent))
+    removals = distilled(docs.sparkSession, lambda: _removals(keyed.drop("row"), percent))
     release_shuffles(docs.sparkSession)
 
-    removed = F.coalesce("removed", F.array().cast("array<int>"))
-    joined = keyed.drop("text").join(removals.hint("shuffle_hash"), "doc", "left")
-    split = joined.select(
+    split = keyed.join(removals.hint("shuffle_hash"), "doc", "left").select(
         "row",
         F.split(F.col("row")[text_column], "\n").alias("lines"),
-        removed.alias("removed"),
+        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
     )
     lines = F.col("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed")
@@ -78,24 +80,29 @@ def dedup_lines(
 def _removals(docs: DataFrame, percent: int) -> DataFrame:
     """The numbers of the ``removed`` lines of each ``doc`` that has any."""
     spark = docs.sparkSession
-    lines = materialized(_lines(docs), **_TOKEN_FILES)
-    sets = materialized(_distinct_sets(lines, percent))
+    bits = ceil(log2(max(input_bytes(docs), 1) / _BYTES_PER_CELL))
+    cells = 2 ** min(max(bits, _CELL_BITS[0]), _CELL_BITS[-1])
+    # The cache keeps its lineage, so a lost executor costs only the tokenizing of its share.
+    lines = _lines(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        places = materialized(lines.drop("tokens"))
+        sets = materialized(_distinct_sets(lines, cells, percent), **_PLAIN_ENCODING)
+    finally:
+        lines.unpersist()
     release_shuffles(spark)
 
-    suspects = materialized(sets.join(_suspects(sets, percent), "line", "left_semi"))
+    suspects = materialized(sets.join(_suspects(sets, percent), "line"))
     release_shuffles(spark)
-    tokens = lines.select("line", "tokens")
-    suspects = materialized(tokens.join(suspects.hint("shuffle_hash"), "line"))
-    later = _later_matches(suspects, percent).withColumn("is_later", F.lit(True))
-
-    affected = (
-        sets.join(later, "line", "left")
-        .where(F.col("is_later") | (F.col("copies") > 1))
-        .select("digest", "check", "is_later", F.col("place").alias("first_place"))
-    )
+    words = materialized(_words_of(suspects, docs), **_PLAIN_ENCODING)
+    release_shuffles(spark)
+    later = _later_matches(suspects, words, percent).join(suspects, "line")
+
+    line = ["digest", "check"]
+    spared = sets.where(F.col("copies") > 1).select(*line, F.col("place").alias("spared"))
+    affected = spared.join(later.select(*line, F.lit(True).alias("is_later")), line, "full")
     return (
-        lookup(lines.select("digest", "check", "place"), affected, ["digest", "check"])
-        .where(F.col("is_later") | (F.col("place") != F.col("first_place")))
+        lookup(places, affected, line)
+        .where(F.col("is_later") | (F.col("place") != F.col("spared")))
         .select("place.*")
         .repartition("doc")
         .groupBy("doc")
@@ -103,24 +110,26 @@ def _removals(docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each line's ``place``, its ``tokens`` as a set, and two hashes of that set."""
+def _plain(text: str) -> Column:
+    """A text in lower case, with a space for any other white space but line feeds."""
+    return F.lower(F.regexp_replace(text, r"[\t\x0B\f\r]", " "))
+
 
-    def token(word: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(word), 64 - _TOKEN_BITS)
+def _words(line: Column | str) -> Column:
+    return F.array_except(F.split(line, " "), F.array(F.lit("")))
 
-    words = F.transform(F.split(F.lower("content"), r"\s"), token)
-    tokens = F.sort_array(F.array_except(words, F.array(token(F.lit("")))))
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each line's ``place``, two hashes that stand for it, and a token per distinct word."""
+    tokens = F.transform(_words("line"), lambda w: F.hash(w).bitwiseAND(2**_TOKEN_BITS - 1))
     return (
-        docs.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-        .where(F.col("content").rlike(r"\S"))
-        .select(F.struct("doc", "number").alias("place"), tokens.alias("tokens"))
+        docs.select("doc", F.posexplode(F.split(_plain("text"), "\n")).alias("number", "line"))
+        .where(F.trim("line") != "")
         .select(
-            F.monotonically_increasing_id().alias("line"),
-            "place",
-            "tokens",
-            F.xxhash64("tokens").alias("digest"),
-            F.xxhash64(F.lit(1), "tokens").alias("check"),
+            F.struct("doc", "number").alias("place"),
+            F.xxhash64("line").alias("digest"),
+            F.xxhash64(F.lit(1), "line").alias("check"),
+            tokens.alias("tokens"),
         )
     )
 
@@ -130,32 +139,32 @@ def _levels(lines: DataFrame, cells: int) -> DataFrame:
     occurrences = lines.select(F.explode("tokens").alias("token"))
     # Every cell is counted once more, so that none is missing from the array.
     counts = (
-        occurrences.select(F.col("token").bitwiseAND(cells - 1).alias("cell"))
-        .union(lines.sparkSession.range(cells))
-        .groupBy("cell")
+        occurrences.groupBy(F.col("token").bitwiseAND(cells - 1).alias("cell"))
         .count()
+        .union(lines.sparkSession.range(cells).select(F.col("id").cast("int"), F.lit(1)))
+        .withColumn("page", F.shiftright("cell", _PAGE_BITS))
+        .repartition("page")
+        .groupBy("page", "cell")
+        .agg(F.sum("count").alias("count"))
     )
-    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    in_order = F.sort_array(F.collect_list(F.col("cell") * 128 + level))
-    pages = counts.groupBy(F.shiftright("cell", _PAGE_BITS).alias("page")).agg(
-        F.transform(in_order, lambda entry: (entry % 128).cast("byte")).alias("levels")
+    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(_LEVELS - 1))
+    in_order = F.sort_array(F.collect_list(F.col("cell") * _LEVELS + level))
+    pages = counts.groupBy("page").agg(
+        F.transform(in_order, lambda entry: (entry % _LEVELS).cast("byte")).alias("levels")
     )
     return pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"]))
 
 
-def _distinct_sets(lines: DataFrame, percent: int) -> DataFrame:
-    """The first line with each set: its ``size``, ``prefix`` of ranks, bitmaps and ``copies``."""
-    bits = ceil(log2(max(input_bytes(lines), 1) / _BYTES_PER_CELL))
-    cells = 2 ** min(max(bits, _CELL_BITS[0]), _CELL_BITS[-1])
+def _distinct_sets(lines: DataFrame, cells: int, percent: int) -> DataFrame:
+    """The first of equal lines: its ``size``, ``prefix`` of ranks, bitmaps and ``copies``."""
 
     def rank(token: Column) -> Column:
         level = F.col("levels")[token.bitwiseAND(cells - 1)]
-        return F.shiftleft(level.cast("long"), _TOKEN_BITS).bitwiseOR(token)
+        return F.shiftleft(level, _TOKEN_BITS).bitwiseOR(token)
 
-    def bitmap(skipped_bits: int) -> Column:
+    def bitmap(mark: Callable[[Column], Column]) -> Column:
         def flipped(bits: Column, token: Column) -> Column:
-            bit = F.shiftright(token, skipped_bits).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+            return bits.bitwiseXOR(F.call_function("shiftleft", mark(token).cast("long"), token))
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flipped)
 
@@ -165,89 +174,107 @@ def _distinct_sets(lines: DataFrame, percent: int) -> DataFrame:
         "check",
         F.struct(
             "place",
-            "line",
             F.size("tokens").cast("long").alias("size"),
-            bitmap(_TOKEN_BITS - 6).alias("bitmap"),
-            bitmap(_TOKEN_BITS - 12).alias("second_bitmap"),
+            bitmap(lambda _: F.lit(1)).alias("bitmap"),
+            bitmap(lambda token: F.shiftright(token, _TOKEN_BITS - 1)).alias("high_bitmap"),
             F.slice(F.sort_array(F.transform("tokens", rank)), 1, length).alias("prefix"),
         ).alias("set"),
     )
     return (
         described.groupBy("digest", "check")
         .agg(F.count("*").alias("copies"), F.min("set").alias("set"))
-        .select("digest", "check", "copies", "set.*")
+        .select(F.monotonically_increasing_id().alias("line"), "digest", "check", "copies", "set.*")
+        .withColumn("bitmap", F.col("bitmap").bitwiseXOR(F.col("high_bitmap")))
+        .withColumnRenamed("bitmap", "low_bitmap")
     )
 
 
 def _may_match(percent: int) -> Column:
     """The filters on two prefix entries, ``a`` and ``b``, if theirs is the first common token."""
-    a, b = ({name: F.col(f"{side}_{name}") for name in _FILTERED} for side in "ab")
+    a, b = ({name: F.col(f"{side}.{name}") for name in _FILTERED} for side in "ab")
     both = a["size"] + b["size"]
-    # Each token that only one of the sets holds flips at most one bit between their bitmaps.
-    bitmaps = (
-        F.bit_count(a[name].bitwiseXOR(b[name])) * (100 + percent) <= both * (100 - percent)
-        for name in ("bitmap", "second_bitmap")
-    )
+    # Each word that only one of the lines holds flips at most one bit between their bitmaps.
+    low, high = (F.bit_count(a[half].bitwiseXOR(b[half])) for half in ("low_bitmap", "high_bitmap"))
+    bitmaps = (low + high) * (100 + percent) <= both * (100 - percent)
     lengths = F.least(a["size"], b["size"]) * 100 >= F.greatest(a["size"], b["size"]) * percent
     remaining = F.least(a["size"] - a["position"], b["size"] - b["position"])
     positions = remaining * (100 + percent) >= both * percent
-    return next(bitmaps) & next(bitmaps) & lengths & positions
-
-
-_FILTERED = ("size", "position", "bitmap", "second_bitmap")
-
-
-def _as_side(entries: DataFrame, side: str) -> DataFrame:
-    return entries.toDF(*(name if name == "rank" else f"{side}_{name}" for name in entries.columns))
+    return bitmaps & positions & lengths
 
 
 def _suspects(sets: DataFrame, percent: int) -> DataFrame:
-    """The lines that may be similar to another.
+    """The lines that may be similar to another, with the ``positions`` at which they may meet it.
 
-    The holders of a token that would crowd one task count as such without being joined here.
+    The entries of a token that would crowd one task count as such without being joined here.
     """
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded_level = ceil(log2(max(sets.count() / tasks, 64)) * _LEVELS_PER_DOUBLING)
-    crowded_rank = crowded_level << _TOKEN_BITS
-    entries = (
-        sets.select("*", F.posexplode("prefix").alias("position", "rank"))
-        .select("rank", "line", *_FILTERED)
-        .where(F.col("rank") < crowded_rank)
+    crowded_rank = min(crowded_level, _LEVELS - 1) << _TOKEN_BITS
+    entry = F.posexplode("prefix").alias("position", "rank")
+    is_crowded = F.col("rank") >= crowded_rank
+    crowded = sets.where(F.element_at("prefix", -1) >= crowded_rank).select("line", entry)
+
+    entries = sets.select("line", "size", "low_bitmap", "high_bitmap", entry).where(~is_crowded)
+    # With the same columns and null checks on both sides, the join reads one shuffle twice.
+    for name in entries.columns:
+        entries = entries.where(F.col(name).isNotNull())
+    a, b = entries.alias("a"), entries.alias("b").hint("merge")
+    is_other = (F.col("a.rank") == F.col("b.rank")) & (F.col("a.line") != F.col("b.line"))
+    return (
+        a.join(b, _may_match(percent) & is_other, "left_semi")
+        .select("line", "position")
+        .union(crowded.where(is_crowded).drop("rank"))
+        .repartition("line")
+        .groupBy("line")
+        .agg(F.collect_list("position").alias("positions"))
     )
-    a, b = _as_side(entries, "a"), _as_side(entries, "b").withColumnRenamed("rank", "b_rank")
-    is_other = (F.col("rank") == F.col("b_rank")) & (F.col("a_line") != F.col("b_line"))
-    met = a.join(b.hint("merge"), _may_match(percent) & is_other, "left_semi").select("a_line")
-    crowded = sets.where(F.element_at("prefix", -1) >= crowded_rank).select("line")
-    return crowded.union(met)
 
 
-def _later_matches(suspects: DataFrame, percent: int) -> DataFrame:
-    """The lines that are similar to an earlier one, each once."""
-    entries = suspects.select("*", F.posexplode("prefix").alias("position", "rank")).select(
-        "rank", "place", "line", *_FILTERED, F.get("prefix", F.col("position") - 1).alias("before")
+def _words_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
+    """The hashes of the ``words`` of each ``line``, from its document."""
+    wanted = (
+        suspects.select("place.*", "line")
+        .repartition("doc")
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("number", "line")).alias("wanted"))
+    )
+    return (
+        docs.join(wanted.hint("shuffle_hash"), "doc")
+        .select("wanted", F.split("text", "\n").alias("lines"))
+        .select("lines", F.inline("wanted"))
+        .select("line", F.col("lines")[F.col("number")].alias("text"))
+        .distinct()
+        .select("line", F.transform(_words(_plain("text")), lambda w: F.xxhash64(w)).alias("words"))
     )
-    a_tokens, b_tokens = (_as_side(suspects.select("line", "tokens"), side) for side in "ab")
+
+
+def _later_matches(suspects: DataFrame, words: DataFrame, percent: int) -> DataFrame:
+    """The lines that are similar to an earlier one, each once."""
+    position = F.col("position")
+    entry = F.struct("place", "line", *_FILTERED, F.get("prefix", position - 1).alias("before"))
+    entries = suspects.withColumn("position", F.explode("positions"))
+    a, b = (entries.select(F.get("prefix", position), entry).toDF("rank", side) for side in "ab")
+    a_words, b_words = (words.toDF(f"{side}_line", f"{side}_words") for side in "ab")
 
     def verified(meetings: DataFrame) -> DataFrame:
         # A pair that also shares the token before this one has already met there.
-        has_met = F.coalesce(F.col("a_before") == F.col("b_before"), F.lit(False))
+        has_met = F.coalesce(F.col("a.before") == F.col("b.before"), F.lit(False))
         pairs = (
-            meetings.where(_may_match(percent) & ~has_met & (F.col("b_place") < F.col("a_place")))
-            .select("a_line", "b_line")
+            meetings.where(_may_match(percent) & ~has_met & (F.col("b.place") < F.col("a.place")))
+            .select(F.col("a.line").alias("a_line"), F.col("b.line").alias("b_line"))
             .distinct()
         )
-        overlap = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
-        both = F.size("a_tokens").cast("long") + F.size("b_tokens")
+        overlap = F.size(F.array_intersect("a_words", "b_words")).cast("long")
+        both = F.size("a_words").cast("long") + F.size("b_words")
         return (
-            lookup(pairs, b_tokens, "b_line", derived=True)
-            .join(a_tokens, "a_line")
+            lookup(pairs, b_words, "b_line", derived=True)
+            .join(a_words, "a_line")
             .where(overlap * (100 + percent) >= both * percent)
             .select(F.col("a_line").alias("line"))
             .distinct()
         )
 
-    heads = entries.groupBy("rank").agg(F.min(F.struct(*entries.columns[1:])).alias("head"))
-    heads = _as_side(heads.select("rank", "head.*"), "b")
-    settled = materialized(verified(lookup(_as_side(entries, "a"), heads, "rank")))
-    unsettled = _as_side(entries.join(settled, "line", "left_anti"), "a")
-    return settled.union(verified(fan_out(unsettled, _as_side(entries, "b"), "rank")))
+    first_holders = b.groupBy("rank").agg(F.min("b").alias("b"))
+    settled = materialized(verified(lookup(a, first_holders, "rank")))
+    unsettled = a.join(settled, F.col("a.line") == F.col("line"), "left_anti")
+    return settled.union(verified(fan_out(unsettled, b, "rank")))
