@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -25,8 +25,10 @@ from chalkline.llm.links import (
     class_outcomes,
     copy_classes,
     link_tiles,
+    not_yet_connected,
     row_outcomes,
     tiled,
+    with_scouts,
 )
 from chalkline.llm.set_relations import similar_sets
 from chalkline.llm.words import AT_WHITE_SPACE, Words, count_words, split_words
@@ -48,6 +50,7 @@ def jaccard_join(
     shingle_words: int = 5,
     percent: int = 80,
     *,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
     tile_shingles: int = _TILE_SHINGLES,
@@ -59,6 +62,9 @@ def jaccard_join(
 
     Returns per input row its id, ``n_shingles``, ``component_id`` (the lowest id that it reaches),
     ``n_links`` (other rows linked directly) and ``kept`` (it is the first of its component).
+    Counting links takes time quadratic in the size of a group of different near copies. Without
+    ``count_links`` there is no ``n_links``, and the same components are found without comparing
+    sets that are already known to be connected.
 
     A null or wordless text has no shingles and links with nothing. Long texts are used whole.
     Repeated rows link with each other and get the same result. A null id counts as the highest,
@@ -69,24 +75,36 @@ def jaccard_join(
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")
     text = text_of(text_column)
     rows = docs.select(F.col(id_column), fingerprint(text), text).toDF("id", "digest", "text")
+    weight = F.col("size") + _SET_OVERHEAD
+
+    def linked(members: DataFrame, keys: Sequence[str], sets: DataFrame) -> DataFrame:
+        tiles = tiled(members, keys, weight, tile_shingles)
+        wanted = tiles.join(sets.select("node", "digest", "copies"), "node")
+        filled = rows.drop("id").dropDuplicates(["digest"]).join(wanted, "digest").drop("digest")
+        find = partial(_tile_links, width=shingle_words, percent=percent, once=count_links)
+        links = materialized(link_tiles(filled, keys, find))
+        release_shuffles(docs.sparkSession)
+        return links
 
     def outcomes() -> DataFrame:
         sets = materialized(_prefixed_sets(rows, shingle_words, percent))
         release_shuffles(docs.sparkSession)
         meetings = materialized(_meetings(sets, percent))
-        tiles = tiled(meetings, _ANCHORS, F.col("size") + _SET_OVERHEAD, tile_shingles)
-        wanted = tiles.join(sets.select("node", "digest", "copies"), "node")
-        filled = rows.drop("id").dropDuplicates(["digest"]).join(wanted, "digest").drop("digest")
-        find = partial(_tile_links, shingle_words=shingle_words, percent=percent)
-        links = materialized(link_tiles(filled, _ANCHORS, find))
-        release_shuffles(docs.sparkSession)
+        if count_links:
+            return class_outcomes(sets, linked(meetings, _ANCHORS, sets), "size")
+
+        scouted = materialized(with_scouts(meetings, _ANCHORS, weight, tile_shingles))
+        links = linked(scouted.withColumn("is_probe", F.col("is_scout")), _ANCHORS, sets)
+        if not (unfinished := scouted.where("is_large")).isEmpty():
+            rest = materialized(not_yet_connected(unfinished, _ANCHORS, links))
+            links = links.union(linked(rest, [*_ANCHORS, "part"], sets))
         return class_outcomes(sets, links, "size")
 
     return row_outcomes(rows.drop("text"), distilled(docs.sparkSession, outcomes)).select(
         F.col("id").alias(id_column),
         F.coalesce("size", F.lit(0)).alias("n_shingles"),
         "component_id",
-        "n_links",
+        *(["n_links"] if count_links else []),
         "kept",
     )
 
@@ -108,9 +126,9 @@ def drop_near_duplicates(
         name.isNull().alias("unnamed"), name, fingerprint(text_of(text_column)).alias("digest")
     )
     keyed = docs.select(key, text_column, F.struct("*")).toDF("key", "text", "row")
-    kept = jaccard_join(keyed, shingle_words, percent, id_column="key").where("kept")
+    judged = jaccard_join(keyed, shingle_words, percent, count_links=False, id_column="key")
     once = keyed.drop("text").dropDuplicates(["key"])
-    return once.join(kept.select("key").distinct(), "key").select("row.*")
+    return once.join(judged.where("kept").select("key").distinct(), "key").select("row.*")
 
 
 def _words(texts: list[bytes]) -> Words:
@@ -215,17 +233,13 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _tile_links(
-    batch: pa.RecordBatch, bounds: np.ndarray, shingle_words: int, percent: int
+    batch: pa.RecordBatch, bounds: np.ndarray, width: int, percent: int, once: bool
 ) -> TileLinks:
     nodes, low, high, is_probe, is_target = (
         batch[name].to_numpy(zero_copy_only=False)
         for name in ("node", *_ANCHORS, "is_probe", "is_target")
     )
-    sets = (
-        tokens
-        for _, texts in chunks(batch["text"])
-        for tokens in _shingle_sets(texts, shingle_words)
-    )
+    sets = (tokens for _, texts in chunks(batch["text"]) for tokens in _shingle_sets(texts, width))
     for first, last in pairwise(bounds):
         tile = slice(first, last)
         members = [next(sets) for _ in range(first, last)]
@@ -233,7 +247,7 @@ def _tile_links(
             left = np.repeat(list(answers), [len(found) for found in answers.values()])
             right = np.concatenate(list(answers.values()))
             counted = is_target[tile][right]
-            if low[first] == high[first]:
+            if once and low[first] == high[first]:
                 # Under one anchor, every pair meets in both directions.
                 counted &= nodes[tile][left] < nodes[tile][right]
             yield tile, left[counted], right[counted]

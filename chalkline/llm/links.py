@@ -74,6 +74,39 @@ def tiled(members: DataFrame, keys: Sequence[str], weight: Column, limit: int) -
     )
 
 
+def with_scouts(members: DataFrame, keys: Sequence[str], weight: Column, limit: int) -> DataFrame:
+    """Flag the probes of each group's first row of tiles, and whether the group has more rows."""
+    height = F.ceil(F.sum(F.when(F.col("is_probe"), weight)) / limit).alias("height")
+    return (
+        lookup(members, members.groupBy(*keys).agg(height).dropna(), keys)
+        .withColumn("is_scout", F.col("is_probe") & (F.xxhash64("node") % F.col("height") == 0))
+        .withColumn("is_large", F.col("height") > 1)
+        .drop("height")
+    )
+
+
+def not_yet_connected(members: DataFrame, keys: Sequence[str], links: DataFrame) -> DataFrame:
+    """The meetings of these groups, less those within each group's largest known component.
+
+    What remains is divided by ``part``: its outsiders probe all targets, and its insiders probe
+    the outsiders. That is little where a group consists of near copies.
+    """
+    roots = lowest_reachable(links.select("node", "root"))
+    rooted = materialized(
+        members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    )
+    sizes = rooted.groupBy(*keys, "root").count()
+    largest = sizes.groupBy(*keys).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    is_insider, part = F.col("root") == F.col("largest"), F.col("part")
+    return (
+        lookup(rooted, largest, keys)
+        .withColumn("part", F.explode(F.lit([0, 1])))
+        .withColumn("is_probe", F.col("is_probe") & (is_insider == (part == 1)))
+        .withColumn("is_target", F.col("is_target") & ((part == 0) | ~is_insider))
+        .drop("root", "largest")
+    )
+
+
 def link_tiles(
     tiles: DataFrame, keys: Sequence[str], find: Callable[[pa.RecordBatch, np.ndarray], TileLinks]
 ) -> DataFrame:

@@ -69,6 +69,15 @@ def test_families_and_odd_rows(spark, no_broadcast, width, percent, tile_shingle
     assert same_rows(found, brute_force.jaccard_join(rows, width, percent))
 
 
+def test_components_are_the_same_without_counting_links(spark, no_broadcast):
+    rows = [*enumerate(Prose(7).families([250, 30, 2, 1], [90], 3)), *ODD_ROWS]
+
+    found = jaccard_join(documents(spark, rows), count_links=False, tile_shingles=5000)
+
+    expected = [row[:3] for row in brute_force.jaccard_join(rows, 5, 80)]
+    assert same_rows(found.drop("kept").collect(), expected)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = Prose(1).sample([f"w{number}" for number in range(100)], 22)
     rows = [(at, " ".join(words[:count])) for at, count in enumerate([22, 20, 12, 10])]
