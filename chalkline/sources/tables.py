@@ -105,11 +105,16 @@ def load_tables(spark: SparkSession, source: Source) -> Tables:
     return Tables(open_table)
 
 
+def arrived(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """The rows that a followed export holds right now. Its folder may still be without files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+
+
 def stream_table(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the export ``<name>.parquet`` as a stream of the files that arrive in it."""
-    if not spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet").isEmpty():
+    if not arrived(spark, source, name).isEmpty():
         checked_export(spark, source, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:

@@ -13,7 +13,7 @@ from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
 from chalkline.sources.ranged import RangedTable
 from chalkline.sources.scratch import materialized, output_folder
-from chalkline.sources.tables import load_tables, stream_table
+from chalkline.sources.tables import arrived, stream_table
 from chalkline.streaming.runner import run_batches
 
 _RESPONSES = (
@@ -40,9 +40,9 @@ def stream_first_day_response(
     path = f"{output_folder(spark, target)}/live_first_day_response"
     responses = RangedTable(spark, path, "assignment_id", _RESPONSES, keep_versions)
     unmatched = RangedTable(spark, f"{path}_unmatched", "assignment_id", _UNMATCHED, keep_versions)
-    at_start = load_tables(spark, source)
-    for table in (responses, unmatched):
-        table.size_ranges(at_start.assignments)
+    so_far = [arrived(spark, source, name) for name in ("assignments", "answers")]
+    responses.size_ranges(so_far[0])
+    unmatched.size_ranges(stack(so_far))
 
     def upsert(events: DataFrame, batch_id: int) -> None:
         if unmatched.has_batch(batch_id):

@@ -176,3 +176,11 @@ def test_a_batch_of_one_row_rewrites_one_range(spark, tmp_path, stream, table, f
 
     assert len(before) == len(ids)
     assert len(before - files_of(spark, f"{tmp_path}/{table}")) == 1
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    source = tmp_path / "feed"
+    for feed in ("assignments", "answers"):
+        (source / f"{feed}.parquet").mkdir(parents=True)
+
+    assert stream_first_day_response(spark, str(source), str(tmp_path)).collect() == []
