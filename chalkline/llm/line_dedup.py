@@ -259,7 +259,7 @@ def _later_matches(suspects: DataFrame, words: DataFrame, percent: int) -> DataF
     def verified(meetings: DataFrame) -> DataFrame:
         # A pair that also shares the token before this one has already met there.
         has_met = F.coalesce(F.col("a.before") == F.col("b.before"), F.lit(False))
-        pairs = (
+        pairs = materialized(
             meetings.where(_may_match(percent) & ~has_met & (F.col("b.place") < F.col("a.place")))
             .select(F.col("a.line").alias("a_line"), F.col("b.line").alias("b_line"))
             .distinct()
@@ -267,8 +267,7 @@ def _later_matches(suspects: DataFrame, words: DataFrame, percent: int) -> DataF
         overlap = F.size(F.array_intersect("a_words", "b_words")).cast("long")
         both = F.size("a_words").cast("long") + F.size("b_words")
         return (
-            lookup(pairs, b_words, "b_line", derived=True)
-            .join(a_words, "a_line")
+            lookup(lookup(pairs, b_words, "b_line"), a_words, "a_line", spot_in=pairs)
             .where(overlap * (100 + percent) >= both * percent)
             .select(F.col("a_line").alias("line"))
             .distinct()
