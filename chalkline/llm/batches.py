@@ -24,6 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 # Texts are worked on in chunks whose intermediate arrays stay in the processor's cache.
 _CHUNK_BYTES = 2**18
 _PART_CELLS = 2**15
+_BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 
 class Shared:
@@ -63,6 +64,33 @@ def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[tuple[slice, l
         yield slice(first, last), byte_strings(texts[first:last])
 
 
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow``, after which a task leaves its worker as small as it found it."""
+
+    def task(batches: Batches) -> Batches:
+        yield from compute(batches)
+        _release_memory()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send texts in small batches.
+
+    A batch is held several times outside the heap, on both sides. The setting has to stay, as it is
+    read when a result is computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    # Workers are reused, and their allocators would keep the peak of every task that they ran.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_computed(
     rows: DataFrame,
     schema: str,
@@ -86,8 +114,10 @@ def with_computed(
             as_array(compute(chunk, *(column[at] for column in columns)))
             for at, chunk in chunks(texts)
         ]
+        _release_memory()
         return pa.concat_arrays(parts or [pa.array([], kind)])
 
+    _limit_batches(rows.sparkSession)
     result = F.arrow_udf(computed, fields)(text, *others)
     return rows.withColumns({name: result[name] for name in fields.names})
 
@@ -115,7 +145,7 @@ def map_groups(
         for batch in unfinished:
             yield from compute(batch, np.array([0, len(batch)]))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(regrouped, schema)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), regrouped, schema)
 
 
 def reduced(
@@ -152,7 +182,7 @@ def reduced(
         yield from (batch_of(*part) for part in parts.items())
 
     total = np.zeros(shape, dtype)
-    parts = rows.mapInArrow(gathered, schema).repartition("start").mapInArrow(merged, schema)
+    parts = map_batches(rows, gathered, schema).repartition("start").mapInArrow(merged, schema)
     for start, cells in parts.collect():
         total.ravel()[start : start + _PART_CELLS] = np.frombuffer(cells, dtype)
     return total

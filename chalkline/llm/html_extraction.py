@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.batches import Batches, byte_strings, text_of
+from chalkline.llm.batches import Batches, byte_strings, map_batches, text_of
 from chalkline.llm.dom import parse_html
 from chalkline.llm.url_filter import url_host
 from chalkline.llm.wrappers import main_texts
@@ -67,7 +67,7 @@ def extract_main_text(
             yield cohort.select(["id", "url"]).append_column("text", texts)
 
     schema = f"id {rows.dtypes[0][1]}, url string, text string"
-    return dealt.mapInArrow(extracted, schema).toDF(id_column, url_column, "text")
+    return map_batches(dealt, extracted, schema).toDF(id_column, url_column, "text")
 
 
 def _cohorts(batches: Batches, most_pages: int) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import bounds_of, run_bounds
-from chalkline.llm.batches import Batches, Shared, chunks, reduced, text_of, with_computed
+from chalkline.llm.batches import (
+    Batches,
+    Shared,
+    chunks,
+    map_batches,
+    reduced,
+    text_of,
+    with_computed,
+)
 from chalkline.sources.scratch import materialized, scratch_scope
 
 UNDETERMINED = "und"
@@ -63,7 +71,7 @@ def train_language_filters(
     rows = rows.toDF("lang", "text").dropna(subset="lang")
     with scratch_scope():
         counts = materialized(
-            rows.mapInArrow(_gram_counts, "lang string, gram long, count long")
+            map_batches(rows, _gram_counts, "lang string, gram long, count long")
             .groupBy("lang", "gram")
             .agg(F.sum("count").alias("count"))
         )

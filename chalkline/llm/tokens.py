@@ -17,10 +17,11 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from chalkline.llm.arrays import bounds_of
-from chalkline.llm.batches import Batches, chunks, text_of
+from chalkline.llm.batches import BATCH_BYTES, Batches, chunks, map_batches, text_of
 
 ID_BYTES = 4
-_CHUNK_BYTES = 2**23
+# The more text is tokenized at once, the fewer of its words are distinct.
+_CHUNK_BYTES = 2 * BATCH_BYTES
 
 # A byte-level vocabulary writes these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -84,7 +85,7 @@ def token_pieces(
                 yield pa.record_batch(columns, names=["id", "piece", "start", "length", "ids"])
 
     schema = f"id {rows.dtypes[0][1]}, piece int, start long, length long, ids binary"
-    return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
+    return map_batches(rows, cut, schema).withColumnRenamed("id", id_column)
 
 
 def _word_ranks(definition: str) -> dict[bytes, int] | None:
