@@ -5,8 +5,8 @@ Detection" (2008), with the bitmap filter of Sandes, Teodoro and Melo (2020). Ev
 built-in Spark expression.
 
 1. Each line's words are ordered by rarity. Equal lines are joined as one.
-2. A semi-join of the prefixes keeps the lines for which any other passes the filters. Most have
-   none, and only the rest have their words fetched.
+2. Semi-joins of the prefixes keep the lines for which any other passes the filters. Most have none,
+   and only the rest have their words fetched.
 3. Those are verified against the first holder of each prefix token, which settles large groups of
    near copies in linear time. Only what remains is verified against all earlier holders.
 """
@@ -32,7 +32,10 @@ _LEVELS, _LEVELS_PER_DOUBLING = 64, 2
 _CELL_BITS = range(8, 23)
 _BYTES_PER_CELL = 512
 _PAGE_BITS = 12
-_FILTERED = ("size", "position", "low_bitmap", "high_bitmap")
+# From this many words on, a bitmap of 64 bits is too full to tell lines apart, and gets 64 more.
+_WIDE_BITMAP_WORDS = 48
+_FILTERED = ("size", "position", "bitmap", "high_bitmap")
+_OTHER_SPACES = "\t\v\f\r"
 _PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
@@ -112,7 +115,10 @@ def _removals(docs: DataFrame, percent: int) -> DataFrame:
 
 def _plain(text: str) -> Column:
     """A text in lower case, with a space for any other white space but line feeds."""
-    return F.lower(F.regexp_replace(text, r"[\t\x0B\f\r]", " "))
+    plain = F.lower(text)
+    for space in _OTHER_SPACES:
+        plain = F.replace(plain, F.lit(space), F.lit(" "))
+    return plain
 
 
 def _words(line: Column | str) -> Column:
@@ -159,7 +165,8 @@ def _distinct_sets(lines: DataFrame, cells: int, percent: int) -> DataFrame:
     """The first of equal lines: its ``size``, ``prefix`` of ranks, bitmaps and ``copies``."""
 
     def rank(token: Column) -> Column:
-        level = F.col("levels")[token.bitwiseAND(cells - 1)]
+        # Spark sorts an array without boxing its elements only if none can be null.
+        level = F.coalesce(F.col("levels")[token.bitwiseAND(cells - 1)], F.lit(0))
         return F.shiftleft(level, _TOKEN_BITS).bitwiseOR(token)
 
     def bitmap(mark: Callable[[Column], Column]) -> Column:
@@ -168,15 +175,17 @@ def _distinct_sets(lines: DataFrame, cells: int, percent: int) -> DataFrame:
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flipped)
 
+    size = F.size("tokens").cast("long")
+    high_bitmap = bitmap(lambda token: F.shiftright(token, _TOKEN_BITS - 1))
     length = F.expr(f"size(tokens) * {100 - percent}L div 100 + 1").cast("int")
     described = lines.withColumn("levels", _levels(lines, cells).scalar()).select(
         "digest",
         "check",
         F.struct(
             "place",
-            F.size("tokens").cast("long").alias("size"),
+            size.alias("size"),
             bitmap(lambda _: F.lit(1)).alias("bitmap"),
-            bitmap(lambda token: F.shiftright(token, _TOKEN_BITS - 1)).alias("high_bitmap"),
+            F.when(size >= _WIDE_BITMAP_WORDS, high_bitmap).otherwise(0).alias("high_bitmap"),
             F.slice(F.sort_array(F.transform("tokens", rank)), 1, length).alias("prefix"),
         ).alias("set"),
     )
@@ -184,19 +193,23 @@ def _distinct_sets(lines: DataFrame, cells: int, percent: int) -> DataFrame:
         described.groupBy("digest", "check")
         .agg(F.count("*").alias("copies"), F.min("set").alias("set"))
         .select(F.monotonically_increasing_id().alias("line"), "digest", "check", "copies", "set.*")
-        .withColumn("bitmap", F.col("bitmap").bitwiseXOR(F.col("high_bitmap")))
-        .withColumnRenamed("bitmap", "low_bitmap")
     )
 
 
 def _may_match(percent: int) -> Column:
     """The filters on two prefix entries, ``a`` and ``b``, if theirs is the first common token."""
     a, b = ({name: F.col(f"{side}.{name}") for name in _FILTERED} for side in "ab")
-    both = a["size"] + b["size"]
-    # Each word that only one of the lines holds flips at most one bit between their bitmaps.
-    low, high = (F.bit_count(a[half].bitwiseXOR(b[half])) for half in ("low_bitmap", "high_bitmap"))
-    bitmaps = (low + high) * (100 + percent) <= both * (100 - percent)
-    lengths = F.least(a["size"], b["size"]) * 100 >= F.greatest(a["size"], b["size"]) * percent
+    both, shorter = a["size"] + b["size"], F.least(a["size"], b["size"])
+
+    def is_near(differences: Column) -> Column:
+        return differences * (100 + percent) <= both * (100 - percent)
+
+    # Each word that only one of the lines holds flips at most one bit between their bitmaps. The
+    # high bitmap has half of the words, so the two halves can be counted apart.
+    flips, high = (a[name].bitwiseXOR(b[name]) for name in ("bitmap", "high_bitmap"))
+    wide_flips = F.bit_count(high) + F.bit_count(flips.bitwiseXOR(high))
+    bitmaps = is_near(F.bit_count(flips)) & ((shorter < _WIDE_BITMAP_WORDS) | is_near(wide_flips))
+    lengths = shorter * 100 >= F.greatest(a["size"], b["size"]) * percent
     remaining = F.least(a["size"] - a["position"], b["size"] - b["position"])
     positions = remaining * (100 + percent) >= both * percent
     return bitmaps & positions & lengths
@@ -214,14 +227,9 @@ def _suspects(sets: DataFrame, percent: int) -> DataFrame:
     is_crowded = F.col("rank") >= crowded_rank
     crowded = sets.where(F.element_at("prefix", -1) >= crowded_rank).select("line", entry)
 
-    entries = sets.select("line", "size", "low_bitmap", "high_bitmap", entry).where(~is_crowded)
-    # With the same columns and null checks on both sides, the join reads one shuffle twice.
-    for name in entries.columns:
-        entries = entries.where(F.col(name).isNotNull())
-    a, b = entries.alias("a"), entries.alias("b").hint("merge")
-    is_other = (F.col("a.rank") == F.col("b.rank")) & (F.col("a.line") != F.col("b.line"))
+    entries = sets.select("line", "size", "bitmap", "high_bitmap", entry).where(~is_crowded)
     return (
-        a.join(b, _may_match(percent) & is_other, "left_semi")
+        _with_partners(entries, percent)
         .select("line", "position")
         .union(crowded.where(is_crowded).drop("rank"))
         .repartition("line")
@@ -230,6 +238,24 @@ def _suspects(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _with_partners(entries: DataFrame, percent: int) -> DataFrame:
+    """The prefix entries that pass the filters with an entry of another line.
+
+    The shorter line of a pair has the first common token within a shorter prefix, whose tokens are
+    rarer. Only those are indexed. The entries that find one there then name their partners.
+    """
+    # Every row passes this filter. Spark moves nothing below it, so all sides share one shuffle.
+    entries = entries.repartition("rank").where(F.spark_partition_id() >= 0)
+    position = F.col("position").cast("long")
+    index = entries.where(position * (100 + percent) <= F.col("size") * (100 - percent))
+
+    a, meets = entries.alias("a"), F.col("a.rank") == F.col("b.rank")
+    is_same, may_match = F.col("a.line") == F.col("b.line"), _may_match(percent)
+    longer = a.join(index.alias("b").hint("merge"), meets & may_match & ~is_same, "left_semi")
+    found = longer.alias("b").hint("shuffle_hash")
+    return a.join(found, meets & (is_same | may_match), "left_semi")
+
+
 def _words_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     """The hashes of the ``words`` of each ``line``, from its document."""
     wanted = (

@@ -31,6 +31,22 @@ def test_the_threshold_is_inclusive_and_removed_lines_still_count(spark):
     assert sorted(found.collect()) == [(1, "a b c d", 2, [1]), (2, "\na b c", 4, [0, 1])]
 
 
+@pytest.mark.parametrize("longer_first", [True, False])
+def test_lines_of_unequal_length_on_either_side_of_the_threshold(spark, no_broadcast, longer_first):
+    # The added words are the rarest, which puts the first common one at the very end of a prefix.
+    lines = []
+    for size in range(4, 100):
+        for added in (size // 4, size // 4 + 1):
+            words = [f"w{size}-{added}-{at}" for at in range(size + added)]
+            lines += [" ".join(words[:size]), "\t\v\f\r"[size % 4].join(words)]
+    rows = list(enumerate(reversed(lines) if longer_first else lines))
+
+    found = dict(dedup_lines(documents(spark, rows)).select("doc_id", "text").collect())
+
+    assert found == brute_force.without_later_lines(rows, 80)
+    assert list(found.values()).count("") == len(rows) // 4
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, ODD_ROWS, clashing=["doc", "row", "lines", "removed", "n_lines"])
 
