@@ -71,6 +71,25 @@ def test_recall_of_planted_copies_excerpts_and_paraphrases(spark, shard_bytes):
         assert sum(hits) >= least_recall * len(hits), kind
 
 
+def test_recall_of_the_shortest_excerpts(spark):
+    prose = Prose(5)
+    items = [prose.words(prose.randint(40, 70)) for _ in range(300)]
+
+    def quoting(item, count):
+        start = prose.randrange(len(item) - count)
+        quoted = " ".join(item[start : start + count])
+        return f"{prose.text(prose.randrange(90))} quote {quoted} unquote {prose.text(50)}"
+
+    texts = [quoting(item, count) for count in (13, 12) for item in items]
+    docs = documents(spark, list(enumerate(texts)))
+
+    judged = find_contamination(docs, benchmark_of(spark, list(enumerate(map(" ".join, items)))))
+
+    found = {row.doc_id for row in judged.where("contaminated").collect()}
+    assert found <= set(range(len(items)))
+    assert len(found) >= 0.9 * len(items)
+
+
 def test_a_paraphrase_needs_its_answer(spark):
     # The question is made up for the test.
     question = "which river flows through the old capital of the northern kingdom of Velmar"
