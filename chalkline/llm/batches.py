@@ -85,6 +85,13 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def shrink_heaps(spark: SparkSession) -> None:
+    """Let the executors return the heap that earlier joins grew, to make room for Python workers."""
+    slots = spark.sparkContext.defaultParallelism
+    collection = F.java_method(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(slots, numPartitions=slots).select(collection).collect()
+
+
 def _release_memory() -> None:
     # Workers are reused, and their allocators would keep the peak of every task that they ran.
     pa.default_memory_pool().release_unused()
