@@ -86,8 +86,23 @@ def test_recall_of_the_shortest_excerpts(spark):
     judged = find_contamination(docs, benchmark_of(spark, list(enumerate(map(" ".join, items)))))
 
     found = {row.doc_id for row in judged.where("contaminated").collect()}
-    assert found <= set(range(len(items)))
-    assert len(found) >= 0.9 * len(items)
+    assert found == set(range(len(items)))
+
+
+@pytest.mark.parametrize(
+    ("length", "quoted", "kind"), [(70, slice(25, 38), "excerpt"), (9, slice(9), "copy")]
+)
+def test_a_quotation_that_a_third_of_the_documents_share(spark, length, quoted, kind):
+    prose = Prose(6)
+    items = [prose.words(length) for _ in range(20)]
+    middles = [" ".join(items[0][quoted]), "", ""] * 100
+    texts = [f"{prose.text(prose.randrange(400))} {middle} {prose.text(300)}" for middle in middles]
+    docs = documents(spark, list(enumerate(texts)))
+
+    judged = find_contamination(docs, benchmark_of(spark, list(enumerate(map(" ".join, items)))))
+
+    found = judged.selectExpr("doc_id", "inline(leaks)").select("doc_id", "item_id", "kind")
+    assert same_rows(found.collect(), [(at, 0, kind) for at in range(0, len(texts), 3)])
 
 
 def test_a_paraphrase_needs_its_answer(spark):
