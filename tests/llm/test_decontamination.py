@@ -117,6 +117,26 @@ def test_a_paraphrase_needs_its_answer(spark):
     assert found.select("doc_id", "leaks.kind").collect() == [(1, ["paraphrase"])]
 
 
+def test_a_short_item_counts_only_whole_and_with_its_answer(spark):
+    # The questions and the texts are made up for the test.
+    items = [(1, "Who founded Velmar?", "Queen Oskel"), (2, "Red or blue?", "red"), (3, "Why?", "")]
+    texts = [
+        "Who founded Velmar? Queen Oskel.",
+        f"who founded velmar {Prose(7).text(200)} answers: queen oskel",
+        "Red or blue? Red.",
+        "Who founded Velmar? A queen.",
+        "Who first founded Velmar? Queen Oskel.",
+        "Red or blue? Why? Red or blue?",
+    ]
+    benchmark = spark.createDataFrame(items, ["item_id", "text", "solution"])
+    docs = documents(spark, list(enumerate(texts)))
+
+    judged = find_contamination(docs, benchmark, answer_column="solution")
+
+    found = judged.selectExpr("doc_id", "inline(leaks)").select("doc_id", "item_id", "kind")
+    assert same_rows(found.collect(), [(0, 1, "copy"), (1, 1, "copy"), (2, 2, "copy")])
+
+
 def test_odd_rows_and_clashing_columns(spark, no_broadcast):
     prose = Prose(3)
     item = prose.text(30)
