@@ -7,18 +7,17 @@ as the paragraphs of an article, are one run and fill one slot.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
+
 from chalkline.llm.dom import TEXT, Node
 
 # Labels of running text. Among varying text they belong to the article even when they repeat.
 _PARAGRAPHS = frozenset((TEXT, *"blockquote h1 h2 h3 h4 h5 h6 p pre".split()))
 _PROSE = _PARAGRAPHS | {"dl", "figure", "ol", "table", "ul"}
-# A template surrounds its content, so only this many runs at either end of an element are aligned.
-# Those in between have no slot, and count as varying.
-_ALIGNED_RUNS = 24
 _MAIN_SHARE = 2 / 3
 
 
@@ -32,6 +31,7 @@ class Run:
         children = (child for node in nodes for child in node.children)
         alike = groupby(children, lambda child: (child.label, child.is_furniture))
         self.children = [Run(list(group)) for _, group in alike]
+        self.shape = _shape(self)
         self.size = sum(map(len, self.texts)) + sum(child.size for child in self.children)
         self.linked = sum(part.linked for part in (*nodes, *self.children))
         self.content = hash((*self.texts, *(child.content for child in self.children)))
@@ -47,48 +47,78 @@ class Slot:
     def __init__(self, label: str) -> None:
         self.label = label
         self.children: list[Slot] = []
+        self.shape = _shape(self)
         self.fillings: Counter[int] = Counter()
 
     def absorb(self, run: Run) -> None:
         """Count a page's run here, and give slots to its children, new ones where none matches."""
         run.slot = self
         self.fillings[run.content] += 1
-        runs = _outer(run.children)
-        matched = dict(_matching(_outer(self.children), runs)[1])
+        matched = dict(_Matcher().pairs(self.children, run.children))
         at = 0
-        for child in runs:
+        for child in run.children:
             if child in matched:
                 at = self.children.index(matched[child], at)
             else:
                 self.children.insert(at, Slot(child.label))
             self.children[at].absorb(child)
             at += 1
+        self.shape = _shape(self)
 
 
-def matching_size(slot: Slot, run: Run) -> int:
-    """The most pairs of nodes that can be matched while keeping labels, parents and order."""
-    if slot.label != run.label:
-        return 0
-    return 1 + _matching(_outer(slot.children), _outer(run.children))[0]
+def _shape(tree: Run | Slot) -> int:
+    """A hash of the tree's labels and their arrangement."""
+    return hash((tree.label, *(child.shape for child in tree.children)))
 
 
-def _matching(slots: list[Slot], runs: list[Run]) -> tuple[int, tuple[tuple[Run, Slot], ...]]:
-    """The best order-keeping matching of two forests: its size, and the pairs of roots in it."""
-    best = [(0, ())] * (len(runs) + 1)
-    for slot in slots:
-        above, best = best, [(0, ())]
+def matching_size(slot: Slot, run: Run) -> int:
+    """The most pairs of nodes that can be matched while keeping labels, parents and order."""
+    return _Matcher().size(slot, run) if slot.label == run.label else 0
+
+
+class _Matcher:
+    """Matches whole forests. Only equal labels are compared, and each pair of shapes only once."""
+
+    def __init__(self) -> None:
+        self._sizes: dict[tuple[int, int], int] = {}
+
+    def size(self, slot: Slot, run: Run) -> int:
+        """The size of the best matching of two trees whose roots have the same label."""
+        if not (slot.children and run.children):
+            return 1
+        if (shapes := (slot.shape, run.shape)) not in self._sizes:
+            self._sizes[shapes] = 1 + int(self._prefix_sizes(slot.children, run.children)[-1])
+        return self._sizes[shapes]
+
+    def pairs(self, slots: list[Slot], runs: list[Run]) -> list[tuple[Run, Slot]]:
+        """The roots in a best order-keeping matching, found by halving (Hirschberg, 1975)."""
+        if len(slots) >= len(runs) and all(a.shape == b.shape for a, b in zip(slots, runs)):
+            return list(zip(runs, slots))
+        if len(slots) <= 1:
+            alike = [(run, slot) for slot in slots for run in runs if run.label == slot.label]
+            return sorted(alike, key=lambda pair: -self.size(pair[1], pair[0]))[:1]
+        early, late = slots[: len(slots) // 2], slots[len(slots) // 2 :]
+        before = self._prefix_sizes(early, runs)
+        sizes = before + self._prefix_sizes(late[::-1], runs[::-1])[::-1]
+        # Among equally large matchings, early slots and early runs go first.
+        cut = np.where(sizes == sizes.max(), before, -1).argmax()
+        return self.pairs(early, runs[:cut]) + self.pairs(late, runs[cut:])
+
+    def _prefix_sizes(self, slots: list[Slot], runs: list[Run]) -> np.ndarray:
+        """The size of the best matching of all the slots with the first 0, 1, 2, ... runs."""
+        by_label = defaultdict(dict)
         for at, run in enumerate(runs):
-            choice = best[at] if best[at][0] > above[at + 1][0] else above[at + 1]
-            if (size := above[at][0] + matching_size(slot, run)) > choice[0]:
-                choice = size, (*above[at][1], (run, slot))
-            best.append(choice)
-    return best[-1]
-
-
-def _outer(children: list) -> list:
-    if len(children) <= 2 * _ALIGNED_RUNS:
-        return children
-    return children[:_ALIGNED_RUNS] + children[-_ALIGNED_RUNS:]
+            by_label[run.label].setdefault(run.shape, at)
+        first_alike = np.array([by_label[run.label][run.shape] for run in runs], np.intp)
+        best = np.zeros(len(runs) + 1, np.int32)
+        for slot in slots:
+            if slot.label in by_label:
+                sizes = np.zeros(len(runs), np.int32)
+                for at in by_label[slot.label].values():
+                    sizes[at] = self.size(slot, runs[at])
+                best[1:] = np.maximum(best[1:], best[:-1] + sizes[first_alike])
+                np.maximum.accumulate(best, out=best)
+        return best
 
 
 def main_texts(pages: list[Node], least_pages: int) -> list[str]:
@@ -116,8 +146,6 @@ class _ContentReader:
         return self._texts(self._main_region(page))
 
     def _is_constant(self, run: Run) -> bool:
-        if run.slot is None:
-            return False
         pages = run.slot.fillings[run.content]
         return pages >= self._least_pages and 2 * pages > run.slot.fillings.total()
 

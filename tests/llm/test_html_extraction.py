@@ -67,6 +67,22 @@ def test_boilerplate_is_learned_from_other_pages_but_not_from_copies():
     assert main_texts([parse_html(page) for page in pages], 3) == list(texts)
 
 
+def sectioned_page(prose, before, after, box):
+    """An article with a box between its sections, and the article's text."""
+    blocks = [prose.text(8) for _ in range(2 * (before + after))]
+    sections = [f"<h2>{title}</h2><p>{text}</p>" for title, text in zip(blocks[::2], blocks[1::2])]
+    sections.insert(before, box)
+    return f"<article>{''.join(sections)}</article>", "\n".join(blocks)
+
+
+@pytest.mark.parametrize("sections", [5, 15, 400])
+def test_a_constant_box_goes_from_the_middle_of_pages_of_any_length(sections):
+    prose, box = Prose(3), "<div>Tell all your friends about this story.</div>"
+    pages = [sectioned_page(prose, sections + more, sections + more, box) for more in (1, 0, 3, 2)]
+
+    assert main_texts([parse_html(html) for html, _ in pages], 3) == [text for _, text in pages]
+
+
 def test_tree_matching_keeps_order_and_parents():
     wrapper = Slot("body")
     wrapper.absorb(Run([parse_html("<h1>a</h1><div><p>b</p><ul><li>c</ul></div>")]))
