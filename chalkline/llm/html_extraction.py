@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.batches import Batches, byte_strings, map_batches, text_of
+from chalkline.llm.batches import (
+    Batches,
+    byte_strings,
+    fingerprint,
+    map_batches,
+    map_groups,
+    text_of,
+    with_computed,
+)
 from chalkline.llm.dom import parse_html
 from chalkline.llm.url_filter import url_host
-from chalkline.llm.wrappers import main_texts
+from chalkline.llm.wrappers import (
+    Run,
+    induce_wrapper,
+    main_text,
+    nodes_of,
+    outline_of,
+    paths_of,
+    stable_hash,
+    text_hash,
+)
 from chalkline.operators.joins import lookup
-from chalkline.sources.scratch import materialized
+from chalkline.sources.scratch import distilled, materialized, release_shuffles
 
-_COHORT_BYTES = 2**24
-_COHORT = ("host", "cohort")
+_PAGE = ("host", "page")
+_PLACE = ("host", "place")
 
 
 def extract_main_text(
@@ -30,11 +48,13 @@ def extract_main_text(
 ) -> DataFrame:
     """Per input row its id and URL, and as ``text`` the article without the site's template.
 
-    The pages of a host are dealt into cohorts of about ``cohort_pages``, however large the host,
-    and each cohort induces a wrapper from all its pages. A node is template if most of the pages
-    that have it, and ``least_pages`` at least, fill it alike. The article is the region with most
-    of the varying text. Menus, adverts and comments vary too; they are told by their markup, their
-    links and their place. Running text stays in the article even where other pages repeat it.
+    A host has one wrapper, induced from all its pages: their different trees are aligned in cohorts
+    of about ``cohort_pages``, and so are the cohorts' wrappers, until one is left. A node is
+    template if most of the host's pages that have its slot, and ``least_pages`` at least, fill it
+    alike. The same goes for its path of labels, since a box that moves has several slots. The
+    article is the region with most of the varying text. Menus, adverts and comments vary too; they
+    are told by their markup, their links and their place. Running text stays in the article even
+    where other pages repeat it.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds. Null, empty or textless HTML gives an empty text. Broken and long pages
@@ -48,39 +68,95 @@ def extract_main_text(
     rows = pages.select(
         F.col(id_column), url, text_of(html_column), F.xxhash64(url_host(text_of(url_column)))
     ).toDF("id", "url", "html", "host")
-    large_hosts = materialized(rows.groupBy("host").count().where(F.col("count") > cohort_pages))
-    cohorts = F.coalesce(F.ceil(F.col("count") / cohort_pages), F.lit(1))
-    dealt = (
-        lookup(rows, large_hosts, "host", "left")
-        .withColumn("draw", F.xxhash64("id", "url", "html"))
-        .withColumn("cohort", F.pmod("draw", cohorts))
-        .repartition(*_COHORT)
-        .sortWithinPartitions(*_COHORT, "draw")
-        .select("id", "url", "html", *_COHORT)
-    )
+    rows = rows.withColumn("page", fingerprint(F.col("html")))
+    spark, cohort_size = pages.sparkSession, max(cohort_pages, 2)
+    constant = distilled(spark, lambda: _constant_runs(_fillings(rows, cohort_size), least_pages))
+    release_shuffles(spark)
 
     def extracted(batches: Batches) -> Batches:
-        for cohort in _cohorts(batches, 4 * cohort_pages):
-            sources = byte_strings(cohort["html"])
-            trees = [parse_html(html.decode(errors="replace")) for html in sources]
-            texts = pa.array(main_texts(trees, least_pages), cohort["html"].type)
-            yield cohort.select(["id", "url"]).append_column("text", texts)
+        for batch in batches:
+            texts = map(_text, byte_strings(batch["html"]), batch["runs"].to_pylist())
+            texts = pa.array(list(texts), batch["html"].type)
+            yield batch.select(["id", "url"]).append_column("text", texts)
 
+    judged = lookup(rows, constant, _PAGE, "left").select("id", "url", "html", "runs")
     schema = f"id {rows.dtypes[0][1]}, url string, text string"
-    return map_batches(dealt, extracted, schema).toDF(id_column, url_column, "text")
-
-
-def _cohorts(batches: Batches, most_pages: int) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted rows by cohort. One that comes out too large to hold is taken in parts."""
-    held, current, pages, size = [], None, 0, 0
-    for batch in batches:
-        first = 0
-        keys = zip(*(batch[name].to_pylist() for name in _COHORT))
-        for at, (key, html) in enumerate(zip(keys, batch["html"])):
-            if pages and (key != current or pages >= most_pages or size >= _COHORT_BYTES):
-                yield pa.concat_batches([*held, batch[first:at]])
-                held, first, pages, size = [], at, 0, 0
-            current, pages, size = key, pages + 1, size + html.as_buffer().size
-        held.append(batch[first:])
-    if pages:
-        yield pa.concat_batches(held)
+    return map_batches(judged, extracted, schema).toDF(id_column, url_column, "text")
+
+
+def _text(html: bytes, constant: list[int] | None) -> str:
+    runs = list(nodes_of(Run([parse_html(html.decode(errors="replace"))])))
+    return main_text(runs[0], (runs[number] for number in constant or ()))
+
+
+def _described(html: bytes) -> tuple:
+    page = Run([tree := parse_html(html.decode(errors="replace"))])
+    outline, contents = outline_of(page), [run.content for run in nodes_of(page)]
+    return text_hash(tree), stable_hash(outline), outline, list(paths_of(page)), contents
+
+
+def _fillings(rows: DataFrame, cohort_size: int) -> DataFrame:
+    """Each ``run`` of each page with its ``content``, at two places: its slot and its path."""
+    schema = "text long, tree long, outline string, paths array<long>, contents array<long>"
+    parsed = with_computed(rows, schema, lambda pages: map(_described, pages), F.col("html"))
+    parsed = materialized(parsed.drop("id", "url", "html"))
+    placed = lookup(parsed.drop("outline"), _host_slots(parsed, cohort_size), ["host", "tree"])
+    runs = F.posexplode(F.arrays_zip("slots", "paths", "contents")).alias("run", "its")
+    place = F.explode(F.array("its.slots", "its.paths")).alias("place")
+    return (
+        materialized(placed)
+        .select(*_PAGE, "text", runs)
+        .select(*_PAGE, "text", "run", F.col("its.contents").alias("content"), place)
+    )
+
+
+def _host_slots(trees: DataFrame, cohort_size: int) -> DataFrame:
+    """For each different ``tree`` of a host, the ``slots`` of its nodes in the host's wrapper."""
+    trees = materialized(trees.select("host", "tree", "outline").distinct())
+    large_hosts = materialized(trees.groupBy("host").count().where(F.col("count") > cohort_size))
+    cohorts = F.coalesce(F.ceil(F.col("count") / cohort_size), F.lit(1))
+    dealt = lookup(trees, large_hosts, "host", "left").withColumn("cohort", F.pmod("tree", cohorts))
+    schema = "host long, tree long, count long, slots array<long>, wrapper long, outline string"
+    aligned = materialized(map_groups(dealt, ["host", "cohort"], schema, _aligned))
+    if large_hosts.isEmpty():
+        return aligned.select("host", "tree", "slots")
+
+    wrappers = aligned.dropna(subset=["count", "outline"]).withColumn("tree", F.col("wrapper"))
+    merged = _host_slots(wrappers, cohort_size).toDF("host", "wrapper", "merged")
+    slots = F.transform("slots", lambda slot: F.coalesce(F.col("merged")[slot], slot))
+    joined = lookup(aligned.drop("outline"), merged, ["host", "wrapper"], "left")
+    return materialized(joined.select("host", "tree", slots.alias("slots")))
+
+
+def _aligned(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
+    """Each tree's slots in the wrapper of its cohort, whose outline is on the first row only."""
+    slots, wrappers, outlines = [], [], []
+    for first, last in pairwise(bounds.tolist()):
+        outline, filled = induce_wrapper(batch["outline"][first:last].to_pylist())
+        slots += filled
+        wrappers += [stable_hash(outline)] * len(filled)
+        outlines += [outline] + [None] * (len(filled) - 1)
+    yield (
+        batch.select(["host", "tree", "count"])
+        .append_column("slots", pa.array(slots, pa.list_(pa.int64())))
+        .append_column("wrapper", pa.array(wrappers, pa.int64()))
+        .append_column("outline", pa.array(outlines, batch["outline"].type))
+    )
+
+
+def _constant_runs(fillings: DataFrame, least_pages: int) -> DataFrame:
+    """For each page that has some, the numbers of the ``runs`` that are template on its host."""
+    pages = F.count_distinct("text")
+    totals = fillings.groupBy(*_PLACE).agg(pages.alias("total"))
+    constant = materialized(
+        fillings.groupBy(*_PLACE, "content")
+        .agg(pages.alias("alike"))
+        .where(F.col("alike") >= least_pages)
+        .groupBy(*_PLACE)
+        .agg(F.max_by("content", "alike").alias("content"), F.max("alike").alias("most"))
+        .join(totals, list(_PLACE))
+        .where(2 * F.col("most") > F.col("total"))
+        .select(*_PLACE, "content")
+    )
+    found = lookup(fillings, constant, [*_PLACE, "content"], "left_semi")
+    return found.groupBy(*_PAGE).agg(F.collect_set("run").alias("runs"))

@@ -7,8 +7,10 @@ as the paragraphs of an article, are one run and fill one slot.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from itertools import groupby
 
 import numpy as np
@@ -34,36 +36,73 @@ class Run:
         self.shape = _shape(self)
         self.size = sum(map(len, self.texts)) + sum(child.size for child in self.children)
         self.linked = sum(part.linked for part in (*nodes, *self.children))
-        self.content = hash((*self.texts, *(child.content for child in self.children)))
+        self.content = stable_hash(*self.texts, *(f"\t{run.content}" for run in self.children))
         self.declares_article = not self.is_furniture and (
             self.tag in ("main", "article") or any(run.declares_article for run in self.children)
         )
-        self.slot: Slot | None = None
 
 
 class Slot:
-    """A node of the wrapper, with the number of pages that fill it with each content."""
+    """A node of a wrapper. A page's tree without its texts is the wrapper of that page alone."""
 
-    def __init__(self, label: str) -> None:
+    def __init__(self, label: str, *children: list) -> None:
         self.label = label
-        self.children: list[Slot] = []
+        self.children = [Slot(*child) for child in children]
         self.shape = _shape(self)
-        self.fillings: Counter[int] = Counter()
-
-    def absorb(self, run: Run) -> None:
-        """Count a page's run here, and give slots to its children, new ones where none matches."""
-        run.slot = self
-        self.fillings[run.content] += 1
-        matched = dict(_Matcher().pairs(self.children, run.children))
-        at = 0
-        for child in run.children:
+
+    def absorb(self, tree: Run | Slot) -> list[Slot]:
+        """The slot of each of the tree's nodes in page order, a new one where none matches."""
+        matched = dict(_Matcher().pairs(self.children, tree.children))
+        filled, at = [self], 0
+        for child in tree.children:
             if child in matched:
                 at = self.children.index(matched[child], at)
             else:
                 self.children.insert(at, Slot(child.label))
-            self.children[at].absorb(child)
+            filled += self.children[at].absorb(child)
             at += 1
         self.shape = _shape(self)
+        return filled
+
+
+def stable_hash(*lines: str) -> int:
+    """64 bits that are the same in every process."""
+    digest = blake2b("\n".join(lines).encode(errors="surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def text_hash(page: Node) -> int:
+    """The same for pages with the same text apart from furniture, which count as one."""
+    return stable_hash(*(block.text for block in page.blocks()))
+
+
+def nodes_of(tree: Run | Slot) -> Iterator[Run | Slot]:
+    """The tree's nodes in page order, which is the order that they are numbered in."""
+    waiting = [tree]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting.extend(reversed(node.children))
+
+
+def paths_of(tree: Run | Slot, above: int = 0) -> Iterator[int]:
+    """For each node a hash of the labels that lead to it. Unlike a slot's number it is negative."""
+    yield (path := stable_hash(str(above), tree.label) | -(2**63))
+    for child in tree.children:
+        yield from paths_of(child, path)
+
+
+def outline_of(tree: Run | Slot) -> str:
+    """The tree's labels, as nested JSON lists."""
+    return f"[{','.join([json.dumps(tree.label), *map(outline_of, tree.children)])}]"
+
+
+def induce_wrapper(outlines: list[str]) -> tuple[str, list[list[int]]]:
+    """Align pages or wrappers, the largest first: their wrapper's outline, and each one's slots."""
+    wrapper = Slot("body")
+    in_order = sorted(set(outlines), key=lambda outline: (-len(outline), outline))
+    filled = {outline: wrapper.absorb(Slot(*json.loads(outline))) for outline in in_order}
+    numbers = {slot: number for number, slot in enumerate(nodes_of(wrapper))}
+    return outline_of(wrapper), [[numbers[slot] for slot in filled[tree]] for tree in outlines]
 
 
 def _shape(tree: Run | Slot) -> int:
@@ -126,33 +165,41 @@ def main_texts(pages: list[Node], least_pages: int) -> list[str]:
 
     Pages with the same text apart from furniture count as one, so copies make nothing constant.
     """
-    texts = [tuple(block.text for block in page.blocks()) for page in pages]
-    distinct = {text: Run([page]) for text, page in dict(zip(texts, pages)).items()}
-    wrapper = Slot("body")
-    for run in distinct.values():
-        wrapper.absorb(run)
-    reader = _ContentReader(least_pages)
-    content = {text: "\n".join(reader.read(run)) for text, run in distinct.items()}
-    return [content[text] for text in texts]
+    runs = [Run([page]) for page in pages]
+    _, slots = induce_wrapper(list(map(outline_of, runs)))
+    places, holders = {}, defaultdict(set)
+    for text, page, own in zip(map(text_hash, pages), runs, slots):
+        for run, slot, path in zip(nodes_of(page), own, paths_of(page)):
+            places[run] = slot, path
+            for place in places[run]:
+                holders[place].add(text)
+                holders[place, run.content].add(text)
+
+    def is_constant(run: Run) -> bool:
+        counts = ((len(holders[place, run.content]), len(holders[place])) for place in places[run])
+        return any(alike >= least_pages and 2 * alike > total for alike, total in counts)
+
+    return [main_text(page, filter(is_constant, nodes_of(page))) for page in runs]
+
+
+def main_text(page: Run, constant: Iterable[Run]) -> str:
+    """The page's content, given those of its runs that are template."""
+    return "\n".join(_ContentReader(set(constant)).read(page))
 
 
 class _ContentReader:
-    def __init__(self, least_pages: int) -> None:
-        self._least_pages = least_pages
+    def __init__(self, constant: set[Run]) -> None:
+        self._constant = constant
         self._varying: dict[Run, int] = {}
 
     def read(self, page: Run) -> Iterator[str]:
         self._measure(page)
         return self._texts(self._main_region(page))
 
-    def _is_constant(self, run: Run) -> bool:
-        pages = run.slot.fillings[run.content]
-        return pages >= self._least_pages and 2 * pages > run.slot.fillings.total()
-
     def _measure(self, run: Run) -> int:
         """Note how much text of each run is neither constant, furniture nor links."""
         inside = sum(map(self._measure, run.children)) if run.children else run.size - run.linked
-        self._varying[run] = 0 if run.is_furniture or self._is_constant(run) else inside
+        self._varying[run] = 0 if run.is_furniture or run in self._constant else inside
         return self._varying[run]
 
     def _has_prose(self, run: Run) -> bool:
@@ -187,5 +234,5 @@ class _ContentReader:
         for child in run.children:
             is_prose = in_prose or (has_prose and child.label in _PROSE)
             is_menu = child.tag not in _PARAGRAPHS and 2 * child.linked > child.size
-            if not child.is_furniture and (is_prose or not (is_menu or self._is_constant(child))):
+            if not child.is_furniture and (is_prose or not (is_menu or child in self._constant)):
                 yield from self._texts(child, is_prose)

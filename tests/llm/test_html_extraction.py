@@ -83,6 +83,31 @@ def test_a_constant_box_goes_from_the_middle_of_pages_of_any_length(sections):
     assert main_texts([parse_html(html) for html, _ in pages], 3) == [text for _, text in pages]
 
 
+def test_a_rare_layout_is_judged_by_all_its_pages_on_the_host(spark):
+    prose = Prose(4)
+    boxes = ['<div class="a">Tell all your friends.</div>'] * 19 + ["<div>From our archive.</div>"]
+    pages = [sectioned_page(prose, *prose.choices(range(1, 13), k=2), box) for box in boxes * 30]
+
+    found = extracted(spark, [(at, "http://a.test", html) for at, (html, _) in enumerate(pages)])
+
+    assert same_rows(found, [(at, "http://a.test", text) for at, (_, text) in enumerate(pages)])
+
+
+def test_slots_are_counted_across_cohorts_and_copies_only_once(spark):
+    prose, rows, expected = Prose(5), [], []
+    for at, name in enumerate("abcdefghijkl"):
+        # Every page has a tree of its own. A third have a second box on the path of the first.
+        lead, text = prose.text(20), prose.text(20)
+        box = "<div>From our archive.</div>" * (at % 3 == 0)
+        mark = f'<aside class="{name}"></aside>'
+        html = f"<article><div>{lead}</div><p>{text}{box}</article>{mark}"
+        rows.append((at, "http://a.test", html))
+        rows.append((at, "http://b.test", f"<article><p>One<div>page</div></article>{mark}"))
+        expected += [(at, "http://a.test", f"{lead}\n{text}"), (at, "http://b.test", "One\npage")]
+
+    assert same_rows(extracted(spark, rows, cohort_pages=3), expected)
+
+
 def test_tree_matching_keeps_order_and_parents():
     wrapper = Slot("body")
     wrapper.absorb(Run([parse_html("<h1>a</h1><div><p>b</p><ul><li>c</ul></div>")]))
