@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.llm.collocations import mine_collocations
 from chalkline.llm.decontamination import find_contamination
 from chalkline.llm.embedding_dedup import link_near_vectors
 from chalkline.llm.html_extraction import extract_main_text
@@ -128,3 +129,9 @@ def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
         fullest["kind"].alias("kind"),
         F.coalesce(fullest["overlap"], F.lit(0.0)).alias("overlap"),
     )
+
+
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases of up to five words that occur 100 times."""
+    docs = read_table(spark, source, "documents")
+    return mine_collocations(docs, longest=5, least_count=100, top=2000)

@@ -36,3 +36,35 @@ SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_base, first_word, last
        coalesce(labels, '') AS base_labels
 FROM split LEFT JOIN named USING (doc_id)
 """
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+  FROM documents
+), places AS (
+  SELECT lang, words[place : place + 4] AS ahead
+  FROM (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM pieces)
+), counts AS MATERIALIZED (
+  SELECT lang, ahead[1 : size] AS words, count(*) AS f
+  FROM (SELECT *, unnest(range(1, len(ahead) + 1)) AS size FROM places)
+  GROUP BY ALL HAVING f >= 100
+), covers AS (
+  SELECT lang, words[first : last] AS words, max(f) AS f
+  FROM counts, range(1, 5) firsts(first), range(2, 6) lasts(last)
+  WHERE first < last AND last <= len(words) AND last - first + 1 < len(words) GROUP BY ALL
+), cuts AS (
+  SELECT *, unnest(range(1, len(words))) AS k FROM counts ANTI JOIN covers USING (lang, words, f)
+), scored AS (
+  SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, cuts.f AS a, head.f AS l,
+         tail.f AS r, n, (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+  FROM cuts JOIN (SELECT lang, count(*) AS n FROM places GROUP BY ALL) USING (lang)
+  JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[1 : k]
+  JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1 :]
+  QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""

@@ -36,13 +36,17 @@ class Words(NamedTuple):
 
 
 def split_words(texts: list[bytes], translation: bytes) -> Words:
-    """Hash every word, eight bytes at a time."""
+    """Hash every word."""
     data = b" ".join([b"", *texts, b" " * 8]).translate(translation)
     inside = np.frombuffer(data, np.uint8) != ord(" ")
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts = edges[::2]
-    lengths = edges[1::2] - starts
+    hashes = hash_words(data, starts, edges[1::2] - starts)
+    return Words(hashes, np.searchsorted(starts, bounds_of([len(t) + 1 for t in texts])))
 
+
+def hash_words(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash these stretches, eight bytes at a time. ``data`` must end in eight spare bytes."""
     sums = bytes_at(data, starts, np.minimum(lengths, 8)) + lengths.view(np.uint64) * GOLDEN
     if len(long := np.flatnonzero(lengths > 8)):
         counts = (lengths[long] - 1) >> 3
@@ -50,7 +54,7 @@ def split_words(texts: list[bytes], translation: bytes) -> Words:
         rest = bytes_at(data, starts[word] + skipped, np.minimum(lengths[word] - skipped, 8))
         running = np.cumsum(mixed(rest + skipped.view(np.uint64) * GOLDEN))
         sums[long] += np.diff(running[np.cumsum(counts) - 1], prepend=np.uint64(0))
-    return Words(mixed(sums), np.searchsorted(starts, bounds_of([len(t) + 1 for t in texts])))
+    return mixed(sums)
 
 
 def count_words(texts: DataFrame, split: Callable[[list[bytes]], Words]) -> np.ndarray:

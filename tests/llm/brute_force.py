@@ -115,3 +115,61 @@ def fewest_bins(lengths, capacity):
             if load + length <= capacity
         }
     return min(map(len, fillings))
+
+
+def phrase_counts(rows, longest):
+    """The count of each language and tuple of words, for rows of language and text."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0a-\x0d]", (text or "").translate(_ASCII_LOWER)):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for size in range(1, longest + 1):
+                for at in range(len(words) - size + 1):
+                    counts["und" if lang is None else lang, words[at : at + size]] += 1
+    return counts
+
+
+def collocations(rows, longest, least_count, top, covered_percent=100):
+    """Rows of language, rank, phrase, its count, those of its parts and of all words, and score."""
+    counts, sizes, covered, scored = phrase_counts(rows, longest), Counter(), set(), []
+    frequent = {key: count for key, count in counts.items() if count >= least_count}
+    for (lang, words), count in counts.items():
+        sizes[lang] += count * (len(words) == 1)
+    for (lang, words), count in frequent.items():
+        inner = {words[a:b] for a, b in combinations(range(len(words) + 1), 2)} - {words}
+        covered |= {(lang, w) for w in inner if 100 * count >= covered_percent * counts[lang, w]}
+    for (lang, words), count in frequent.items():
+        parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        scores = [1000 * count * sizes[lang] // (left * right) for left, right in parts]
+        if scores and (lang, words) not in covered:
+            weakest = parts[scores.index(min(scores))]
+            scored.append((lang, " ".join(words), count, *weakest, sizes[lang], min(scores)))
+    ranks, ranked = Counter(), []
+    for lang, *rest in sorted(scored, key=lambda row: (-row[-1], -row[2], row[1].encode())):
+        ranks[lang] += 1
+        ranked.append((lang, ranks[lang], *rest))
+    return [row for row in ranked if row[1] <= top]
+
+
+def prefix_trie(conversations):
+    """Per node: member, depth, parent's member, members, children, leaves, savings and ends."""
+    members, children = defaultdict(list), Counter()
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children.update(node[:-1] for node in members if node)
+    leaves, saved = Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(node[-1][1]) if node else 0
+    return [
+        (ids[0], len(node), members[node[:-1]][0] if node else None, len(ids), children[node])
+        + (leaves[node], saved[node], tuple(i for i in ids if len(conversations[i]) == len(node)))
+        for node, ids in members.items()
+    ]
+
+
+def generalised_jaccard(one, other):
+    """Of two ``Counter`` objects with weights."""
+    return sum((one & other).values()) / sum((one | other).values())
