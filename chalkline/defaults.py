@@ -6,6 +6,8 @@ TERM_START = date(2023, 12, 18)
 MIDTERM = date(2024, 2, 1)
 TERM_END = date(2024, 3, 17)
 CHANGE_LOG_END = date(2024, 3, 20)
+# The third nightly run after the term, at 2024-03-20 00:00 in the platform's zone.
+THIRD_NIGHT_MS = 1_710_864_000_000
 
 WEEK_START = date(2024, 1, 15)
 WEEK_END = date(2024, 1, 21)

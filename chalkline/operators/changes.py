@@ -47,25 +47,28 @@ def unversioned(answers: DataFrame) -> DataFrame:
     return answers.withColumns({"change_id": F.lit(None).cast("long"), DELETED: F.lit(False)})
 
 
+def as_versions(deciding: DataFrame) -> DataFrame:
+    """What each change leaves of its pair, with the ``VERSIONED_COLUMNS``."""
+    return deciding.withColumn(DELETED, F.col("change_kind") == "delete").select(*VERSIONED_COLUMNS)
+
+
 def newer_changes(deciding: DataFrame, versioned: DataFrame) -> DataFrame:
-    """The deciding changes that are newer than the one, if any, that their pair last had."""
-    applied = versioned.dropna(subset="change_id")
-    applied = applied.select(*ANSWER_KEY, F.col("change_id").alias("applied_id"))
+    """The deciding changes that are newer than all, if any, that their pair has had."""
+    applied = versioned.groupBy(*ANSWER_KEY).agg(F.max("change_id").alias("applied_id"))
     is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
     return deciding.join(applied, ANSWER_KEY, "left").where(is_newer).drop("applied_id")
 
 
-def with_changes(versioned: DataFrame, deciding: DataFrame) -> DataFrame:
-    """Replace each changed pair by one row with its ``change_id``, marked if it is deleted."""
-    untouched = lookup(versioned, deciding.select(*ANSWER_KEY), ANSWER_KEY, "left_anti")
-    changed = deciding.withColumn(DELETED, F.col("change_kind") == "delete")
-    return untouched.select(*VERSIONED_COLUMNS).union(changed.select(*VERSIONED_COLUMNS))
+def without_pairs(answers: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The answers that none of the changes names, repeats and null ids included."""
+    return lookup(answers, deciding.select(*ANSWER_KEY), ANSWER_KEY, "left_anti")
 
 
 def apply_changes(answers: DataFrame, changes: DataFrame) -> DataFrame:
-    """The answers after the changes. Rows of other pairs stay as they are, repeats included."""
-    changed = with_changes(unversioned(answers), materialized(deciding_changes(changes)))
-    return changed.where(~F.col(DELETED)).select(*ANSWER_COLUMNS)
+    """The answers after the changes. Rows of other pairs stay as they are."""
+    deciding = materialized(deciding_changes(changes))
+    puts = deciding.where(F.col("change_kind") == "put")
+    return stack([without_pairs(answers, deciding), puts]).select(*ANSWER_COLUMNS)
 
 
 def with_closing_changes(originals: DataFrame, changes: DataFrame) -> DataFrame:

@@ -37,21 +37,3 @@ SELECT layout, epoch_ms(ms)::DATE AS stat_day, count(*) AS row_count,
        count(*) FILTER (flag = 1) AS flagged_rows, min(ms) AS first_ms, max(ms) AS last_ms
 FROM laid_out GROUP BY ALL
 """
-
-ANSWER_HISTORY_SQL = """
-WITH accepted AS (
-  SELECT DISTINCT * FROM answer_changes
-  WHERE assignment_id IS NOT NULL AND student_id IS NOT NULL AND change_kind IN ('put', 'delete')
-), ordered AS (
-  SELECT *, lead(changed_ms) OVER pair AS valid_to_ms, lead(change_kind) OVER pair AS closed_by,
-         row_number() OVER pair AS position
-  FROM accepted WINDOW pair AS (PARTITION BY assignment_id, student_id ORDER BY change_id)
-)
-SELECT answers.*, NULL::BIGINT AS change_id, NULL::BIGINT AS valid_from_ms,
-       changed_ms AS valid_to_ms, change_kind AS closed_by
-FROM answers LEFT JOIN (FROM ordered WHERE position = 1) USING (assignment_id, student_id)
-UNION ALL
-SELECT assignment_id, student_id, is_uploaded, uploaded_ms, is_checked, checked_ms, change_id,
-       changed_ms, valid_to_ms, closed_by
-FROM ordered WHERE change_kind = 'put'
-"""

@@ -24,6 +24,10 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    def full_path(self) -> str:
+        """Like ``uri``, but without escapes, as Spark takes paths."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
         if not self.exists():

@@ -1,7 +1,10 @@
-"""What Spark knows about the size of a DataFrame before running it."""
+"""What Spark knows about the size and layout of a DataFrame before running it."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
@@ -19,3 +22,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     if input_bytes(rows) <= limit:
         return True
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def is_hashed_by(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the rows already lie in tasks by these keys, as those of a bucketed table do."""
+    layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    columns = "".join(rf"{re.escape(key)}#\w+, " for key in keys)
+    return bool(re.fullmatch(rf"hashpartitioning\({columns}\d+\)", layout))

@@ -17,11 +17,11 @@ lies where such a reader does not look, and a notice in plain sight makes the at
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -31,6 +31,9 @@ from chalkline.sources.sizes import fits_broadcast
 # A date past the year 9999, which Python cannot hold, stays the text that Spark writes for it.
 Partition = date | int | str | None
 
+# The property that limits the rows of a Parquet row group, the unit that a scan can skip.
+GROUP_ROWS = "group_rows"
+
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNDIVIDED = ""
@@ -63,7 +66,7 @@ class StoredTable:
         self.partition_by = partition_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.version = 0
-        self.properties: dict[str, int] = {}
+        self.properties: dict[str, int | str] = {}
         self._data = f"{self.path}/_data"
         self._keep_versions = keep_versions
         self._own_last_used: dict[str, int] = {}
@@ -112,9 +115,9 @@ class StoredTable:
         rows = self.spark.read.schema(on_disk).option("basePath", self._data).parquet(*folders)
         return rows.select(*self.schema.names)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None, shuffle: bool = True) -> None:
         """Add rows, leaving all stored rows as they are. No rows make no new version."""
-        if added := self._write(rows):
+        if added := self._write(rows, shuffle):
             grown = {name: self._writes.get(name, []) + writes for name, writes in added.items()}
             self._publish({**self._writes, **grown}, batch_id)
 
@@ -129,18 +132,34 @@ class StoredTable:
         self._publish({**self._writes, **cleared, **written}, batch_id)
 
     def replace_all(
-        self, rows: DataFrame, batch_id: int | None = None, shuffle: bool = True
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        shuffle: bool = True,
+        observe: Mapping[str, Column] | None = None,
     ) -> None:
         """Make ``rows`` the content of the whole table.
 
-        Without ``shuffle`` every task writes a file to each partition, which suits very few.
+        Without ``shuffle`` every task writes a file to each partition, which suits very few. The
+        aggregates in ``observe`` are taken during the write, and published as ``properties``.
         """
-        self._publish(self._write(rows, shuffle), batch_id)
-
-    def rebuild(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Like ``replace_all``, but with the columns of ``rows`` and a new division."""
-        self.schema, self.partition_by = None, partition_by
-        self.replace_all(rows)
+        if observe:
+            aggregates = (value.alias(name) for name, value in observe.items())
+            rows = rows.observe(observation := Observation(), *aggregates)
+        written = self._write(rows, shuffle)
+        if observe:
+            self.properties |= observation.get
+        self._publish(written, batch_id)
+
+    def rebuild(
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        properties: Mapping[str, int | str] | None = None,
+    ) -> None:
+        """Start afresh with ``rows`` as they lie in their tasks, whatever the table held."""
+        self.schema, self.partition_by, self.properties = None, partition_by, dict(properties or {})
+        self.replace_all(rows, shuffle=False)
 
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite the partitions that appends have spread over more than ``max_folders``."""
@@ -194,12 +213,18 @@ class StoredTable:
         write = f"{_WRITE_ID}={uuid4().hex}"
         if self.partition_by and shuffle:
             rows = self._gathered(rows)
-        rows.write.parquet(f"{self._data}/{write}", partitionBy=self.partition_by)
+        self._save(rows, f"{self._data}/{write}")
         names = self._names_in(write)
         if self._keep_versions is not None:
             self._own_last_used |= {f"{self._data}/{write}/{name}": self.version for name in names}
         return {name: [write] for name in names}
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write
+        if GROUP_ROWS in self.properties:
+            writer = writer.option("parquet.block.row.count.limit", self.properties[GROUP_ROWS])
+        writer.parquet(folder, partitionBy=self.partition_by)
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Give a small partition one file, and split a large one over many tasks."""
         if fits_broadcast(rows):

@@ -7,12 +7,12 @@ from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from chalkline.sources.answer_copy import AnswerCopy
+from chalkline.sources.bucketed import BucketedTable
 from chalkline.sources.database import Database
 from chalkline.sources.day_store import AnswerDayStore
-from chalkline.sources.schemas import DELETED, SCHEMAS, SourceError, schema_problems
-from chalkline.sources.stored import StoredTable
+from chalkline.sources.schemas import SCHEMAS, SourceError, schema_problems
 
 
 def _table(name: str) -> property:
@@ -35,10 +35,12 @@ class Tables:
     report_requests = _table("report_requests")
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], day_store: AnswerDayStore | None = None
+        self,
+        open_table: Callable[[str], DataFrame],
+        open_days: Callable[[str, int, int], DataFrame] | None = None,
     ) -> None:
         self._open = cache(open_table)
-        self._day_store = day_store
+        self._open_days = open_days
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Tables:
@@ -74,13 +76,22 @@ class Tables:
 
     def with_day_store(self, day_store: AnswerDayStore) -> Tables:
         """The same tables, with date ranges of answers read from their day folders."""
-        return Tables(self._open, day_store)
+        return Tables(self._open, day_store.read)
+
+    def narrowed(self, **filters: Callable[[DataFrame], DataFrame]) -> Tables:
+        """The same tables, with the named ones passed through a filter however they are read."""
+
+        def filtered(name: str, rows: DataFrame) -> DataFrame:
+            return filters[name](rows) if name in filters else rows
+
+        return Tables(
+            lambda name: filtered(name, self[name]),
+            lambda *bounds: filtered("answers", self.answers_around(*bounds)),
+        )
 
     def answers_around(self, time: str, lo_ms: int, hi_ms: int) -> DataFrame:
         """The cheapest read that includes every answer whose ``time`` lies within the bounds."""
-        if self._day_store is None:
-            return self.answers
-        return self._day_store.read(time, lo_ms, hi_ms)
+        return self._open_days(time, lo_ms, hi_ms) if self._open_days else self.answers
 
 
 Source = str | Tables
@@ -91,16 +102,16 @@ def load_tables(spark: SparkSession, source: Source) -> Tables:
 
     Each table is either a copy that a job has stored under ``<name>``, or else an exported file
     or folder ``<name>.parquet``. A missing table or column is a ``SourceError`` that names it.
+    A copy comes with its buckets, and that of the answers with all changes merged so far.
     """
     if isinstance(source, Tables):
         return source
 
     def open_table(name: str) -> DataFrame:
-        stored = StoredTable(spark, f"{source}/{name}")
+        stored = BucketedTable(spark, f"{source}/{name}")
         if not stored.exists():
             return checked_export(spark, source, name)
-        rows = stored.read()
-        return conformed(name, rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows)
+        return conformed(name, (AnswerCopy(spark, source) if name == "answers" else stored).read())
 
     return Tables(open_table)
 

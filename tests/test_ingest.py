@@ -7,14 +7,15 @@ import pytest
 from chalkline import StoredTable, Tables, day_window, load_tables
 from chalkline.operators import changes
 from chalkline.operators.activity import uploads_in
+from chalkline.plans.history import answer_history
+from chalkline.plans.history_sql import ANSWER_HISTORY_SQL
 from chalkline.plans.ingest import (
     answer_changes_merge,
-    answer_history,
     answers_by_day_store,
     school_report_from_day_store,
     source_tables_load,
 )
-from chalkline.plans.ingest_sql import ANSWER_HISTORY_SQL, MERGED_ANSWERS_SQL
+from chalkline.plans.ingest_sql import MERGED_ANSWERS_SQL
 from chalkline.plans.metrics import school_registrations
 from chalkline.plans.quality import ACCEPTED, answer_validation
 from chalkline.plans.reports import school_usage_report
@@ -152,7 +153,7 @@ def test_an_old_put_in_a_later_log_cannot_revive_a_deleted_answer(spark, tmp_pat
     second = merged("second", put, (15, "put", 3, 900, 7, 1, 1, 1, 5))
 
     assert sorted(second.collect()) == [*answers[:3], *answers[4:9], (900, 7, 1, 1, 1, 5)]
-    assert len(set(first.inputFiles()) & set(second.inputFiles())) == len(answers) - 1
+    assert set(first.inputFiles()) < set(second.inputFiles())
 
 
 def test_a_reload_starts_the_merged_copy_afresh(spark, messy, edge, tmp_path):

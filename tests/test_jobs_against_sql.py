@@ -10,6 +10,8 @@ from chalkline.plans import (
     families_sql,
     grading,
     grading_sql,
+    history,
+    history_sql,
     ingest,
     ingest_sql,
     metrics,
@@ -97,7 +99,7 @@ SQL_OF_JOB = {
     rollups.class_student_ranking: rollups_sql.CLASS_STUDENT_RANKING_SQL,
     ingest.source_tables_load: ingest_sql.CONTROL_TOTALS_SQL,
     ingest.answer_changes_merge: ingest_sql.MERGED_ANSWERS_SQL,
-    ingest.answer_history: ingest_sql.ANSWER_HISTORY_SQL,
+    history.answer_history: history_sql.ANSWER_HISTORY_SQL,
     ingest.answers_by_day_store: ingest_sql.ANSWERS_BY_DAY_SQL,
     ingest.school_report_from_day_store: reports_sql.SCHOOL_USAGE_REPORT_SQL,
     quality.answer_validation: quality_sql.QUARANTINED_ANSWERS_SQL,
