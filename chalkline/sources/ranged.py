@@ -13,14 +13,18 @@ from chalkline.sources.stored import Partition, StoredTable
 _RANGE = "id_range"
 _LEAST_RANGES = 16
 _RANGE_BYTES = 2**28
+_RANGE_ROWS = 2**24
 _LEAST_BITS = 6
+# A table may have this many times the ranges that its size calls for, before they are widened.
+_SLACK = 4
 
 
 class RangedTable(StoredTable):
     """A table with the columns of ``schema``, divided by the high bits of the column ``key``.
 
     The platform hands out ids in order, so recent activity falls into a few ranges, and new ids
-    open new ones. The ranges are sized once, by ``size_ranges``, before the first write.
+    open new ones. ``size_ranges`` sizes them before the first write, and ``make_room`` widens them
+    if that was done on too few rows.
     """
 
     def __init__(
@@ -34,21 +38,36 @@ class RangedTable(StoredTable):
         super().__init__(spark, path, _RANGE, f"{schema}, {_RANGE} bigint", keep_versions)
         self.key = key
 
-    def is_ranged(self) -> bool:
-        """Whether the table exists in this layout, rather than in another or not at all."""
-        return self.exists() and self.partition_by == _RANGE
-
     def size_ranges(self, source: DataFrame) -> None:
         """Unless that is done, choose ranges that cut ``source`` into parts of moderate size."""
-        if not self.is_ranged():
+        if not self.exists():
             lowest, highest = source.agg(F.min(self.key), F.max(self.key)).first()
             ranges = max(_LEAST_RANGES, input_bytes(source) // _RANGE_BYTES)
             width = ((highest or 0) - (lowest or 0)) // ranges
             self.properties = {"range_bits": max(width.bit_length(), _LEAST_BITS)}
 
-    def fill(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, whatever layout the table had."""
-        self.rebuild(rows, _RANGE)
+    def make_room(self, rows: DataFrame) -> None:
+        """Widen the ranges, which rewrites the table, if ``rows`` would leave it with too many."""
+        most = self.properties.get("most_ranges", _SLACK * _LEAST_RANGES)
+        touched = rows.select(self._range()).distinct().take(most + 1)
+        if len({*self.partitions(), *(row[0] for row in touched)}) <= most:
+            return
+        stored, bits = self.read(), self.properties["range_bits"]
+        choices = (
+            stored.select(self.key)
+            .union(rows.select(self.key))
+            .groupBy(self._range().alias(_RANGE))
+            .count()
+            .withColumn("more", F.explode(F.sequence(F.lit(0), F.lit(63 - bits))))
+            .groupBy("more")
+            .agg(F.count_distinct(F.expr(f"shiftright({_RANGE}, more)")), F.sum("count"))
+            .collect()
+        )
+        wanted = max(_LEAST_RANGES, choices[0][-1] // _RANGE_ROWS)
+        more = min(more for more, ranges, _ in choices if ranges <= wanted)
+        self.properties = {"range_bits": bits + more, "most_ranges": _SLACK * wanted}
+        if more and self.exists():
+            self.replace_all(stored)
 
     def ranges_of(self, rows: DataFrame) -> list[Partition]:
         return self.partitions_of(rows, self._range())

@@ -33,6 +33,7 @@ def stream_first_activations(
     table.size_ranges(load_tables(spark, source).users)
 
     def upsert(activations: DataFrame, batch_id: int) -> None:
+        table.make_room(activations)
         stored = table.read(table.ranges_of(activations))
         earlier = materialized(
             first_activations(activations)

@@ -57,6 +57,8 @@ def stream_class_progress(
             *ANSWER_KEY, "change_id", *_contribution(F.col("change_kind") == "put")
         )
         incoming = materialized(_with_owner(incoming, load_tables(spark, source)))
+        versions.make_room(incoming)
+        progress.make_room(incoming)
         newer = _newer_versions(incoming, versions.read(versions.ranges_of(incoming)))
         # The counts go first: until the second write, a replay still finds the old versions.
         if not progress.has_batch(batch_id):

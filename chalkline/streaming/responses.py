@@ -47,6 +47,8 @@ def stream_first_day_response(
     def upsert(events: DataFrame, batch_id: int) -> None:
         if unmatched.has_batch(batch_id):
             return
+        responses.make_room(events)
+        unmatched.make_room(events)
         is_upload = F.col("uploaded_ms").isNotNull()
         created = events.where(~is_upload).drop("uploaded_ms")
         awaited = unmatched.ranges_of(created)

@@ -184,3 +184,21 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
         (source / f"{feed}.parquet").mkdir(parents=True)
 
     assert stream_first_day_response(spark, str(source), str(tmp_path)).collect() == []
+
+
+def test_a_stream_that_started_on_few_rows_keeps_few_folders(spark, tmp_path):
+    def assignments(ids):
+        return [(key, 5, 6, None, None, 9) for key in ids]
+
+    source = write_export(tmp_path / "feed", assignments=assignments(range(100)))
+    stream_first_day_response(spark, source, str(tmp_path))
+    add_file(source, "assignments", assignments([*range(100, 50_000), 2**62]))
+    add_file(source, "answers", [(key, 7, 1, 10) for key in range(0, 90_000, 9)])
+
+    with stopped_after(1):
+        stream_first_day_response(spark, source, str(tmp_path))
+    result = stream_first_day_response(spark, source, str(tmp_path))
+
+    assert_matches_sql(result, source, results_sql.FIRST_DAY_RESPONSE_SQL)
+    for table in ("live_first_day_response", "live_first_day_response_unmatched"):
+        assert 4 <= len(StoredTable(spark, f"{tmp_path}/{table}").partitions()) <= 16
