@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import is_set
 from chalkline.functions.flags import STUDENT, from_platform, graded, has_role, uploaded
+from chalkline.operators.checks import unique
 from chalkline.operators.joins import lookup
 from chalkline.operators.periods import Periods
 from chalkline.sources.schemas import ANSWER_KEY
@@ -42,12 +43,12 @@ def class_rosters(tables: Tables) -> DataFrame:
 
 def assignment_owners(tables: Tables) -> DataFrame:
     """The teacher and class of every assignment."""
-    return tables.assignments.select("assignment_id", *TEACHER_CLASS)
+    return unique("assignments", tables.assignments.select("assignment_id", *TEACHER_CLASS))
 
 
 def with_platform_id(assignments: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Replace ``homework_id`` by its catalogue entry; with ``left``, null for other content."""
-    catalogue = tables.homeworks.where(from_platform())
+    catalogue = unique("homeworks", tables.homeworks.where(from_platform()))
     return lookup(assignments, catalogue, "homework_id", how).drop("homework_id")
 
 

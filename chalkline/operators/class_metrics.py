@@ -18,6 +18,7 @@ from chalkline.operators.activity import (
     uploads_in,
     with_platform_id,
 )
+from chalkline.operators.checks import unique
 from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
 from chalkline.operators.periods import Periods
@@ -29,7 +30,8 @@ def class_assignments(tables: Tables, periods: Periods) -> DataFrame:
     pair = [*periods.keys, *TEACHER_CLASS]
     created = with_platform_id(_created(tables, periods), tables, "left")
     counts = created.groupBy(*pair).agg(*_assignment_counts())
-    with_grade = lookup(counts, tables.classes, "class_id", "left", spot_in=tables.assignments)
+    classes = unique("classes", tables.classes)
+    with_grade = lookup(counts, classes, "class_id", "left", spot_in=tables.assignments)
     return with_grade.select(*pair, "grade_id", "assignments", "platform_assignments")
 
 
@@ -81,9 +83,10 @@ def class_measures(tables: Tables, periods: Periods) -> DataFrame:
 
 def located(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the class's grade, school, province and city. Unknown classes and schools drop out."""
-    places = tables.schools.select("school_id", "province_id", "city_id")
-    placed_classes = lookup(tables.classes, places, "school_id")
-    return lookup(rows, placed_classes, "class_id", spot_in=tables.assignments)
+    places = unique("schools", tables.schools.select("school_id", "province_id", "city_id"))
+    placed = lookup(tables.classes, places, "school_id")
+    placed = placed.select("class_id", "grade_id", *places.columns)
+    return lookup(rows, unique("classes", placed), "class_id", spot_in=tables.assignments)
 
 
 def _created(tables: Tables, periods: Periods) -> DataFrame:

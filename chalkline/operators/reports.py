@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.numbers import or_zero
 from chalkline.functions.search import is_filter, name_matches
+from chalkline.operators.checks import unique
 from chalkline.operators.class_metrics import class_measures, located
 from chalkline.operators.joins import lookup
 from chalkline.operators.periods import Periods
 from chalkline.operators.school_metrics import school_measures
+from chalkline.operators.scopes import of_teachers
 from chalkline.sources.tables import Tables
 
 SCHOOL_MEASURES = [
@@ -66,14 +68,29 @@ def school_usage_report(
     whose check time lies in the period; for any other it is 0. Every measure counts accounts of
     the school, so a school without accounts never appears.
     """
+    chosen = schools_named(tables, province, city, school)
+    measures = school_measures(tables, periods, chosen)
+    return school_report_rows(measures, tables.schools if chosen is None else chosen, periods)
+
+
+def schools_named(
+    tables: Tables, province: str | None, city: str | None, school: str | None
+) -> DataFrame | None:
+    """The schools that pass all three name filters; ``None`` if none of the texts is a filter."""
+    if not any(map(is_filter, (province, city, school))):
+        return None
     schools = tables.schools
     for key, text in (("province_id", province), ("city_id", city)):
         if is_filter(text):
             schools = filter_by_name(schools, key, tables.areas, text)
     if is_filter(school):
         schools = schools.where(name_matches("school_name", F.lit(school)))
-    chosen = schools if any(map(is_filter, (province, city, school))) else None
+    return schools
 
+
+def school_report_rows(measures: DataFrame, schools: DataFrame, periods: Periods) -> DataFrame:
+    """The report from the seven metrics: derived columns and location, and no idle schools."""
+    places = unique("schools", schools.select("school_id", "province_id", "city_id"))
     seats, gradings = F.col("assigned_seats"), F.col("gradings")
     derived = {
         "assigned_seats": F.when(F.col("assigning_teachers") > 0, seats).otherwise(0),
@@ -83,10 +100,9 @@ def school_usage_report(
         "teacher_actions": F.coalesce(F.coalesce(seats, F.lit(0.0)) + gradings, F.lit(0.0)),
     }
     return (
-        school_measures(tables, periods, chosen)
-        .withColumns(derived)
+        measures.withColumns(derived)
         .where(_any_nonzero(SCHOOL_MEASURES))
-        .join(schools.select("school_id", "province_id", "city_id"), "school_id")
+        .join(places, "school_id")
         .select(*periods.keys, *SCHOOL_REPORT_COLUMNS)
     )
 
@@ -102,19 +118,15 @@ def teacher_class_report(tables: Tables, periods: Periods, teacher: str | None =
 
 def named_teacher_report(tables: Tables, periods: Periods, teacher: str | None = None) -> DataFrame:
     """The teacher report with each teacher's ``full_name``, for searching it afterwards."""
-    pairs = class_measures(tables, periods).where(
-        _any_nonzero(["assignments", "submissions", "gradings"])
-    )
     users, how = tables.users, "left"
     if is_filter(teacher):
         users, how = users.where(name_matches("full_name", F.lit(teacher), trim=True)), "inner"
-    teachers = users.select(
-        F.col("user_id").alias("teacher_id"),
-        "bound_phone",
-        "subject_id",
-        "full_name",
-        F.lit(True).alias("known"),
+        tables = of_teachers(tables, users)
+    pairs = class_measures(tables, periods).where(
+        _any_nonzero(["assignments", "submissions", "gradings"])
     )
+    teachers = users.selectExpr("user_id AS teacher_id", "bound_phone", "subject_id", "full_name")
+    teachers = unique("users", teachers).withColumn("known", F.lit(True))
     return (
         lookup(located(pairs, tables), teachers, "teacher_id", how, spot_in=tables.assignments)
         .withColumn("phone", F.when(F.col("known"), F.col("bound_phone")).otherwise(""))

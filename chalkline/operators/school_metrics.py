@@ -5,12 +5,13 @@ per person before they meet ``users``, so the join has no hot keys and a count o
 is a plain count. Any number of metrics share that one shuffle and that one join.
 
 A school has a row only where it has input. ``schools`` restricts a result to some schools, given
-as ids or as a DataFrame with a ``school_id`` column; an empty set gives no rows.
+as ids or as a DataFrame with a ``school_id`` column; an empty set gives no rows. The events of
+other schools are then dropped before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,14 +20,14 @@ from pyspark.sql import functions as F
 from chalkline.functions.dates import is_set
 from chalkline.functions.flags import STUDENT, TEACHER, activated_parent, graded, has_role, uploaded
 from chalkline.functions.numbers import one_if, totals
-from chalkline.operators.activity import checks_in, children_by_phone, uploads_in
+from chalkline.operators.activity import assignment_owners, checks_in, children_by_phone, uploads_in
+from chalkline.operators.checks import unique
 from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
 from chalkline.operators.periods import Periods
+from chalkline.operators.scopes import ACCOUNT_COLUMNS, Schools, Scope, in_schools, school_scope
 from chalkline.sources.tables import Tables
 
-Schools = DataFrame | Collection[int] | None
-
 
 class _Metric(NamedTuple):
     events: DataFrame
@@ -35,35 +36,36 @@ class _Metric(NamedTuple):
 
 def school_assignments(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Teachers who set homework and the seats they assigned; null if no seats were recorded."""
-    return _by_school(tables, periods, _accounts(tables, schools), _assignments)
+    return _by_school(tables, periods, school_scope(tables, schools), _assignments)
 
 
 def school_submissions(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Answers handed in, and the students who handed them in."""
-    return _by_school(tables, periods, _accounts(tables, schools), _submissions)
+    return _by_school(tables, periods, school_scope(tables, schools), _submissions)
 
 
 def school_gradings(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Uploaded answers that were graded, and their students. Check times alone give zeros."""
-    return _by_school(tables, periods, _accounts(tables, schools), _gradings)
+    return _by_school(tables, periods, school_scope(tables, schools), _gradings)
 
 
 def school_parent_activations(
     tables: Tables, periods: Periods, schools: Schools = None
 ) -> DataFrame:
     """Activated parents who registered in the period, under the school of their child."""
-    return _by_school(tables, periods, _accounts(tables, schools), _parent_activations)
+    return _by_school(tables, periods, school_scope(tables, schools), _parent_activations)
 
 
 def school_registrations(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """New accounts of any role and status."""
-    new = periods.tag(_accounts(tables, schools).select("school_id", "created_ms"), "created_ms")
+    accounts = in_schools(tables.users.select("school_id", "created_ms"), schools)
+    new = periods.tag(accounts, "created_ms")
     return new.groupBy(*periods.keys, "school_id").agg(F.count("*").alias("registrations"))
 
 
 def school_role_activations(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """Teachers and students with a first use in the period, each once. Other roles give zeros."""
-    return _by_school(tables, periods, _accounts(tables, schools), _role_activations)
+    return _by_school(tables, periods, school_scope(tables, schools), _role_activations)
 
 
 def school_active_teachers(tables: Tables, periods: Periods) -> DataFrame:
@@ -71,7 +73,8 @@ def school_active_teachers(tables: Tables, periods: Periods) -> DataFrame:
 
     Users without a school form a group of their own.
     """
-    return _by_school(tables, periods, tables.users, _active_teachers)
+    everybody = Scope(tables.users.select(*ACCOUNT_COLUMNS))
+    return _by_school(tables, periods, everybody, _active_teachers)
 
 
 def populated_schools(tables: Tables) -> DataFrame:
@@ -83,90 +86,155 @@ def populated_schools(tables: Tables) -> DataFrame:
 
 def school_measures(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
     """All seven metrics side by side. ``gradings`` is null for a school without check times."""
-    metrics = (
-        _role_activations,
-        _registrations,
-        _parent_activations,
-        _assignments,
-        _submissions,
-        _gradings,
-        _active_teachers,
+    return _by_school(tables, periods, school_scope(tables, schools), *_METRICS)
+
+
+def person_amounts(tables: Tables, periods: Periods, scope: Scope) -> DataFrame:
+    """Per period and account with any event, the sums that all seven metrics are taken of."""
+    metrics = [define(tables, periods.parts(), scope) for define in _METRICS]
+    return _by_person(periods, scope, metrics)
+
+
+def counted_people() -> dict[str, Column]:
+    """For each measure of distinct people, whether it counts a row of ``person_amounts``."""
+    activated = F.col("first_uses") > 0
+    return {
+        "activated_teachers": activated & has_role(TEACHER),
+        "activated_students": activated & has_role(STUDENT),
+        "assigning_teachers": F.col("assigned") > 0,
+        "submitting_students": F.col("submissions") > 0,
+        "graded_students": F.col("gradings") > 0,
+        "active_teachers": F.col("active") > 0,
+    }
+
+
+def school_people(tables: Tables, periods: Periods, schools: Schools = None) -> DataFrame:
+    """One row per period, school and user who adds anything to its measures.
+
+    An ``activated_parent`` stands under the school of their child, and all else under a user's own,
+    so a parent may have two rows. ``assigned_seats`` is null where no seats were recorded.
+    """
+    scope, parts = school_scope(tables, schools), periods.parts()
+    own = [define(tables, parts, scope) for define in _METRICS if define is not _parent_activations]
+    children = _children(tables, scope).select("child_phone", F.col("child_id").alias("user_id"))
+    homes = children.join(scope.accounts, "user_id").select("child_phone", "school_id")
+    parents = lookup(_new_parents(tables, periods, scope), homes, "child_phone")
+    parents = parents.select(*periods.keys, *ACCOUNT_COLUMNS, F.lit(True).alias("is_parent"))
+
+    people = counted_people()
+    flags = {
+        "registered": F.col("registrations") > 0,
+        "activated": people["activated_teachers"] | people["activated_students"],
+        "activated_parent": F.col("is_parent"),
+        "active_teacher": people["active_teachers"],
+    }
+    return (
+        stack([_by_person(periods, scope, own), parents])
+        .withColumnRenamed("assigned", "assignments")
+        .groupBy(*periods.keys, "school_id", "user_id", "role")
+        .agg(
+            *((F.count_if(holds) > 0).alias(name) for name, holds in flags.items()),
+            *totals("assignments"),
+            F.when(F.count("assignments") > 0, F.sum("seats")).otherwise(0).alias("assigned_seats"),
+            *totals("submissions", "gradings"),
+        )
+        .where(F.greatest(*flags) | (F.col("submissions") + F.col("gradings") > 0))
     )
-    return _by_school(tables, periods, _accounts(tables, schools), *metrics)
 
 
-def _assignments(tables: Tables, periods: Periods) -> _Metric:
+def _assignments(tables: Tables, periods: Periods, scope: Scope) -> _Metric:
     assignments = tables.assignments.select("teacher_id", "member_total", "created_ms")
     created = periods.tag(assignments, "created_ms")
     return _Metric(
         _events(created, periods, "teacher_id", assigned=F.lit(1), seats=F.col("member_total")),
-        [F.count("assigned").alias("assigning_teachers"), F.sum("seats").alias("assigned_seats")],
+        [*_people("assigning_teachers"), F.sum("seats").alias("assigned_seats")],
     )
 
 
-def _submissions(tables: Tables, periods: Periods) -> _Metric:
+def _submissions(tables: Tables, periods: Periods, scope: Scope) -> _Metric:
     uploads = uploads_in(tables, periods, "student_id")
     return _Metric(
         _events(uploads, periods, "student_id", submissions=F.lit(1)),
-        [*totals("submissions"), F.count("submissions").alias("submitting_students")],
+        [*totals("submissions"), *_people("submitting_students")],
     )
 
 
-def _gradings(tables: Tables, periods: Periods) -> _Metric:
+def _gradings(tables: Tables, periods: Periods, scope: Scope) -> _Metric:
     checks = checks_in(tables, periods, "student_id", "is_uploaded", "is_checked").where(uploaded())
     return _Metric(
         _events(checks, periods, "student_id", gradings=one_if(graded())),
-        [
-            F.sum("gradings").alias("gradings"),
-            F.count_if(F.col("gradings") > 0).alias("graded_students"),
-        ],
+        [F.sum("gradings").alias("gradings"), *_people("graded_students")],
     )
 
 
-def _parent_activations(tables: Tables, periods: Periods) -> _Metric:
-    parents = tables.users.where(activated_parent()).select("child_phone", "created_ms")
-    per_phone = periods.tag(parents, "created_ms").groupBy(*periods.keys, "child_phone").count()
-    per_child = per_phone.join(children_by_phone(tables), "child_phone")
+def _parent_activations(tables: Tables, periods: Periods, scope: Scope) -> _Metric:
+    per_phone = _new_parents(tables, periods, scope).groupBy(*periods.keys, "child_phone").count()
+    per_child = per_phone.join(_children(tables, scope), "child_phone")
     return _Metric(
         _events(per_child, periods, "child_id", activated_parents=F.col("count")),
         totals("activated_parents"),
     )
 
 
-def _registrations(tables: Tables, periods: Periods) -> _Metric:
+def _registrations(tables: Tables, periods: Periods, scope: Scope) -> _Metric:
     new = periods.tag(tables.users.select("user_id", "created_ms"), "created_ms")
     return _Metric(
         _events(new, periods, "user_id", registrations=F.lit(1)), totals("registrations")
     )
 
 
-def _role_activations(tables: Tables, periods: Periods) -> _Metric:
+def _role_activations(tables: Tables, periods: Periods, scope: Scope) -> _Metric:
     first_uses = periods.tag(tables.activations, "first_ms")
-    activated = F.col("first_uses") > 0
     return _Metric(
         _events(first_uses, periods, "user_id", first_uses=F.lit(1)),
-        [
-            F.count_if(activated & has_role(TEACHER)).alias("activated_teachers"),
-            F.count_if(activated & has_role(STUDENT)).alias("activated_students"),
-        ],
+        _people("activated_teachers", "activated_students"),
     )
 
 
-def _active_teachers(tables: Tables, periods: Periods) -> _Metric:
+def _active_teachers(tables: Tables, periods: Periods, scope: Scope) -> _Metric:
     created = periods.tag(tables.assignments.select("teacher_id", "created_ms"), "created_ms")
+    own = tables.narrowed(assignments=scope.of_assignments)
+    uploads = uploads_in(tables, periods, "assignment_id", "is_checked", "checked_ms")
     with_graded_upload = (
-        uploads_in(tables, periods, "assignment_id", "is_checked", "checked_ms")
+        scope.of_assignments(uploads)
         .where(graded() & is_set("checked_ms"))
         .select(*periods.keys, "assignment_id")
         .distinct()
-        .join(tables.assignments.select("assignment_id", "teacher_id"), "assignment_id")
+        .join(assignment_owners(own), "assignment_id")
     )
     return _Metric(
         _events(stack([created, with_graded_upload]), periods, "teacher_id", active=F.lit(1)),
-        [F.count("active").alias("active_teachers")],
+        _people("active_teachers"),
     )
 
 
+_METRICS = (
+    _role_activations,
+    _registrations,
+    _parent_activations,
+    _assignments,
+    _submissions,
+    _gradings,
+    _active_teachers,
+)
+
+
+def _new_parents(tables: Tables, periods: Periods, scope: Scope) -> DataFrame:
+    parents = tables.users.select("user_id", "role", "status", "child_phone", "created_ms")
+    parents = scope.of_phones(parents, "child_phone")
+    return periods.tag(parents.where(activated_parent()), "created_ms")
+
+
+def _children(tables: Tables, scope: Scope) -> DataFrame:
+    """Students of other schools compete for a phone too, so they are narrowed by phone alone."""
+    return children_by_phone(tables.narrowed(users=lambda users: scope.of_phones(users, "phone")))
+
+
+def _people(*measures: str) -> list[Column]:
+    is_counted = counted_people()
+    return [F.count_if(is_counted[name]).alias(name) for name in measures]
+
+
 def _events(rows: DataFrame, periods: Periods, person: str, **amounts: Column) -> DataFrame:
     named = [amount.alias(name) for name, amount in amounts.items()]
     return rows.select(*periods.keys, F.col(person).alias("user_id"), *named)
@@ -175,27 +243,20 @@ def _events(rows: DataFrame, periods: Periods, person: str, **amounts: Column) -
 def _by_school(
     tables: Tables,
     periods: Periods,
-    users: DataFrame,
-    *definitions: Callable[[Tables, Periods], _Metric],
+    scope: Scope,
+    *definitions: Callable[[Tables, Periods, Scope], _Metric],
 ) -> DataFrame:
-    """Aggregate over ``users``, for whom each amount is the sum of their events or null."""
-    parts = periods.parts()
-    metrics = [define(tables, parts) for define in definitions]
-    events = stack(metric.events for metric in metrics)
-    sums = [F.sum(name).alias(name) for name in events.drop(*parts.keys, "user_id").columns]
-    accounts = users.select("user_id", "school_id", "role")
-    people = events.groupBy(*parts.keys, "user_id").agg(*sums).join(accounts, "user_id")
-    if parts is not periods:
-        people = periods.from_parts(people).groupBy(*periods.keys, *accounts.columns).agg(*sums)
+    metrics = [define(tables, periods.parts(), scope) for define in definitions]
     aggregates = [aggregate for metric in metrics for aggregate in metric.aggregates]
-    return people.groupBy(*periods.keys, "school_id").agg(*aggregates)
+    return _by_person(periods, scope, metrics).groupBy(*periods.keys, "school_id").agg(*aggregates)
 
 
-def _accounts(tables: Tables, schools: Schools) -> DataFrame:
-    """The users of the chosen schools, so that no other school is ever added up."""
-    users = tables.users.select("user_id", "school_id", "role", "created_ms")
-    if schools is None:
-        return users.where(F.col("school_id").isNotNull())
-    if isinstance(schools, DataFrame):
-        return lookup(users, schools.select("school_id"), "school_id", "left_semi")
-    return users.where(F.col("school_id").isin(list(schools)))
+def _by_person(periods: Periods, scope: Scope, metrics: Sequence[_Metric]) -> DataFrame:
+    """The accounts with events, for whom each amount is the sum of their events or null."""
+    parts, accounts = periods.parts(), unique("users", scope.accounts)
+    events = scope.of_people(stack(metric.events for metric in metrics), "user_id")
+    sums = [F.sum(name).alias(name) for name in events.drop(*parts.keys, "user_id").columns]
+    people = events.groupBy(*parts.keys, "user_id").agg(*sums).join(accounts, "user_id")
+    if parts is periods:
+        return people
+    return periods.from_parts(people).groupBy(*periods.keys, *accounts.columns).agg(*sums)
