@@ -5,7 +5,8 @@ side is small enough for Spark to broadcast, that does no harm and these are pla
 that size, the rows of each hot key are dealt out over many tasks, and their partners on the other
 side are repeated for each. The result is always that of the plain join.
 
-A side that is already aggregated to the join key needs none of this.
+A table that lies in buckets of the key stays there: the hot rows meet their few partners apart from
+the others. A side that is already aggregated to the join key needs none of this.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.frames import hashable_columns
 from chalkline.sources.scratch import materialized
-from chalkline.sources.sizes import fits_broadcast, input_bytes
+from chalkline.sources.sizes import fits_broadcast, input_bytes, is_hashed_by
 
 # Hot keys are spotted in about this much of the input, and in at least this share of it.
 _PROBE_BYTES = 4 * 2**20
@@ -93,6 +94,11 @@ class HotKeys:
         keys = list(self._types)
         if not self._by_slices:
             return rows.join(table, keys, how)
+        if how != "right" and is_hashed_by(table, keys):
+            # There are fewer hot keys than twice the shuffle partitions, each with a few rows.
+            is_hot = self._slices() > 1
+            apart = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+            return rows.where(~is_hot).join(table, keys, how).union(apart)
         dealt = self.deal(rows).withColumn("_matched", F.lit(True))
         joined = dealt.join(self.repeat(table), [*keys, self.salt], how)
         if how == "right":
