@@ -55,7 +55,7 @@ def page_report(
     if last_row <= TOP_K_ROWS:
         rows = checkpointed(report)
         # The limit bounds the window, whose one partition is named by the constant total.
-        numbered = (
+        wanted = (
             rows.orderBy(*order)
             .limit(last_row)
             .withColumn("total_rows", rows.agg(F.count("*")).scalar())
@@ -63,9 +63,9 @@ def page_report(
             .where(F.col("row_no") > skipped)
         )
     else:
-        numbered = rows_at(report, [], order, F.lit(skipped + 1), F.lit(last_row))
+        wanted = rows_at(report, [], order, F.lit(skipped + 1), F.lit(last_row))
     page_no = F.ceil(F.col("row_no") / size).cast("int").alias("page_no")
-    return numbered.select(page_no, "row_no", "total_rows", *report.columns).orderBy("row_no")
+    return wanted.select(page_no, "row_no", "total_rows", *report.columns).orderBy("row_no")
 
 
 def sort_values(sort_by: str, rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
@@ -81,6 +81,11 @@ def sort_values(sort_by: str, rows: DataFrame, columns: Sequence[str]) -> dict[s
     return {name: F.expr(f"CASE {sort_by} {' '.join(when)} END") for name, when in choices.items()}
 
 
+def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """All rows, with their ``row_no`` in their group's order and its ``total_rows``."""
+    return rows_at(rows, group, order, F.lit(1), F.lit(2**63 - 1))
+
+
 def rows_at(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], first: Column, last: Column
 ) -> DataFrame:

@@ -161,7 +161,7 @@ class RequestedRanges(Periods):
         )
 
     def parts(self) -> Periods:
-        return _DayParts(self.lo_ms, self.hi_ms, self.tz)
+        return DayParts(self.lo_ms, self.hi_ms, self.tz)
 
     def from_parts(self, rows: DataFrame) -> DataFrame:
         return self.tag(rows, "part_ms").drop("part_ms")
@@ -176,7 +176,7 @@ def _end_of_time(day: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class _DayParts(TimeRange):
+class DayParts(TimeRange):
     """Each day in two parts: up to 23:59:59.000, and the rest, which only longer ranges hold.
 
     ``part_ms`` is a time within the part.
