@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame
 
 from chalkline.models import forecast, lapse, recommendations, segments, uptake
 from chalkline.plans import (
+    browsing,
     content,
     database,
+    day_summaries,
     estimates,
     families,
     grading,
+    history,
     ingest,
+    layouts,
     metrics,
     networks,
     nights,
@@ -29,9 +33,11 @@ from chalkline.plans import (
     restatements,
     rollups,
     schools,
+    searches,
     students,
     summaries,
     timing,
+    wide,
 )
 from chalkline.session import build_session
 from chalkline.sources.database import Database
@@ -43,6 +49,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     *(reports, metrics, summaries, rollups, nights, ingest, database, quality, restatements),
+    *(browsing, searches, day_summaries, history, layouts, wide),
     *(timing, schools, students, families, grading, content, networks, estimates),
     *(daily_counts, progress, activations, responses, sessions),
     *(lapse, uptake, forecast, segments, recommendations),

@@ -1,4 +1,4 @@
-"""A night's work: merge the new changes, then publish yesterday's three reports together."""
+"""Reports in local time: a night's merge and publication, and the same rows for chosen days."""
 
 from __future__ import annotations
 
@@ -7,21 +7,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.defaults import CHANGE_LOG_END, PLATFORM_ZONE, TERM_END
-from chalkline.functions.dates import ONE_DAY, days_between, midnight_ms, now_ms
+from chalkline.defaults import CHANGE_LOG_END, PLATFORM_ZONE, TERM_END, WEEK_END_S, WEEK_START_S
+from chalkline.functions.dates import ONE_DAY, date_at, days_between, midnight_ms, now_ms
 from chalkline.operators.frames import concurrently, stack
 from chalkline.operators.periods import day_window, previous_day
 from chalkline.operators.reports import SCHOOL_MEASURES, school_usage_report, teacher_class_report
 from chalkline.operators.student_metrics import student_daily_rollup
 from chalkline.plans.ingest import answer_changes_merge
+from chalkline.plans.rollups import midnight_rollups
 from chalkline.sources.scratch import output_folder, scratch_scope
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import Source, load_tables
 
 _REPORTS = ("school", "teacher", "student")
-NIGHTLY_COLUMNS = [
+_LEADING_COLUMNS = [
     *("report_name", "stat_day", "province_id", "city_id", "county_id", "school_id", "grade_id"),
     *("class_id", "teacher_id", "student_id", "phone", "subject_id"),
+]
+NIGHTLY_COLUMNS = [
+    *_LEADING_COLUMNS,
     *SCHOOL_MEASURES,
     *("assignments", "platform_assignments", "graded_count", "checked_ms", "created_ms"),
 ]
@@ -89,6 +93,34 @@ def published_reports(spark: SparkSession, target: str) -> DataFrame:
     ).select(*NIGHTLY_COLUMNS)
 
 
+def teacher_report_local_time(
+    spark: SparkSession,
+    source: Source,
+    start_s: int | None = WEEK_START_S,
+    end_s: int | None = WEEK_END_S,
+    tz: str = PLATFORM_ZONE,
+) -> DataFrame:
+    """The teacher report for the local days that hold two instants, and each day's student rows.
+
+    Both are epoch seconds; if either is missing or 0, there are no rows. ``report_name`` is
+    ``teacher`` or ``student``. A student row has its ``stat_day`` and is that of the nightly run
+    after it. Columns that a report lacks are null.
+    """
+    tables, window = load_tables(spark, source), day_window(start_s, end_s, tz)
+    if window.lo_ms <= window.hi_ms:
+        days = days_between(date_at(window.lo_ms, tz), date_at(window.hi_ms, tz))
+        students = midnight_rollups(tables, days, tz)
+    else:
+        students = midnight_rollups(tables, [TERM_END], tz).limit(0)
+    reports = {"teacher": teacher_class_report(tables, window), "student": students}
+    named = stack(rows.withColumn("report_name", F.lit(name)) for name, rows in reports.items())
+    return named.select(
+        *_LEADING_COLUMNS,
+        *("assignments", "submissions", "gradings", "graded_students", "platform_assignments"),
+        *("graded_count", "checked_ms", "created_ms"),
+    )
+
+
 def _report_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/nightly_{name}_report", "stat_day")
 

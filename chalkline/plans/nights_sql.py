@@ -1,4 +1,4 @@
-"""DuckDB SQL for the reports that four nights in a row publish."""
+"""DuckDB SQL for the reports that four nights in a row publish, and for a week in local time."""
 
 from chalkline.defaults import CHANGE_LOG_END, PLATFORM_ZONE, TERM_END
 from chalkline.functions.dates import DAY_MS, days_between, midnight_ms
@@ -33,3 +33,22 @@ _NIGHTS = " UNION ALL ".join(
 )
 
 NIGHTLY_REPORTS_SQL = f"SELECT {', '.join(NIGHTLY_COLUMNS)} FROM ({_NIGHTS})"
+
+TEACHER_REPORT_LOCAL_TIME_SQL = f"""
+WITH periods AS (SELECT 0 AS period, 1705248000000 AS lo, 1705852799000 AS hi),
+{TEACHER_REPORT_STEPS},
+counts AS (
+  SELECT epoch_ms(local_ms)::DATE AS stat_day, student_id, count(student_id) AS graded_count,
+         max(checked_ms) AS checked_ms,
+         (local_ms // 86400000 + 1) * 86400000 - 28800000 AS created_ms
+  FROM (SELECT *, checked_ms + 28800000 AS local_ms
+        FROM answers JOIN periods ON checked_ms BETWEEN lo AND hi)
+  WHERE is_checked = 1 AND local_ms % 86400000 <= 86399000 GROUP BY ALL
+)
+SELECT report_name, stat_day, province_id, city_id, county_id, school_id, grade_id, class_id,
+       teacher_id, student_id, phone, subject_id, assignments, submissions, gradings,
+       graded_students, platform_assignments, graded_count, checked_ms, created_ms
+FROM (SELECT 'teacher' AS report_name, * FROM report
+      UNION ALL BY NAME
+      SELECT 'student' AS report_name, * FROM ({PER_MEMBERSHIP_SQL}))
+"""

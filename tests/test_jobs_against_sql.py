@@ -3,9 +3,13 @@
 import pytest
 
 from chalkline.plans import (
+    browsing,
+    browsing_sql,
     content,
     content_sql,
     database,
+    day_summaries,
+    day_summaries_sql,
     families,
     families_sql,
     grading,
@@ -14,6 +18,8 @@ from chalkline.plans import (
     history_sql,
     ingest,
     ingest_sql,
+    layouts,
+    layouts_sql,
     metrics,
     metrics_sql,
     networks,
@@ -30,12 +36,16 @@ from chalkline.plans import (
     rollups_sql,
     schools,
     schools_sql,
+    searches,
+    searches_sql,
     students,
     students_sql,
     summaries,
     summaries_sql,
     timing,
     timing_sql,
+    wide,
+    wide_sql,
 )
 from chalkline.sources.database import Database
 from chalkline.sources.scratch import output_folder
@@ -69,6 +79,12 @@ SQL_OF_JOB = {
     reports.school_report_local_time: reports_sql.SCHOOL_REPORT_LOCAL_TIME_SQL,
     reports.school_report_deep_page: reports_sql.SCHOOL_REPORT_ALL_PAGES_SQL,
     nights.nightly_reports_run: nights_sql.NIGHTLY_REPORTS_SQL,
+    nights.teacher_report_local_time: nights_sql.TEACHER_REPORT_LOCAL_TIME_SQL,
+    browsing.school_report_browse: browsing_sql.SCHOOL_CURSOR_PAGES_SQL,
+    browsing.teacher_report_browse: browsing_sql.TEACHER_CURSOR_PAGES_SQL,
+    searches.school_people_drilldown: searches_sql.SCHOOL_PEOPLE_SQL,
+    searches.name_search_index: searches_sql.NAME_MATCHES_SQL,
+    day_summaries.school_report_from_summaries: day_summaries_sql.SCHOOL_REPORT_PER_REQUEST_SQL,
     reports.teacher_report_page: reports_sql.TEACHER_REPORT_PAGE_SQL,
     reports.school_report_requests: reports_sql.SCHOOL_REPORT_REQUESTS_SQL,
     reports.teacher_report_requests: reports_sql.TEACHER_REPORT_REQUESTS_SQL,
@@ -99,7 +115,16 @@ SQL_OF_JOB = {
     rollups.class_student_ranking: rollups_sql.CLASS_STUDENT_RANKING_SQL,
     ingest.source_tables_load: ingest_sql.CONTROL_TOTALS_SQL,
     ingest.answer_changes_merge: ingest_sql.MERGED_ANSWERS_SQL,
+    ingest.answers_compaction: ingest_sql.MERGED_ANSWERS_SQL,
     history.answer_history: history_sql.ANSWER_HISTORY_SQL,
+    history.answers_as_of: history_sql.ANSWERS_AS_OF_SQL,
+    history.school_report_as_of: history_sql.SCHOOL_REPORT_AS_OF_SQL,
+    wide.answer_wide_table: wide_sql.WIDE_ANSWERS_SQL,
+    wide.answer_wide_coverage: wide_sql.WIDE_COVERAGE_SQL,
+    layouts.bucketed_tables_store: layouts_sql.BUCKETED_ROW_COUNTS_SQL,
+    layouts.school_report_from_buckets: reports_sql.SCHOOL_USAGE_REPORT_SQL,
+    layouts.teacher_report_from_buckets: reports_sql.TEACHER_CLASS_REPORT_SQL,
+    layouts.school_report_from_clustered: reports_sql.SCHOOL_USAGE_REPORT_SQL,
     ingest.answers_by_day_store: ingest_sql.ANSWERS_BY_DAY_SQL,
     ingest.school_report_from_day_store: reports_sql.SCHOOL_USAGE_REPORT_SQL,
     quality.answer_validation: quality_sql.QUARANTINED_ANSWERS_SQL,

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from chalkline.plans.nights import nightly_reports, published_reports
+from chalkline.plans.nights import nightly_reports, published_reports, teacher_report_local_time
 from tests.support.compare import bag
 from tests.support.edge import NOON, TABLES
 from tests.support.stops import stopped_after
@@ -44,3 +44,11 @@ def test_a_day_is_hidden_until_all_three_reports_are_stored(spark, night, tmp_pa
     added = bag(night(SECOND_NIGHT)) - first
     assert {row[1] for row in added} == {date(2024, 1, 16)}
     assert set(added.values()) == {1}
+
+
+@pytest.mark.parametrize(("start_s", "end_s"), [(None, 1), (1, 0), (NOON // 1000, 1)])
+def test_without_usable_dates_the_local_reports_have_no_rows(spark, edge, start_s, end_s):
+    found = teacher_report_local_time(spark, edge, start_s, end_s)
+
+    assert found.dtypes == teacher_report_local_time(spark, edge).dtypes
+    assert found.collect() == []
