@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from html import unescape
 
 TEXT = "#text"
-# Elements nested deeper than this lose their own nodes, as in browsers, but not their text.
-_DEEPEST = 128
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+
+# How firmly an element's own markup says that it is furniture rather than the article:
+# - DOUBTFUL: its name may as well describe the layout around the article, like content-sidebar;
+# - FRAME: a header, footer, form or the like, which careless markup can wrap around the article;
+# - INSERT: comments, an advert, a notice or the like;
+# - APART: it is hidden, or by its very tag beside the content.
+UNMARKED, DOUBTFUL, FRAME, INSERT, APART = range(5)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -41,14 +47,24 @@ _CLOSES = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Elements, and words in a class, id or role, that say of themselves that they are not the article.
-_FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header menu nav select svg template".split()
+_TAG_MARKS = {
+    **dict.fromkeys("footer form header".split(), FRAME),
+    **dict.fromkeys("aside button dialog menu nav select svg template".split(), APART),
+}
+# Words in a class, id or role: for the parts of a page's frame, and for what is put between them.
+_FRAME_WORDS = frozenset(
+    """banner complementary contentinfo footer header masthead menu nav navbar navigation
+    sidebar""".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter
-    notice popup promo related share sidebar social sponsor sponsored subscribe""".split()
+_INSERT_WORDS = frozenset(
+    """ad ads advert advertisement breadcrumb breadcrumbs comment comments consent cookie cookies
+    newsletter notice popup promo related share social sponsor sponsored subscribe""".split()
+)
+# Words that say where such a part is or how it is built, but not what it is.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box buttons container form inner item left links
+    list main page panel post posts reader right section signup site slot stories text thread title
+    top user widget wrap wrapper""".split()
 )
 # Names with these words, such as has-sidebar or tag-social, describe the content instead.
 _DESCRIBING_WORDS = frozenset(("category", "has", "no", "tag", "with", "without"))
@@ -58,27 +74,17 @@ _ARTICLE_HEADS = [[word, "header"] for word in ("article", "entry", "post", "sto
 class Node:
     """An element, or with the tag ``TEXT`` a block of text, ``linked`` letters of it in links."""
 
-    __slots__ = ("tag", "label", "is_furniture", "children", "text", "linked")
+    __slots__ = ("tag", "label", "mark", "children", "text", "linked")
 
-    def __init__(self, tag: str, name: str = "", is_furniture: bool = False) -> None:
-        self.tag, self.is_furniture = tag, is_furniture
+    def __init__(self, tag: str, name: str = "", mark: int = UNMARKED) -> None:
+        self.tag, self.mark = tag, mark
         self.label = f"{tag}.{name}" if name else tag
         self.children: list[Node] = []
         self.text, self.linked = "", 0
 
-    def blocks(self) -> Iterator[Node]:
-        """The text leaves in page order, without those of furniture."""
-        waiting = [self]
-        while waiting:
-            node = waiting.pop()
-            if node.text:
-                yield node
-            elif not node.is_furniture:
-                waiting.extend(reversed(node.children))
-
 
 def parse_html(html: str) -> Node:
-    """Read any string. Missing end tags are implied, and stray ones are ignored."""
+    """Read any string, however deep. Missing end tags are implied, and stray ones are ignored."""
     builder, at = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
@@ -101,76 +107,98 @@ def parse_html(html: str) -> Node:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.path = [Node("body")]
+        self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
-        # The inline furniture whose text is being skipped, once per level of nesting.
-        self._skipping: list[str] = []
+        # Inline furniture that is open, once per level of nesting. The text of what is merely named
+        # so goes only if its block has no other words.
+        self._skipped: list[str] = []
+        self._named: list[str] = []
+        self._named_pieces: list[str] = []
 
     def add_text(self, raw: str) -> None:
-        if not self._skipping:
+        if not self._skipped:
             self._pieces.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", raw)))
             self._linked += len(text) * self._in_link
+            if self._named:
+                self._named_pieces.append(text)
 
     def end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+        text = " ".join("".join(self._pieces).split())
+        if text and (not self._named_pieces or _letters([text]) > _letters(self._named_pieces)):
             self.path[-1].children.append(leaf := Node(TEXT))
             leaf.text, leaf.linked = text, min(self._linked, len(text))
-        self._pieces, self._linked = [], 0
+        self._pieces, self._named_pieces, self._linked = [], [], 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self.end_block()
             return
-        name, is_furniture = _described(attributes) if attributes else ("", False)
-        is_furniture |= tag in _FURNITURE_TAGS
+        name, mark = _described(tag, attributes) if attributes else ("", UNMARKED)
+        mark = max(mark, _TAG_MARKS.get(tag, UNMARKED))
         if tag not in _BLOCKS:
             self._in_link |= tag == "a"
-            skips = tag in self._skipping[:1] if self._skipping else is_furniture
-            if skips and not attributes.endswith("/"):
-                self._skipping.append(tag)
+            for nest, starts in ((self._skipped, mark == APART), (self._named, mark)):
+                if (tag == nest[0] if nest else starts) and not attributes.endswith("/"):
+                    nest.append(tag)
             return
 
-        self.end_block()
-        self._skipping.clear()
+        self._end_inline()
         while self.path[-1].tag in ("p", *_CLOSES.get(tag, ())):
-            self.path.pop()
-        if tag in ("main", "article", "h1"):
-            self._clear_wrappers(tag)
-        if len(self.path) < _DEEPEST:
-            self.path[-1].children.append(node := Node(tag, name, is_furniture))
-            self.path.append(node)
+            self._leave()
+        self.path[-1].children.append(node := Node(tag, name, mark))
+        self.path.append(node)
+        self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag not in _BLOCKS:
             self._in_link &= tag != "a"
-            if tag in self._skipping[:1]:
-                self._skipping.pop()
+            for nest in (self._skipped, self._named):
+                if tag in nest[:1]:
+                    nest.pop()
             return
-        self.end_block()
+        self._end_inline()
         self._in_link = False
-        self._skipping.clear()
-        for depth in range(len(self.path) - 1, 0, -1):
-            if self.path[depth].tag == tag:
-                del self.path[depth:]
-                break
-
-    def _clear_wrappers(self, tag: str) -> None:
-        """What holds the main content, or the article's own title, is not furniture after all."""
-        in_article = False
-        for node in self.path:
-            if tag == "main" or node.tag == "form" or (tag == "h1" and in_article):
-                node.is_furniture &= node.tag in ("aside", "nav")
-            in_article |= node.tag in ("article", "main")
-
-
-def _described(attributes: str) -> tuple[str, bool]:
-    """An element's first class or id without digits, and whether it marks itself as furniture."""
+        while self._open_tags[tag] and self._leave() != tag:
+            pass
+
+    def _end_inline(self) -> None:
+        self.end_block()
+        self._skipped, self._named = [], []
+
+    def _leave(self) -> str:
+        self._open_tags[tag := self.path.pop().tag] -= 1
+        return tag
+
+
+def _letters(texts: list[str]) -> int:
+    return sum(letter.isalnum() for text in texts for letter in text)
+
+
+def _described(tag: str, attributes: str) -> tuple[str, int]:
+    """An element's first class or id without digits, and the mark that its attributes give it."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    tokens = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    names = [words for token in tokens if (words := _NAME_WORD.findall(token))]
-    is_furniture = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    for words in names:
-        if _DESCRIBING_WORDS.isdisjoint(words) and words not in _ARTICLE_HEADS:
-            is_furniture |= words[0] in _FURNITURE_WORDS or words[-1] in _FURNITURE_WORDS
-    return "-".join(names[0]) if names else "", is_furniture
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    first, mark = "", APART if is_hidden else UNMARKED
+    for attribute in ("class", "id", "role"):
+        for words in filter(None, map(_NAME_WORD.findall, values.get(attribute, "").split())):
+            mark = max(mark, _name_mark(words, tag, attribute, is_first=not first))
+            first = first or "-".join(words)
+    return first, mark
+
+
+def _name_mark(words: list[str], tag: str, attribute: str, is_first: bool) -> int:
+    """The last noun of a name says what a thing is: reader-comments, but social-history."""
+    nouns = [word for word in words if word not in _LAYOUT_WORDS]
+    is_furniture = [noun in _FRAME_WORDS or noun in _INSERT_WORDS for noun in nouns]
+    if not any(is_furniture) or words in _ARTICLE_HEADS or not _DESCRIBING_WORDS.isdisjoint(words):
+        return UNMARKED
+    # The id of a heading or a section is commonly its title.
+    if attribute == "id" and (tag in HEADINGS or not all(is_furniture)):
+        return UNMARKED if tag in HEADINGS or tag in ("article", "p", "section") else DOUBTFUL
+    if nouns[-1] in _INSERT_WORDS:
+        return INSERT
+    if all(is_furniture) and (is_first or attribute != "class"):
+        return FRAME
+    return DOUBTFUL if is_furniture[0] or is_furniture[-1] else UNMARKED

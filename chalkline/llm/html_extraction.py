@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.llm.arrays import GOLDEN, mixed
+from chalkline.llm.articles import Reading
 from chalkline.llm.batches import (
     Batches,
     byte_strings,
@@ -20,21 +23,16 @@ from chalkline.llm.batches import (
 )
 from chalkline.llm.dom import parse_html
 from chalkline.llm.url_filter import url_host
-from chalkline.llm.wrappers import (
-    Run,
-    induce_wrapper,
-    main_text,
-    nodes_of,
-    outline_of,
-    paths_of,
-    stable_hash,
-    text_hash,
-)
+from chalkline.llm.words import AT_PUNCTUATION, split_words
+from chalkline.llm.wrappers import Run, induce_wrapper, outline_of, runs_of, stable_hash, units_of
 from chalkline.operators.joins import lookup
 from chalkline.sources.scratch import distilled, materialized, release_shuffles
 
 _PAGE = ("host", "page")
 _PLACE = ("host", "place")
+_FILLING = (*_PLACE, "content", "is_block")
+# Sketches of texts that share four fifths of their word pairs differ in about 6 of their 64 bits.
+_NEAR_BITS = 10
 
 
 def extract_main_text(
@@ -51,16 +49,19 @@ def extract_main_text(
     A host has one wrapper, induced from all its pages: their different trees are aligned in cohorts
     of about ``cohort_pages``, and so are the cohorts' wrappers, until one is left. A node is
     template if most of the host's pages that have its slot, and ``least_pages`` at least, fill it
-    alike. The same goes for its path of labels, since a box that moves has several slots. The
-    article is the region with most of the varying text. Menus, adverts and comments vary too; they
-    are told by their markup, their links and their place. Running text stays in the article even
-    where other pages repeat it.
+    alike. The same goes for its path of labels, since a box that moves has several slots. A single
+    paragraph among varying ones needs four fifths of the pages. What only copies and near copies of
+    one page share is their article, and never template.
+
+    The article is the region with most of the varying text. Menus, adverts and comments vary too;
+    they are told by their links, their place and their markup. A name like ``sidebar`` counts
+    against an element, but removes neither the one that holds the article nor words in a sentence.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by line feeds. Null, empty or textless HTML gives an empty text. Broken and long pages
-    are read whole. Pages without a host count as one host, and a page that is alone is judged by
-    its markup only. Repeated rows get the same text, and ids are only carried. Other columns are
-    ignored, and an empty table gives no rows.
+    joined by line feeds. Null, empty or textless HTML gives an empty text. Broken, long and
+    deep pages are read whole. Pages without a host count as one host, and a page that is alone is
+    judged by its markup only. Of equally large regions the first is the article. Repeated rows get
+    the same text, and ids are only carried. Other columns are ignored; no rows give no rows.
     """
     if cohort_pages < 1 or least_pages < 2:
         raise ValueError("cohort_pages must be at least 1, and least_pages at least 2")
@@ -70,43 +71,64 @@ def extract_main_text(
     ).toDF("id", "url", "html", "host")
     rows = rows.withColumn("page", fingerprint(F.col("html")))
     spark, cohort_size = pages.sparkSession, max(cohort_pages, 2)
-    constant = distilled(spark, lambda: _constant_runs(_fillings(rows, cohort_size), least_pages))
+    constant = distilled(spark, lambda: _constant_units(_fillings(rows, cohort_size), least_pages))
     release_shuffles(spark)
 
     def extracted(batches: Batches) -> Batches:
         for batch in batches:
-            texts = map(_text, byte_strings(batch["html"]), batch["runs"].to_pylist())
+            texts = map(_text, byte_strings(batch["html"]), batch["units"].to_pylist())
             texts = pa.array(list(texts), batch["html"].type)
             yield batch.select(["id", "url"]).append_column("text", texts)
 
-    judged = lookup(rows, constant, _PAGE, "left").select("id", "url", "html", "runs")
+    judged = lookup(rows, constant, _PAGE, "left").select("id", "url", "html", "units")
     schema = f"id {rows.dtypes[0][1]}, url string, text string"
     return map_batches(judged, extracted, schema).toDF(id_column, url_column, "text")
 
 
+def _runs(html: bytes) -> list[Run]:
+    return runs_of(parse_html(html.decode(errors="replace")))
+
+
 def _text(html: bytes, constant: list[int] | None) -> str:
-    runs = list(nodes_of(Run([parse_html(html.decode(errors="replace"))])))
-    return main_text(runs[0], (runs[number] for number in constant or ()))
+    return Reading(_runs(html), constant or ()).main_text()
 
 
-def _described(html: bytes) -> tuple:
-    page = Run([tree := parse_html(html.decode(errors="replace"))])
-    outline, contents = outline_of(page), [run.content for run in nodes_of(page)]
-    return text_hash(tree), stable_hash(outline), outline, list(paths_of(page)), contents
+def _described(pages: list[bytes]) -> Iterator[tuple]:
+    texts, trees = [], []
+    for runs in map(_runs, pages):
+        chosen, outline = Reading(runs).possible_content(), outline_of(runs)
+        text = " ".join(block.text for run in chosen for block in run.blocks)
+        texts.append(text.encode(errors="replace"))
+        trees.append((stable_hash(outline), outline, *zip(*units_of(runs, set(chosen)))))
+    return ((sketch, *tree) for sketch, tree in zip(_sketches(texts), trees))
+
+
+def _sketches(texts: list[bytes]) -> list[int]:
+    """For each text, one bit from each of 64 MinHashes of its word pairs."""
+    words = split_words([b"start " + text for text in texts], AT_PUNCTUATION)
+    starts, pairs = words.bounds[:-1], mixed(words.hashes + np.roll(words.hashes, 1) * GOLDEN)
+    pairs[starts] = words.hashes[starts]
+    sketches = np.zeros(len(texts), np.uint64)
+    for factor in mixed(np.arange(1, 65, dtype=np.uint64)) | 1:
+        sketches = sketches << 1 | np.minimum.reduceat(pairs * factor, starts) >> 24 & 1
+    return sketches.view(np.int64).tolist()
 
 
 def _fillings(rows: DataFrame, cohort_size: int) -> DataFrame:
-    """Each ``run`` of each page with its ``content``, at two places: its slot and its path."""
-    schema = "text long, tree long, outline string, paths array<long>, contents array<long>"
-    parsed = with_computed(rows, schema, lambda pages: map(_described, pages), F.col("html"))
+    """Each ``unit`` of each page with its ``content``, at two places: its slot and its path."""
+    schema = (
+        "sketch long, tree long, outline string, unit array<int>, run array<int>,"
+        " path array<long>, content array<long>, is_block array<boolean>"
+    )
+    parsed = with_computed(rows, schema, _described, F.col("html"))
     parsed = materialized(parsed.drop("id", "url", "html"))
     placed = lookup(parsed.drop("outline"), _host_slots(parsed, cohort_size), ["host", "tree"])
-    runs = F.posexplode(F.arrays_zip("slots", "paths", "contents")).alias("run", "its")
-    place = F.explode(F.array("its.slots", "its.paths")).alias("place")
+    placed = placed.withColumn("slot", F.transform("run", lambda run: F.col("slots")[run]))
     return (
-        materialized(placed)
-        .select(*_PAGE, "text", runs)
-        .select(*_PAGE, "text", "run", F.col("its.contents").alias("content"), place)
+        materialized(placed.drop("run", "slots"))
+        .select(*_PAGE, "sketch", F.inline(F.arrays_zip("unit", "slot", "path", *_FILLING[2:])))
+        .withColumn("place", F.explode(F.array("slot", "path")))
+        .drop("slot", "path")
     )
 
 
@@ -144,19 +166,25 @@ def _aligned(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
     )
 
 
-def _constant_runs(fillings: DataFrame, least_pages: int) -> DataFrame:
-    """For each page that has some, the numbers of the ``runs`` that are template on its host."""
-    pages = F.count_distinct("text")
+def _constant_units(fillings: DataFrame, least_pages: int) -> DataFrame:
+    """For each page that has some, the numbers of the ``units`` that are template on its host."""
+    pages, alike, total = F.count_distinct("sketch"), F.col("alike"), F.col("total")
+    repeated = (
+        fillings.groupBy(*_FILLING)
+        .agg(pages.alias("alike"), F.min("sketch").alias("example"))
+        .where(alike >= least_pages)
+    )
     totals = fillings.groupBy(*_PLACE).agg(pages.alias("total"))
-    constant = materialized(
-        fillings.groupBy(*_PLACE, "content")
-        .agg(pages.alias("alike"))
-        .where(F.col("alike") >= least_pages)
-        .groupBy(*_PLACE)
-        .agg(F.max_by("content", "alike").alias("content"), F.max("alike").alias("most"))
-        .join(totals, list(_PLACE))
-        .where(2 * F.col("most") > F.col("total"))
-        .select(*_PLACE, "content")
+    is_common = F.when(F.col("is_block"), 5 * alike >= 4 * total).otherwise(2 * alike > total)
+    common = materialized(lookup(repeated, totals, _PLACE, derived=True).where(is_common))
+    held = materialized(lookup(fillings, common, _FILLING))
+
+    # A good part of the pages that share it must be more than near copies of one of them.
+    constant = (
+        held.where(F.bit_count(F.col("sketch").bitwiseXOR(F.col("example"))) > _NEAR_BITS)
+        .groupBy(*_FILLING, "alike")
+        .agg(pages.alias("others"))
+        .where(F.col("others") >= F.greatest(F.lit(least_pages - 1), alike / 4))
     )
-    found = lookup(fillings, constant, [*_PLACE, "content"], "left_semi")
-    return found.groupBy(*_PAGE).agg(F.collect_set("run").alias("runs"))
+    found = lookup(held, constant, _FILLING, "left_semi")
+    return found.groupBy(*_PAGE).agg(F.collect_set("unit").alias("units"))

@@ -2,7 +2,8 @@
 
 Trees are aligned by Yang's simple tree matching (1991), and the wrapper grows page by page as in
 the partial tree alignment of Zhai and Liu (2005). Neighbouring siblings with the same label, such
-as the paragraphs of an article, are one run and fill one slot.
+as the paragraphs of an article, are one run and fill one slot. No step recurses, so a tree may have
+any depth.
 """
 
 from __future__ import annotations
@@ -12,58 +13,93 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 
 from chalkline.llm.dom import TEXT, Node
 
-# Labels of running text. Among varying text they belong to the article even when they repeat.
-_PARAGRAPHS = frozenset((TEXT, *"blockquote h1 h2 h3 h4 h5 h6 p pre".split()))
-_PROSE = _PARAGRAPHS | {"dl", "figure", "ol", "table", "ul"}
-_MAIN_SHARE = 2 / 3
-
 
 class Run:
-    """Neighbouring nodes of one page with the same label, and the runs of their children."""
+    """Neighbouring nodes of one page with the same label, and the runs of their children.
+
+    What can be template is a *unit*: a run of elements, which has the ``number``, or one of the
+    ``blocks`` of a run of text, which are numbered from there on.
+    """
+
+    __slots__ = ("label", "tag", "mark", "number", "blocks", "children", "size", "linked")
 
-    def __init__(self, nodes: list[Node]) -> None:
+    def __init__(self, nodes: list[Node], number: int) -> None:
         first = nodes[0]
-        self.label, self.tag, self.is_furniture = first.label, first.tag, first.is_furniture
-        self.texts = [node.text for node in nodes if node.text]
+        self.label, self.tag, self.mark, self.number = first.label, first.tag, first.mark, number
+        self.blocks = nodes if first.tag == TEXT else []
+        self.children: list[Run] = []
+        self.size = sum(len(block.text) for block in self.blocks)
+        self.linked = sum(block.linked for block in self.blocks)
+
+
+def runs_of(page: Node) -> list[Run]:
+    """The runs of a page, each before those inside it."""
+    runs, units, waiting = [], 0, [([], [page])]
+    while waiting:
+        siblings, nodes = waiting.pop()
+        runs.append(run := Run(nodes, units))
+        siblings.append(run)
+        units += len(run.blocks) or 1
         children = (child for node in nodes for child in node.children)
-        alike = groupby(children, lambda child: (child.label, child.is_furniture))
-        self.children = [Run(list(group)) for _, group in alike]
-        self.shape = _shape(self)
-        self.size = sum(map(len, self.texts)) + sum(child.size for child in self.children)
-        self.linked = sum(part.linked for part in (*nodes, *self.children))
-        self.content = stable_hash(*self.texts, *(f"\t{run.content}" for run in self.children))
-        self.declares_article = not self.is_furniture and (
-            self.tag in ("main", "article") or any(run.declares_article for run in self.children)
-        )
+        alike = groupby(children, attrgetter("label", "mark"))
+        waiting += reversed([(run.children, list(group)) for _, group in alike])
+    for run in reversed(runs):
+        for child in run.children:
+            run.size += child.size
+            run.linked += child.linked
+    return runs
 
 
 class Slot:
     """A node of a wrapper. A page's tree without its texts is the wrapper of that page alone."""
 
-    def __init__(self, label: str, *children: list) -> None:
-        self.label = label
-        self.children = [Slot(*child) for child in children]
-        self.shape = _shape(self)
-
-    def absorb(self, tree: Run | Slot) -> list[Slot]:
+    def __init__(self, label: str, children: Iterable[Slot] = ()) -> None:
+        self.label, self.children = label, list(children)
+        self._note_shape()
+
+    @classmethod
+    def of(cls, outline: str) -> Slot:
+        finished = []
+        for label, children in reversed(json.loads(outline)):
+            finished.append(cls(label, [finished.pop() for _ in range(children)]))
+        return finished[0]
+
+    def slots(self) -> Iterator[Slot]:
+        """This slot and all inside it, in page order."""
+        waiting = [self]
+        while waiting:
+            yield (slot := waiting.pop())
+            waiting.extend(reversed(slot.children))
+
+    def absorb(self, tree: Slot) -> list[Slot]:
         """The slot of each of the tree's nodes in page order, a new one where none matches."""
-        matched = dict(_Matcher().pairs(self.children, tree.children))
-        filled, at = [self], 0
-        for child in tree.children:
-            if child in matched:
-                at = self.children.index(matched[child], at)
-            else:
-                self.children.insert(at, Slot(child.label))
-            filled += self.children[at].absorb(child)
-            at += 1
-        self.shape = _shape(self)
+        matcher, filled, waiting = _Matcher(), [], [(self, tree)]
+        while waiting:
+            slot, node = waiting.pop()
+            filled.append(slot)
+            matched, placed, at = dict(matcher.pairs(slot.children, node.children)), [], 0
+            for child in node.children:
+                if child in matched:
+                    at = slot.children.index(matched[child], at)
+                else:
+                    slot.children.insert(at, Slot(child.label))
+                placed.append((slot.children[at], child))
+                at += 1
+            waiting += reversed(placed)
+        for slot in reversed(filled):
+            slot._note_shape()
         return filled
 
+    def _note_shape(self) -> None:
+        """The ``shape`` is a hash of the tree's labels and their arrangement."""
+        self.shape = hash((self.label, *(child.shape for child in self.children)))
+
 
 def stable_hash(*lines: str) -> int:
     """64 bits that are the same in every process."""
@@ -71,48 +107,36 @@ def stable_hash(*lines: str) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
-def text_hash(page: Node) -> int:
-    """The same for pages with the same text apart from furniture, which count as one."""
-    return stable_hash(*(block.text for block in page.blocks()))
-
-
-def nodes_of(tree: Run | Slot) -> Iterator[Run | Slot]:
-    """The tree's nodes in page order, which is the order that they are numbered in."""
-    waiting = [tree]
-    while waiting:
-        yield (node := waiting.pop())
-        waiting.extend(reversed(node.children))
+def units_of(runs: list[Run], chosen: set[Run]) -> Iterator[tuple]:
+    """Each chosen unit's number, its run's place and path, its content, and if it is a block.
 
-
-def paths_of(tree: Run | Slot, above: int = 0) -> Iterator[int]:
-    """For each node a hash of the labels that lead to it. Unlike a slot's number it is negative."""
-    yield (path := stable_hash(str(above), tree.label) | -(2**63))
-    for child in tree.children:
-        yield from paths_of(child, path)
+    A path is a hash of the labels that lead to the run. Unlike a slot's number it is negative.
+    """
+    above, paths, contents = {runs[0]: 0}, {}, {}
+    for run in filter(chosen.__contains__, runs):
+        paths[run] = stable_hash(str(above[run]), run.label) | -(2**63)
+        above |= dict.fromkeys(run.children, paths[run])
+    for place, run in reversed(list(enumerate(runs))):
+        if run in chosen:
+            inside = (f"\t{contents[child]}" for child in run.children if child in chosen)
+            of_blocks = [stable_hash(block.text) for block in run.blocks]
+            contents[run] = of_blocks or [stable_hash(*inside)]
+            for number, content in enumerate(contents[run], run.number):
+                yield number, place, paths[run], content, bool(run.blocks)
 
 
-def outline_of(tree: Run | Slot) -> str:
-    """The tree's labels, as nested JSON lists."""
-    return f"[{','.join([json.dumps(tree.label), *map(outline_of, tree.children)])}]"
+def outline_of(nodes: Iterable[Run | Slot]) -> str:
+    """A tree's labels in page order, each with its number of children, as JSON."""
+    return json.dumps([(node.label, len(node.children)) for node in nodes], separators=",:")
 
 
 def induce_wrapper(outlines: list[str]) -> tuple[str, list[list[int]]]:
     """Align pages or wrappers, the largest first: their wrapper's outline, and each one's slots."""
     wrapper = Slot("body")
     in_order = sorted(set(outlines), key=lambda outline: (-len(outline), outline))
-    filled = {outline: wrapper.absorb(Slot(*json.loads(outline))) for outline in in_order}
-    numbers = {slot: number for number, slot in enumerate(nodes_of(wrapper))}
-    return outline_of(wrapper), [[numbers[slot] for slot in filled[tree]] for tree in outlines]
-
-
-def _shape(tree: Run | Slot) -> int:
-    """A hash of the tree's labels and their arrangement."""
-    return hash((tree.label, *(child.shape for child in tree.children)))
-
-
-def matching_size(slot: Slot, run: Run) -> int:
-    """The most pairs of nodes that can be matched while keeping labels, parents and order."""
-    return _Matcher().size(slot, run) if slot.label == run.label else 0
+    filled = {outline: wrapper.absorb(Slot.of(outline)) for outline in in_order}
+    numbers = {slot: number for number, slot in enumerate(wrapper.slots())}
+    return outline_of(numbers), [[numbers[slot] for slot in filled[tree]] for tree in outlines]
 
 
 class _Matcher:
@@ -121,15 +145,30 @@ class _Matcher:
     def __init__(self) -> None:
         self._sizes: dict[tuple[int, int], int] = {}
 
-    def size(self, slot: Slot, run: Run) -> int:
+    def size(self, slot: Slot, run: Slot) -> int:
         """The size of the best matching of two trees whose roots have the same label."""
-        if not (slot.children and run.children):
-            return 1
-        if (shapes := (slot.shape, run.shape)) not in self._sizes:
-            self._sizes[shapes] = 1 + int(self._prefix_sizes(slot.children, run.children)[-1])
-        return self._sizes[shapes]
+        waiting = [] if self._is_known(slot, run) else [(slot, run)]
+        while waiting:
+            one, other = waiting[-1]
+            if unknown := self._unknown_pairs(one.children, other.children):
+                waiting += unknown
+            elif not self._is_known(*waiting.pop()):
+                below = self._prefix_sizes(one.children, other.children)[-1]
+                self._sizes[one.shape, other.shape] = 1 + int(below)
+        return self._sizes.get((slot.shape, run.shape), 1)
+
+    def _is_known(self, slot: Slot, run: Slot) -> bool:
+        return not (slot.children and run.children) or (slot.shape, run.shape) in self._sizes
+
+    def _unknown_pairs(self, slots: list[Slot], runs: list[Slot]) -> list[tuple[Slot, Slot]]:
+        by_label = defaultdict(dict)
+        for run in runs:
+            by_label[run.label][run.shape] = run
+        different = {slot.shape: slot for slot in slots}.values()
+        alike = ((slot, run) for slot in different for run in by_label[slot.label].values())
+        return [pair for pair in alike if not self._is_known(*pair)]
 
-    def pairs(self, slots: list[Slot], runs: list[Run]) -> list[tuple[Run, Slot]]:
+    def pairs(self, slots: list[Slot], runs: list[Slot]) -> list[tuple[Slot, Slot]]:
         """The roots in a best order-keeping matching, found by halving (Hirschberg, 1975)."""
         if len(slots) >= len(runs) and all(a.shape == b.shape for a, b in zip(slots, runs)):
             return list(zip(runs, slots))
@@ -143,7 +182,7 @@ class _Matcher:
         cut = np.where(sizes == sizes.max(), before, -1).argmax()
         return self.pairs(early, runs[:cut]) + self.pairs(late, runs[cut:])
 
-    def _prefix_sizes(self, slots: list[Slot], runs: list[Run]) -> np.ndarray:
+    def _prefix_sizes(self, slots: list[Slot], runs: list[Slot]) -> np.ndarray:
         """The size of the best matching of all the slots with the first 0, 1, 2, ... runs."""
         by_label = defaultdict(dict)
         for at, run in enumerate(runs):
@@ -158,81 +197,3 @@ class _Matcher:
                 best[1:] = np.maximum(best[1:], best[:-1] + sizes[first_alike])
                 np.maximum.accumulate(best, out=best)
         return best
-
-
-def main_texts(pages: list[Node], least_pages: int) -> list[str]:
-    """Induce one wrapper from all the pages, and take each one's content out of it.
-
-    Pages with the same text apart from furniture count as one, so copies make nothing constant.
-    """
-    runs = [Run([page]) for page in pages]
-    _, slots = induce_wrapper(list(map(outline_of, runs)))
-    places, holders = {}, defaultdict(set)
-    for text, page, own in zip(map(text_hash, pages), runs, slots):
-        for run, slot, path in zip(nodes_of(page), own, paths_of(page)):
-            places[run] = slot, path
-            for place in places[run]:
-                holders[place].add(text)
-                holders[place, run.content].add(text)
-
-    def is_constant(run: Run) -> bool:
-        counts = ((len(holders[place, run.content]), len(holders[place])) for place in places[run])
-        return any(alike >= least_pages and 2 * alike > total for alike, total in counts)
-
-    return [main_text(page, filter(is_constant, nodes_of(page))) for page in runs]
-
-
-def main_text(page: Run, constant: Iterable[Run]) -> str:
-    """The page's content, given those of its runs that are template."""
-    return "\n".join(_ContentReader(set(constant)).read(page))
-
-
-class _ContentReader:
-    def __init__(self, constant: set[Run]) -> None:
-        self._constant = constant
-        self._varying: dict[Run, int] = {}
-
-    def read(self, page: Run) -> Iterator[str]:
-        self._measure(page)
-        return self._texts(self._main_region(page))
-
-    def _measure(self, run: Run) -> int:
-        """Note how much text of each run is neither constant, furniture nor links."""
-        inside = sum(map(self._measure, run.children)) if run.children else run.size - run.linked
-        self._varying[run] = 0 if run.is_furniture or run in self._constant else inside
-        return self._varying[run]
-
-    def _has_prose(self, run: Run) -> bool:
-        return any(child.tag in _PARAGRAPHS and self._varying[child] for child in run.children)
-
-    def _has_title(self, run: Run) -> bool:
-        return bool(self._varying[run]) and (
-            run.tag == "h1" or any(map(self._has_title, run.children))
-        )
-
-    def _main_region(self, run: Run) -> Run:
-        """Go down to the article, or for as long as one container holds most of what varies.
-
-        The way ends early where it would leave behind a title, or running text beside a container.
-        """
-        while run.tag != "article" and run.children:
-            declared = [child for child in run.children if child.declares_article]
-            largest = max(declared or run.children, key=self._varying.get)
-            others = [child for child in run.children if child is not largest]
-            is_beside_prose = any(self._varying[other] for other in others if other.tag in _PROSE)
-            stands_out = self._varying[largest] > _MAIN_SHARE * self._varying[run]
-            if len(declared) != 1 and (is_beside_prose or self._has_prose(run) or not stands_out):
-                break
-            if not self._has_title(largest) and any(map(self._has_title, others)):
-                break
-            run = largest
-        return run
-
-    def _texts(self, run: Run, in_prose: bool = False) -> Iterator[str]:
-        yield from run.texts
-        has_prose = run.tag == "article" or self._has_prose(run)
-        for child in run.children:
-            is_prose = in_prose or (has_prose and child.label in _PROSE)
-            is_menu = child.tag not in _PARAGRAPHS and 2 * child.linked > child.size
-            if not child.is_furniture and (is_prose or not (is_menu or child in self._constant)):
-                yield from self._texts(child, is_prose)

@@ -173,3 +173,15 @@ def prefix_trie(conversations):
 def generalised_jaccard(one, other):
     """Of two ``Counter`` objects with weights."""
     return sum((one & other).values()) / sum((one | other).values())
+
+
+def simple_tree_matching(one, other):
+    """The most node pairs that keep labels, parents and order. A tree is a label and children."""
+    if one[0] != other[0]:
+        return 0
+    row = [0] * (len(other[1]) + 1)
+    for child in one[1]:
+        above, row = row, [0]
+        for at, rival in enumerate(other[1]):
+            row.append(max(row[at], above[at + 1], above[at] + simple_tree_matching(child, rival)))
+    return row[-1] + 1

@@ -1,19 +1,22 @@
 """Articles come back exactly from the templates that they were put into."""
 
+import json
 import re
 from html import escape, unescape
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from chalkline.llm.articles import Reading
 from chalkline.llm.dom import parse_html
 from chalkline.llm.html_extraction import extract_main_text
 from chalkline.llm.queries import page_texts, read_table
-from chalkline.llm.wrappers import Run, Slot, main_texts, matching_size
+from chalkline.llm.wrappers import induce_wrapper, runs_of
+from tests.llm.brute_force import simple_tree_matching
 from tests.llm.corpora import Prose, same_rows
 
-SCRAPS = "<p> </p> <div> </div> <li> <a> <article> <h1> x < <a=' &".split()
+SCRAPS = "<p> </p> <div> </div> <li> <a> <article> <h1> <form> <header> x < <a=' &".split()
+NOTICE = "<p>Subscribe to our paper today</p>"
 TEMPLATES = {
     "semantic.test": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article>
         <header><h1>{title}</h1></header>{body}<div class="ad">{noise}</div><footer>{noise}</footer>
@@ -32,10 +35,9 @@ TEMPLATES = {
 def site_pages(host, count, prose):
     for number in range(count):
         title, *paragraphs = [f"{prose.text(25)} <&>" for _ in range(prose.randint(3, 6))]
-        paragraphs.append("Every article ends with this line.")
         html = TEMPLATES[host].format(
             title=escape(title),
-            body="".join(f"<p>{escape(paragraph)}" for paragraph in paragraphs) + "</p>",
+            body="".join(f"<p>{escape(paragraph)}" for paragraph in paragraphs) + NOTICE,
             menu=" | ".join(f'<a href="/{word}">{word} page</a>' for word in prose.words(6)),
             noise=prose.text(8),
         )
@@ -58,13 +60,86 @@ def test_articles_come_back_from_four_sites_one_of_them_large(spark, no_broadcas
     assert same_rows(found, [(at, url, text) for at, (url, _, text) in enumerate(pages)])
 
 
-def test_boilerplate_is_learned_from_other_pages_but_not_from_copies():
+def assert_texts(spark, pages_by_host):
+    """Every pair of HTML and text, served by its host, must come out as that text."""
+    pages = [(f"http://{host}.test", *page) for host, own in pages_by_host.items() for page in own]
+    found = extracted(spark, [(at, url, html) for at, (url, html, _) in enumerate(pages)])
+    assert sorted(found) == [(at, url, text) for at, (url, _, text) in enumerate(pages)]
+
+
+def test_boilerplate_is_learned_from_other_pages_but_not_from_copies(spark):
     _, pages, texts = zip(*site_pages("unmarked.test", 3, Prose(2)))
+    rows = [(at, "http://a.test", page) for at, page in enumerate(pages)]
 
-    (alone,) = set(main_texts([parse_html(pages[0]) for _ in range(5)], 3))
+    found = [row.text for row in sorted(extracted(spark, rows + [(9, "", pages[0])] * 5))]
 
+    (alone,) = set(found[3:])
     assert texts[0] in alone and "Tell all your friends" in alone
-    assert main_texts([parse_html(page) for page in pages], 3) == list(texts)
+    assert found[:3] == list(texts)
+
+
+def test_what_only_near_copies_share_is_their_article(spark):
+    prose = Prose(6)
+    title, *story = (prose.text(size) for size in (5, 40, 40, 40))
+    box = "<div>Tell all your friends about this story.</div>"
+
+    def page(blocks, frame="{}"):
+        body = "".join(f"<p>{block}</p>" for block in blocks[1:-1])
+        html = f"<h1>{blocks[0]}</h1><div class=body>{body}</div><p>{blocks[-1]}</p>"
+        return frame.format(html), "\n".join(blocks)
+
+    prints = [[title, *story, f"Printed on day {day}"] for day in range(200)]
+    edits = [[title, prose.edited(story[0], 1), *story[1:], "The end"] for _ in range(5)]
+    others = [[prose.text(size) for size in (5, 40, 3)] for _ in range(20)]
+    assert_texts(
+        spark,
+        {
+            "bare": [page(blocks) for blocks in prints[:3]],
+            "article": [page(blocks, "<article>{}</article>") for blocks in prints[:3]],
+            "many": [page(blocks) for blocks in prints],
+            "edited": [page(blocks) for blocks in edits],
+            "mixed": [page(blocks, "{}" + box) for blocks in prints[:30] + others],
+        },
+    )
+
+
+LAYOUTS = [
+    '<div class="layout sidebar-right"><article>{story}</article><aside>{noise}</aside></div>',
+    '<div class="content-sidebar">{story}<div class="col sidebar">{noise}</div></div>',
+    '<div class="sidebar-left">{story}</div><div id="comments"><p>{noise}</div>',
+    '<article class="post comments-open">{story}</article><footer>{noise}</footer>',
+    '<h1>{title}</h1><div class="nav-open">{body}</div><div class="disqus-comments">{noise}</div>',
+    '<article><h2 id="related-work">{title}</h2><section id="social-history">{body}</section>',
+    '<article>{story}<section class="comments"><h1>{word}</h1><p>{noise}</section></article>',
+    '<article>{story}<section id="reader-comments"><header><h1>{word}</h1></header>{noise}',
+    "<article>{story}<form><h1>{word}</h1><p>{noise}</form></article>",
+    "<header><h1>{word}</h1><nav>{noise}</nav><main>{story}</main>",
+    '<article>{story}<p><span class="ad">{noise}</span> |<div class="share-this">{word}</div>',
+    *(
+        "<div>" * depth + '<nav>{noise}</nav><article>{story}</article><p class="comment">{noise}'
+        for depth in (127, 5000)
+    ),
+]
+
+
+def test_names_count_against_furniture_but_never_against_the_article(spark):
+    prose = Prose(7)
+
+    def page(layout):
+        title, first, linked, last = (prose.text(size) for size in (5, 30, 3, 30))
+        body = f'<p>{first} <a class="related">{linked}</a> ends.</p><p>{last}</p>'
+        noise = {"noise": prose.text(300), "word": prose.text(2)}
+        html = layout.format(title=title, body=body, story=f"<h1>{title}</h1>{body}", **noise)
+        return "<div>" * prose.randrange(3) + html, f"{title}\n{first} {linked} ends.\n{last}"
+
+    assert_texts(
+        spark,
+        {
+            f"layout-{at}-of-{count}": [page(layout) for _ in range(count)]
+            for at, layout in enumerate(LAYOUTS)
+            for count in (1, 20)
+        },
+    )
 
 
 def sectioned_page(prose, before, after, box):
@@ -75,12 +150,15 @@ def sectioned_page(prose, before, after, box):
     return f"<article>{''.join(sections)}</article>", "\n".join(blocks)
 
 
-@pytest.mark.parametrize("sections", [5, 15, 400])
-def test_a_constant_box_goes_from_the_middle_of_pages_of_any_length(sections):
+def test_a_constant_box_goes_from_the_middle_of_pages_of_any_length(spark):
     prose, box = Prose(3), "<div>Tell all your friends about this story.</div>"
-    pages = [sectioned_page(prose, sections + more, sections + more, box) for more in (1, 0, 3, 2)]
-
-    assert main_texts([parse_html(html) for html, _ in pages], 3) == [text for _, text in pages]
+    assert_texts(
+        spark,
+        {
+            size: [sectioned_page(prose, size + more, size + more, box) for more in (1, 0, 3, 2)]
+            for size in (5, 15, 400)
+        },
+    )
 
 
 def test_a_rare_layout_is_judged_by_all_its_pages_on_the_host(spark):
@@ -108,17 +186,25 @@ def test_slots_are_counted_across_cohorts_and_copies_only_once(spark):
     assert same_rows(extracted(spark, rows, cohort_pages=3), expected)
 
 
-def test_tree_matching_keeps_order_and_parents():
-    wrapper = Slot("body")
-    wrapper.absorb(Run([parse_html("<h1>a</h1><div><p>b</p><ul><li>c</ul></div>")]))
+forests = st.recursive(
+    st.just([]), lambda below: st.lists(st.tuples(st.sampled_from("abc"), below), max_size=4)
+)
+
+
+@given(forests, forests)
+def test_a_wrapper_shares_as_many_slots_as_plain_tree_matching_finds(one, other):
+    def flat(label, children):
+        return [(label, len(children)), *(node for child in children for node in flat(*child))]
+
+    trees = ("body", one), ("body", other)
 
-    assert matching_size(wrapper, Run([parse_html("<div><ul><li>x</ul></div><h1>y</h1>")])) == 5
-    assert matching_size(wrapper, Run([parse_html("<ul><li>x</ul>")])) == 1
+    _, slots = induce_wrapper([json.dumps(flat(*tree)) for tree in trees])
 
+    assert len(set(slots[0]) & set(slots[1])) == simple_tree_matching(*trees)
 
-@pytest.mark.parametrize(
-    ("html", "text"),
-    [
+
+def test_pages_that_are_alone_on_their_hosts(spark):
+    pages = [
         ("plain &amp;lt; text < 3", "plain &lt; text < 3"),
         ("<P title='>'>a\n <b>b</i>c&nbsp;&#233;<br>d<p>e", "a bc é\nd\ne"),
         ("<script>'</p><p>x'</script><style>p{}</style><!-- <p>y -->z<!-- open", "z"),
@@ -128,17 +214,14 @@ def test_tree_matching_keeps_order_and_parents():
         (f"&#{'0' * 5000}65; &#{'1' * 5000};", "A \ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article>" + "<h2>a</h2><p>b</p>" * 5000, "\n".join("ab" * 5000)),
-    ],
-    ids=["bare", "unclosed", "raw", "controls", "title", "nested", "numbers", "deep", "long"],
-)
-def test_a_page_alone(html, text):
-    assert main_texts([parse_html(html)], 3) == [text]
+    ]
+    assert_texts(spark, {at: [page] for at, page in enumerate(pages)})
 
 
-@given(st.lists(st.lists(st.sampled_from(SCRAPS))))
-def test_any_markup_gives_trimmed_blocks(pages):
-    for text in main_texts([parse_html(" ".join(page)) for page in pages], 2):
-        assert not text or all(block and block == block.strip() for block in text.split("\n"))
+@given(st.lists(st.sampled_from(SCRAPS)), st.sets(st.integers(0, 20)))
+def test_any_markup_and_any_template_give_trimmed_blocks(scraps, constant):
+    text = Reading(runs_of(parse_html(" ".join(scraps))), constant).main_text()
+    assert not text or all(block and block == block.strip() for block in text.split("\n"))
 
 
 def test_odd_rows_and_an_empty_table(spark):
