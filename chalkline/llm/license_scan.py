@@ -63,6 +63,18 @@ LICENSE_WORDING = (
     Notice("cc-by-sa", "CC BY-SA"),
     Notice("public-domain", "released into the public domain", 2),
     Notice("all-rights-reserved", "All rights reserved", 1),
+    # British spellings, of names that are too short to allow an edit.
+    Notice("mit", "MIT Licence"),
+    Notice("apache", "Apache Licence"),
+    Notice("gpl", "General Public Licence"),
+    # Identifiers from the SPDX list. One edit would turn GPL into LGPL or MPL.
+    Notice("mit", "SPDX-License-Identifier: MIT"),
+    Notice("apache", "SPDX-License-Identifier: Apache"),
+    Notice("gpl", "SPDX-License-Identifier: GPL"),
+    Notice("lgpl", "SPDX-License-Identifier: LGPL"),
+    Notice("agpl", "SPDX-License-Identifier: AGPL"),
+    Notice("mpl", "SPDX-License-Identifier: MPL"),
+    Notice("bsd", "SPDX-License-Identifier: BSD"),
 )
 
 
@@ -80,8 +92,9 @@ def scan_licenses(
     characters of the text, the fewest ``edits`` that give it, and a ``similarity`` from 0 to 1.
 
     A null or empty text has no words and no notices, and long texts are searched whole. Different
-    notices may overlap. Each row is judged alone. Columns of the two names are replaced, and all
-    others pass through.
+    notices may overlap, and those that start together come in the order of ``notices``. Each row is
+    judged alone, so repeated rows agree, and an empty table gives no rows. Columns of the two names
+    are replaced, and all others pass through.
     """
     scanner = Shared(docs.sparkSession, Scanner(notices))
     return with_computed(

@@ -29,6 +29,19 @@ def test_every_run_of_words_within_the_edits_is_reported_or_overlaps_a_better_on
         )
 
 
+def test_british_spellings_and_spdx_identifiers(spark):
+    labels = {
+        "MIT Licence": "mit",
+        "an Apache Licence.": "apache",
+        "# SPDX-License-Identifier: MIT": "mit",
+        "// SPDX-License-Identifier: LGPL-2.1-only": "lgpl",
+    }
+
+    found = scan_licenses(documents(spark, list(enumerate(labels))))
+
+    assert same_rows(found.selectExpr("text", "explode(notices.label)").collect(), labels.items())
+
+
 def test_spans_edits_and_labels(spark):
     # The typing errors are made up for the test.
     texts = [
