@@ -44,8 +44,8 @@ def mine_collocations(
 
     Phrases are counted by ``count_phrases``. One with a count ``a`` of ``least_count`` or more is
     cut in two in every way. With ``l`` and ``r`` the counts of the parts and ``n`` that of all the
-    language's words, a cut has the exact ``score`` floor(1000 * a * n / (l * r)). The lowest counts,
-    and of equal ones the first. A phrase is left out if a longer one that contains it has
+    language's words, a cut has the exact ``score`` floor(1000 * a * n / (l * r)). The lowest
+    counts, and of equal ones the first. A phrase is left out if a longer one that contains it has
     ``least_count`` too, and ``covered_percent`` of its count.
 
     ``rank`` goes from 1 by score and count, both descending, and then by the phrase's UTF-8 bytes.
@@ -170,7 +170,7 @@ def _graph(
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, weights, room = [], [], bucket_words * _BYTES_PER_WORD
         for batch in batches:
-            # A passage that every task sends would pile up, were the graph not compacted on the way.
+            # A passage that every task sends would pile up, unless it is compacted on the way.
             if sum(map(len, texts)) > room:
                 held = Graph(Paths(texts, weights), order).compacted(order)
                 weights, texts = (column.tolist() for column in held)

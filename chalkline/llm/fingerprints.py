@@ -73,7 +73,7 @@ def weighted_fingerprints(
     seed: int = 0,
     total: str | None = None,
 ) -> DataFrame:
-    """A ``fingerprint`` for each value of ``keys``, from rows with a ``term`` and a real ``weight``.
+    """A ``fingerprint`` for each value of ``keys``, from rows with a ``term`` and a ``weight``.
 
     A term whose weight is null, not positive or not finite is absent, and a repeated one has its
     greatest weight. ``total`` may name a column with the sum of a key's weights, or less. With it,
@@ -110,9 +110,9 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 def _draw(salts: Random) -> str:
     """SQL for a term's draw in one sample, or for null where it is bound to lose.
 
-    The term alone decides two Gamma(2, 1) variates, ``step`` and ``scale``, and a uniform ``shift``.
-    Its weight is rounded down to a whole number of steps on a logarithmic scale. The draw depends on
-    nothing but the term and that level, so the lowest draw itself can stand for the sample.
+    The term alone decides two Gamma(2, 1) variates, ``step`` and ``scale``, and a uniform
+    ``shift``. Its weight is rounded down to a whole number of steps on a logarithmic scale. The
+    draw depends only on the term and that level, so the lowest draw can stand for the sample.
     """
     first, second, third = (f"xxhash64(term ^ {salts.getrandbits(63)}L)" for _ in range(3))
 

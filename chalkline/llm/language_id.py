@@ -107,7 +107,7 @@ def identify_languages(
     The score is that share, from 0 to 1, less what the filter's false positives would give. Texts
     are used whole, and each row is judged alone. Ties go to the language with more training text.
     A text that is null or has no letter gets ``und`` and 0, as do all if nothing was learned.
-    Columns of the two names are replaced, and all others pass through.
+    Columns of the two names are replaced, all others pass through, and no rows give no rows.
     """
     shared = Shared(docs.sparkSession, filters)
     return with_computed(

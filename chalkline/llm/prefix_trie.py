@@ -108,7 +108,7 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
 
 
 def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Per conversation the ``path`` of its nodes from the root, and the ``sizes`` of their texts."""
+    """Per conversation the ``path`` of nodes from the root, and the ``sizes`` of their texts."""
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
     said = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
     rows = turns.select(conv_id, F.struct(conv_id, "turn"), said).toDF("conv_id", "slot", "said")

@@ -47,6 +47,7 @@ def filter_urls(
     A URL that is null or lacks ``://`` has an empty host and path, which no rule fits. A port or a
     user name is part of the host. Rules without a verdict or a host are ignored, and a null path
     fits all. Each row is judged alone. Columns of the four names are replaced; others pass through.
+    Long URLs are judged whole, and an empty table gives no rows.
     """
     spark = pages.sparkSession
     if not isinstance(rules, DataFrame):

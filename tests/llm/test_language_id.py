@@ -1,5 +1,8 @@
 """Languages are told apart on held-out texts, from the text alone."""
 
+import re
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +44,31 @@ def test_more_languages_than_fit_into_one_plane(spark, filters):
     assert all(0.8 < score <= 1 for _, score in found)
 
 
+def test_scores_are_those_of_exact_sets_of_n_grams(spark):
+    def grams(text):
+        spaced = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        found = (spaced[at : at + n] for n in (1, 3, 5) for at in range(len(spaced) - n + 1))
+        return [gram for gram in found if gram != " "]
+
+    rows = [(f"l{n}", invented_text(n, seed, 300)) for n in range(4) for seed in range(n + 2)]
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        counts[lang].update(grams(text))
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def contains(lang, gram):
+        rates = {other: own[gram] / totals[other] for other, own in counts.items()}
+        return rates[lang] >= max(0.3 * max(rates.values()), 1e-6)
+
+    texts = [f"{invented_text(n, 50)}, 7 {invented_text(n + 1, 51, 25)}" for n in range(4)]
+
+    found = predictions(spark, train_language_filters(labelled(spark, rows)), texts)
+
+    for (lang, score), text in zip(found, texts):
+        shares = {own: np.mean([contains(own, gram) for gram in grams(text)]) for own in counts}
+        assert (lang, score) == (max(shares, key=shares.get), pytest.approx(shares[lang], abs=2e-3))
+
+
 def test_texts_without_letters_are_undetermined(spark, filters):
     texts = [None, "", "12 + 3\n", "\u0301😀"]
     assert predictions(spark, filters, texts) == [("und", 0.0)] * len(texts)
