@@ -34,6 +34,21 @@ class SortedSuffixes(NamedTuple):
     common: np.ndarray
 
 
+def check_folder(folder: str) -> None:
+    """Fail by name unless PyArrow, which has neither Hadoop's mounts nor its keys, can use it."""
+    try:
+        files, probe = _new_name(folder)
+        files.open_output_stream(probe).close()
+        files.delete_file(probe)
+    except (OSError, ValueError) as error:
+        raise OSError(f"PyArrow cannot keep the suffix sorter's files in {folder}") from error
+
+
+def _new_name(folder: str) -> tuple[fs.FileSystem, str]:
+    files, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    return files, f"{path}/{uuid4().hex}"
+
+
 def sorted_suffixes(
     symbols: np.ndarray, bounds: np.ndarray, folder: str, block_rows: int = _BLOCK_ROWS
 ) -> Iterator[SortedSuffixes]:
@@ -46,8 +61,7 @@ def sorted_suffixes(
     lengths = np.diff(bounds)
     if len(symbols) > MOST_SYMBOLS or lengths.max(initial=0) > LONGEST_STRING:
         raise ValueError("the collection is too large to be sorted in one piece")
-    files, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    stem = f"{path}/{uuid4().hex}"
+    files, stem = _new_name(folder)
 
     def read(column: int) -> Iterator[np.ndarray]:
         with files.open_input_stream(f"{stem}-{column}") as source:

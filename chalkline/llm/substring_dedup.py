@@ -29,7 +29,7 @@ from chalkline.llm.batches import (
     text_of,
     with_computed,
 )
-from chalkline.llm.collection_bwt import sorted_suffixes
+from chalkline.llm.collection_bwt import check_folder, sorted_suffixes
 from chalkline.llm.links import copy_classes
 from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
@@ -56,7 +56,8 @@ def remove_repeated_substrings(
 
     Texts are UTF-8 bytes, and strings never cross documents. All occurrences go, in the same
     document too, and they may overlap. No group of more than ``group_fragments`` meets in a task.
-    The suffix sorter keeps its files in the shared folder, which PyArrow must be able to reach.
+    The suffix sorter keeps its files in the shared folder. One that PyArrow cannot reach is refused
+    with an ``OSError`` before any work is done.
 
     Returns per input row its id, ``n_bytes``, the removed ``spans`` (maximal runs, from ``start``
     up to ``end``) and the ``kept`` bytes, which may end or begin inside a character.
@@ -78,6 +79,7 @@ def remove_repeated_substrings(
 def _repeats(rows: DataFrame, length: int, most: int) -> DataFrame:
     """The ``starts`` and ``ends`` of repeated spans by ``digest``, in order but overlapping."""
     spark = rows.sparkSession
+    check_folder(folder := scratch_folder(spark).uri())
     outlined = with_computed(rows, _OUTLINE, _Outliner(length), F.col("text"))
     texts = materialized(copy_classes(outlined, "size", "fragments"))
     release_shuffles(spark)
@@ -101,7 +103,7 @@ def _repeats(rows: DataFrame, length: int, most: int) -> DataFrame:
         spans.append(copies)
         ready.append(fragments.where(~F.col("crowded")))
 
-    sort = partial(_repeated_spans, length=length, folder=scratch_folder(spark).uri())
+    sort = partial(_repeated_spans, length=length, folder=folder)
     collections = stack(ready).select("key", "node", "start", "lead", "bytes")
     spans.append(map_groups(collections, ["key"], "node long, start long, end long", sort))
     return (

@@ -12,6 +12,7 @@ from chalkline.llm.arrays import bounds_of
 from chalkline.llm.collection_bwt import sorted_suffixes
 from chalkline.llm.queries import read_table, repeated_substrings
 from chalkline.llm.substring_dedup import remove_repeated_substrings
+from chalkline.sources.folders import Folder
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, Prose, documents, same_rows
 
@@ -92,3 +93,11 @@ def test_on_the_sample_corpus(spark, sample):
             for doc, size, (spans, kept) in zip(docs, sizes, results)
         ],
     )
+
+
+def test_a_folder_that_only_spark_can_open_is_refused_before_any_work(spark, monkeypatch):
+    monkeypatch.setattr(Folder, "uri", lambda _: "mounted://store/shared")
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('was read')) AS text")
+
+    with pytest.raises(OSError, match="cannot keep .* in mounted://store/shared"):
+        remove_repeated_substrings(docs)
