@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from chalkline.llm.arrays import distinct
-from chalkline.llm.decontamination import common_subsequence, find_contamination
+from chalkline.llm.decontamination import common_subsequence, find_contamination, unsought_items
 from chalkline.llm.latent_space import Vocabulary, latent_space, plain_words
 from chalkline.llm.queries import benchmark_leaks, read_table
 from chalkline.llm.words import CELLS
@@ -105,6 +105,62 @@ def test_a_quotation_that_a_third_of_the_documents_share(spark, length, quoted,
     assert same_rows(found.collect(), [(at, 0, kind) for at in range(0, len(texts), 3)])
 
 
+@pytest.mark.parametrize("copies", [1, 10, 300])
+def test_paraphrases_are_found_however_many_documents_hold_them(spark, copies):
+    prose = Prose(8)
+    items = [prose.words(prose.randint(15, 60)) for _ in range(200)]
+    retold = [
+        " ".join(f"other{word}" if at % 4 == 1 else word for at, word in enumerate(item))
+        for item in items[:10]
+    ]
+    middles = retold * copies + [""] * (3000 - 10 * copies)
+    texts = [f"{prose.text(prose.randrange(90))} {middle} {prose.text(50)}" for middle in middles]
+    docs = documents(spark, list(enumerate(texts)))
+
+    judged = find_contamination(docs, benchmark_of(spark, list(enumerate(map(" ".join, items)))))
+
+    found = set(judged.selectExpr("doc_id", "explode(leaks.item_id)").collect())
+    assert found <= {(at, at % 10) for at in range(10 * copies)}
+    assert len(found) >= 9 * copies
+
+
+def test_recall_of_paraphrases_against_a_search_of_every_window(spark):
+    prose = Prose(9)
+    items = [prose.words(prose.randint(16, 40)) for _ in range(12)]
+    texts = [
+        f"{prose.text(prose.randrange(40))} {prose.edited(' '.join(item), edits)} {prose.text(9)}"
+        for item in items
+        for edits in range(2, 26)
+    ]
+
+    def holds(words, item):
+        windows = (words[at : at + 3 * len(item) // 2] for at in range(len(words)))
+        return any(common_subsequence(item, window) >= 0.6 * len(item) for window in windows)
+
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if holds(text.split(), item)
+    }
+    docs = documents(spark, list(enumerate(texts)))
+
+    judged = find_contamination(docs, benchmark_of(spark, list(enumerate(map(" ".join, items)))))
+
+    found = set(judged.selectExpr("doc_id", "explode(leaks.item_id)").collect())
+    assert len(found & expected) >= 0.9 * len(expected) > 100
+    assert all(item_id == doc_id // 24 for doc_id, item_id in found)
+
+
+def test_items_that_are_too_short_to_be_sought_are_listed(spark):
+    items = [(1, "Why so?", None), (2, "Why so?", "thus"), (3, None, ""), (4, Prose(1).text(8), "")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string, solution string")
+
+    unsought = unsought_items(benchmark, answer_column="solution")
+
+    assert same_rows(unsought.collect(), [(1, "Why so?", 2), (3, None, 0)])
+
+
 def test_a_paraphrase_needs_its_answer(spark):
     # The question is made up for the test.
     question = "which river flows through the old capital of the northern kingdom of Velmar"
