@@ -47,7 +47,8 @@ def packed_documents(spark: SparkSession, source: str, tokenizer: str | None = N
 
 def similar_documents(spark: SparkSession, source: str) -> DataFrame:
     """Groups of documents that share 90% of their three-word shingles."""
-    return jaccard_join(read_table(spark, source, "documents"), shingle_words=3, percent=90)
+    docs = read_table(spark, source, "documents")
+    return jaccard_join(docs, shingle_words=3, percent=90, count_links=False)
 
 
 def similar_embeddings(spark: SparkSession, source: str) -> DataFrame:

@@ -111,4 +111,7 @@ def test_a_shuffled_chain_is_one_component(spark):
 def test_on_the_sample_corpus(spark, sample):
     docs = read_table(spark, sample, "documents").select("doc_id", "text").collect()
     found = similar_documents(spark, sample).drop("kept").collect()
-    assert same_rows(found, brute_force.jaccard_join(docs, 3, 90))
+    expected = brute_force.jaccard_join(docs, 3, 90)
+    assert same_rows(found, [row[:3] for row in expected])
+    counted = jaccard_join(read_table(spark, sample, "documents"), 3, 90).drop("kept")
+    assert same_rows(counted.collect(), expected)
