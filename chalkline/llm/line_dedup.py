@@ -5,8 +5,9 @@ Detection" (2008), with the bitmap filter of Sandes, Teodoro and Melo (2020). Ev
 built-in Spark expression.
 
 1. Each line's words are ordered by rarity. Equal lines are joined as one.
-2. Semi-joins of the prefixes keep the lines for which any other passes the filters. Most have none,
-   and only the rest have their words fetched.
+2. Semi-joins of the prefixes keep the lines for which any other passes the filters. Lines meet only
+   within a band of lengths, and short ones must share a second token besides a common one. Most
+   lines have no partner, and only the rest have their words fetched.
 3. Those are verified against the first holder of each prefix token, which settles large groups of
    near copies in linear time. Only what remains is verified against all earlier holders.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import fan_out, lookup
+from chalkline.operators.key_filters import KeyFilter
 from chalkline.sources.scratch import distilled, materialized, release_shuffles
 from chalkline.sources.sizes import input_bytes
 
@@ -30,12 +32,13 @@ _TOKEN_BITS = 25
 _LEVELS, _LEVELS_PER_DOUBLING = 64, 2
 # Tokens are counted in a table of at most 2 ** 22 cells, which every task reads.
 _CELL_BITS = range(8, 23)
-_BYTES_PER_CELL = 512
+_BYTES_PER_CELL = 2048
 _PAGE_BITS = 12
 # From this many words on, a bitmap of 64 bits is too full to tell lines apart, and gets 64 more.
 _WIDE_BITMAP_WORDS = 48
+# Lines of fewer than 2 ** 5 words are joined on two tokens where the first occurs 2 ** 9 times.
+_PAIRED_BELOW_BAND, _PAIRED_LEVEL = 5, 9 * _LEVELS_PER_DOUBLING
 _FILTERED = ("size", "position", "bitmap", "high_bitmap")
-_OTHER_SPACES = "\t\v\f\r"
 _PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
@@ -94,17 +97,18 @@ def _removals(docs: DataFrame, percent: int) -> DataFrame:
         lines.unpersist()
     release_shuffles(spark)
 
-    suspects = materialized(sets.join(_suspects(sets, percent), "line"))
+    positions = materialized(_suspects(sets, percent))
     release_shuffles(spark)
+    suspects = materialized(_among(sets, positions, "line").join(positions, "line"))
     words = materialized(_words_of(suspects, docs), **_PLAIN_ENCODING)
-    release_shuffles(spark)
     later = _later_matches(suspects, words, percent).join(suspects, "line")
 
     line = ["digest", "check"]
     spared = sets.where(F.col("copies") > 1).select(*line, F.col("place").alias("spared"))
-    affected = spared.join(later.select(*line, F.lit(True).alias("is_later")), line, "full")
+    later = later.select(*line, F.lit(True).alias("is_later"))
+    affected = materialized(spared.join(later, line, "full"))
     return (
-        lookup(places, affected, line)
+        lookup(_among(places, affected, "digest"), affected, line)
         .where(F.col("is_later") | (F.col("place") != F.col("spared")))
         .select("place.*")
         .repartition("doc")
@@ -113,24 +117,21 @@ def _removals(docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _plain(text: str) -> Column:
-    """A text in lower case, with a space for any other white space but line feeds."""
-    plain = F.lower(text)
-    for space in _OTHER_SPACES:
-        plain = F.replace(plain, F.lit(space), F.lit(" "))
-    return plain
+def _among(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Keep most rows that would find no partner among the ``few`` out of the join's shuffle."""
+    return rows.where(KeyFilter(few.select(key)).passes(key))
 
 
 def _words(line: Column | str) -> Column:
-    return F.array_except(F.split(line, " "), F.array(F.lit("")))
+    return F.array_except(F.split(line, r"\s"), F.array(F.lit("")))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line's ``place``, two hashes that stand for it, and a token per distinct word."""
     tokens = F.transform(_words("line"), lambda w: F.hash(w).bitwiseAND(2**_TOKEN_BITS - 1))
     return (
-        docs.select("doc", F.posexplode(F.split(_plain("text"), "\n")).alias("number", "line"))
-        .where(F.trim("line") != "")
+        docs.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("number", "line"))
+        .where(F.col("line").rlike(r"\S"))
         .select(
             F.struct("doc", "number").alias("place"),
             F.xxhash64("line").alias("digest"),
@@ -177,7 +178,8 @@ def _distinct_sets(lines: DataFrame, cells: int, percent: int) -> DataFrame:
 
     size = F.size("tokens").cast("long")
     high_bitmap = bitmap(lambda token: F.shiftright(token, _TOKEN_BITS - 1))
-    length = F.expr(f"size(tokens) * {100 - percent}L div 100 + 1").cast("int")
+    # This is one more than it takes for similar lines to share a token, so they share two.
+    length = F.expr(f"size(tokens) * {100 - percent}L div 100 + 2").cast("int")
     described = lines.withColumn("levels", _levels(lines, cells).scalar()).select(
         "digest",
         "check",
@@ -223,18 +225,41 @@ def _suspects(sets: DataFrame, percent: int) -> DataFrame:
     tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded_level = ceil(log2(max(sets.count() / tasks, 64)) * _LEVELS_PER_DOUBLING)
     crowded_rank = min(crowded_level, _LEVELS - 1) << _TOKEN_BITS
-    entry = F.posexplode("prefix").alias("position", "rank")
     is_crowded = F.col("rank") >= crowded_rank
-    crowded = sets.where(F.element_at("prefix", -1) >= crowded_rank).select("line", entry)
-
-    entries = sets.select("line", "size", "bitmap", "high_bitmap", entry).where(~is_crowded)
+    crowded = _entries(sets.where(F.element_at("prefix", -1) >= crowded_rank), percent)
+    entries = _entries(sets, percent).where(~is_crowded)
     return (
-        _with_partners(entries, percent)
+        _with_partners(_keyed(entries, percent), percent)
         .select("line", "position")
-        .union(crowded.where(is_crowded).drop("rank"))
+        .union(crowded.where(is_crowded).select("line", "position"))
         .repartition("line")
         .groupBy("line")
-        .agg(F.collect_list("position").alias("positions"))
+        .agg(F.array_distinct(F.collect_list("position")).alias("positions"))
+    )
+
+
+def _entries(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``position`` and ``rank`` at which a line may first meet another, by ``band`` of sizes.
+
+    Two lines meet in the band of the longer, which the shorter visits with a shorter prefix.
+    """
+    own, last = (f"floor(log2(size * 100 div {least} + 0.5D))" for least in (100, percent))
+    length = F.expr(f"int(size * {100 - percent} div if(band = {own}, 100, {100 + percent}) + 1)")
+    return sets.withColumn("band", F.explode(F.expr(f"sequence({own}, {last})"))).select(
+        "*", F.posexplode(F.slice("prefix", 1, length)).alias("position", "rank")
+    )
+
+
+def _keyed(entries: DataFrame, percent: int) -> DataFrame:
+    """The entries under each ``key`` at which they look for partners."""
+    band, position = F.col("band"), F.col("position")
+    # Below this band, one common word may be all that two similar lines have.
+    least_band = (100 // percent).bit_length()
+    is_paired = band.between(least_band, _PAIRED_BELOW_BAND - 1)
+    is_paired &= F.col("rank") >= _PAIRED_LEVEL << _TOKEN_BITS
+    seconds = F.when(is_paired, F.slice("prefix", position + 2, F.size("prefix")))
+    return entries.withColumn("second", F.explode_outer(seconds)).select(
+        "line", *_FILTERED, F.hash("rank", band, "second").alias("key")
     )
 
 
@@ -245,11 +270,11 @@ def _with_partners(entries: DataFrame, percent: int) -> DataFrame:
     rarer. Only those are indexed. The entries that find one there then name their partners.
     """
     # Every row passes this filter. Spark moves nothing below it, so all sides share one shuffle.
-    entries = entries.repartition("rank").where(F.spark_partition_id() >= 0)
+    entries = entries.repartition("key").where(F.spark_partition_id() >= 0)
     position = F.col("position").cast("long")
     index = entries.where(position * (100 + percent) <= F.col("size") * (100 - percent))
 
-    a, meets = entries.alias("a"), F.col("a.rank") == F.col("b.rank")
+    a, meets = entries.alias("a"), F.col("a.key") == F.col("b.key")
     is_same, may_match = F.col("a.line") == F.col("b.line"), _may_match(percent)
     longer = a.join(index.alias("b").hint("merge"), meets & may_match & ~is_same, "left_semi")
     found = longer.alias("b").hint("shuffle_hash")
@@ -265,12 +290,14 @@ def _words_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("number", "line")).alias("wanted"))
     )
     return (
-        docs.join(wanted.hint("shuffle_hash"), "doc")
+        _among(docs, suspects.select("place.doc"), "doc.hash")
+        .join(wanted.hint("shuffle_hash"), "doc")
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
         .select("line", F.col("lines")[F.col("number")].alias("text"))
         .distinct()
-        .select("line", F.transform(_words(_plain("text")), lambda w: F.xxhash64(w)).alias("words"))
+        .select("line", F.transform(_words(F.lower("text")), lambda w: F.xxhash64(w)))
+        .toDF("line", "words")
     )
 
 
@@ -281,12 +308,13 @@ def _later_matches(suspects: DataFrame, words: DataFrame, percent: int) -> DataF
     entries = suspects.withColumn("position", F.explode("positions"))
     a, b = (entries.select(F.get("prefix", position), entry).toDF("rank", side) for side in "ab")
     a_words, b_words = (words.toDF(f"{side}_line", f"{side}_words") for side in "ab")
+    is_earlier = F.col("b.place") < F.col("a.place")
 
     def verified(meetings: DataFrame) -> DataFrame:
         # A pair that also shares the token before this one has already met there.
         has_met = F.coalesce(F.col("a.before") == F.col("b.before"), F.lit(False))
         pairs = materialized(
-            meetings.where(_may_match(percent) & ~has_met & (F.col("b.place") < F.col("a.place")))
+            meetings.where(_may_match(percent) & ~has_met & is_earlier)
             .select(F.col("a.line").alias("a_line"), F.col("b.line").alias("b_line"))
             .distinct()
         )
@@ -300,6 +328,9 @@ def _later_matches(suspects: DataFrame, words: DataFrame, percent: int) -> DataF
         )
 
     first_holders = b.groupBy("rank").agg(F.min("b").alias("b"))
-    settled = materialized(verified(lookup(a, first_holders, "rank")))
-    unsettled = a.join(settled, F.col("a.line") == F.col("line"), "left_anti")
-    return settled.union(verified(fan_out(unsettled, b, "rank")))
+    # An entry that is itself the first holder has nobody earlier to meet.
+    later = materialized(lookup(a, first_holders, "rank").where(is_earlier))
+    settled = materialized(verified(later))
+    unsettled = later.drop("b").join(settled, F.col("a.line") == F.col("line"), "left_anti")
+    unsettled = materialized(unsettled)
+    return settled.union(verified(fan_out(unsettled, _among(b, unsettled, "rank"), "rank")))

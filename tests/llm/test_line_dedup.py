@@ -2,6 +2,7 @@
 
 import pytest
 
+from chalkline.llm import line_dedup
 from chalkline.llm.line_dedup import dedup_lines
 from chalkline.llm.queries import deduplicated_lines, read_table
 from tests.llm import brute_force
@@ -47,6 +48,21 @@ def test_lines_of_unequal_length_on_either_side_of_the_threshold(spark, no_broad
     assert list(found.values()).count("") == len(rows) // 4
 
 
+@pytest.mark.parametrize("percent", [80, 40])
+def test_short_lines_of_common_words_meet_on_pairs_of_them(spark, monkeypatch, percent):
+    monkeypatch.setattr(line_dedup, "_PAIRED_LEVEL", 8)
+    draw, lines = Prose(percent), []
+    for _ in range(400):
+        words = [str(number) for number in draw.sample(range(800), draw.randint(1, 40))]
+        lines += [words, words[draw.randint(0, len(words) * (105 - percent) // 100) :]]
+    draw.shuffle(lines)
+    rows = list(enumerate(map(" ".join, lines)))
+
+    found = dedup_lines(documents(spark, rows), percent).select("doc_id", "text")
+
+    assert dict(found.collect()) == brute_force.without_later_lines(rows, percent)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, ODD_ROWS, clashing=["doc", "row", "lines", "removed", "n_lines"])
 
