@@ -24,29 +24,31 @@ _SPREADING = {
 _LAST_MINUTE = 2**31 - 1
 
 
-def z_value(first_ms: str, second_ms: str) -> Column:
-    """The place of two times on the curve, to the minute.
+def with_z_value(rows: DataFrame, first_ms: str, second_ms: str, name: str) -> DataFrame:
+    """Add the place of two times on the curve, to the minute.
 
     Both have the same unit, so no statistics are needed to scale them. Unset times lie at the low
     edge, and those more than 4,000 years ahead at the high one.
     """
-    return F.shiftleft(_spread(first_ms), 1).bitwiseOR(_spread(second_ms))
+    axes = {"_x": _minute(first_ms), "_y": _minute(second_ms)}
+    rows = rows.withColumns(axes)
+    for shift, mask in _SPREADING.items():
+        spread = {axis: F.expr(f"({axis} | shiftleft({axis}, {shift})) & {mask}") for axis in axes}
+        rows = rows.withColumns(spread)
+    return rows.withColumn(name, F.expr("shiftleft(_x, 1) | _y")).drop(*axes)
 
 
 def z_ordered(rows: DataFrame, first_ms: str, second_ms: str) -> DataFrame:
     """The rows along the curve, in even tasks however many of them share a place."""
     scatter = F.hash(F.spark_partition_id(), *hashable_columns(rows)) % 2**15
     return (
-        rows.withColumns({"_z": z_value(first_ms, second_ms), "_scatter": scatter})
+        with_z_value(rows.withColumn("_scatter", scatter), first_ms, second_ms, "_z")
         .repartitionByRange("_z", "_scatter")
         .sortWithinPartitions("_z")
         .drop("_z", "_scatter")
     )
 
 
-def _spread(ms: str) -> Column:
+def _minute(ms: str) -> Column:
     minute = F.call_function("div", F.col(ms), F.lit(MINUTE_MS))
-    bits = F.least(F.greatest(minute, F.lit(0)), F.lit(_LAST_MINUTE))
-    for shift, mask in _SPREADING.items():
-        bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(mask)
-    return bits
+    return F.least(F.greatest(minute, F.lit(0)), F.lit(_LAST_MINUTE))

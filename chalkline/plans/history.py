@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.defaults import PLATFORM_ZONE, THIRD_NIGHT_MS
-from chalkline.functions.dates import day_number
+from chalkline.functions.dates import DAY_MS, day_number
 from chalkline.operators.changes import (
     accepted_changes,
     deciding_changes,
@@ -101,7 +101,8 @@ class AnswerHistory:
         return _as_versions(closed, "valid_to_ms", "closed_by")
 
     def as_of(self, at_ms: int) -> DataFrame:
-        earlier = self.changes.read().where(F.col("changed_ms") < at_ms)
+        days = [day for day in self.changes.partitions() if day <= at_ms // DAY_MS]
+        earlier = self.changes.read(days).where(F.col("changed_ms") < at_ms)
         deciding = materialized(deciding_changes(earlier))
         return _as_versions(stack([without_pairs(self.originals.read(), deciding), deciding]))
 

@@ -29,8 +29,8 @@ def answer_wide_table(spark: SparkSession, source: Source, target: str | None =
     stop. A rerun replaces the table.
     """
     table = _wide_table(spark, output_folder(spark, target))
-    filled = {name: F.count(name) for name in WIDE_COLUMNS}
-    table.replace_all(_widened(load_tables(spark, source)), observe={"": F.count("*"), **filled})
+    counts = {"rows": F.count("*"), **{name: F.count(name) for name in WIDE_COLUMNS}}
+    table.replace_all(_widened(load_tables(spark, source)), observe=counts)
     return table.read()
 
 
@@ -44,12 +44,13 @@ def answer_wide_coverage(
     folder = output_folder(spark, target)
     if not _wide_table(spark, folder).exists():
         answer_wide_table(spark, source, folder)
-    filled = _wide_table(spark, folder).properties
-    counts = labels(spark, *({"name": name, "filled": str(filled[name])} for name in WIDE_COLUMNS))
-    rows = F.lit(filled[""]).cast("long")
-    return counts.select("name", rows, rows - F.col("filled").cast("long")).toDF(
-        "column_name", "row_count", "null_count"
-    )
+    observed = _wide_table(spark, folder).properties
+    rows = F.lit(observed["rows"]).cast("long")
+    columns = [
+        {"column_name": name, "row_count": rows, "null_count": rows - observed[name]}
+        for name in WIDE_COLUMNS
+    ]
+    return labels(spark, *columns)
 
 
 def _wide_table(spark: SparkSession, folder: str) -> StoredTable:

@@ -7,6 +7,8 @@ that decide a pair. Readers lay those over the base. Once they are many, they ar
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from chalkline.operators.changes import (
     unversioned,
 )
 from chalkline.operators.clustering import z_ordered
-from chalkline.operators.ranking import top_per_group
 from chalkline.sources.schemas import ANSWER_COLUMNS, ANSWER_KEY, DELETED, SCHEMAS
 from chalkline.sources.sizes import input_bytes
 from chalkline.sources.stored import GROUP_ROWS, StoredTable
@@ -39,9 +40,10 @@ class AnswerCopy:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.base = StoredTable(spark, f"{folder}/answers")
         columns = f"{SCHEMAS['answers'].toDDL()}, change_id bigint, {DELETED} boolean, {_BASE} int"
-        self._changes = StoredTable(spark, f"{self.base.path}/_pending", _BASE, columns)
+        # Opened in this order, the two show one state even while a writer is at work.
+        self._changes = StoredTable(spark, f"{folder}/answers/_pending", _BASE, columns)
+        self.base = StoredTable(spark, f"{folder}/answers")
 
     def exists(self) -> bool:
         return self.base.exists()
@@ -80,9 +82,11 @@ class AnswerCopy:
         # For a log that comes in order, Parquet's statistics rule out all that is stored.
         rivals = self._settled().union(self.pending()).where(F.col("change_id") >= min(first_ids))
         rows = as_versions(newer_changes(newer, rivals)).withColumn(_BASE, F.lit(self.base.version))
-        self._changes.properties = merged | dict(zip(names, checksums))
-        write = self._changes.append if has_pending else self._changes.replace_all
-        write(rows, shuffle=False)
+        # The days count as merged only once their rows are published.
+        changes = copy(self._changes)
+        changes.properties = merged | dict(zip(names, checksums))
+        (changes.append if has_pending else changes.replace_all)(rows, shuffle=False)
+        self._changes = changes
 
     def compact(self) -> None:
         """Fold the pending changes into a new base. It remembers them, deletes included."""
@@ -97,6 +101,10 @@ class AnswerCopy:
         elif self._has_pending():
             self._changes.compact()
 
+    def superseded_folders(self) -> list[str]:
+        """Earlier bases and retired changes, for a retention policy to act on."""
+        return self.base.superseded_folders() + self._changes.superseded_folders()
+
     def _has_pending(self) -> bool:
         return self.base.version in self._changes.partitions()
 
@@ -108,8 +116,12 @@ class AnswerCopy:
         if not self._has_pending():
             return self._settled()
         pending = self.pending()
-        # Spark broadcasts few pairs, and splits a hot one among many. Looking for hot pairs
-        # beforehand would scan the whole base, even for the report of one day.
-        untouched = self._settled().join(pending.select(*ANSWER_KEY), ANSWER_KEY, "left_anti")
-        latest = top_per_group(pending, ANSWER_KEY, [F.desc("change_id")], 1)
-        return untouched.unionByName(latest.drop("place"))
+        newer = pending.select(*ANSWER_KEY, "change_id").toDF("assignment", "student", "newer")
+        supersedes = (
+            (F.col("assignment_id") == F.col("assignment"))
+            & (F.col("student_id") == F.col("student"))
+            & (F.col("change_id").isNull() | (F.col("change_id") < F.col("newer")))
+        )
+        # Unlike a ranking, this join lets filters through to both scans. Spark broadcasts few
+        # pairs, and splits a hot one among many; seeking it beforehand would scan the whole base.
+        return self._settled().union(pending).join(newer, supersedes, "left_anti")

@@ -59,12 +59,12 @@ def test_a_night_of_the_sample_log_writes_only_its_changes(spark, sample, tmp_pa
     assert_matches_sql(result, sample, sql)
 
 
-def test_reading_shuffles_only_the_pending_changes_and_pushes_filters_down(spark, sample, tmp_path):
+def test_reading_shuffles_nothing_and_filters_both_base_and_changes(spark, sample, tmp_path):
     day = answer_changes_merge(spark, sample, str(tmp_path)).where("checked_ms > 1710000000000")
 
-    assert rows_shuffled(day) <= AnswerCopy(spark, str(tmp_path)).pending().count()
+    assert rows_shuffled(day) == 0
     pushed = [scan.metadata().apply("PushedFilters") for scan in nodes(executed(day), "Scan")]
-    assert any("GreaterThan(checked_ms,1710000000000)" in filters for filters in pushed)
+    assert sum("GreaterThan(checked_ms,1710000000000)" in filters for filters in pushed) == 2
 
 
 def test_only_the_days_that_gained_a_change_are_ranked_again(merge, monkeypatch):
@@ -105,6 +105,21 @@ def test_a_stop_on_either_side_of_a_compaction_changes_no_row(spark, merge, tmp_
     assert AnswerCopy(spark, str(tmp_path)).pending().count() == (0 if published else 1)
 
 
+def test_a_failed_merge_can_be_retried_and_old_folders_are_listed(spark, merge, tmp_path):
+    merge((20, "put", 1, 1, 7, 1, 200))
+    copy = AnswerCopy(spark, str(tmp_path))
+    source = write_export(tmp_path / "export", answer_changes=[(21, "delete", 1, 2, 7)])
+    log = load_tables(spark, source).answer_changes
+
+    with stopped_after(0):
+        copy.merge(log)
+    copy.merge(log)
+    copy.compact()
+
+    assert merge() == [(1, 200)]
+    assert len(copy.superseded_folders()) == 2
+
+
 def test_changes_are_folded_in_once_they_are_a_large_share(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(answer_copy, "_LEAST_FOLDED_BYTES", 0)
     tables = load_tables(spark, sample)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline import StoredTable, load_tables
-from chalkline.operators.clustering import z_ordered, z_value
+from chalkline.operators.clustering import with_z_value, z_ordered
 from chalkline.operators.joins import lookup
 from chalkline.plans.ingest import source_tables_load
 from chalkline.plans.layouts import (
@@ -98,7 +98,7 @@ def test_the_curve_interleaves_the_bits_of_both_minutes(spark):
     def bits(time):
         return f"{min(max((time or 0) // 60_000, 0), 2**31 - 1):031b}"
 
-    for a, b, z in pairs.withColumn("z", z_value("a", "b")).collect():
+    for a, b, z in with_z_value(pairs, "a", "b", "z").collect():
         assert z == int("".join(map("".join, zip(bits(a), bits(b)))), 2)
 
 
