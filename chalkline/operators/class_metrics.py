@@ -60,15 +60,8 @@ def class_measures(tables: Tables, periods: Periods) -> DataFrame:
 
     Uploads and checks meet ``assignments`` in one join, and all events in one aggregation.
     """
-    parts = periods.parts()
-    gradings = _checks(tables, parts).where("gradings = 1")
-    answers = stack([_uploads(tables, parts), gradings])
-    events = [
-        with_platform_id(_created(tables, parts), tables, "left"),
-        lookup(answers, assignment_owners(tables), "assignment_id", spot_in=gradings),
-    ]
     return (
-        periods.from_parts(stack(events))
+        periods.from_parts(_events(tables, periods.parts()))
         .groupBy(*periods.keys, *TEACHER_CLASS)
         .agg(
             *_assignment_counts(),
@@ -81,6 +74,18 @@ def class_measures(tables: Tables, periods: Periods) -> DataFrame:
     )
 
 
+def student_amounts(tables: Tables, periods: Periods) -> DataFrame:
+    """The sums behind ``class_measures``, with the gradings kept apart by ``graded_student_id``.
+
+    ``submissions`` is null where nothing was handed in, not even without a student.
+    """
+    return (
+        _events(tables, periods)
+        .groupBy(*periods.keys, *TEACHER_CLASS, "graded_student_id")
+        .agg(*_assignment_counts(), F.sum("submissions").alias("submissions"), *totals("gradings"))
+    )
+
+
 def located(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the class's grade, school, province and city. Unknown classes and schools drop out."""
     places = unique("schools", tables.schools.select("school_id", "province_id", "city_id"))
@@ -89,6 +94,13 @@ def located(rows: DataFrame, tables: Tables) -> DataFrame:
     return lookup(rows, unique("classes", placed), "class_id", spot_in=tables.assignments)
 
 
+def _events(tables: Tables, periods: Periods) -> DataFrame:
+    gradings = _checks(tables, periods).where("gradings = 1")
+    answers = stack([_uploads(tables, periods), gradings])
+    owned = lookup(answers, assignment_owners(tables), "assignment_id", spot_in=gradings)
+    return stack([with_platform_id(_created(tables, periods), tables, "left"), owned])
+
+
 def _created(tables: Tables, periods: Periods) -> DataFrame:
     assignments = tables.assignments.select(*TEACHER_CLASS, "homework_id", "created_ms")
     return periods.tag(assignments, "created_ms").select(

@@ -118,13 +118,19 @@ def teacher_class_report(tables: Tables, periods: Periods, teacher: str | None =
 
 def named_teacher_report(tables: Tables, periods: Periods, teacher: str | None = None) -> DataFrame:
     """The teacher report with each teacher's ``full_name``, for searching it afterwards."""
-    users, how = tables.users, "left"
-    if is_filter(teacher):
-        users, how = users.where(name_matches("full_name", F.lit(teacher), trim=True)), "inner"
-        tables = of_teachers(tables, users)
-    pairs = class_measures(tables, periods).where(
-        _any_nonzero(["assignments", "submissions", "gradings"])
-    )
+    if not is_filter(teacher):
+        return teacher_report_rows(class_measures(tables, periods), tables, periods)
+    named = tables.users.where(name_matches("full_name", F.lit(teacher), trim=True))
+    tables = of_teachers(tables, named)
+    return teacher_report_rows(class_measures(tables, periods), tables, periods, only=named)
+
+
+def teacher_report_rows(
+    measures: DataFrame, tables: Tables, periods: Periods, only: DataFrame | None = None
+) -> DataFrame:
+    """The named report from the three metrics, for all teachers or ``only`` for some users."""
+    pairs = measures.where(_any_nonzero(["assignments", "submissions", "gradings"]))
+    users, how = (tables.users, "left") if only is None else (only, "inner")
     teachers = users.selectExpr("user_id AS teacher_id", "bound_phone", "subject_id", "full_name")
     teachers = unique("users", teachers).withColumn("known", F.lit(True))
     return (

@@ -1,4 +1,4 @@
-"""Daily summaries of each school, from which the school report for any range follows exactly.
+"""Daily summaries, from which the two reports follow exactly for any range of days.
 
 Counts of distinct people cannot be added up over days, so a summary keeps the people themselves, as
 bitmaps. A day has two parts, since a range loses the last 999 ms of only its final day.
@@ -6,6 +6,7 @@ bitmaps. A day has two parts, since a range loses the last 999 ms of only its fi
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,62 +15,81 @@ from pyspark.sql import functions as F
 from chalkline.defaults import WEEK_END, WEEK_START
 from chalkline.functions.dates import DAY_MS, ONE_DAY, UTC, days_between, local_date, midnight_ms
 from chalkline.functions.numbers import or_zero
+from chalkline.operators.activity import TEACHER_CLASS
 from chalkline.operators.bitmaps import NUMBER, member_sets, merged_counts, new_numbers
 from chalkline.operators.checks import unique
-from chalkline.operators.joins import fan_out
+from chalkline.operators.class_metrics import student_amounts
+from chalkline.operators.frames import concurrently
+from chalkline.operators.joins import fan_out, lookup
 from chalkline.operators.periods import DayParts, Periods, RequestedRanges, day_window
-from chalkline.operators.reports import SCHOOL_REPORT_COLUMNS, school_report_rows
+from chalkline.operators.reports import school_report_rows, teacher_report_rows
 from chalkline.operators.school_metrics import counted_people, person_amounts
 from chalkline.operators.scopes import Scope, school_scope
-from chalkline.sources.scratch import output_folder, scratch_scope
+from chalkline.sources.scratch import materialized, output_folder, scratch_scope
 from chalkline.sources.stored import Partition, StoredTable
 from chalkline.sources.tables import Source, Tables, load_tables
 
-_COUNTS = ["registrations", "activated_parents", "submissions"]
-# These stay null without input, which the report tells apart from 0.
-_AMOUNTS = [*_COUNTS, "assigned_seats", "gradings"]
-_MEMBER = ["school_id", "user_id"]
-
 
 def school_report_from_summaries(
     spark: SparkSession, source: Source, target: str | None = None, tz: str = UTC
 ) -> DataFrame:
     """Summarise every day, then give the whole school report for the dates of each search form."""
-    tables, folder = load_tables(spark, source), output_folder(spark, target)
-    SchoolSummaries(spark, folder).write(tables, tz=tz)
-    return SchoolSummaries(spark, folder).serve(tables.report_requests)
+    tables, summaries = load_tables(spark, source), SchoolSummaries(spark, target)
+    summaries.write(tables, tz=tz)
+    return summaries.serve(tables.report_requests)
+
+
+def teacher_report_from_summaries(
+    spark: SparkSession, source: Source, target: str | None = None, tz: str = UTC
+) -> DataFrame:
+    """Summarise every day, then give the whole teacher report for the dates of each search form."""
+    tables, summaries = load_tables(spark, source), TeacherSummaries(spark, target)
+    summaries.write(tables, tz=tz)
+    return summaries.serve(tables.report_requests)
 
 
-def school_summaries_store(
+def summaries_store(
     spark: SparkSession,
     source: Source,
     target: str,
     first: date | None = None,
     last: date | None = None,
     tz: str = UTC,
+    report: str = "school",
 ) -> DataFrame:
-    """Replace the summaries of the days from ``first`` to ``last``, or of all, and return them."""
-    summaries = SchoolSummaries(spark, target)
+    """Replace the summaries of the days from ``first`` to ``last``, or of all, and return them.
+
+    ``report`` is ``school`` or ``teacher``.
+    """
+    summaries = _summaries(spark, target, report)
     summaries.write(load_tables(spark, source), first, last, tz)
     return summaries.days.read()
 
 
-def summarised_school_report(
-    spark: SparkSession, target: str, start: date | None = WEEK_START, end: date | None = WEEK_END
+def summarised_report(
+    spark: SparkSession,
+    target: str,
+    start: date | None = WEEK_START,
+    end: date | None = WEEK_END,
+    report: str = "school",
 ) -> DataFrame:
-    """The school report from the summaries in ``target`` alone, in the zone of their days."""
-    summaries = SchoolSummaries(spark, target)
+    """The school or teacher report from the summaries in ``target`` alone, in their time zone."""
+    summaries = _summaries(spark, target, report)
     return summaries.report(day_window(start, end, summaries.tz))
 
 
-class SchoolSummaries:
-    """The summaries in ``folder``, with the schools' locations and the numbers of their people."""
+class DaySummaries(ABC):
+    """One report's summaries in ``folder``, with the numbers of its people and what it looks up."""
+
+    _NAME: str
+    # People are numbered within the first of these columns.
+    _MEMBER: list[str]
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        numbers = f"school_id bigint, user_id bigint, {NUMBER} bigint"
-        self.days = StoredTable(spark, f"{folder}/school_summaries", "stat_day")
-        self._places = StoredTable(spark, f"{folder}/school_summaries_places")
-        self._numbers = StoredTable(spark, f"{folder}/school_summaries_people", schema=numbers)
+    def __init__(self, spark: SparkSession, folder: str | None) -> None:
+        self._spark, self._path = spark, f"{output_folder(spark, folder)}/{self._NAME}"
+        columns = ", ".join(f"{name} bigint" for name in (*self._MEMBER, NUMBER))
+        self.days = StoredTable(spark, self._path, "stat_day")
+        self._numbers = StoredTable(spark, f"{self._path}_people", schema=columns)
 
     @property
     def tz(self) -> str:
@@ -80,53 +100,122 @@ class SchoolSummaries:
     ) -> None:
         """Replace the given days. Without dates, replace all, so that any time at all is covered.
 
-        A day keeps the school and role that a person had when it was summarised.
+        A day keeps people and answers under the school or class that they had when it was written.
         """
         if (first is None) != (last is None):
             raise ValueError("give both the first and the last day, or neither")
         if first and self.days.exists() and tz != self.tz:
-            raise ValueError(f"the other days of {self.days.path} are cut in {self.tz}, not {tz}")
+            raise ValueError(f"the other days of {self._path} are cut in {self.tz}, not {tz}")
+        kept = self._lookups(tables)
+        concurrently(self._spark, lambda name: self._kept(name).replace_all(kept[name]), kept)
+
+        lo_ms, hi_ms = -(2**63), 2**63 - 1
+        if first:
+            lo_ms, hi_ms = midnight_ms(first, tz), midnight_ms(last + ONE_DAY, tz) - 1
+        # Days before the year 1 or after 9999 share the null folder; part_ms tells them apart.
+        day = local_date("part_ms", tz)
         with scratch_scope():
-            scope = Scope(self._numbered(school_scope(tables).accounts))
-            self._places.replace_all(tables.schools.select("school_id", "province_id", "city_id"))
+            rows = self._summarised(tables, DayParts(lo_ms, hi_ms, tz))
+            rows = rows.withColumn("stat_day", F.when(F.year(day).between(1, 9999), day))
             self.days.properties = {"tz": tz}
             if first:
-                parts = DayParts(midnight_ms(first, tz), midnight_ms(last + ONE_DAY, tz) - 1, tz)
-                self.days.replace(_summaries(tables, parts, scope), days_between(first, last))
+                self.days.replace(rows, days_between(first, last))
             else:
-                self.days.replace_all(_summaries(tables, DayParts(-(2**63), 2**63 - 1, tz), scope))
+                self.days.replace_all(rows)
 
     def report(self, periods: Periods) -> DataFrame:
-        """The school report for periods of whole days in ``tz``, from the folders of those days."""
+        """The report for periods of whole days in ``tz``, from the folders of those days."""
 
         def is_near(day: Partition) -> bool:
             return not day or periods.lo_ms - 2 * DAY_MS < midnight_ms(day) < periods.hi_ms + DAY_MS
 
         parts = periods.tag(self.days.read(filter(is_near, self.days.partitions())), "part_ms")
-        merged = merged_counts(parts, [*periods.keys, "school_id"], [*counted_people()], _AMOUNTS)
-        measures = merged.withColumns({name: or_zero(name) for name in _COUNTS})
-        return school_report_rows(measures, self._places.read(), periods)
+        return self._merged(parts, Tables(lambda name: self._kept(name).read()), periods)
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """The whole report for every form with usable dates. Equal ranges are merged only once."""
         ranges = RequestedRanges(requests, self.tz)
-        forms = ranges.forms.select("request_id", *ranges.keys)
-        served = fan_out(self.report(ranges), forms, ranges.keys)
-        return served.select("request_id", *SCHOOL_REPORT_COLUMNS)
-
-    def _numbered(self, accounts: DataFrame) -> DataFrame:
-        """The accounts with their numbers. Newcomers get theirs for good, before any set does."""
-        members = unique("users", accounts).select(*_MEMBER)
-        self._numbers.append(new_numbers(members, self._numbers.read()))
-        numbers = self._numbers.read().toDF("numbered_in", "user_id", NUMBER)
-        # Joined by user alone, the accounts stay partitioned as their next join needs them.
-        is_current = F.col("school_id").between(F.col("numbered_in"), F.col("numbered_in"))
-        return accounts.join(numbers, "user_id").where(is_current).drop("numbered_in")
-
-
-def _summaries(tables: Tables, parts: DayParts, scope: Scope) -> DataFrame:
-    people = person_amounts(tables, parts, scope).withColumnRenamed("seats", "assigned_seats")
-    summaries = member_sets(people, ["part_ms", "school_id"], counted_people(), _AMOUNTS)
-    # Days before the year 1 or after 9999 share the null folder; part_ms tells them apart.
-    day = local_date("part_ms", parts.tz)
-    return summaries.withColumn("stat_day", F.when(F.year(day).between(1, 9999), day))
+        forms, reports = ranges.forms.select("request_id", *ranges.keys), self.report(ranges)
+        return fan_out(forms, reports, ranges.keys).drop(*ranges.keys)
+
+    def _kept(self, table: str) -> StoredTable:
+        return StoredTable(self._spark, f"{self._path}_{table}")
+
+    def _numbers_of(self, members: DataFrame) -> DataFrame:
+        """All numbers, after newcomers have got theirs for good and before any set holds them."""
+        self._numbers.append(new_numbers(members.select(*self._MEMBER), self._numbers.read()))
+        return self._numbers.read()
+
+    @abstractmethod
+    def _lookups(self, tables: Tables) -> dict[str, DataFrame]:
+        """What the report shows of other tables, by their names."""
+
+    @abstractmethod
+    def _summarised(self, tables: Tables, parts: DayParts) -> DataFrame:
+        """The sums and sets of each ``part_ms``."""
+
+    @abstractmethod
+    def _merged(self, parts: DataFrame, lookups: Tables, periods: Periods) -> DataFrame:
+        """The report from summaries that are tagged with their periods."""
+
+
+class SchoolSummaries(DaySummaries):
+    _NAME, _MEMBER = "school_summaries", ["school_id", "user_id"]
+    _COUNTS = ["registrations", "activated_parents", "submissions"]
+    # These stay null without input, which the report tells apart from 0.
+    _AMOUNTS = [*_COUNTS, "assigned_seats", "gradings"]
+
+    def _lookups(self, tables: Tables) -> dict[str, DataFrame]:
+        return {"schools": tables.schools.select("school_id", "province_id", "city_id")}
+
+    def _summarised(self, tables: Tables, parts: DayParts) -> DataFrame:
+        accounts = unique("users", school_scope(tables).accounts)
+        numbered = Scope(accounts.join(self._numbers_of(accounts), self._MEMBER[::-1]))
+        people = person_amounts(tables, parts, numbered)
+        people = people.withColumnRenamed("seats", "assigned_seats")
+        return member_sets(people, ["part_ms", "school_id"], counted_people(), self._AMOUNTS)
+
+    def _merged(self, parts: DataFrame, lookups: Tables, periods: Periods) -> DataFrame:
+        keys = [*periods.keys, "school_id"]
+        merged = merged_counts(parts, keys, list(counted_people()), self._AMOUNTS)
+        measures = merged.withColumns({name: or_zero(name) for name in self._COUNTS})
+        return school_report_rows(measures, lookups.schools, periods)
+
+
+class TeacherSummaries(DaySummaries):
+    _NAME, _MEMBER = "teacher_summaries", ["class_id", "graded_student_id"]
+    _AMOUNTS = ["assignments", "platform_assignments", "submissions", "gradings"]
+
+    def _lookups(self, tables: Tables) -> dict[str, DataFrame]:
+        teachers = tables.assignments.select(F.col("teacher_id").alias("user_id")).distinct()
+        details = tables.users.select("user_id", "bound_phone", "subject_id", "full_name")
+        return {
+            "users": details.join(teachers, "user_id"),
+            "classes": tables.classes,
+            "schools": tables.schools.select("school_id", "province_id", "city_id"),
+        }
+
+    def _summarised(self, tables: Tables, parts: DayParts) -> DataFrame:
+        amounts = materialized(student_amounts(tables, parts).dropna(subset="class_id"))
+        numbers = self._numbers_of(amounts.select(*self._MEMBER).dropna().distinct())
+        # Sums that belong to no student go with the first block.
+        numbered = lookup(amounts, numbers, self._MEMBER, "left").fillna({NUMBER: 1})
+        sets = {"graded_students": F.col("graded_student_id").isNotNull()}
+        return member_sets(numbered, ["part_ms", *TEACHER_CLASS], sets, self._AMOUNTS)
+
+    def _merged(self, parts: DataFrame, lookups: Tables, periods: Periods) -> DataFrame:
+        keys = [*periods.keys, *TEACHER_CLASS]
+        measures = (
+            merged_counts(parts, keys, ["graded_students"], self._AMOUNTS)
+            .where((F.col("assignments") > 0) | F.col("submissions").isNotNull())
+            .withColumn("submissions", or_zero("submissions"))
+        )
+        # The summaries tell which teachers and classes are hot, as the assignments would.
+        tables = Tables(lambda name: parts if name == "assignments" else lookups[name])
+        return teacher_report_rows(measures, tables, periods).drop("full_name")
+
+
+def _summaries(spark: SparkSession, folder: str, report: str) -> DaySummaries:
+    if report not in (kinds := {"school": SchoolSummaries, "teacher": TeacherSummaries}):
+        raise ValueError(f"report must be 'school' or 'teacher', not {report!r}")
+    return kinds[report](spark, folder)

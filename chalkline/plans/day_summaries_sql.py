@@ -1,12 +1,16 @@
-"""DuckDB SQL for the school report over the dates of every search form, from the source tables."""
+"""DuckDB SQL for the two reports over the dates of every search form, from the source tables."""
 
-from chalkline.plans.reports_sql import SCHOOL_REPORT_STEPS
+from chalkline.plans.reports_sql import SCHOOL_REPORT_STEPS, TEACHER_REPORT_STEPS
 
-SCHOOL_REPORT_PER_REQUEST_SQL = f"""
+_PER_REQUEST = """
 WITH periods AS (
   SELECT request_id AS period, floor(start_s / 86400)::HUGEINT * 86400000 AS lo,
          floor(end_s / 86400)::HUGEINT * 86400000 + 86399000 AS hi
   FROM report_requests WHERE start_s <> 0 AND end_s <> 0
-), {SCHOOL_REPORT_STEPS}
+), {steps}
 SELECT period AS request_id, * EXCLUDE (period) FROM report
 """
+
+SCHOOL_REPORT_PER_REQUEST_SQL = _PER_REQUEST.format(steps=SCHOOL_REPORT_STEPS)
+
+TEACHER_REPORT_PER_REQUEST_SQL = _PER_REQUEST.format(steps=TEACHER_REPORT_STEPS)

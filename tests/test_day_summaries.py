@@ -11,10 +11,10 @@ from chalkline.operators.bitmaps import member_sets, merged_counts, new_numbers
 from chalkline.plans.day_summaries import (
     SchoolSummaries,
     school_report_from_summaries,
-    school_summaries_store,
-    summarised_school_report,
+    summaries_store,
+    summarised_report,
 )
-from chalkline.plans.reports import school_usage_report
+from chalkline.plans.reports import school_usage_report, teacher_class_report
 from tests.support.compare import bag
 from tests.support.edge import DAY, GAP, NEXT, NOON
 from tests.support.stops import stopped_after
@@ -31,13 +31,13 @@ def export(folder, uploads, **more):
 
 
 def submitted(spark, target, start, end):
-    report = summarised_school_report(spark, str(target), start, end)
+    report = summarised_report(spark, str(target), start, end)
     return report.select("submissions", "submitting_students").collect()
 
 
 def test_a_person_counts_once_and_only_the_last_day_loses_its_last_second(spark, tmp_path):
     source = export(tmp_path / "export", [(7, NOON), (7, NEXT), (8, GAP)])
-    school_summaries_store(spark, source, str(tmp_path))
+    summaries_store(spark, source, str(tmp_path))
 
     assert submitted(spark, tmp_path, DAY, DAY) == [(1, 1)]
     assert submitted(spark, tmp_path, DAY, NEXT_DAY) == [(3, 2)]
@@ -47,25 +47,25 @@ def test_a_person_counts_once_and_only_the_last_day_loses_its_last_second(spark,
 def test_days_of_different_runs_merge_although_people_came_in_between(spark, tmp_path):
     first = export(tmp_path / "first", [(7, NOON), (7, NEXT), (9, NEXT)])
     second = export(tmp_path / "second", [(5, NEXT), (7, NEXT)])
-    school_summaries_store(spark, first, str(tmp_path))
+    summaries_store(spark, first, str(tmp_path))
     kept = SchoolSummaries(spark, str(tmp_path)).days.read([DAY]).inputFiles()
 
     with stopped_after(2):
-        school_summaries_store(spark, second, str(tmp_path), NEXT_DAY, NEXT_DAY)
-    school_summaries_store(spark, second, str(tmp_path), NEXT_DAY, NEXT_DAY)
+        summaries_store(spark, second, str(tmp_path), NEXT_DAY, NEXT_DAY)
+    summaries_store(spark, second, str(tmp_path), NEXT_DAY, NEXT_DAY)
 
     assert submitted(spark, tmp_path, DAY, NEXT_DAY) == [(3, 2)]
     assert SchoolSummaries(spark, str(tmp_path)).days.read([DAY]).inputFiles() == kept
     with pytest.raises(ValueError, match="cut in UTC"):
-        school_summaries_store(spark, second, str(tmp_path), DAY, DAY, "Asia/Shanghai")
+        summaries_store(spark, second, str(tmp_path), DAY, DAY, "Asia/Shanghai")
 
 
 def test_local_ranges_and_weeks_equal_the_report_and_read_only_near_days(spark, messy, tmp_path):
     zone, start, end = "America/New_York", date(2024, 3, 4), date(2024, 3, 12)
-    school_summaries_store(spark, messy, str(tmp_path), tz=zone)
+    summaries_store(spark, messy, str(tmp_path), tz=zone)
     weeks = Calendar.of_weeks(date(2024, 1, 1), end, zone)
 
-    found = summarised_school_report(spark, str(tmp_path), start, end)
+    found = summarised_report(spark, str(tmp_path), start, end)
     weekly = SchoolSummaries(spark, str(tmp_path)).report(weeks)
 
     assert bag(found) == bag(school_usage_report(spark, messy, start, end, zone))
@@ -73,6 +73,16 @@ def test_local_ranges_and_weeks_equal_the_report_and_read_only_near_days(spark,
     assert all("school_summaries" in file and "=2024-02" not in file for file in found.inputFiles())
 
 
+def test_the_teacher_report_from_two_runs_of_summaries(spark, edge, tmp_path):
+    for day in (NEXT_DAY, DAY, DAY):
+        summaries_store(spark, edge, str(tmp_path), day, day, report="teacher")
+
+    for end in (DAY, NEXT_DAY):
+        found = summarised_report(spark, str(tmp_path), DAY, end, "teacher")
+        assert bag(found) == bag(teacher_class_report(spark, edge, DAY, end))
+        assert all("teacher_summaries" in file for file in found.inputFiles())
+
+
 def test_any_time_at_all_can_be_asked_for(spark, tmp_path):
     times = [None, -(2**63), -62_140_000_000_000, -5, 0, NOON * 1000, 2**63 - 1]
     forms = [(1, None, -(2**62), 2**62), (2, "other", -1, 1), (3, "school", NOON, NOON)]

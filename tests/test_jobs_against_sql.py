@@ -85,6 +85,7 @@ SQL_OF_JOB = {
     searches.school_people_drilldown: searches_sql.SCHOOL_PEOPLE_SQL,
     searches.name_search_index: searches_sql.NAME_MATCHES_SQL,
     day_summaries.school_report_from_summaries: day_summaries_sql.SCHOOL_REPORT_PER_REQUEST_SQL,
+    day_summaries.teacher_report_from_summaries: day_summaries_sql.TEACHER_REPORT_PER_REQUEST_SQL,
     reports.teacher_report_page: reports_sql.TEACHER_REPORT_PAGE_SQL,
     reports.school_report_requests: reports_sql.SCHOOL_REPORT_REQUESTS_SQL,
     reports.teacher_report_requests: reports_sql.TEACHER_REPORT_REQUESTS_SQL,
