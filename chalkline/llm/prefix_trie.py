@@ -174,11 +174,13 @@ def _reachable_depth(rows: DataFrame, depth: int, most_rows: int, most_turns: in
     """How far a pass from ``depth`` can go: the lowest of a few depths with no large subtree."""
     strides = [2**power - 1 for power in range((depth + 1).bit_length())]
     tried = {*strides, *(depth - stride for stride in strides)}
+    # However long they are, a node's survivor and the conversations that end there have to meet.
+    is_large = (F.count("*") > most_rows) | ((F.count("*") > 2) & (F.sum("depth") > most_turns))
     crowded = (
         rows.withColumn("top", F.explode(F.lit(sorted(tried))))
         .where(F.col("top") <= F.col("depth"))
         .groupBy("top", F.get("path", F.col("top")))
-        .agg(((F.count("*") > most_rows) | (F.sum("depth") > most_turns)).alias("is_large"))
+        .agg(is_large.alias("is_large"))
         .where("is_large")
     )
     (deepest,) = crowded.agg(F.coalesce(F.max("top"), F.lit(-1))).first() if depth else (-1,)

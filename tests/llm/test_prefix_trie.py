@@ -67,6 +67,15 @@ def test_long_conversations_take_few_passes(spark, largest_subtrees):
     assert 1 < len(largest_subtrees) < 6
 
 
+def test_a_conversation_longer_than_a_subtree_is_peeled_in_one_pass(spark, largest_subtrees):
+    turns = turn_table(spark, [(1, at, "user", "again") for at in range(20_000)])
+
+    nodes = prefix_trie(turns, subtree_turns=100).nodes
+
+    assert nodes.where("n_convs = 1 AND n_leaves = 1").count() == 20_001
+    assert largest_subtrees == [1]
+
+
 def test_nulls_ties_repeats_and_conversations_without_turns(spark):
     long = "é" * 300_000
     rows = [(1, 5, "b", "x"), (1, None, None, None), (1, 5, "a", long), (1, 5, "a", "y")]
