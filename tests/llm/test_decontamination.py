@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from chalkline.llm import decontamination
 from chalkline.llm.arrays import distinct
 from chalkline.llm.decontamination import common_subsequence, find_contamination, unsought_items
 from chalkline.llm.latent_space import Vocabulary, latent_space, plain_words
@@ -124,6 +125,25 @@ def test_paraphrases_are_found_however_many_documents_hold_them(spark, copies):
     assert len(found) >= 9 * copies
 
 
+def test_a_benchmark_of_five_megabytes_is_sought_in_one_scan(spark, monkeypatch):
+    prose, scans, searched = Prose(10), [], decontamination._searched
+    monkeypatch.setattr(decontamination, "_searched", lambda *a: scans.append(1) or searched(*a))
+    items = [prose.words(prose.randint(20, 60)) for _ in range(21_100)]
+    assert sum(len(" ".join(item).encode()) for item in items) > 5_000_000
+    middles = [
+        " ".join(f"other{word}" if at % 4 == 1 else word for at, word in enumerate(item))
+        for item in items[:200]
+    ]
+    texts = [f"{prose.text(prose.randrange(90))} {middle}" for middle in middles + [""] * 200]
+    docs = documents(spark, list(enumerate(texts)))
+
+    judged = find_contamination(docs, benchmark_of(spark, list(enumerate(map(" ".join, items)))))
+
+    found = set(judged.selectExpr("doc_id", "explode(leaks.item_id)").collect())
+    assert found <= {(at, at) for at in range(200)}
+    assert len(found) >= 180 and len(scans) == 1
+
+
 def test_recall_of_paraphrases_against_a_search_of_every_window(spark):
     prose = Prose(9)
     items = [prose.words(prose.randint(16, 40)) for _ in range(12)]
