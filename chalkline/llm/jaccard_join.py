@@ -33,6 +33,7 @@ from chalkline.llm.links import (
 from chalkline.llm.set_relations import similar_sets
 from chalkline.llm.words import AT_WHITE_SPACE, Words, count_words, split_words
 from chalkline.operators.joins import lookup
+from chalkline.operators.key_filters import KeyFilter
 from chalkline.sources.scratch import distilled, materialized, release_shuffles
 
 # A side of a tile holds about this many shingles, where each set counts for some more than it has.
@@ -79,8 +80,12 @@ def jaccard_join(
 
     def linked(members: DataFrame, keys: Sequence[str], sets: DataFrame) -> DataFrame:
         tiles = tiled(members, keys, weight, tile_shingles)
-        wanted = tiles.join(sets.select("node", "digest", "copies"), "node")
-        filled = rows.drop("id").dropDuplicates(["digest"]).join(wanted, "digest").drop("digest")
+        nodes = members.select("node").distinct()
+        met = materialized(sets.select("node", "digest", "copies").join(nodes, "node"))
+        # Most sets meet no other, and their texts need not be shuffled.
+        texts = rows.drop("id").where(KeyFilter(met.select("digest")).passes("digest"))
+        wanted = tiles.join(met, "node")
+        filled = texts.dropDuplicates(["digest"]).join(wanted, "digest").drop("digest")
         find = partial(_tile_links, width=shingle_words, percent=percent, once=count_links)
         links = materialized(link_tiles(filled, keys, find))
         release_shuffles(docs.sparkSession)
