@@ -76,9 +76,13 @@ def answers_clustered_store(
 
     For each ``layout``, upload or check, and each week from ``first`` to ``last``: ``rows_wanted``
     have that time in the week, and ``rows_read`` lie in the row groups that cannot be skipped.
+    If ``source`` is the same folder, its copy keeps its memory of the changes that it has merged.
     """
-    copy = AnswerCopy(spark, output_folder(spark, target))
-    copy.rebuild(load_tables(spark, source).answers)
+    copy = AnswerCopy(spark, folder := output_folder(spark, target))
+    if source in (folder, f"{folder}/") and copy.exists():
+        copy.compact()
+    else:
+        copy.rebuild(load_tables(spark, source).answers)
     group = F.expr(f"_metadata.row_index div {copy.base.properties[GROUP_ROWS]}").alias("group")
     stored = copy.base.read().select("_metadata.file_path", group, *LAYOUTS)
     weeks = Calendar.of_weeks(first, last)

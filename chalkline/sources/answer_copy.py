@@ -89,8 +89,11 @@ class AnswerCopy:
         self._changes = changes
 
     def compact(self) -> None:
-        """Fold the pending changes into a new base. It remembers them, deletes included."""
-        if self._has_pending():
+        """Fold the pending changes into a new, clustered base, unless the base is that already.
+
+        It remembers the changes, deletes included.
+        """
+        if self._has_pending() or GROUP_ROWS not in self.base.properties:
             self.rebuild(self._resolved())
 
     def compact_if_due(self) -> None:

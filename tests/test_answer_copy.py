@@ -10,6 +10,7 @@ from chalkline.plans.history import answer_history, answers_as_of, school_report
 from chalkline.plans.history_sql import ANSWER_HISTORY_SQL
 from chalkline.plans.ingest import answer_changes_merge, answers_compaction
 from chalkline.plans.ingest_sql import MERGED_ANSWERS_SQL
+from chalkline.plans.layouts import answers_clustered_store
 from chalkline.plans.nights import nightly_reports
 from chalkline.sources import answer_copy
 from chalkline.sources.answer_copy import AnswerCopy
@@ -94,6 +95,14 @@ def test_a_compacted_copy_needs_no_join_and_still_refuses_older_changes(spark, m
     assert merge((30, "put", 1, 1, 7, 1, 300)) == [(1, 300), (2, 210)]
 
 
+def test_clustering_a_copy_in_place_does_not_forget_its_deletes(spark, merge, tmp_path):
+    merge((20, "delete", 1, 1, 7))
+
+    answers_clustered_store(spark, str(tmp_path), str(tmp_path))
+
+    assert merge((10, "put", 1, 1, 7, 1, 100)) == [(2, 0)]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_stop_on_either_side_of_a_compaction_changes_no_row(spark, merge, tmp_path, published):
     expected = merge((20, "put", 1, 1, 7, 1, 200))
