@@ -33,12 +33,13 @@ _LEVELS, _LEVELS_PER_DOUBLING = 64, 2
 # Tokens are counted in a table of at most 2 ** 22 cells, which every task reads.
 _CELL_BITS = range(8, 23)
 _BYTES_PER_CELL = 2048
-_PAGE_BITS = 12
+_PAGE_BITS = 8
 # From this many words on, a bitmap of 64 bits is too full to tell lines apart, and gets 64 more.
 _WIDE_BITMAP_WORDS = 48
-# Lines of fewer than 2 ** 5 words are joined on two tokens where the first occurs 2 ** 9 times.
-_PAIRED_BELOW_BAND, _PAIRED_LEVEL = 5, 9 * _LEVELS_PER_DOUBLING
+# Lines of fewer than 2 ** 5 words are joined on two tokens where the first occurs 2 ** 11 times.
+_PAIRED_BELOW_BAND, _PAIRED_LEVEL = 5, 11 * _LEVELS_PER_DOUBLING
 _FILTERED = ("size", "position", "bitmap", "high_bitmap")
+_OTHER_SPACES = "\t\v\f\r"
 _PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
@@ -122,16 +123,23 @@ def _among(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     return rows.where(KeyFilter(few.select(key)).passes(key))
 
 
+def _plain(text: str) -> Column:
+    """A text in lower case, with a space for any other white space but line feeds."""
+    has_others = F.greatest(*map(F.col(text).contains, _OTHER_SPACES))
+    spaced = F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")
+    return F.lower(F.when(has_others, spaced).otherwise(F.col(text)))
+
+
 def _words(line: Column | str) -> Column:
-    return F.array_except(F.split(line, r"\s"), F.array(F.lit("")))
+    return F.array_except(F.split(line, " "), F.array(F.lit("")))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line's ``place``, two hashes that stand for it, and a token per distinct word."""
     tokens = F.transform(_words("line"), lambda w: F.hash(w).bitwiseAND(2**_TOKEN_BITS - 1))
     return (
-        docs.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("number", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        docs.select("doc", F.posexplode(F.split(_plain("text"), "\n")).alias("number", "line"))
+        .where(F.trim("line") != "")
         .select(
             F.struct("doc", "number").alias("place"),
             F.xxhash64("line").alias("digest"),
@@ -296,8 +304,7 @@ def _words_of(suspects: DataFrame, docs: DataFrame) -> DataFrame:
         .select("lines", F.inline("wanted"))
         .select("line", F.col("lines")[F.col("number")].alias("text"))
         .distinct()
-        .select("line", F.transform(_words(F.lower("text")), lambda w: F.xxhash64(w)))
-        .toDF("line", "words")
+        .select("line", F.transform(_words(_plain("text")), lambda w: F.xxhash64(w)).alias("words"))
     )
 
 
