@@ -144,37 +144,62 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
 def _peeled(paths: DataFrame, subtree_turns: int) -> Iterator[DataFrame]:
     """The nodes that each pass settles, the deepest first."""
     alone = {"n_convs": 1, "n_ends": 1, "n_children": 0, "n_leaves": 0, "saved_tokens": 0}
-    ended = waiting = materialized(_regrouped(paths, **alone))
+    ended = materialized(_regrouped(_with_shares(paths, **alone)))
     depth, rows = ended.agg(F.coalesce(F.max("depth"), F.lit(0)), F.count("*")).first()
     tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    subtree_rows = max(rows // tasks, _LEAST_SUBTREE_ROWS)
-    while True:
-        top = _reachable_depth(waiting, depth, subtree_rows, subtree_turns)
-        deep = waiting.where(F.col("depth") >= top).drop("depth")
-        deep = deep.withColumn("subtree", F.xxhash64(F.get("path", top)))
-        nodes = materialized(map_groups(deep, ["subtree"], _PEELED, partial(_peel, top=top)))
-        yield nodes
-        if (depth := top - 1) < 0:
-            return
-        survivors = materialized(_regrouped(nodes.dropna(subset="path"), n_ends=0, n_children=1))
-        waiting = survivors.unionByName(ended.where(F.col("depth") <= depth))
-
-
-def _regrouped(rows: DataFrame, **shares: int) -> DataFrame:
-    """One row per ``path`` with the totals of its rows, each of which has the given ``shares``."""
+    limits = max(rows // tasks, _LEAST_SUBTREE_ROWS), subtree_turns
+    waiting, looks_ahead = ended, True
+    while depth >= 0:
+        top = _reachable_depth(waiting, depth, *limits) if depth and looks_ahead else None
+        # A crowded node's parent is mostly crowded too, so its depth is taken without looking.
+        looks_ahead = top is not None or not looks_ahead
+        if top is None:
+            top, nodes = depth, _one_depth(waiting.where(F.col("depth") == depth))
+        else:
+            deep = waiting.where(F.col("depth") >= top).select("path", "sizes", *_Totals._fields)
+            deep = deep.withColumn("subtree", F.xxhash64(F.get("path", top)))
+            nodes = map_groups(deep, ["subtree"], _PEELED, partial(_peel, top=top))
+        yield (nodes := materialized(nodes))
+
+        depth = top - 1
+        survivors = _with_shares(nodes.dropna(subset="path"), n_ends=0, n_children=1, depth=depth)
+        waiting = ended.where(F.col("depth") <= depth).union(survivors.select(ended.columns))
+
+
+def _with_shares(rows: DataFrame, **shares: int) -> DataFrame:
+    return rows.withColumns({name: F.lit(share) for name, share in shares.items()})
+
+
+def _regrouped(rows: DataFrame) -> DataFrame:
+    """One row per ``path``, with the totals of its rows."""
     return (
-        rows.withColumns({name: F.lit(share) for name, share in shares.items()})
-        .groupBy("path", "sizes")
+        rows.groupBy("path", "sizes")
         .agg(F.min("conv_id").alias("conv_id"), *totals(*_Totals._fields[1:]))
         .withColumn("depth", F.size("path") - 1)
     )
 
 
-def _reachable_depth(rows: DataFrame, depth: int, most_rows: int, most_turns: int) -> int:
+def _one_depth(rows: DataFrame) -> DataFrame:
+    """Like ``_peel``, for rows of a single depth, however many of them one node has."""
+    depth, sharing = F.col("depth"), F.col("n_convs") - 1
+    return _regrouped(rows).withColumns(
+        {
+            "node_id": F.get("path", depth),
+            "parent_id": F.get("path", depth - 1),
+            "depth": depth.cast("long"),
+            "n_leaves": F.greatest("n_leaves", F.lit(1)),
+            "saved_tokens": F.col("saved_tokens") + sharing * F.get("sizes", depth),
+            "path": F.slice("path", 1, depth),
+            "sizes": F.slice("sizes", 1, depth),
+        }
+    )
+
+
+def _reachable_depth(rows: DataFrame, depth: int, most_rows: int, most_turns: int) -> int | None:
     """How far a pass from ``depth`` can go: the lowest of a few depths with no large subtree."""
     strides = [2**power - 1 for power in range((depth + 1).bit_length())]
     tried = {*strides, *(depth - stride for stride in strides)}
-    # However long they are, a node's survivor and the conversations that end there have to meet.
+    # However long they are, two rows are no crowd.
     is_large = (F.count("*") > most_rows) | ((F.count("*") > 2) & (F.sum("depth") > most_turns))
     crowded = (
         rows.withColumn("top", F.explode(F.lit(sorted(tried))))
@@ -183,8 +208,8 @@ def _reachable_depth(rows: DataFrame, depth: int, most_rows: int, most_turns: in
         .agg(is_large.alias("is_large"))
         .where("is_large")
     )
-    (deepest,) = crowded.agg(F.coalesce(F.max("top"), F.lit(-1))).first() if depth else (-1,)
-    return min((top for top in tried if top > deepest), default=depth)
+    (deepest,) = crowded.agg(F.coalesce(F.max("top"), F.lit(-1))).first()
+    return min((top for top in tried if top > deepest), default=None)
 
 
 def _peel(batch: pa.RecordBatch, _: np.ndarray, top: int) -> Batches:
