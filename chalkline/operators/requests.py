@@ -7,7 +7,7 @@ not affect the others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from chalkline.functions.search import name_matches
 from chalkline.operators.activity import TEACHER_CLASS
 from chalkline.operators.joins import lookup
 from chalkline.operators.paging import PAGE_SIZE, rows_at, sort_values
-from chalkline.operators.periods import RequestedRanges
+from chalkline.operators.periods import Periods, RequestedRanges
 from chalkline.operators.reports import (
     SCHOOL_REPORT_COLUMNS,
     TEACHER_REPORT_COLUMNS,
@@ -27,17 +27,21 @@ from chalkline.operators.reports import (
 from chalkline.sources.scratch import materialized
 from chalkline.sources.tables import Tables
 
+Report = Callable[[Tables, Periods], DataFrame]
+
 _COLUMNS = {"school": SCHOOL_REPORT_COLUMNS, "teacher": TEACHER_REPORT_COLUMNS}
 
 
-def serve_school_requests(tables: Tables, requests: DataFrame, tz: str = UTC) -> DataFrame:
-    """The requested page of the school report for every search of kind ``school``."""
+def serve_school_requests(
+    tables: Tables, requests: DataFrame, tz: str = UTC, report: Report = school_usage_report
+) -> DataFrame:
+    """The requested page of the school ``report`` for every search of kind ``school``."""
     ranges = RequestedRanges(requests.where(_of_kind("school") & _has_known_sort("school")), tz)
     names = tables.schools.select("school_id", "school_name", "province_id", "city_id")
     for level in ("province", "city"):
         areas = tables.areas.toDF(f"{level}_id", f"{level}_name")
         names = lookup(names, areas, f"{level}_id", "left").drop(f"{level}_id")
-    named = school_usage_report(tables, ranges).join(names, "school_id")
+    named = report(tables, ranges).join(names, "school_id")
     is_found = (
         name_matches("province_name", F.col("province_text"))
         & name_matches("city_name", F.col("city_text"))
@@ -46,10 +50,12 @@ def serve_school_requests(tables: Tables, requests: DataFrame, tz: str = UTC) ->
     return _requested_pages(named, ranges, is_found, SCHOOL_REPORT_COLUMNS, ["school_id"])
 
 
-def serve_teacher_requests(tables: Tables, requests: DataFrame, tz: str = UTC) -> DataFrame:
-    """The requested page of the teacher report for every search of kind ``teacher``."""
+def serve_teacher_requests(
+    tables: Tables, requests: DataFrame, tz: str = UTC, report: Report = named_teacher_report
+) -> DataFrame:
+    """The requested page of the named teacher ``report`` for every search of kind ``teacher``."""
     ranges = RequestedRanges(requests.where(_of_kind("teacher") & _has_known_sort("teacher")), tz)
-    named = named_teacher_report(tables, ranges)
+    named = report(tables, ranges)
     is_found = name_matches("full_name", F.col("teacher_text"), trim=True)
     return _requested_pages(named, ranges, is_found, TEACHER_REPORT_COLUMNS, TEACHER_CLASS)
 

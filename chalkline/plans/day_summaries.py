@@ -2,39 +2,59 @@
 
 Counts of distinct people cannot be added up over days, so a summary keeps the people themselves, as
 bitmaps. A day has two parts, since a range loses the last 999 ms of only its final day.
+Nobody can be taken out of a merged bitmap, so a day whose events have changed is summarised again.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from copy import copy
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.defaults import WEEK_END, WEEK_START
-from chalkline.functions.dates import DAY_MS, ONE_DAY, UTC, days_between, local_date, midnight_ms
+from chalkline.functions.dates import DAY_MS, ONE_DAY, UTC, days_between, is_set, midnight_ms
+from chalkline.functions.flags import activated_parent, graded, uploaded
 from chalkline.functions.numbers import or_zero
+from chalkline.functions.search import is_filter, name_matches
 from chalkline.operators.activity import TEACHER_CLASS
 from chalkline.operators.bitmaps import NUMBER, member_sets, merged_counts, new_numbers
 from chalkline.operators.checks import unique
 from chalkline.operators.class_metrics import student_amounts
+from chalkline.operators.day_checksums import ALL_TIME, PartsWithin, day_checksums, day_of_part
 from chalkline.operators.frames import concurrently
 from chalkline.operators.joins import fan_out, lookup
+from chalkline.operators.key_filters import KeyFilter
 from chalkline.operators.periods import DayParts, Periods, RequestedRanges, day_window
-from chalkline.operators.reports import school_report_rows, teacher_report_rows
+from chalkline.operators.reports import school_report_rows, schools_named, teacher_report_rows
+from chalkline.operators.requests import serve_school_requests, serve_teacher_requests
 from chalkline.operators.school_metrics import counted_people, person_amounts
 from chalkline.operators.scopes import Scope, school_scope
 from chalkline.sources.scratch import materialized, output_folder, scratch_scope
 from chalkline.sources.stored import Partition, StoredTable
 from chalkline.sources.tables import Source, Tables, load_tables
 
+_NO_EVENTS = ""
+
+
+class Search(NamedTuple):
+    """Pieces of names: three that narrow the school report, and one for the teacher report."""
+
+    province: str | None = None
+    city: str | None = None
+    school: str | None = None
+    teacher: str | None = None
+
 
 def school_report_from_summaries(
     spark: SparkSession, source: Source, target: str | None = None, tz: str = UTC
 ) -> DataFrame:
     """Summarise every day, then give the whole school report for the dates of each search form."""
-    tables, summaries = load_tables(spark, source), SchoolSummaries(spark, target)
+    tables, summaries = load_tables(spark, source), SchoolSummaries(spark, target, with_areas=False)
     summaries.write(tables, tz=tz)
     return summaries.serve(tables.report_requests)
 
@@ -48,6 +68,36 @@ def teacher_report_from_summaries(
     return summaries.serve(tables.report_requests)
 
 
+def school_requests_from_summaries(
+    spark: SparkSession, source: Source, target: str | None = None, tz: str = UTC
+) -> DataFrame:
+    """Refresh the summaries, then serve each school search's names, sort and page from them."""
+    tables, summaries = load_tables(spark, source), SchoolSummaries(spark, target)
+    summaries.refresh(tables, tz)
+    return summaries.pages(tables.report_requests)
+
+
+def teacher_requests_from_summaries(
+    spark: SparkSession, source: Source, target: str | None = None, tz: str = UTC
+) -> DataFrame:
+    """Refresh the summaries, then serve each teacher search's name, sort and page from them."""
+    tables, summaries = load_tables(spark, source), TeacherSummaries(spark, target)
+    summaries.refresh(tables, tz)
+    return summaries.pages(tables.report_requests)
+
+
+def summaries_refresh(
+    spark: SparkSession, source: Source, target: str, tz: str = UTC, report: str = "school"
+) -> DataFrame:
+    """Summarise again only the days whose events have changed, and return their summaries.
+
+    Run it after a load or a merge of changes. It needs no dates, however far back those reach.
+    """
+    summaries = _summaries(spark, target, report)
+    renewed = summaries.refresh(load_tables(spark, source), tz)
+    return summaries.days.read(renewed)
+
+
 def summaries_store(
     spark: SparkSession,
     source: Source,
@@ -72,10 +122,17 @@ def summarised_report(
     start: date | None = WEEK_START,
     end: date | None = WEEK_END,
     report: str = "school",
+    province: str | None = None,
+    city: str | None = None,
+    school: str | None = None,
+    teacher: str | None = None,
 ) -> DataFrame:
-    """The school or teacher report from the summaries in ``target`` alone, in their time zone."""
-    summaries = _summaries(spark, target, report)
-    return summaries.report(day_window(start, end, summaries.tz))
+    """The school or teacher report from the summaries in ``target`` alone, in their time zone.
+
+    With pieces of names, only the summaries of the schools or teachers found are merged.
+    """
+    summaries, search = _summaries(spark, target, report), Search(province, city, school, teacher)
+    return summaries.report(day_window(start, end, summaries.tz), search)
 
 
 class DaySummaries(ABC):
@@ -104,39 +161,94 @@ class DaySummaries(ABC):
         """
         if (first is None) != (last is None):
             raise ValueError("give both the first and the last day, or neither")
-        if first and self.days.exists() and tz != self.tz:
+        if not first:
+            self._keep_lookups(tables)
+            self._replace(tables, DayParts(*ALL_TIME, tz), None, {})
+            return
+        self._require_zone(tz)
+        self._keep_lookups(tables)
+        days = days_between(first, last)
+        written = set(map(str, days))
+        others = {day: code for day, code in self.days.properties.items() if day not in written}
+        parts = DayParts(midnight_ms(first, tz), midnight_ms(last + ONE_DAY, tz) - 1, tz)
+        self._replace(tables, parts, days, others)
+
+    def refresh(self, tables: Tables, tz: str = UTC) -> list[Partition]:
+        """Replace the days that were not summarised from their present events, and name them.
+
+        A day's checksum is published together with its rows, so a refresh that stops is simply
+        made up for by the next. Days that ``write`` stored have none, and are summarised once more.
+        A move to another school or class changes no event; ``write`` takes one into past days.
+        """
+        self._require_zone(tz)
+        self._keep_lookups(tables)
+        found = day_checksums(self._events(tables), tz)
+        checksums = dict.fromkeys(self.days.partitions(), _NO_EVENTS)
+        checksums |= {day: events.checksum for day, events in found.items()}
+        stored = self.days.properties
+        stale = [day for day, checksum in checksums.items() if stored.get(str(day)) != checksum]
+        if stale or not self.days.exists():
+            parts = PartsWithin.around((found[day].span for day in stale if day in found), tz)
+            self._replace(tables, parts, stale, {str(day): code for day, code in checksums.items()})
+        return stale
+
+    def report(self, periods: Periods, search: Search = Search()) -> DataFrame:
+        """The report for periods of whole days in ``tz``, from the folders of those days."""
+        return self._named_report(self._kept_lookups(), periods, search).drop("full_name")
+
+    @abstractmethod
+    def pages(self, requests: DataFrame) -> DataFrame:
+        """For every form of this report, the page that its dates, names and sort ask for."""
+
+    def serve(self, requests: DataFrame) -> DataFrame:
+        """The whole report for every form with usable dates. Equal ranges are merged only once."""
+        ranges = RequestedRanges(requests, self.tz)
+        forms, reports = ranges.forms.select("request_id", *ranges.keys), self.report(ranges)
+        return fan_out(forms, reports, ranges.keys).drop(*ranges.keys)
+
+    def _require_zone(self, tz: str) -> None:
+        if self.days.exists() and tz != self.tz:
             raise ValueError(f"the other days of {self._path} are cut in {self.tz}, not {tz}")
-        kept = self._lookups(tables)
-        concurrently(self._spark, lambda name: self._kept(name).replace_all(kept[name]), kept)
 
-        lo_ms, hi_ms = -(2**63), 2**63 - 1
-        if first:
-            lo_ms, hi_ms = midnight_ms(first, tz), midnight_ms(last + ONE_DAY, tz) - 1
-        # Days before the year 1 or after 9999 share the null folder; part_ms tells them apart.
-        day = local_date("part_ms", tz)
+    def _replace(
+        self,
+        tables: Tables,
+        parts: DayParts,
+        days: Sequence[Partition] | None,
+        checksums: Mapping[str, str],
+    ) -> None:
+        """Publish the summaries of some ``days`` within ``parts``, or else of the whole table."""
+        # The checksums hold only once the rows are published.
+        table = copy(self.days)
+        table.properties = {**checksums, "tz": parts.tz}
         with scratch_scope():
-            rows = self._summarised(tables, DayParts(lo_ms, hi_ms, tz))
-            rows = rows.withColumn("stat_day", F.when(F.year(day).between(1, 9999), day))
-            self.days.properties = {"tz": tz}
-            if first:
-                self.days.replace(rows, days_between(first, last))
+            rows = self._summarised(tables, parts).withColumn("stat_day", day_of_part(parts.tz))
+            if isinstance(parts, PartsWithin):
+                # Spans may hold other days too. Written out first, the rows keep Spark from moving
+                # this test, with all the arithmetic of time zones, into the filter of every scan.
+                day = F.coalesce(F.col("stat_day").cast("string"), F.lit(str(None)))
+                rows = materialized(rows).where(day.isin([*map(str, days)]))
+            if days is None:
+                table.replace_all(rows)
             else:
-                self.days.replace_all(rows)
-
-    def report(self, periods: Periods) -> DataFrame:
-        """The report for periods of whole days in ``tz``, from the folders of those days."""
+                table.replace(rows, days)
+        self.days = table
 
+    def _named_report(
+        self, lookups: Tables, periods: Periods, search: Search = Search()
+    ) -> DataFrame:
         def is_near(day: Partition) -> bool:
             return not day or periods.lo_ms - 2 * DAY_MS < midnight_ms(day) < periods.hi_ms + DAY_MS
 
         parts = periods.tag(self.days.read(filter(is_near, self.days.partitions())), "part_ms")
-        return self._merged(parts, Tables(lambda name: self._kept(name).read()), periods)
+        return self._merged(parts, lookups, periods, search)
 
-    def serve(self, requests: DataFrame) -> DataFrame:
-        """The whole report for every form with usable dates. Equal ranges are merged only once."""
-        ranges = RequestedRanges(requests, self.tz)
-        forms, reports = ranges.forms.select("request_id", *ranges.keys), self.report(ranges)
-        return fan_out(forms, reports, ranges.keys).drop(*ranges.keys)
+    def _keep_lookups(self, tables: Tables) -> None:
+        kept = self._lookups(tables)
+        concurrently(self._spark, lambda name: self._kept(name).rebuild(kept[name]), kept)
+
+    def _kept_lookups(self) -> Tables:
+        return Tables(lambda name: self._kept(name).read())
 
     def _kept(self, table: str) -> StoredTable:
         return StoredTable(self._spark, f"{self._path}_{table}")
@@ -150,12 +262,18 @@ class DaySummaries(ABC):
     def _lookups(self, tables: Tables) -> dict[str, DataFrame]:
         """What the report shows of other tables, by their names."""
 
+    @abstractmethod
+    def _events(self, tables: Tables) -> list[DataFrame]:
+        """Each kind of event that is summarised: its time, and all else of it that counts."""
+
     @abstractmethod
     def _summarised(self, tables: Tables, parts: DayParts) -> DataFrame:
         """The sums and sets of each ``part_ms``."""
 
     @abstractmethod
-    def _merged(self, parts: DataFrame, lookups: Tables, periods: Periods) -> DataFrame:
+    def _merged(
+        self, parts: DataFrame, lookups: Tables, periods: Periods, search: Search
+    ) -> DataFrame:
         """The report from summaries that are tagged with their periods."""
 
 
@@ -165,8 +283,29 @@ class SchoolSummaries(DaySummaries):
     # These stay null without input, which the report tells apart from 0.
     _AMOUNTS = [*_COUNTS, "assigned_seats", "gradings"]
 
+    def __init__(self, spark: SparkSession, folder: str | None, with_areas: bool = True) -> None:
+        """Only searches by name need the areas; without ``with_areas`` they are never opened."""
+        super().__init__(spark, folder)
+        self._with_areas = with_areas
+
+    def pages(self, requests: DataFrame) -> DataFrame:
+        return serve_school_requests(self._kept_lookups(), requests, self.tz, self._named_report)
+
     def _lookups(self, tables: Tables) -> dict[str, DataFrame]:
-        return {"schools": tables.schools.select("school_id", "province_id", "city_id")}
+        schools = tables.schools.select("school_id", "school_name", "province_id", "city_id")
+        return {"schools": schools, **({"areas": tables.areas} if self._with_areas else {})}
+
+    def _events(self, tables: Tables) -> list[DataFrame]:
+        uploads = tables.answers.where(uploaded())
+        was_graded = (graded() & is_set("checked_ms")).eqNullSafe(True).alias("graded")
+        child = F.when(activated_parent(), F.col("child_phone")).alias("child")
+        return [
+            uploads.select("uploaded_ms", "student_id", "assignment_id", was_graded),
+            uploads.select("checked_ms", "student_id", graded().eqNullSafe(True).alias("graded")),
+            tables.assignments.select("created_ms", "teacher_id", "member_total"),
+            tables.users.select("created_ms", "user_id", child),
+            tables.activations.select("first_ms", "user_id"),
+        ]
 
     def _summarised(self, tables: Tables, parts: DayParts) -> DataFrame:
         accounts = unique("users", school_scope(tables).accounts)
@@ -175,17 +314,32 @@ class SchoolSummaries(DaySummaries):
         people = people.withColumnRenamed("seats", "assigned_seats")
         return member_sets(people, ["part_ms", "school_id"], counted_people(), self._AMOUNTS)
 
-    def _merged(self, parts: DataFrame, lookups: Tables, periods: Periods) -> DataFrame:
+    def _merged(
+        self, parts: DataFrame, lookups: Tables, periods: Periods, search: Search
+    ) -> DataFrame:
+        found = schools_named(lookups, search.province, search.city, search.school)
+        if found is not None:
+            parts = KeyFilter(found.select("school_id")).narrow(parts, "school_id")
         keys = [*periods.keys, "school_id"]
         merged = merged_counts(parts, keys, list(counted_people()), self._AMOUNTS)
         measures = merged.withColumns({name: or_zero(name) for name in self._COUNTS})
-        return school_report_rows(measures, lookups.schools, periods)
+        return school_report_rows(measures, lookups.schools if found is None else found, periods)
 
 
 class TeacherSummaries(DaySummaries):
     _NAME, _MEMBER = "teacher_summaries", ["class_id", "graded_student_id"]
     _AMOUNTS = ["assignments", "platform_assignments", "submissions", "gradings"]
 
+    def pages(self, requests: DataFrame) -> DataFrame:
+        return serve_teacher_requests(self._kept_lookups(), requests, self.tz, self._named_report)
+
+    def _events(self, tables: Tables) -> list[DataFrame]:
+        return [
+            tables.answers.where(uploaded()).select("uploaded_ms", "assignment_id", "student_id"),
+            tables.answers.where(graded()).select("checked_ms", "assignment_id", "student_id"),
+            tables.assignments.select("created_ms", *TEACHER_CLASS, "homework_id"),
+        ]
+
     def _lookups(self, tables: Tables) -> dict[str, DataFrame]:
         teachers = tables.assignments.select(F.col("teacher_id").alias("user_id")).distinct()
         details = tables.users.select("user_id", "bound_phone", "subject_id", "full_name")
@@ -203,7 +357,13 @@ class TeacherSummaries(DaySummaries):
         sets = {"graded_students": F.col("graded_student_id").isNotNull()}
         return member_sets(numbered, ["part_ms", *TEACHER_CLASS], sets, self._AMOUNTS)
 
-    def _merged(self, parts: DataFrame, lookups: Tables, periods: Periods) -> DataFrame:
+    def _merged(
+        self, parts: DataFrame, lookups: Tables, periods: Periods, search: Search
+    ) -> DataFrame:
+        found = None
+        if is_filter(search.teacher):
+            found = lookups.users.where(name_matches("full_name", F.lit(search.teacher), trim=True))
+            parts = KeyFilter(found.select("user_id")).narrow(parts, "teacher_id")
         keys = [*periods.keys, *TEACHER_CLASS]
         measures = (
             merged_counts(parts, keys, ["graded_students"], self._AMOUNTS)
@@ -212,7 +372,7 @@ class TeacherSummaries(DaySummaries):
         )
         # The summaries tell which teachers and classes are hot, as the assignments would.
         tables = Tables(lambda name: parts if name == "assignments" else lookups[name])
-        return teacher_report_rows(measures, tables, periods).drop("full_name")
+        return teacher_report_rows(measures, tables, periods, only=found)
 
 
 def _summaries(spark: SparkSession, folder: str, report: str) -> DaySummaries:

@@ -126,6 +126,8 @@ SQL_OF_JOB = {
     layouts.school_report_from_buckets: reports_sql.SCHOOL_USAGE_REPORT_SQL,
     layouts.teacher_report_from_buckets: reports_sql.TEACHER_CLASS_REPORT_SQL,
     layouts.school_report_from_clustered: reports_sql.SCHOOL_USAGE_REPORT_SQL,
+    day_summaries.school_requests_from_summaries: reports_sql.SCHOOL_REPORT_REQUESTS_SQL,
+    day_summaries.teacher_requests_from_summaries: reports_sql.TEACHER_REPORT_REQUESTS_SQL,
     ingest.answers_by_day_store: ingest_sql.ANSWERS_BY_DAY_SQL,
     ingest.school_report_from_day_store: reports_sql.SCHOOL_USAGE_REPORT_SQL,
     quality.answer_validation: quality_sql.QUARANTINED_ANSWERS_SQL,
