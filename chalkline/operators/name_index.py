@@ -3,10 +3,14 @@
 Each name is posted under its pieces of up to three characters, so texts of any length and script
 have a list to start from. A search intersects the shortest lists of its own pieces, and then tests
 the remaining names themselves. Its result is therefore exactly that of testing every name.
+
+For the same reason an outdated posting does no harm, so new and changed names are only appended.
 """
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +26,9 @@ _NAMES, _POSTINGS, _LIST_SIZES = range(3)
 _GROUP_ROWS = 2**14
 # A further list is worth reading only if it is not much longer than the shortest.
 _MOST_LISTS, _LONGEST_RATIO = 3, 8
-_SEARCH = ["kind", "folded"]
+_SEARCH, _OWNER = ["kind", "folded"], ["kind", "id"]
+# The index is built anew once updates have appended this share of its names, or this many times.
+_APPENDED_SHARE, _MOST_REVISIONS = 0.25, 32
 
 
 class NameIndex:
@@ -36,19 +42,32 @@ class NameIndex:
 
         Sorted by term, a list lies in few row groups, and a very long one is split over tasks.
         """
-        names = names.select("kind", "id", "name").dropna()
+        names = names.select(*_OWNER, "name").dropna()
+        table, properties = copy(self._table), {GROUP_ROWS: _GROUP_ROWS, "revision": 0, "added": 0}
+        with scratch_scope():
+            table.rebuild(_laid_out(names, revision=0), "part", properties)
+        self._table = table
+
+    def update(self, names: DataFrame) -> None:
+        """Like ``write``, but storing rows only for the names that are new, changed or gone."""
+        table = copy(self._table)
+        if table.properties.get("revision", _MOST_REVISIONS) >= _MOST_REVISIONS:
+            self.write(names)
+            return
+        stored = table.read([_NAMES])
+        old = self._current(stored).toDF(*_OWNER, "old")
+        both = names.select(*_OWNER, "name").dropna().join(old, _OWNER, "full")
         with scratch_scope():
-            terms = _with_terms(names.withColumn("folded", F.lower("name")), F.lit(0))
-            postings = materialized(terms.select("term", "id"))
-            parts = {
-                _NAMES: names,
-                _POSTINGS: postings,
-                _LIST_SIZES: materialized(postings.groupBy("term").agg(F.count("*").alias("size"))),
-            }
-            rows = stack(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
-            order = ["part", "term", "id"]
-            laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            self._table.rebuild(laid_out, "part", {GROUP_ROWS: _GROUP_ROWS})
+            changed = materialized(both.where("name IS DISTINCT FROM old").drop("old"))
+            if not (count := changed.count()):
+                return
+            revision, added = table.properties["revision"] + 1, table.properties["added"] + count
+            if added > _APPENDED_SHARE * stored.count():
+                self.write(names)
+                return
+            table.properties = table.properties | {"revision": revision, "added": added}
+            table.append(_laid_out(changed, revision), shuffle=False)
+        self._table = table
 
     def search(self, searches: DataFrame) -> DataFrame:
         """Each search with every ``id`` and ``name`` of its ``kind`` that contains its ``text``.
@@ -65,15 +84,18 @@ class NameIndex:
             .where(F.col("count") >= F.col("lists"))
             .select(*_SEARCH, "id")
         )
-        names = self._part(_NAMES, candidates, "id", "kind", "name")
-        named = lookup(candidates, names, ["kind", "id"])
+        names = self._current(self._part(_NAMES, candidates, "id", "kind", "name", "revision"))
+        named = lookup(candidates, names, _OWNER)
         found = named.where(F.lower("name").contains(F.col("folded")))
         return fan_out(found, asked, _SEARCH).select(*searches.columns, "id", "name")
 
     def _shortest_lists(self, texts: DataFrame) -> DataFrame:
         """The terms whose lists each text intersects, and how many ``lists`` those are."""
         terms = materialized(_with_terms(texts, F.least(F.length("folded"), F.lit(_GRAM))))
-        sized = lookup(terms, self._part(_LIST_SIZES, terms, "term", "size"), "term", "left")
+        sizes = self._part(_LIST_SIZES, terms, "term", "size")
+        if self._table.properties["revision"]:
+            sizes = sizes.groupBy("term").agg(F.sum("size").alias("size"))
+        sized = lookup(terms, sizes, "term", "left")
         of_text = Window.partitionBy(*_SEARCH)
         return (
             top_per_group(sized.fillna({"size": 0}), _SEARCH, ["size", "term"], _MOST_LISTS)
@@ -82,12 +104,32 @@ class NameIndex:
             .select(*_SEARCH, "term", F.count("*").over(of_text).alias("lists"))
         )
 
+    def _current(self, names: DataFrame) -> DataFrame:
+        """The latest ``name`` of each kind and id, which is null for one that is gone."""
+        if not self._table.properties["revision"]:
+            return names.select(*_OWNER, "name")
+        return names.groupBy(*_OWNER).agg(F.max_by("name", "revision").alias("name"))
+
     def _part(self, part: int, wanted: DataFrame, key: str, *values: str) -> DataFrame:
         """At least the rows of a part whose ``key`` is among those of ``wanted``."""
         is_wanted = KeyFilter(wanted.select(key)).passes(key)
         return self._table.read([part]).where(is_wanted).select(key, *values)
 
 
+def _laid_out(names: DataFrame, revision: int) -> DataFrame:
+    """All three parts for these names, in the order in which they are stored."""
+    terms = _with_terms(names.dropna().withColumn("folded", F.lower("name")), F.lit(0))
+    postings = materialized(terms.select("term", "id"))
+    parts = {
+        _NAMES: names.withColumn("revision", F.lit(revision)),
+        _POSTINGS: postings,
+        _LIST_SIZES: materialized(postings.groupBy("term").agg(F.count("*").alias("size"))),
+    }
+    rows = stack(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+    order = ["part", "term", "id"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _with_terms(rows: DataFrame, shortest: Column) -> DataFrame:
     """Each row once per different piece of ``folded``, from that length up, hashed as ``term``."""
     letters = F.col("letters")

@@ -16,7 +16,7 @@ from chalkline.operators.periods import day_window
 from chalkline.operators.reports import schools_named
 from chalkline.operators.school_metrics import school_people
 from chalkline.sources.scratch import output_folder
-from chalkline.sources.tables import Source, load_tables
+from chalkline.sources.tables import Source, Tables, load_tables
 
 # The tables with names, and their columns for id and name.
 _NAMED = {
@@ -61,14 +61,18 @@ def name_search_index(spark: SparkSession, source: Source, target: str | None =
     A text that is null, empty or ``0`` makes no search, and a teacher's is trimmed after that test.
     """
     tables, index = load_tables(spark, source), _index(spark, output_folder(spark, target))
-    index.write(
-        stack(
-            tables[table].select(F.lit(table), *columns).toDF("kind", "id", "name")
-            for table, columns in _NAMED.items()
-        )
-    )
-    found = index.search(_searches(tables.report_requests))
-    return found.selectExpr("request_id", "search_field", "id AS match_id", "name AS match_name")
+    index.write(_names(tables))
+    return _matches(index, tables.report_requests)
+
+
+def name_index_update(spark: SparkSession, source: Source, target: str) -> DataFrame:
+    """Take new, changed and removed names into the stored index, then resolve every search form.
+
+    The result is that of ``name_search_index``, but no row of an unchanged name is written.
+    """
+    tables, index = load_tables(spark, source), _index(spark, target)
+    index.update(_names(tables))
+    return _matches(index, tables.report_requests)
 
 
 def names_containing(spark: SparkSession, target: str, table: str, text: str) -> DataFrame:
@@ -83,6 +87,18 @@ def _index(spark: SparkSession, folder: str) -> NameIndex:
     return NameIndex(spark, f"{folder}/name_index")
 
 
+def _names(tables: Tables) -> DataFrame:
+    return stack(
+        tables[table].select(F.lit(table), *columns).toDF("kind", "id", "name")
+        for table, columns in _NAMED.items()
+    )
+
+
+def _matches(index: NameIndex, requests: DataFrame) -> DataFrame:
+    found = index.search(_searches(requests))
+    return found.selectExpr("request_id", "search_field", "id AS match_id", "name AS match_name")
+
+
 def _searches(requests: DataFrame) -> DataFrame:
     fields = [
         {"search_field": field, "form": form, "kind": table, "text": F.col(f"{field}_text")}

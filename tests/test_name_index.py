@@ -5,6 +5,7 @@ from random import Random
 from chalkline.operators import name_index
 from chalkline.operators.name_index import NameIndex
 from chalkline.plans.searches import name_search_index, names_containing
+from chalkline.sources.stored import StoredTable
 from tests.support.compare import bag
 from tests.support.stops import stopped_after
 from tests.support.tables import write_export
@@ -62,3 +63,38 @@ def test_a_rerun_replaces_the_index_whole_or_not_at_all(spark, edge, tmp_path):
 
     name_search_index(spark, renamed, str(tmp_path))
     assert schools() == {(1, "Omega School"): 1}
+
+
+def test_updates_append_only_changed_names_until_those_are_many(spark, tmp_path):
+    index, texts = NameIndex(spark, str(tmp_path)), ["", "pupil 1", "岚", "quix", "L 2"]
+    searches = spark.createDataFrame([("users", text) for text in texts], ["kind", "text"])
+    first = {key: f"Pupil {key}" for key in range(40)}
+    second = first | {1: "Quixara 岚", 2: None, 12: "Pupil 21", 40: "Pupil 100"}
+    third = second | {1: "Pupil 1", 2: "岚"}
+
+    def update(names):
+        rows = [("users", *name) for name in names.items()]
+        index.update(spark.createDataFrame(rows, "kind string, id long, name string").coalesce(1))
+        return StoredTable(spark, str(tmp_path))
+
+    def assert_finds(names):
+        assert sorted(index.search(searches).collect()) == sorted(
+            ("users", text, key, name)
+            for text in texts
+            for key, name in names.items()
+            if name is not None and text.lower() in name.lower()
+        )
+
+    base = set(update(first).read().inputFiles())
+    with stopped_after(0):
+        update(second)
+    assert update(second).version == update(second).version == 2
+    assert_finds(second)
+
+    stored = update(third)
+    assert_finds(third)
+    assert base < set(stored.read().inputFiles())
+    assert stored.read().where("revision > 0").count() == 4 + 2
+
+    renamed = update({key: f"Teacher {key}" for key in first})
+    assert base.isdisjoint(renamed.read().inputFiles())
