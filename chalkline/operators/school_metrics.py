@@ -26,6 +26,7 @@ from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
 from chalkline.operators.periods import Periods
 from chalkline.operators.scopes import ACCOUNT_COLUMNS, Schools, Scope, in_schools, school_scope
+from chalkline.operators.spreading import spread, task_count
 from chalkline.sources.tables import Tables
 
 
@@ -195,13 +196,15 @@ def _active_teachers(tables: Tables, periods: Periods, scope: Scope) -> _Metric:
     created = periods.tag(tables.assignments.select("teacher_id", "created_ms"), "created_ms")
     own = tables.narrowed(assignments=scope.of_assignments)
     uploads = uploads_in(tables, periods, "assignment_id", "is_checked", "checked_ms")
-    with_graded_upload = (
+    answered = (
         scope.of_assignments(uploads)
         .where(graded() & is_set("checked_ms"))
         .select(*periods.keys, "assignment_id")
         .distinct()
-        .join(assignment_owners(own), "assignment_id")
     )
+    tasks = task_count(answered) if periods.keys else None
+    owners = spread(assignment_owners(own), tasks, "assignment_id")
+    with_graded_upload = spread(answered, tasks, "assignment_id").join(owners, "assignment_id")
     return _Metric(
         _events(stack([created, with_graded_upload]), periods, "teacher_id", active=F.lit(1)),
         _people("active_teachers"),
@@ -256,7 +259,10 @@ def _by_person(periods: Periods, scope: Scope, metrics: Sequence[_Metric]) -> Da
     parts, accounts = periods.parts(), unique("users", scope.accounts)
     events = scope.of_people(stack(metric.events for metric in metrics), "user_id")
     sums = [F.sum(name).alias(name) for name in events.drop(*parts.keys, "user_id").columns]
-    people = events.groupBy(*parts.keys, "user_id").agg(*sums).join(accounts, "user_id")
+    # Over many periods there are nearly as many sums as events.
+    tasks, person = task_count(events) if parts.keys else None, [*parts.keys, "user_id"]
+    amounts = spread(events, tasks, *person).groupBy(*person).agg(*sums)
+    people = spread(amounts, tasks, "user_id").join(spread(accounts, tasks, "user_id"), "user_id")
     if parts is periods:
         return people
     return periods.from_parts(people).groupBy(*periods.keys, *accounts.columns).agg(*sums)
