@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from chalkline.plans import reports
+from chalkline.plans import grading, reports
 from tests.support.compare import bag
 from tests.support.settings import NO_BROADCAST, settings
 
@@ -13,6 +13,7 @@ MANY_TASKS = 16
 
 JOBS = [
     reports.school_report_requests,
+    grading.grading_audit_sample,
 ]
 
 
