@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from chalkline.plans import grading, reports
+from chalkline.plans import grading, reports, rollups
 from tests.support.compare import bag
 from tests.support.settings import NO_BROADCAST, settings
 
@@ -14,6 +14,7 @@ MANY_TASKS = 16
 JOBS = [
     reports.school_report_requests,
     grading.grading_audit_sample,
+    rollups.school_monthly_gradings,
 ]
 
 
