@@ -10,7 +10,8 @@ from chalkline.functions.flags import graded, uploaded
 from chalkline.functions.numbers import greatest_of, one_if, totals
 from chalkline.operators.activity import student_schools
 from chalkline.operators.joins import lookup
-from chalkline.sources.scratch import output_folder
+from chalkline.operators.spreading import spread, task_count
+from chalkline.sources.scratch import materialized, output_folder
 from chalkline.sources.stored import StoredTable
 from chalkline.sources.tables import load_tables, stream_table
 from chalkline.streaming.runner import run_batches
@@ -79,12 +80,15 @@ def stream_school_submissions(
     )
 
     def upsert(uploads: DataFrame, batch_id: int) -> None:
+        # Written out, the batch has a known size.
+        uploads = materialized(uploads)
         days = schools.partitions_of(uploads)
         if not students.has_batch(batch_id):
-            placed = lookup(uploads, student_schools(load_tables(spark, source)), "student_id")
+            homes, known = student_schools(load_tables(spark, source)), students.read(days)
+            placed = lookup(uploads, homes, "student_id", tasks=task_count(uploads, weight=4))
+            rows = known.unionByName(placed.withColumn("submissions", F.lit(1)))
             per_student = (
-                students.read(days)
-                .unionByName(placed.withColumn("submissions", F.lit(1)))
+                spread(rows, task_count(known, uploads, weight=4), "stat_day", "student_id")
                 .groupBy("stat_day", "school_id", "student_id")
                 .agg(*totals("submissions"))
             )
