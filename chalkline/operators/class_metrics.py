@@ -22,6 +22,7 @@ from chalkline.operators.checks import unique
 from chalkline.operators.frames import stack
 from chalkline.operators.joins import lookup
 from chalkline.operators.periods import Periods
+from chalkline.operators.spreading import spread, task_count
 from chalkline.sources.tables import Tables
 
 
@@ -97,8 +98,11 @@ def located(rows: DataFrame, tables: Tables) -> DataFrame:
 def _events(tables: Tables, periods: Periods) -> DataFrame:
     gradings = _checks(tables, periods).where("gradings = 1")
     answers = stack([_uploads(tables, periods), gradings])
-    owned = lookup(answers, assignment_owners(tables), "assignment_id", spot_in=gradings)
-    return stack([with_platform_id(_created(tables, periods), tables, "left"), owned])
+    # Over many periods there are nearly as many sums per student as gradings.
+    tasks, owners = task_count(answers) if periods.keys else None, assignment_owners(tables)
+    owned = lookup(answers, owners, "assignment_id", spot_in=gradings, tasks=tasks)
+    events = stack([with_platform_id(_created(tables, periods), tables, "left"), owned])
+    return spread(events, tasks, *TEACHER_CLASS, "graded_student_id")
 
 
 def _created(tables: Tables, periods: Periods) -> DataFrame:
