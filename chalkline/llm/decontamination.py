@@ -75,7 +75,6 @@ def find_contamination(
     criteria: Criteria = Criteria(),
     *,
     rank: int = 128,
-    sample_words: int = 100_000,
     shard_bytes: int = 2**23,
     seed: int = 0,
     text_column: str = "text",
@@ -91,10 +90,10 @@ def find_contamination(
     too short to be told from chance.
 
     Word weights come from all documents, and all their passages are searched. The latent space, of
-    ``rank`` dimensions, is fitted on the benchmark and on documents of about ``sample_words`` in
-    all. One scan serves a benchmark of up to ``shard_bytes``, which bounds what is broadcast; a
-    larger one is cut into shards of that size, with a scan for each.
-    Excerpts and word-for-word copies are all found, whatever the weights and the sample.
+    ``rank`` dimensions, is fitted on the benchmark and on every different text. One fit and one
+    search serve a benchmark of up to ``shard_bytes``, which bounds what is broadcast; a larger one
+    is cut into shards of that size, with a fit and a search for each.
+    Excerpts and word-for-word copies are all found, whatever the weights and the space.
 
     Null and empty texts are clean, as are all if the benchmark is empty. Long texts are searched
     whole. Equal texts get the same result, repeated items count once, and ids may be null. Columns
@@ -108,16 +107,14 @@ def find_contamination(
 
     def leaks() -> DataFrame:
         counts = count_words(rows, plain_words)
-        share = min(sample_words / max(int(counts.sum()), 1), 1.0)
-        is_drawn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**52)) < share * 2**52
-        sample = materialized(rows.select("text").where(is_drawn).distinct())
+        corpus = rows.select("text").distinct()
         (size,) = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 1)).first()
         shards = ceil((size or 1) / shard_bytes)
 
         found = []
         for shard in range(shards):
             chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-            index = _fitted_index(chosen, sample, share, counts, criteria, rank, seed)
+            index = _fitted_index(chosen, corpus, counts, criteria, rank, seed)
             found.append(_searched(rows, index, items.dtypes[0][1]))
         leak = F.struct("overlap", "item_id", "kind", "word")
         in_order = F.sort_array(F.collect_set(leak), asc=False)
@@ -149,8 +146,7 @@ def unsought_items(
 
 def _fitted_index(
     shard: DataFrame,
-    sample: DataFrame,
-    sample_share: float,
+    corpus: DataFrame,
     counts: np.ndarray,
     criteria: Criteria,
     rank: int,
@@ -161,11 +157,12 @@ def _fitted_index(
     common = np.argpartition(counts, -_COMMON_TERMS)[-_COMMON_TERMS:]
     terms = distinct(np.concatenate([words.cells(), common[counts[common] > 0]]))
     vocabulary = Vocabulary.of(terms, counts)
-    # The sample as a whole weighs as much as the benchmark, at most.
-    weight = min(len(words.hashes) / max(sample_share * counts.sum(), 1), 1) ** 0.5
-    texts = shard.select("text", F.lit(1.0).alias("weight"))
-    texts = texts.union(sample.select("text", F.lit(float(weight))))
-    return BenchmarkIndex(items, vocabulary, latent_space(texts, vocabulary, rank, seed), criteria)
+    # The corpus as a whole weighs as much as the benchmark, at most.
+    weight = min(len(words.hashes) / max(counts.sum(), 1), 1) ** 0.5
+    sought = shard.select("text", F.lit(1.0).alias("weight"))
+    texts = sought.union(corpus.select("text", F.lit(float(weight))))
+    space = latent_space(texts, vocabulary, rank, seed, guide=sought)
+    return BenchmarkIndex(items, vocabulary, space, criteria)
 
 
 def _searched(rows: DataFrame, index: BenchmarkIndex, id_type: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Latent semantic analysis of overlapping passages, by a randomised SVD that runs on Spark.
 
-The SVD is the subspace iteration of Halko, Martinsson and Tropp (2011). The matrix of TF-IDF
-passages is never built: each task multiplies its own rows, and Spark adds up the products.
+The SVD is the subspace iteration of Halko, Martinsson and Tropp (2011), ended by their Nyström step.
+The matrix of TF-IDF passages is never built: each task multiplies its own rows, and Spark adds up
+the products.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
+# Below this share of the largest, an eigenvalue is rounding noise.
+_NOISE_SHARE = 1e-6
 
 
 def plain_words(texts: list[bytes]) -> Words:
@@ -56,7 +59,8 @@ class Passages(NamedTuple):
         by_block = np.zeros((len(self.blocks), values.shape[1]), values.dtype)
         by_block[self.first_blocks] += values
         by_block[self.first_blocks + 1] += values
-        order = np.argsort(self.blocks.ravel())
+        places = np.flatnonzero(self.blocks)
+        order = places[np.argsort(self.blocks.ravel()[places])]
         terms = self.blocks.ravel()[order]
         starts = run_bounds(terms)[:-1]
         total[terms[starts]] += np.add.reduceat(by_block[order // BLOCK_WORDS], starts)
@@ -102,11 +106,17 @@ class LatentSpace(NamedTuple):
     values: np.ndarray
 
 
-def latent_space(texts: DataFrame, vocabulary: Vocabulary, rank: int, seed: int) -> LatentSpace:
-    """The truncated SVD of the passages of ``text``, each times its ``weight``."""
+def latent_space(
+    texts: DataFrame, vocabulary: Vocabulary, rank: int, seed: int, guide: DataFrame | None = None
+) -> LatentSpace:
+    """The truncated SVD of the passages of ``text``, each times its ``weight``.
+
+    A ``guide``, of the same columns, sets the directions that the last step starts from. All
+    ``texts`` then enter the result in a single scan.
+    """
     shared_vocabulary = Shared(texts.sparkSession, vocabulary)
 
-    def gram_times(matrix: np.ndarray) -> np.ndarray:
+    def gram_times(rows: DataFrame, matrix: np.ndarray) -> np.ndarray:
         shared = Shared(texts.sparkSession, vocabulary.weighted(matrix))
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -115,14 +125,17 @@ def latent_space(texts: DataFrame, vocabulary: Vocabulary, rank: int, seed: int)
                 weights = batch["weight"][at].to_numpy()[passages.texts, None].astype(np.float32)
                 passages.add_transposed_times(passages.times(shared.value) * weights**2, total)
 
-        product = reduced(texts, add, matrix.shape, np.float32)
+        product = reduced(rows, add, matrix.shape, np.float32)
         shared.release()
         return vocabulary.weighted(product)
 
     shape = (vocabulary.terms.max() + 1, rank + _OVERSAMPLING)
     basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(_POWER_STEPS):
-        basis = np.linalg.qr(gram_times(basis))[0]
-    squares, directions = np.linalg.eigh(basis.T @ gram_times(basis))
+        basis = np.linalg.qr(gram_times(texts if guide is None else guide, basis))[0]
+    product = gram_times(texts, basis)
     shared_vocabulary.release()
-    return LatentSpace(basis @ directions[:, ::-1][:, :rank], np.abs(squares[::-1][:rank]) ** 0.5)
+    squares, directions = np.linalg.eigh(basis.T @ product)
+    scales = np.where(squares > _NOISE_SHARE * np.abs(squares).max(), squares, np.inf) ** -0.5
+    basis, values, _ = np.linalg.svd(product @ (directions * scales), full_matrices=False)
+    return LatentSpace(np.ascontiguousarray(basis[:, :rank]), values[:rank])

@@ -43,6 +43,21 @@ def test_the_distributed_svd_retains_as_much_as_the_exact_one(spark):
     assert ((matrix @ basis) ** 2).sum() >= 0.98 * best
 
 
+def test_the_latent_space_is_fitted_on_every_text(spark, monkeypatch):
+    prose, fitted = Prose(11), set()
+    texts, item = [prose.text(500) for _ in range(500)], prose.text(40)
+
+    def recorded(rows, *arguments, **options):
+        fitted.update(row.text for row in rows.collect())
+        return latent_space(rows, *arguments, **options)
+
+    monkeypatch.setattr(decontamination, "latent_space", recorded)
+
+    find_contamination(documents(spark, list(enumerate(texts))), benchmark_of(spark, [(1, item)]))
+
+    assert fitted == {*texts, item}
+
+
 @pytest.mark.parametrize("shard_bytes", [2**17, 50_000], ids=["one shard", "several"])
 def test_recall_of_planted_copies_excerpts_and_paraphrases(spark, shard_bytes):
     prose = Prose(2)
