@@ -3,6 +3,9 @@
 Spark's bitmaps hold 32,768 consecutive numbers in 4 KB. Ids are scattered over all schools, so
 people are numbered from 1 within their group, and a bitmap is cut off after its last member. The
 set of a school of 400 then takes 50 bytes, and that of a school of millions falls into many blocks.
+
+Spark's own bitmap aggregates sort their input and take the full 4 KB for every set. So stored sets
+are merged as words of 64 bits.
 """
 
 from __future__ import annotations
@@ -14,8 +17,11 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.joins import lookup
 from chalkline.operators.paging import numbered
+from chalkline.operators.periods import Periods
+from chalkline.operators.spreading import spread, task_count
 
 NUMBER, BLOCK = "number", "block"
+_WORD, _WORD_BYTES, _WORD_DIGITS = "_word", 8, 16
 
 
 def new_numbers(members: DataFrame, known: DataFrame) -> DataFrame:
@@ -42,24 +48,48 @@ def member_sets(
         used = F.coalesce(F.shiftright(F.max(F.when(is_member, place)), 3) + 1, F.lit(0))
         return F.substring(F.bitmap_construct_agg(F.when(is_member, place)), 1, used.cast("int"))
 
-    blocks = rows.withColumn(BLOCK, F.bitmap_bucket_number(NUMBER))
-    return _per_block(blocks, keys, {name: bitmap(test) for name, test in sets.items()}, amounts)
+    # The rows are shuffled as they are, since a partial aggregate would take 4 KB for each set.
+    blocks, block = rows.withColumn(BLOCK, F.bitmap_bucket_number(NUMBER)), [*keys, BLOCK]
+    tasks = task_count(rows)
+    blocks = spread(blocks, tasks, *block) if tasks else blocks.repartition(*block)
+    bitmaps = (bitmap(is_member).alias(name) for name, is_member in sets.items())
+    return blocks.groupBy(*block).agg(*bitmaps, *_sums(amounts))
 
 
 def merged_counts(
-    rows: DataFrame, keys: Sequence[str], sets: Sequence[str], amounts: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    sets: Sequence[str],
+    amounts: Sequence[str],
+    periods: Periods | None = None,
 ) -> DataFrame:
-    """Per ``keys``, which must include the group: the size of each set's union, and sums."""
-    sizes = {name: F.bitmap_count(F.bitmap_or_agg(name)) for name in sets}
-    return _per_block(rows, keys, sizes, amounts).groupBy(*keys).agg(*_sums([*sets, *amounts]))
+    """Per ``keys``, which must include the group: the size of each set's union, and sums.
 
-
-def _per_block(
-    rows: DataFrame, keys: Sequence[str], sets: Mapping[str, Column], amounts: Sequence[str]
-) -> DataFrame:
-    # The rows are shuffled as they are, since a partial aggregate would take 4 KB for each set.
-    blocks = rows.repartition(*keys, BLOCK).groupBy(*keys, BLOCK)
-    return blocks.agg(*(value.alias(name) for name, value in sets.items()), *_sums(amounts))
+    With ``periods``, that is per period too, by the rows' ``part_ms``. Rows are repeated for their
+    periods only after the shuffle.
+    """
+    longest = F.greatest(F.lit(1), *map(F.length, sets))
+    word_numbers = F.explode(F.sequence(F.lit(0), F.shiftright(longest - 1, 3)))
+    words = rows.withColumn(_WORD, word_numbers).withColumns(
+        {name: _word(name) for name in sets}
+        | {name: F.when(F.col(_WORD) == 0, F.col(name)) for name in amounts}
+    )
+    words = spread(words, task_count(rows, weight=4), *keys, BLOCK)
+    if periods:
+        words, keys = periods.tag(words, "part_ms"), [*periods.keys, *keys]
+    return (
+        words.groupBy(*keys, BLOCK, _WORD)
+        .agg(*(F.bit_count(F.bit_or(name)).alias(name) for name in sets), *_sums(amounts))
+        .groupBy(*keys)
+        .agg(*_sums([*sets, *amounts]))
+    )
+
+
+def _word(bitmap: str) -> Column:
+    """The 64 bits of a bitmap that ``_WORD`` numbers, with zeros past its end."""
+    part = F.substring(bitmap, F.col(_WORD) * _WORD_BYTES + 1, _WORD_BYTES)
+    bits = F.conv(F.rpad(F.hex(part), _WORD_DIGITS, "0"), 16, -10).cast("long")
+    return F.when(F.length(part) > 0, bits).otherwise(0)
 
 
 def _sums(names: Sequence[str]) -> list[Column]:

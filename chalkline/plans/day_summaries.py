@@ -34,6 +34,7 @@ from chalkline.operators.reports import school_report_rows, schools_named, teach
 from chalkline.operators.requests import serve_school_requests, serve_teacher_requests
 from chalkline.operators.school_metrics import counted_people, person_amounts
 from chalkline.operators.scopes import Scope, school_scope
+from chalkline.operators.spreading import task_count
 from chalkline.sources.scratch import materialized, output_folder, scratch_scope
 from chalkline.sources.stored import Partition, StoredTable
 from chalkline.sources.tables import Source, Tables, load_tables
@@ -240,7 +241,7 @@ class DaySummaries(ABC):
         def is_near(day: Partition) -> bool:
             return not day or periods.lo_ms - 2 * DAY_MS < midnight_ms(day) < periods.hi_ms + DAY_MS
 
-        parts = periods.tag(self.days.read(filter(is_near, self.days.partitions())), "part_ms")
+        parts = self.days.read(filter(is_near, self.days.partitions()))
         return self._merged(parts, lookups, periods, search)
 
     def _keep_lookups(self, tables: Tables) -> None:
@@ -274,7 +275,7 @@ class DaySummaries(ABC):
     def _merged(
         self, parts: DataFrame, lookups: Tables, periods: Periods, search: Search
     ) -> DataFrame:
-        """The report from summaries that are tagged with their periods."""
+        """The report from those of the summaries that lie within the periods."""
 
 
 class SchoolSummaries(DaySummaries):
@@ -320,8 +321,7 @@ class SchoolSummaries(DaySummaries):
         found = schools_named(lookups, search.province, search.city, search.school)
         if found is not None:
             parts = KeyFilter(found.select("school_id")).narrow(parts, "school_id")
-        keys = [*periods.keys, "school_id"]
-        merged = merged_counts(parts, keys, list(counted_people()), self._AMOUNTS)
+        merged = merged_counts(parts, ["school_id"], list(counted_people()), self._AMOUNTS, periods)
         measures = merged.withColumns({name: or_zero(name) for name in self._COUNTS})
         return school_report_rows(measures, lookups.schools if found is None else found, periods)
 
@@ -353,7 +353,8 @@ class TeacherSummaries(DaySummaries):
         amounts = materialized(student_amounts(tables, parts).dropna(subset="class_id"))
         numbers = self._numbers_of(amounts.select(*self._MEMBER).dropna().distinct())
         # Sums that belong to no student go with the first block.
-        numbered = lookup(amounts, numbers, self._MEMBER, "left").fillna({NUMBER: 1})
+        tasks = task_count(amounts, weight=2)
+        numbered = lookup(amounts, numbers, self._MEMBER, "left", tasks=tasks).fillna({NUMBER: 1})
         sets = {"graded_students": F.col("graded_student_id").isNotNull()}
         return member_sets(numbered, ["part_ms", *TEACHER_CLASS], sets, self._AMOUNTS)
 
@@ -364,9 +365,8 @@ class TeacherSummaries(DaySummaries):
         if is_filter(search.teacher):
             found = lookups.users.where(name_matches("full_name", F.lit(search.teacher), trim=True))
             parts = KeyFilter(found.select("user_id")).narrow(parts, "teacher_id")
-        keys = [*periods.keys, *TEACHER_CLASS]
         measures = (
-            merged_counts(parts, keys, ["graded_students"], self._AMOUNTS)
+            merged_counts(parts, TEACHER_CLASS, ["graded_students"], self._AMOUNTS, periods)
             .where((F.col("assignments") > 0) | F.col("submissions").isNotNull())
             .withColumn("submissions", or_zero("submissions"))
         )

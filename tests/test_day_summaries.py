@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chalkline import Calendar, load_tables
 from chalkline.operators import reports
 from chalkline.operators.bitmaps import member_sets, merged_counts, new_numbers
+from chalkline.operators.periods import RequestedRanges
 from chalkline.plans.day_summaries import (
     SchoolSummaries,
     school_report_from_summaries,
@@ -19,6 +20,7 @@ from tests.support.compare import bag
 from tests.support.edge import DAY, GAP, NEXT, NOON
 from tests.support.stops import stopped_after
 from tests.support.tables import write_export
+from tests.support.work import rows_shuffled
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -105,3 +107,17 @@ def test_a_large_group_falls_into_blocks_and_a_small_one_takes_a_few_bytes(spark
     assert sorted(sizes.collect()) == [(0, 6, 4096), (1, 2, 3)]
     counts = merged_counts(sets, ["school"], ["active"], [])
     assert sorted(counts.collect()) == [(0, 46_667), (1, 13)]
+
+
+def test_days_are_not_shuffled_once_for_each_range_that_holds_them(spark, tmp_path):
+    days = 60
+    times = [NOON + day * 86_400_000 for day in range(days)]
+    forms = [(at, "school", NOON // 1000, times[-1 - at] // 1000) for at in range(20)]
+    source = export(tmp_path / "export", [(7, time) for time in times], report_requests=forms)
+    summaries_store(spark, source, str(tmp_path))
+    ranges = RequestedRanges(load_tables(spark, source).report_requests)
+
+    report = SchoolSummaries(spark, str(tmp_path)).report(ranges)
+
+    assert sorted(row.submissions for row in report.collect()) == list(range(days - 19, days + 1))
+    assert rows_shuffled(report) < 10 * days
