@@ -26,6 +26,7 @@ Span = tuple[int, int]
 
 ALL_TIME: Span = -(2**63), 2**63 - 1
 _MOST_SPANS = 16
+_PIECE_BITS = 22
 
 
 class DayEvents(NamedTuple):
@@ -51,14 +52,21 @@ def day_checksums(events: Sequence[DataFrame], tz: str) -> dict[date | None, Day
         time, *values = rows.columns
         # The hash skips nulls, and so would not tell in which of two columns a value stands.
         code = F.xxhash64(F.lit(kind), "part_ms", *values, *map(F.isnull, values))
-        code = code.cast("decimal(19)").alias("code")
         tagged = DayParts(*ALL_TIME, tz).tag(rows, time)
-        return tagged.select("part_ms", F.col(time).alias("ms"), code)
-
+        return tagged.select("part_ms", F.col(time).alias("ms"), code.alias("code"))
+
+    # Codes are added up in three pieces, whose sums fit plain integers. Decimals are much slower.
+    base = 2**_PIECE_BITS
+    low, middle, high = (F.shiftright("code", piece * _PIECE_BITS) for piece in range(3))
+    pieces = high, middle.bitwiseAND(base - 1), low.bitwiseAND(base - 1)
+    sums = (F.sum(piece).cast("decimal(19)") for piece in pieces)
+    total = reduce(lambda upper, lower: upper * base + lower, sums)
     days = (
         stack(coded(kind, rows) for kind, rows in enumerate(events))
+        .groupBy("part_ms")
+        .agg(total.alias("code"), F.min("ms").alias("first"), F.max("ms").alias("last"))
         .groupBy(day_of_part(tz))
-        .agg(F.sum("code").cast("string"), F.min("ms"), F.max("ms"))
+        .agg(F.sum("code").cast("string"), F.min("first"), F.max("last"))
     )
     return {day: DayEvents(code, (first, last)) for day, code, first, last in days.collect()}
 
