@@ -16,6 +16,7 @@ JOBS = [
     reports.school_report_requests,
     grading.grading_audit_sample,
     rollups.school_monthly_gradings,
+    rollups.class_student_ranking,
     daily_counts.stream_school_submissions,
     reports.teacher_class_weekly,
 ]
