@@ -17,6 +17,7 @@ JOBS = [
     grading.grading_audit_sample,
     rollups.school_monthly_gradings,
     rollups.class_student_ranking,
+    reports.school_usage_daily,
     daily_counts.stream_school_submissions,
     reports.teacher_class_weekly,
 ]
