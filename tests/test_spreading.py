@@ -19,6 +19,7 @@ JOBS = [
     rollups.class_student_ranking,
     reports.school_usage_daily,
     day_summaries.teacher_report_from_summaries,
+    reports.teacher_report_requests,
     daily_counts.stream_school_submissions,
     reports.teacher_class_weekly,
 ]
