@@ -20,6 +20,7 @@ JOBS = [
     reports.school_usage_daily,
     day_summaries.teacher_report_from_summaries,
     reports.teacher_report_requests,
+    day_summaries.teacher_requests_from_summaries,
     daily_counts.stream_school_submissions,
     reports.teacher_class_weekly,
 ]
