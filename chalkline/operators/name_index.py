@@ -18,6 +18,7 @@ from chalkline.operators.frames import stack
 from chalkline.operators.joins import fan_out, lookup
 from chalkline.operators.key_filters import KeyFilter
 from chalkline.operators.ranking import top_per_group
+from chalkline.operators.spreading import task_count
 from chalkline.sources.scratch import materialized, scratch_scope
 from chalkline.sources.stored import GROUP_ROWS, StoredTable
 
@@ -127,7 +128,9 @@ def _laid_out(names: DataFrame, revision: int) -> DataFrame:
     }
     rows = stack(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
     order = ["part", "term", "id"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = task_count(postings, weight=6)
+    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
 
 
 def _with_terms(rows: DataFrame, shortest: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from chalkline.plans import day_summaries, grading, reports, rollups
+from chalkline.plans import day_summaries, grading, reports, rollups, searches
 from chalkline.streaming import daily_counts
 from tests.support.compare import bag
 from tests.support.settings import NO_BROADCAST, settings
@@ -23,6 +23,7 @@ JOBS = [
     day_summaries.teacher_requests_from_summaries,
     daily_counts.stream_school_submissions,
     reports.teacher_class_weekly,
+    searches.name_search_index,
 ]
 
 
