@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from chalkline.plans import day_summaries, grading, reports, rollups, searches
+from chalkline.plans import day_summaries, grading, ingest, reports, rollups, searches
 from chalkline.streaming import daily_counts
 from tests.support.compare import bag
 from tests.support.settings import NO_BROADCAST, settings
@@ -18,6 +18,7 @@ JOBS = [
     rollups.school_monthly_gradings,
     rollups.class_student_ranking,
     reports.school_usage_daily,
+    ingest.source_tables_load,
     day_summaries.teacher_report_from_summaries,
     reports.teacher_report_requests,
     day_summaries.teacher_requests_from_summaries,
