@@ -5,6 +5,8 @@ from functools import partial
 import pytest
 
 import corpus_pipeline
+from chalkline.llm import decontamination
+from chalkline.llm.latent_space import latent_space
 from chalkline.sources.scratch import distilled
 from tests.llm.corpora import ODD_ROWS, Prose, documents
 
@@ -61,3 +63,26 @@ def test_stage_by_stage(spark, no_broadcast, tmp_path):
 @pytest.mark.parametrize(("rows", "pieces"), [([], 0), (ODD_ROWS, 3)], ids=["empty", "unlabelled"])
 def test_a_whole_run_with_nothing_to_learn_from(spark, tmp_path, rows, pieces):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, rows, [])).count() == pieces
+
+
+def test_leaks_are_judged_by_the_words_of_all_documents(spark, tmp_path, monkeypatch):
+    prose, seen = Prose(12), {}
+    texts, item = [prose.text(500) for _ in range(500)], prose.text(40)
+    source = write_source(spark, tmp_path, list(enumerate(texts)), [item])
+    vocabulary_of = decontamination.Vocabulary.of
+
+    def counted(terms, counts):
+        seen["words"] = counts.sum()
+        return vocabulary_of(terms, counts)
+
+    def fitted(rows, *arguments, **options):
+        seen["texts"] = {row.text for row in rows.collect()}
+        return latent_space(rows, *arguments, **options)
+
+    monkeypatch.setattr(decontamination.Vocabulary, "of", counted)
+    monkeypatch.setattr(decontamination, "latent_space", fitted)
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+
+    corpus_pipeline.drop_benchmark_leaks(spark, docs, source)
+
+    assert seen == {"words": 500 * 500, "texts": {*texts, item}}
