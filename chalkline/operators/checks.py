@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.sources.schemas import SCHEMAS
-from chalkline.sources.sizes import fits_broadcast
+from chalkline.sources.sizes import fits_one_task
 
 
 def unique(table: str, rows: DataFrame) -> DataFrame:
@@ -14,11 +14,12 @@ def unique(table: str, rows: DataFrame) -> DataFrame:
 
     A key with two rows would silently double every figure that it is joined to. Here it fails the
     job instead, with a message that names the table and the key. Rows with a null key go, since no
-    lookup finds them. The check needs no scan of its own, and shares the shuffle of the join.
+    lookup finds them. The check needs no scan of its own, and shares the shuffle of the join. A
+    table that is broadcast is shuffled for it alone, unless one task can hold all of its keys.
     """
     key, *values = rows.columns
     rows, found = rows.where(F.col(key).isNotNull()), F.col("_found")
-    if fits_broadcast(rows):
+    if fits_one_task(rows):
         # These rows are about to meet in one place, so they need no shuffle at all.
         rows = rows.coalesce(1)
     wording = f"ambiguous lookup: {table} has %d rows with {SCHEMAS[table].names[0]} %d"

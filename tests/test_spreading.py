@@ -4,10 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from chalkline import load_tables
+from chalkline.operators.periods import RequestedRanges
+from chalkline.operators.reports import named_teacher_report
 from chalkline.plans import day_summaries, grading, ingest, reports, rollups, searches
 from chalkline.streaming import daily_counts
 from tests.support.compare import bag
 from tests.support.settings import NO_BROADCAST, settings
+from tests.support.work import executed, nodes
 
 # No stage has this many tasks where each scan has one and each of Spark's own shuffles two.
 MANY_TASKS = 16
@@ -57,3 +61,31 @@ def test_large_input_is_spread_over_more_tasks(spark, messy, job):
     stages = map(tracker.getStageInfo, range(before, latest_stage(spark)))
     assert found == expected != {}
     assert max(stage.numTasks for stage in stages if stage) >= MANY_TASKS
+
+
+def assert_keys_are_checked_in_many_tasks(spark, table, build):
+    """With ``table`` just small enough to broadcast, no step of the job gathers it in one task."""
+    files = table.inputFiles()
+    size = sum(Path(file.removeprefix("file:")).stat().st_size for file in files)
+    expected = bag(build())
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(size)}):
+        rows = build()
+        plan = executed(rows)
+
+    def is_read_below(name):
+        scans = (scan for step in nodes(plan, name) for scan in nodes(step, "Scan parquet"))
+        return any(set(scan.relation().inputFiles()) == set(files) for scan in scans)
+
+    assert is_read_below("BroadcastExchange")
+    assert not is_read_below("Coalesce")
+    assert bag(rows) == expected != {}
+
+
+def test_teacher_searches_check_the_catalogue_in_many_tasks(spark, messy):
+    tables = load_tables(spark, messy)
+    ranges = RequestedRanges(tables.report_requests)
+
+    assert_keys_are_checked_in_many_tasks(
+        spark, tables.homeworks, lambda: named_teacher_report(tables, ranges)
+    )
