@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 
 from chalkline import load_tables
-from chalkline.operators.periods import RequestedRanges
+from chalkline.functions.dates import UTC
+from chalkline.operators.class_metrics import student_amounts
+from chalkline.operators.day_checksums import ALL_TIME
+from chalkline.operators.periods import DayParts, RequestedRanges
 from chalkline.operators.reports import named_teacher_report
 from chalkline.plans import day_summaries, grading, ingest, reports, rollups, searches
 from chalkline.streaming import daily_counts
@@ -89,3 +92,11 @@ def test_teacher_searches_check_the_catalogue_in_many_tasks(spark, messy):
     assert_keys_are_checked_in_many_tasks(
         spark, tables.homeworks, lambda: named_teacher_report(tables, ranges)
     )
+
+
+def test_teacher_summaries_check_the_catalogue_in_many_tasks(spark, messy):
+    tables = load_tables(spark, messy)
+
+    assert_keys_are_checked_in_many_tasks(
+        spark, tables.homeworks, lambda: student_amounts(tables, DayParts(*ALL_TIME, UTC))
+    )
