@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from chalkline import load_tables
+from chalkline import StoredTable, load_tables
 from chalkline.functions.dates import UTC
 from chalkline.operators.class_metrics import student_amounts
 from chalkline.operators.day_checksums import ALL_TIME
@@ -100,3 +100,13 @@ def test_teacher_summaries_check_the_catalogue_in_many_tasks(spark, messy):
     assert_keys_are_checked_in_many_tasks(
         spark, tables.homeworks, lambda: student_amounts(tables, DayParts(*ALL_TIME, UTC))
     )
+
+
+def test_refreshed_summaries_check_their_teachers_in_many_tasks(spark, messy, tmp_path):
+    tables = load_tables(spark, messy)
+    summaries = day_summaries.TeacherSummaries(spark, str(tmp_path))
+    summaries.refresh(tables)
+    teachers = StoredTable(spark, f"{tmp_path}/teacher_summaries_users").read()
+    ranges = RequestedRanges(tables.report_requests)
+
+    assert_keys_are_checked_in_many_tasks(spark, teachers, lambda: summaries.report(ranges))
