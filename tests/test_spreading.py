@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from chalkline import StoredTable, load_tables
+from chalkline.defaults import TERM_END, TERM_START
 from chalkline.functions.dates import UTC
 from chalkline.operators.class_metrics import student_amounts
 from chalkline.operators.day_checksums import ALL_TIME
-from chalkline.operators.periods import DayParts, RequestedRanges
-from chalkline.operators.reports import named_teacher_report
+from chalkline.operators.periods import Calendar, DayParts, RequestedRanges
+from chalkline.operators.reports import named_teacher_report, school_usage_report
 from chalkline.plans import day_summaries, grading, ingest, reports, rollups, searches
 from chalkline.streaming import daily_counts
 from tests.support.compare import bag
@@ -110,3 +111,11 @@ def test_refreshed_summaries_check_their_teachers_in_many_tasks(spark, messy, tm
     ranges = RequestedRanges(tables.report_requests)
 
     assert_keys_are_checked_in_many_tasks(spark, teachers, lambda: summaries.report(ranges))
+
+
+def test_the_daily_school_report_checks_the_assignments_in_many_tasks(spark, messy):
+    tables, days = load_tables(spark, messy), Calendar(TERM_START, TERM_END)
+
+    assert_keys_are_checked_in_many_tasks(
+        spark, tables.assignments, lambda: school_usage_report(tables, days)
+    )
