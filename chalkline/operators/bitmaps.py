@@ -4,8 +4,8 @@ Spark's bitmaps hold 32,768 consecutive numbers in 4 KB. Ids are scattered over
 people are numbered from 1 within their group, and a bitmap is cut off after its last member. The
 set of a school of 400 then takes 50 bytes, and that of a school of millions falls into many blocks.
 
-Spark's own bitmap aggregates sort their input and take the full 4 KB for every set. So stored sets
-are merged as words of 64 bits.
+Spark's own bitmap aggregates sort their input and take the full 4 KB for every set. So sets are
+built and merged as words of 64 bits.
 """
 
 from __future__ import annotations
@@ -42,18 +42,21 @@ def member_sets(
     rows: DataFrame, keys: Sequence[str], sets: Mapping[str, Column], amounts: Sequence[str]
 ) -> DataFrame:
     """Per ``keys`` and ``block``: for each condition the numbers that meet it, and sums."""
-    place = F.bitmap_bit_position(NUMBER)
+    place = F.bitmap_bit_position(NUMBER).cast("int")
+    # A bitmap starts in the highest byte of a word, and each byte in its lowest bit.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).bitwiseXOR(56))
+    bits = (F.bit_or(F.when(is_member, bit)).alias(name) for name, is_member in sets.items())
 
-    def bitmap(is_member: Column) -> Column:
-        used = F.coalesce(F.shiftright(F.max(F.when(is_member, place)), 3) + 1, F.lit(0))
-        return F.substring(F.bitmap_construct_agg(F.when(is_member, place)), 1, used.cast("int"))
-
-    # The rows are shuffled as they are, since a partial aggregate would take 4 KB for each set.
+    # One shuffle brings a block's rows together, for its words and for the bitmaps made of them.
     blocks, block = rows.withColumn(BLOCK, F.bitmap_bucket_number(NUMBER)), [*keys, BLOCK]
-    tasks = task_count(rows)
+    tasks = task_count(rows, weight=2)
     blocks = spread(blocks, tasks, *block) if tasks else blocks.repartition(*block)
-    bitmaps = (bitmap(is_member).alias(name) for name, is_member in sets.items())
-    return blocks.groupBy(*block).agg(*bitmaps, *_sums(amounts))
+    return (
+        blocks.groupBy(*block, F.shiftright(place, 6).alias(_WORD))
+        .agg(*bits, *_sums(amounts))
+        .groupBy(*block)
+        .agg(*(_bitmap(name).alias(name) for name in sets), *_sums(amounts))
+    )
 
 
 def merged_counts(
@@ -85,6 +88,21 @@ def merged_counts(
     )
 
 
+def _bitmap(bits: str) -> Column:
+    """A group's words, each at the place that ``_WORD`` numbers, cut off after the last member."""
+
+    def extended(bitmap: Column, word: Column) -> Column:
+        before = F.rpad(bitmap, word[_WORD] * _WORD_BYTES, F.lit(b"\0"))
+        return F.concat(before, F.unhex(F.lpad(F.hex(word[bits]), _WORD_DIGITS, "0")))
+
+    def cut_off(bitmap: Column) -> Column:
+        digits = F.length(F.rtrim(F.hex(bitmap), F.lit("0")))
+        return F.substring(bitmap, 1, F.shiftright(digits + 1, 1))
+
+    words = F.collect_list(F.when(F.col(bits).isNotNull(), F.struct(_WORD, bits)))
+    return F.aggregate(F.sort_array(words), F.lit(b""), extended, cut_off)
+
+
 def _word(bitmap: str) -> Column:
     """The 64 bits of a bitmap that ``_WORD`` numbers, with zeros past its end."""
     part = F.substring(bitmap, F.col(_WORD) * _WORD_BYTES + 1, _WORD_BYTES)

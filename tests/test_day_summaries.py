@@ -20,7 +20,7 @@ from tests.support.compare import bag
 from tests.support.edge import DAY, GAP, NEXT, NOON
 from tests.support.stops import stopped_after
 from tests.support.tables import write_export
-from tests.support.work import rows_shuffled
+from tests.support.work import executed, nodes, rows_shuffled
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -109,6 +109,27 @@ def test_a_large_group_falls_into_blocks_and_a_small_one_takes_a_few_bytes(spark
     assert sorted(counts.collect()) == [(0, 46_667), (1, 13)]
 
 
+def test_sets_equal_sparks_own_bitmaps_and_are_built_without_sorting_their_members(spark):
+    edges = [None, 1, 8, 9, 56, 57, 64, 65, 129, 32_768, 32_769, 70_000]
+    alone = [(day, number, None) for day, number in enumerate(edges)]
+    together = [(-1, number, 2) for number in [*edges, *edges, *range(300, 900, 3)]]
+    rows = spark.createDataFrame(alone + together, "day int, number bigint, amount bigint")
+    conditions = {"all": F.lit(True), "even": F.col("number") % 2 == 0, "none": F.lit(False)}
+    place = F.bitmap_bit_position("number")
+    whole = rows.groupBy("day", F.bitmap_bucket_number("number")).agg(
+        *(F.bitmap_construct_agg(F.when(is_member, place)) for is_member in conditions.values()),
+        F.sum("amount"),
+    )
+
+    sets = member_sets(rows, ["day"], conditions, ["amount"])
+
+    assert {(day, block): rest for day, block, *rest in sets.collect()} == {
+        (day, block): [*(bitmap.rstrip(b"\0") for bitmap in bitmaps), amount]
+        for day, block, *bitmaps, amount in whole.collect()
+    }
+    assert not list(nodes(executed(sets), "Sort"))
+
+
 def test_days_are_not_shuffled_once_for_each_range_that_holds_them(spark, tmp_path):
     days = 60
     times = [NOON + day * 86_400_000 for day in range(days)]
