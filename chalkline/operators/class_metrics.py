@@ -20,7 +20,7 @@ from chalkline.operators.activity import (
 )
 from chalkline.operators.checks import unique
 from chalkline.operators.frames import stack
-from chalkline.operators.joins import lookup
+from chalkline.operators.joins import HotKeys, lookup
 from chalkline.operators.periods import Periods
 from chalkline.operators.spreading import spread, task_count
 from chalkline.sources.tables import Tables
@@ -113,10 +113,20 @@ def _created(tables: Tables, periods: Periods) -> DataFrame:
 
 
 def _uploads(tables: Tables, periods: Periods) -> DataFrame:
+    """Submissions per period and assignment. Those of a hot assignment may come in several sums."""
+    uploads = uploads_in(tables, periods, "assignment_id", "student_id")
+    keys = [*periods.keys, "assignment_id"]
+    # Over many periods there are nearly as many sums as answers.
+    tasks = task_count(uploads) if periods.keys else None
+    if not tasks:
+        return uploads.groupBy(*keys).agg(F.count("student_id").alias("submissions"))
+    hot, has_student = HotKeys(uploads, ["assignment_id"]), F.col("student_id").isNotNull()
+    dealt = hot.deal(uploads).select(*keys, hot.salt, has_student.alias("has_student"))
     return (
-        uploads_in(tables, periods, "assignment_id", "student_id")
-        .groupBy(*periods.keys, "assignment_id")
-        .agg(F.count("student_id").alias("submissions"))
+        spread(dealt, tasks, *keys, hot.salt)
+        .groupBy(*keys, hot.salt)
+        .agg(F.count_if("has_student").alias("submissions"))
+        .drop(hot.salt)
     )
 
 

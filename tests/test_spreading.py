@@ -6,7 +6,7 @@ import pytest
 
 from chalkline import StoredTable, load_tables
 from chalkline.defaults import TERM_END, TERM_START
-from chalkline.functions.dates import UTC
+from chalkline.functions.dates import DAY_MS, UTC
 from chalkline.operators.class_metrics import student_amounts
 from chalkline.operators.day_checksums import ALL_TIME
 from chalkline.operators.periods import Calendar, DayParts, RequestedRanges
@@ -14,7 +14,9 @@ from chalkline.operators.reports import named_teacher_report, school_usage_repor
 from chalkline.plans import day_summaries, grading, ingest, reports, rollups, searches
 from chalkline.streaming import daily_counts
 from tests.support.compare import bag
+from tests.support.edge import NOON
 from tests.support.settings import NO_BROADCAST, settings
+from tests.support.tables import write_export
 from tests.support.work import executed, nodes
 
 # No stage has this many tasks where each scan has one and each of Spark's own shuffles two.
@@ -67,6 +69,25 @@ def test_large_input_is_spread_over_more_tasks(spark, messy, job):
     assert max(stage.numTasks for stage in stages if stage) >= MANY_TASKS
 
 
+def test_teacher_summaries_add_up_the_uploads_in_many_tasks(spark, tmp_path):
+    drill = [(0, student, 1, NOON) for student in range(2000)]
+    others = [(at % 50, at % 7 or None, 1, NOON + at % 40 * DAY_MS) for at in range(1000)]
+    assignments = [(assignment, 1, assignment % 5) for assignment in range(45)]
+    source = write_export(tmp_path, answers=drill + others, assignments=assignments)
+    tables, parts = load_tables(spark, source), DayParts(*ALL_TIME, UTC)
+    expected = bag(student_amounts(tables, parts))
+    size = sum(file.stat().st_size for file in Path(source, "answers.parquet").iterdir())
+
+    with settings(spark, NO_BROADCAST | {"spark.sql.files.maxPartitionBytes": str(size // 3)}):
+        rows = student_amounts(tables, parts)
+        plan = executed(rows)
+
+    layouts = [step.outputPartitioning() for step in nodes(plan, "Exchange")]
+    by_day = [layout for layout in layouts if "part_ms" in layout.toString()]
+    assert by_day and all(layout.numPartitions() >= MANY_TASKS for layout in by_day)
+    assert bag(rows) == expected != {}
+
+
 def assert_keys_are_checked_in_many_tasks(spark, table, build):
     """With ``table`` just small enough to broadcast, no step of the job gathers it in one task."""
     files = table.inputFiles()
