@@ -100,6 +100,9 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        # Keyword-only parameters carry intermediate results from one job to another.
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            continue
         kind = get_args(hints[name])[0] if isinstance(hints[name], UnionType) else hints[name]
         is_list = get_origin(kind) is not None
         kind = get_args(kind)[0] if is_list else kind

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.flags import STUDENT, has_role
 from chalkline.operators.joins import lookup
 from chalkline.operators.key_filters import KeyFilter
+from chalkline.operators.periods import Periods
 from chalkline.sources.scratch import materialized
 from chalkline.sources.sizes import fits_broadcast
 from chalkline.sources.tables import Tables
@@ -97,6 +98,28 @@ def of_teachers(tables: Tables, teachers: DataFrame) -> Tables:
     return tables.narrowed(assignments=lambda _: own, **filters)
 
 
+def of_periods(tables: Tables, periods: Periods) -> Tables:
+    """The tables with only the answers and assignments that reports on these periods can count.
+
+    Both are written out, so that several reports share one read of their sources.
+    """
+
+    def within(time: str) -> Column:
+        return F.col(time).between(periods.lo_ms, periods.hi_ms)
+
+    answers = materialized(tables.answers.where(within("uploaded_ms") | within("checked_ms")))
+    answered = answers.select("assignment_id").distinct().withColumn("answered", F.lit(True))
+    # An id that has several rows stays, whatever its date, so that the reports refuse it.
+    repeated = F.count("*").over(Window.partitionBy("assignment_id")) > 1
+    assignments = materialized(
+        tables.assignments.withColumn("repeated", repeated)
+        .join(answered, "assignment_id", "left")
+        .where(within("created_ms") | F.col("answered") | F.col("repeated"))
+        .drop("answered", "repeated")
+    )
+    return tables.narrowed(answers=lambda _: answers, assignments=lambda _: assignments)
+
+
 def _reusable(rows: DataFrame) -> DataFrame:
     """Rows picked from a large table are written out, so that it is scanned for them only once."""
     return rows if fits_broadcast(rows) else materialized(rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,17 @@ from chalkline.functions.dates import ONE_DAY, date_at, days_between, midnight_m
 from chalkline.operators.frames import concurrently, stack
 from chalkline.operators.periods import day_window, previous_day
 from chalkline.operators.reports import SCHOOL_MEASURES, school_usage_report, teacher_class_report
-from chalkline.operators.student_metrics import student_daily_rollup
+from chalkline.operators.scopes import of_periods
+from chalkline.operators.student_metrics import (
+    Memberships,
+    located_memberships,
+    student_daily_rollup,
+)
 from chalkline.plans.ingest import answer_changes_merge
 from chalkline.plans.rollups import midnight_rollups
 from chalkline.sources.scratch import output_folder, scratch_scope
 from chalkline.sources.stored import StoredTable
-from chalkline.sources.tables import Source, load_tables
+from chalkline.sources.tables import Source, Tables, load_tables
 
 _REPORTS = ("school", "teacher", "student")
 _LEADING_COLUMNS = [
@@ -37,6 +43,8 @@ def nightly_reports(
     target: str,
     run_ms: int | None = None,
     tz: str = PLATFORM_ZONE,
+    *,
+    memberships: Memberships | None = None,
 ) -> DataFrame:
     """Merge the changes made before ``run_ms``, then publish the reports of the local yesterday.
 
@@ -51,19 +59,20 @@ def nightly_reports(
 
     window = day_window(day, day, tz)
     builders = {
-        "school": lambda: school_usage_report(current, window),
-        "teacher": lambda: teacher_class_report(current, window),
-        "student": lambda: student_daily_rollup(current, window, run_ms),
+        "school": lambda of_day: school_usage_report(of_day, window),
+        "teacher": lambda of_day: teacher_class_report(of_day, window),
+        "student": lambda of_day: student_daily_rollup(of_day, window, run_ms, memberships),
     }
 
-    def store(name: str) -> None:
+    def store(of_day: Tables, name: str) -> None:
         with scratch_scope():
-            dated = builders[name]().withColumn("stat_day", F.lit(day))
+            dated = builders[name](of_day).withColumn("stat_day", F.lit(day))
             _report_table(spark, target, name).replace(dated, [day])
 
     published = _published_days(spark, target)
     if day not in published.partitions():
-        concurrently(spark, store, _REPORTS)
+        with scratch_scope():
+            concurrently(spark, partial(store, of_periods(current, window)), _REPORTS)
         entry = spark.range(1, numPartitions=1).select(F.lit(day), F.lit(run_ms).cast("long"))
         published.replace(entry.toDF("stat_day", "run_ms"), [day])
     return published_reports(spark, target)
@@ -79,8 +88,13 @@ def nightly_reports_run(
 ) -> DataFrame:
     """Catch up on the days from ``first`` to ``last``, each as of the local midnight after it."""
     tables, folder = load_tables(spark, source), output_folder(spark, target)
-    for day in days_between(first, last):
-        nightly_reports(spark, tables, folder, midnight_ms(day + ONE_DAY, tz), tz)
+    days = days_between(first, last)
+    unpublished = set(days) - set(_published_days(spark, folder).partitions())
+    with scratch_scope():
+        memberships = located_memberships(tables) if unpublished else None
+        for day in days:
+            run_ms = midnight_ms(day + ONE_DAY, tz)
+            nightly_reports(spark, tables, folder, run_ms, tz, memberships=memberships)
     return published_reports(spark, folder)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pytest
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def executed(rows: DataFrame) -> JavaObject:
@@ -40,5 +42,26 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(_metric(node, "numOutputRows") for node in nodes(executed(rows), "Scan parquet"))
 
 
+@contextmanager
+def counted_scans(spark: SparkSession) -> Iterator[Callable[[str], int]]:
+    """Tells how many scans the writes and collects inside have planned of paths with some text."""
+    frame, scanned = type(spark.range(0)), []
+    collect, write = frame.collect, DataFrameWriter.parquet
+
+    def noted(rows: DataFrame) -> DataFrame:
+        for scan in nodes(rows._jdf.queryExecution().sparkPlan(), "Scan parquet"):
+            scanned.append(scan.relation().location().rootPaths().toString())
+        return rows
+
+    def noted_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        noted(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "collect", lambda rows: collect(noted(rows)))
+        patch.setattr(DataFrameWriter, "parquet", noted_write)
+        yield lambda text: sum(text in paths for paths in scanned)
+
+
 def _metric(node: JavaObject, name: str) -> int:
     return node.metrics().apply(name).value()

@@ -4,11 +4,20 @@ from datetime import date
 
 import pytest
 
-from chalkline.plans.nights import nightly_reports, published_reports, teacher_report_local_time
+from chalkline import day_window, load_tables
+from chalkline.operators.reports import school_usage_report, teacher_class_report
+from chalkline.operators.student_metrics import student_daily_rollup
+from chalkline.plans.nights import (
+    nightly_reports,
+    nightly_reports_run,
+    published_reports,
+    teacher_report_local_time,
+)
 from tests.support.compare import bag
-from tests.support.edge import NOON, TABLES
+from tests.support.edge import DAY, NEXT, NOON, TABLES
 from tests.support.stops import stopped_after
 from tests.support.tables import ms, write_export
+from tests.support.work import counted_scans
 
 FIRST_NIGHT, SECOND_NIGHT = ms("2024-01-15T16:00"), ms("2024-01-16T16:00")
 
@@ -46,6 +55,47 @@ def test_a_day_is_hidden_until_all_three_reports_are_stored(spark, night, tmp_pa
     assert set(added.values()) == {1}
 
 
+def test_reports_share_their_days_rows_and_nights_the_memberships(spark, edge, no_broadcast):
+    with counted_scans(spark) as scans_of:
+        nightly_reports_run(spark, edge, first=DAY, last=date(2024, 1, 16))
+
+    assert scans_of("/answers/_data") == scans_of("/assignments.parquet") == 2
+    # One scan looks for hot classes, and one joins.
+    assert scans_of("/class_members.parquet") == 2
+
+
+def test_null_keys_and_repeated_rows_count_as_in_the_reports_over_whole_tables(spark, tmp_path):
+    odd_answers = [(None, 201, 1, NOON, 1, NOON), (3, 202, 1, None, 1, NOON), (5, 203, 1, NOON), ()]
+    source = write_export(
+        tmp_path,
+        TABLES,
+        answers=TABLES["answers"] * 2 + odd_answers,
+        assignments=[*TABLES["assignments"], (None, 101, 10, 1, 7, NOON), (None, 102, 20)],
+        class_members=TABLES["class_members"] * 2 + [(None, 10), (202, None)],
+    )
+    tables, window = load_tables(spark, source), day_window(DAY, DAY)
+    expected = {
+        "school": school_usage_report(tables, window),
+        "teacher": teacher_class_report(tables, window),
+        "student": student_daily_rollup(tables, window, NEXT),
+    }
+
+    published = nightly_reports_run(spark, source, first=DAY, last=DAY, tz="UTC")
+
+    for name, rows in expected.items():
+        found = published.where(published.report_name == name).select(rows.columns)
+        assert bag(found) == bag(rows) != {}
+
+
+def test_a_repeated_assignment_of_another_day_stops_the_night(spark, tmp_path):
+    assignments = TABLES["assignments"] + [(70, 101, 10, 1, 30, ms("2023-09-01"))] * 2
+    source = write_export(tmp_path / "export", TABLES, assignments=assignments)
+
+    with pytest.raises(Exception, match="assignments has 2 rows with assignment_id 70"):
+        nightly_reports(spark, source, str(tmp_path / "reports"), FIRST_NIGHT)
+    assert not (tmp_path / "reports" / "published_days").exists()
+
+
 @pytest.mark.parametrize(("start_s", "end_s"), [(None, 1), (1, 0), (NOON // 1000, 1)])
 def test_without_usable_dates_the_local_reports_have_no_rows(spark, edge, start_s, end_s):
     found = teacher_report_local_time(spark, edge, start_s, end_s)
