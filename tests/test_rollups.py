@@ -3,8 +3,10 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline.functions.dates import DAY_MS, now_ms
+from chalkline.operators.key_filters import KeyFilter
 from chalkline.plans import rollups, rollups_sql
 from chalkline.plans.reports import school_usage_daily, teacher_class_weekly
 from chalkline.plans.rollups import backfill_rollup, nightly_rollup, repair_rollup, stats_table
@@ -12,6 +14,7 @@ from tests.support.compare import assert_matches_sql, bag, column
 from tests.support.edge import TABLES
 from tests.support.stops import stopped_after
 from tests.support.tables import ms, write_export
+from tests.support.work import counted_scans
 
 DAYS = [date(2024, 1, day) for day in (15, 16, 17, 18)]
 
@@ -133,6 +136,60 @@ def test_a_repair_inserts_updates_and_deletes_and_nothing_else(spark, source, ta
     assert stats_table(spark, target).version == version
 
 
+def test_a_repair_merges_the_log_once_for_stored_and_missing_days(
+    spark, target, tmp_path, no_broadcast
+):
+    log = [(1, "put", 1, *grading(204, "17T08:00"))]
+    source = write_export(tmp_path / "export", TABLES, answers=ANSWERS, answer_changes=log)
+    backfill_rollup(spark, source, target, DAYS[0], DAYS[1])
+
+    with counted_scans(spark) as scans_of:
+        rollups.repair_from_changes(spark, source, target, DAYS[0], DAYS[-1])
+
+    # One scan looks for hot pairs, and one counts.
+    assert scans_of("/answers.parquet") == 2
+    # One scan finds the students, and one ranks the changes.
+    assert scans_of("/answer_changes.parquet") == 2
+
+
+@pytest.mark.parametrize(("others", "all_pass"), [(0, False), (300, False), (0, True)])
+def test_a_log_repairs_only_its_students_and_missing_days(
+    spark, source, target, tmp_path, monkeypatch, others, all_pass
+):
+    if all_pass:
+        monkeypatch.setattr(KeyFilter, "passes", lambda *_: F.lit(True))
+    zone = "Asia/Shanghai"
+    backfill_rollup(spark, source, target, DAYS[0], DAYS[1], zone)
+    unlogged = [grading(student, at) for student in (201, None) for at in ("15T13:00", "16T16:00")]
+    log = [
+        (1, "put", 1, *grading(204, "16T08:00")),
+        (2, "put", 1, *grading(None, "15T09:00")),
+        (3, "touch", 1, *grading(201, "15T09:00")),
+        *((student, "delete", 1, 1, student) for student in range(1000, 1000 + others)),
+    ]
+    current = write_export(
+        tmp_path / "current", TABLES, answers=ANSWERS + unlogged * 2, answer_changes=log * 2
+    )
+
+    table = rollups.repair_from_changes(spark, current, target, DAYS[0], DAYS[-1], 7, zone)
+
+    assert bag(table.select("stat_day", "student_id", "graded_count", "created_ms")) == {
+        (DAYS[0], 201, 1, ms("2024-01-15T16:00")): 2,
+        (DAYS[0], None, 0, ms("2024-01-15T16:00")): 1,
+        (DAYS[1], 204, 1, 7): 1,
+        (DAYS[2], 201, 2, 7): 2,
+        (DAYS[2], None, 0, 7): 1,
+    }
+
+
+def test_an_empty_log_leaves_the_stored_days_alone(spark, source, target):
+    filled = backfill_rollup(spark, source, target, DAYS[0], DAYS[-1])
+
+    repaired = rollups.repair_from_changes(spark, source, target, DAYS[0], DAYS[-1])
+
+    assert sorted(repaired.inputFiles()) == sorted(filled.inputFiles())
+
+
 def test_monthly_views_read_a_stored_table(spark, messy, empty, target):
     backfill_rollup(spark, messy, target, days_per_step=91)
 
