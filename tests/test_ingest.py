@@ -15,7 +15,7 @@ from chalkline.plans.ingest import (
     school_report_from_day_store,
     source_tables_load,
 )
-from chalkline.plans.ingest_sql import MERGED_ANSWERS_SQL
+from chalkline.plans.ingest_sql import CONTROL_TOTALS_SQL, MERGED_ANSWERS_SQL
 from chalkline.plans.metrics import school_registrations
 from chalkline.plans.quality import ACCEPTED, answer_validation
 from chalkline.plans.reports import school_usage_report
@@ -24,8 +24,12 @@ from chalkline.sources.schemas import ANSWER_COLUMNS, SOURCE_SCHEMAS, SourceErro
 from chalkline.streaming.daily_counts import stream_school_submissions
 from tests.support.compare import assert_matches_sql, bag, sql_rows
 from tests.support.edge import DAY, TABLES
+from tests.support.settings import NO_BROADCAST, settings
 from tests.support.stops import stopped_after
 from tests.support.tables import add_file, write_export
+from tests.support.work import counted_scans
+
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32k"}
 
 
 @pytest.fixture
@@ -46,6 +50,34 @@ def test_a_reloaded_copy_holds_exactly_the_new_export(spark, edge, messy, tmp_pa
         assert bag(copy[name]) == bag(export[name])
 
 
+def test_control_totals_scan_codes_and_small_tables_only_once(spark, tmp_path):
+    answers = [(at, at, at % 2, at, at % 3, at) for at in range(2000)]
+    source = write_export(tmp_path / "export", TABLES, answers=answers)
+    only_answers_are_large = SMALL_SPLITS | {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+
+    with settings(spark, only_answers_are_large), counted_scans(spark) as scans_of:
+        totals = source_tables_load(spark, source, str(tmp_path / "copy"))
+        assert_matches_sql(totals, source, CONTROL_TOTALS_SQL)
+
+    assert scans_of("/schools/_data") == 1
+    # One scan looks for frequent values, one combines, and each id and time has its own.
+    assert scans_of("/answers/_data") == 2 + 4
+
+
+def test_control_totals_keep_nulls_repeats_rare_codes_and_empty_tables(spark, tmp_path):
+    odd_answers = [(), (None, 1, -1), *((1, 1, code, 0, None, 0) for code in range(200))]
+    source = write_export(
+        tmp_path,
+        TABLES,
+        answers=TABLES["answers"] * 2 + odd_answers,
+        areas=[(1, None), (1, ""), (2, " "), (3, "north"), (None, "North")],
+        classes=[],
+    )
+
+    with settings(spark, SMALL_SPLITS | NO_BROADCAST):
+        assert_matches_sql(source_tables_load(spark, source), source, CONTROL_TOTALS_SQL)
+
+
 @pytest.mark.parametrize(
     ("areas", "message"),
     [
